@@ -1,0 +1,22 @@
+"""Duplicate removal across all batches of a stream."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct combination of ``columns`` once, in the batch where it first arrives.
+
+    Needs the 'update' output mode. ``dropDuplicates`` would send all copies of a row to one task;
+    an aggregation collapses them where they are read. A row is new if the current batch is the
+    earliest to have seen it, and a repeated batch gets its original time from the checkpoint.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
