@@ -39,7 +39,7 @@ class SilverSettings:
         skipped rather than an error. A column's first usable mapping wins.
         """
         types: dict[str, str] = {}
-        for configured_name, kind in item.schema_mapping:
+        for configured_name, kind in filter(None, item.schema_mapping):
             name = (configured_name or "").lower()
             if name in columns and kind in PARSERS:
                 types.setdefault(name, kind)

@@ -19,15 +19,16 @@ SEEDS = (1, 2, 3, 4)
 def segment_brands(silver: DataFrame, segment_count: int = 4, min_rows: int = 30) -> DataFrame:
     """Each brand's ``segment_no``; null if it has too few sales for its mix to mean much."""
     brands = materialize(trade_group_profiles(silver))
-    established = brands.where(F.col("row_count") >= min_rows)
-    points = established.withColumn("features", array_to_vector(F.col("profile")))
-    unsegmented = brands.where(F.col("row_count") < min_rows).select(
-        "brand_nm", "row_count", F.lit(None).cast("int").alias("segment_no")
-    )
-    if established.isEmpty():
-        return unsegmented
-    segmented = _best_fit(points, segment_count).transform(points)
-    return segmented.select(*unsegmented.columns).union(unsegmented)
+    established = F.when(F.col("row_count") >= min_rows, F.col("profile"))
+    brands = brands.withColumn("profile", established)
+    profiles = materialize(brands.where(F.isnotnull("profile")).groupBy("profile").count())
+    if profiles.count() <= segment_count:
+        segments = number_rows(profiles, ["profile"], "segment_no")
+    else:
+        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+        segments = _best_fit(points, segment_count).transform(points)
+    segments = segments.select("profile", F.col("segment_no").cast("int"))
+    return lookup(brands, segments, ["profile"]).drop("profile")
 
 
 def trade_group_profiles(silver: DataFrame) -> DataFrame:
@@ -58,9 +59,8 @@ def trade_group_profiles(silver: DataFrame) -> DataFrame:
 
 def _best_fit(points: DataFrame, segment_count: int) -> KMeansModel:
     def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
-        model = KMeans(
-            k=segment_count, seed=seed, initSteps=4, maxIter=100, predictionCol="segment_no"
-        ).fit(points)
+        k_means = KMeans(k=segment_count, seed=seed, initSteps=4, maxIter=100, weightCol="count")
+        model = k_means.setPredictionCol("segment_no").fit(points)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         return (-filled, model.summary.trainingCost), model
 

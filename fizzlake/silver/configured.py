@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fizzlake.control.config import SilverSettings, find_item, resolve_items, silver_name
-from fizzlake.functions.conditions import all_of, all_present
-from fizzlake.functions.parsing import PARSERS
+from fizzlake.functions.conditions import all_present
 from fizzlake.lake import Lake
 from fizzlake.operators.columns import convert_columns, one_row_each, standardize_columns
+from fizzlake.schemas import LINEAGE
 from fizzlake.silver.lineage import add_lineage
 from fizzlake.sources.catalog import catalog_name
 from fizzlake.sources.tables import Table
@@ -23,14 +23,17 @@ def apply_settings(raw: DataFrame, settings: SilverSettings, job_name: str = JOB
     """Remove duplicates, drop rows that lack a critical value, convert types and add lineage.
 
     A value that doesn't convert becomes null; its row stays, with ``data_quality_passed`` false.
+    A delivered column named like a lineage column is kept with the prefix 'source_'.
     """
     rows = raw.where(all_present(*settings.critical_columns))
     if settings.remove_duplicates:
         rows = rows.distinct()
-    all_converted = all_of(
-        F.isnull(name) == PARSERS[kind](F.col(name)).isNull() for name, kind in settings.types
-    )
-    return convert_columns(add_lineage(rows, job_name, all_converted), dict(settings.types))
+    types = dict(settings.types)
+    nulls = sum((F.isnull(name).cast("int") for name in types), F.lit(0))
+    converted = convert_columns(rows.withColumn("_nulls", nulls), types)
+    checked = converted.withColumn("_converted", F.col("_nulls") == nulls)
+    checked = checked.withColumnsRenamed({name: f"source_{name}" for name in LINEAGE.names})
+    return add_lineage(checked, job_name, F.col("_converted")).drop("_nulls", "_converted")
 
 
 def feed_folder(table_name: str) -> str:
