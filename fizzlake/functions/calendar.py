@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 _SECONDS_PER_DAY = 86_400
 
 
+def instant_at(micros: int | None) -> Column:
+    """A constant instant. Microseconds since 1970 pass through Python without a time zone."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def utc_day(instant: Column | str) -> Column:
     days = F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY)
     return F.date_from_unix_date(days.cast("int"))

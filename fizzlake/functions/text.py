@@ -5,14 +5,21 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fizzlake.functions.conditions import any_of
+
 # Headers that are SQL keywords or too vague on their own; they gain the prefix below.
 CALENDAR_HEADERS = ("date", "year", "month", "period")
 CALENDAR_PREFIX = "sale_"
 
+_OTHER_SPACES = "\t\r\n\u00a0"
+
 
-def conform_label(text: Column | str) -> Column:
+def conform_label(text: Column) -> Column:
     """Upper case, with single spaces between words and none outside. Accents stay."""
-    return F.upper(F.trim(F.regexp_replace(text, "[ \t\r\n\u00a0]{2,}|[\t\r\n\u00a0]", " ")))
+    # Few labels hold unusual white space, and searching for it is much cheaper than the pattern.
+    is_unusual = any_of(text.contains(space) for space in ("  ", *_OTHER_SPACES))
+    collapsed = F.regexp_replace(text, f"[ {_OTHER_SPACES}]+", " ")
+    return F.upper(F.trim(F.when(is_unusual, collapsed).otherwise(text)))
 
 
 def standard_name(header: Column) -> Column:
@@ -30,3 +37,8 @@ def standard_column_name(header: str) -> str:
 
 def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
+
+
+def text_digest(*columns: str) -> Column:
+    """SHA-256 of a row's text columns, as 32 bytes. Null differs from every text."""
+    return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))

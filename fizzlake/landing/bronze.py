@@ -1,6 +1,6 @@
 """Landed sales files into the bronze table, each file once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,22 +8,31 @@ from fizzlake.lake import Lake
 from fizzlake.landing.parsing import field, is_accepted, is_file_row, is_sales_feed
 from fizzlake.landing.zone import LandingZone
 from fizzlake.operators.joins import lookup
-from fizzlake.schemas import LONG, SALES_COLUMNS, SALES_FEED, SALES_TEXT, STRING, STRING_MAP, struct
+from fizzlake.schemas import (
+    LONG,
+    SALES_BRONZE,
+    SALES_COLUMNS,
+    SALES_FEED,
+    STRING,
+    STRING_MAP,
+    struct,
+)
 from fizzlake.sources.journal import Journal
 from fizzlake.sources.storage import materialize
 from fizzlake.sources.tables import BATCH_ID, BatchTable, Table
 
 _FILE = struct(file_id=LONG, table_name=STRING)
-BRONZE_ROWS = struct(_FILE, SALES_TEXT, extra_columns=STRING_MAP)
+BRONZE_ROWS = struct(_FILE, SALES_BRONZE, extra_columns=STRING_MAP)
 _ALL_PARTS = struct(BRONZE_ROWS, reason=STRING, line_text=STRING, part=STRING, batch_id=LONG)
 
 
 class SalesBronze:
     """Three tables that lie side by side, so that one pass over the raw text fills them all.
 
-    ``rows`` has the accepted lines. Columns beyond the declared ones are kept by name in the map
-    ``extra_columns``, so a drifting feed never changes the table's schema. ``rejected_lines`` has
-    the other lines, and ``files`` lists every file seen, with the reason if it was rejected whole.
+    ``rows`` has the accepted lines in the layout that the silver job reads, each file being one
+    load. Columns beyond the declared ones are kept by name in the map ``extra_columns``, so a
+    drifting feed never changes the table's schema. ``rejected_lines`` has the other lines, and
+    ``files`` lists every file seen, with the reason if it was rejected whole.
     """
 
     def __init__(self, lake: Lake, name: str = "sales"):
@@ -38,7 +47,7 @@ class SalesBronze:
         self.files = self._part("files", struct(_FILE, reason=STRING))
 
     def batch_count(self) -> int:
-        """How many batches :meth:`ingest` has completed; they are numbered from 0."""
+        """How many batches are complete; they are numbered from 0."""
         return self._journal.entry_count()
 
     def new_lines(self, zone: LandingZone) -> DataFrame | None:
@@ -55,35 +64,29 @@ class SalesBronze:
         recent = zone.lines(is_sales_feed() & (F.unix_micros("landed_at") >= oldest))
         return lookup(recent, new.select("file_id"), ["file_id"], "semi")
 
-    def ingest(self, lines: DataFrame) -> int:
-        """Store lines as the next batch, register the table and return the rows added."""
-        row_count = self.write_batch(lines, self.batch_count())
-        self.register()
-        self._journal.record(row_count=row_count)
-        return row_count
-
-    def write_batch(self, lines: DataFrame, batch_id: int) -> int:
-        """Store lines under a batch number, replacing an earlier attempt at the same batch."""
+    def append(self, lines: DataFrame) -> int:
+        """Store lines as the next batch, over any unfinished attempt; return the rows added."""
+        first_row_id = self._journal.latest().get("next_row_id", 0)
         part = F.when(is_file_row(), "files").when(is_accepted(), "rows").otherwise("rejects")
         routed = lines.withColumns(
             {
                 "part": part,
-                BATCH_ID: F.lit(batch_id),
+                BATCH_ID: F.lit(self.batch_count()),
+                "row_id": F.monotonically_increasing_id() + first_row_id,
+                "load_id": F.col("file_id"),
+                "loaded_at": F.current_timestamp(),
                 "fields": F.when(is_accepted(), F.col("fields")),
                 "line_text": F.when(~is_accepted(), F.col("line")),
             }
         )
-        extras = F.map_filter(
-            F.map_from_arrays("columns", "fields"),
-            lambda name, value: ~name.isin(*SALES_COLUMNS) & (value != ""),
-        )
-        has_drifted = F.col("columns") != F.lit(list(SALES_COLUMNS))
         values = {name: field(name) for name in SALES_COLUMNS}
-        written = self._parts.replace_partitions(
-            routed.withColumns({**values, "extra_columns": F.when(has_drifted, extras)}),
+        seen = self._parts.replace_partitions(
+            routed.withColumns({**values, "extra_columns": _extra_columns()}),
             accepted=F.count_if(F.col("part") == "rows"),
-        )
-        return written.metrics["accepted"]
+            next_row_id=F.max("row_id") + 1,
+        ).metrics
+        self._journal.record(next_row_id=seen["next_row_id"] or first_row_id)
+        return seen["accepted"]
 
     def register(self) -> None:
         self._lake.catalog.register(self.catalog_name, self.rows.whole)
@@ -98,5 +101,15 @@ def run_landing_to_bronze(lake: Lake, landing_path: str, table_name: str = SALES
         bronze = SalesBronze(lake)
         lines = bronze.new_lines(LandingZone(lake.spark, landing_path))
         if lines is not None:
-            run.record_count = bronze.ingest(lines)
+            run.record_count = bronze.append(lines)
+        bronze.register()
     return run.record_count
+
+
+def _extra_columns() -> Column:
+    """A line's values in undeclared columns; null if its file has just the declared header."""
+    extras = F.map_filter(
+        F.map_from_arrays("columns", "fields"),
+        lambda name, value: ~name.isin(*SALES_COLUMNS) & (value != ""),
+    )
+    return F.when(F.col("columns") != F.lit(list(SALES_COLUMNS)), extras)

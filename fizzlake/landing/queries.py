@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fizzlake.lake import Lake
 from fizzlake.landing import export, feeds, inspection, triggers
+from fizzlake.landing.archive import restore_files
 from fizzlake.landing.bronze import SalesBronze, run_landing_to_bronze
 from fizzlake.landing.parsing import is_sales_feed, parse_files, rejects
-from fizzlake.landing.zone import LandingZone
 from fizzlake.schemas import SALES_COLUMNS
 from fizzlake.sources.inputs import read_input
 
@@ -15,8 +15,8 @@ def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived sales files into landing folders and ingest them into bronze."""
     lake = Lake.scratch(spark)
     archive = read_input(spark, data_dir, "landing_files").where(is_sales_feed())
-    zone = LandingZone.restore(archive, lake.path("landing"))
-    run_landing_to_bronze(lake, zone.path)
+    restore_files(archive, lake.path("landing"))
+    run_landing_to_bronze(lake, lake.path("landing"))
     return lake.catalog.read(SalesBronze(lake).catalog_name).select("file_id", *SALES_COLUMNS)
 
 

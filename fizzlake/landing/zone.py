@@ -1,5 +1,6 @@
 """Landed files in nested folders."""
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +12,10 @@ from fizzlake.operators.joins import lookup
 from fizzlake.sources import storage
 from fizzlake.sources.storage import materialize
 
-WHOLE_FILE_LIMIT = 32 * 1024 * 1024
+WHOLE_FILE_LIMIT = 16 * 1024 * 1024
+# Small files share a task up to either of these, so that they don't become as many small outputs.
+BYTES_PER_TASK = 128 * 1024 * 1024
+FILES_PER_TASK = 2_000
 
 _IDENTITY = ("file_id", "table_name", "landed_at")
 
@@ -20,8 +24,8 @@ _IDENTITY = ("file_id", "table_name", "landed_at")
 class LandingZone:
     """A folder with one subfolder per feed, named ``FEED`` or ``table_name=FEED``.
 
-    Files may lie at any depth below. One in a folder ``file_id=N`` has that id; any other gets an
-    id from its path and modification time, so a new version of a file counts as a new file.
+    Files may lie at any depth below. One named like ``file_id=N.csv`` has that id; any other gets
+    an id from its path and modification time, so a new version of a file counts as a new file.
 
     Files up to ``whole_file_limit`` bytes are read whole, which needs no join to their header.
     Larger ones are read in splits by many tasks. Spark's readers skip files of zero bytes.
@@ -31,28 +35,26 @@ class LandingZone:
     path: str
     whole_file_limit: int = WHOLE_FILE_LIMIT
 
-    @classmethod
-    def restore(cls, archive: DataFrame, path: str) -> "LandingZone":
-        """Unpack rows of the landing archive into one file each, next to any that lie there."""
-        spark = archive.sparkSession
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        files = archive.select("table_name", "file_id", "body").repartition(tasks, "file_id")
-        # The writer ends each body with a line end. CRLF can't merge with what precedes it.
-        files.write.partitionBy("table_name", "file_id").mode("append").text(path, lineSep="\r\n")
-        return cls(spark, path)
-
     def files(self) -> DataFrame:
-        """``file_id``, ``table_name`` and ``landed_at`` of every file, without opening any."""
-        return self._listing.select(*_IDENTITY)
+        """``file_id``, ``table_name``, ``landed_at`` and ``size`` of every file, none opened."""
+        tasks = self.spark.sparkContext.defaultParallelism
+        return self._listing.select(*_IDENTITY, "size").coalesce(tasks)
 
     def lines(self, wanted: Column) -> DataFrame:
         """Parse the files that meet a condition on the columns of :meth:`files`."""
         is_large = F.col("size") > self.whole_file_limit
-        small = self._listing.where(wanted & ~is_large)
-        lines = parse_files(small.select(*_IDENTITY, F.col("content").cast("string").alias("body")))
-        if self._listing.where(wanted & is_large).isEmpty():
-            return lines
-        return lines.unionByName(self._parse_in_splits(wanted & is_large))
+        small_bytes = F.zeroifnull(F.sum(F.when(~is_large, F.col("size"))))
+        extent = self.files().where(wanted).agg(
+            F.greatest(small_bytes / BYTES_PER_TASK, F.count("*") / FILES_PER_TASK).alias("tasks"),
+            F.count_if(is_large).alias("large_files"),
+        )
+        needed_tasks, large_files = extent.first()
+        tasks = max(math.ceil(needed_tasks), self.spark.sparkContext.defaultParallelism)
+
+        body = F.col("content").cast("string").alias("body")
+        small = self._listing.where(wanted & ~is_large).select(*_IDENTITY, body)
+        lines = parse_files(small.coalesce(tasks))
+        return lines.unionByName(self._parse_in_splits(wanted & is_large)) if large_files else lines
 
     @cached_property
     def _listing(self) -> DataFrame:
@@ -87,7 +89,7 @@ class LandingZone:
         landed_at = F.col("_metadata.file_modification_time")
         feed = _percent_decoded(F.substring_index(key, "/", 1))
         named_feed = _percent_decoded(F.regexp_extract(feed, r"(?s)\Atable_name=(.*)", 1))
-        given_id = F.regexp_extract(key, r"/file_id=(-?\d+)/", 1).try_cast("long")
+        given_id = F.regexp_extract(key, r"/file_id=(-?\d+)\.\w+\z", 1).try_cast("long")
         return scan.withColumns(
             {
                 "file_id": F.coalesce(given_id, F.xxhash64(key, landed_at)),

@@ -68,6 +68,18 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return lookup(rows, measured(groups), keys, null_safe=True)
 
 
+def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys aren't in ``known``. On each side a key is non-null and occurs once.
+
+    A few rows against a long history is the usual case. Their keys are then broadcast, so the
+    history is only scanned and never shuffled.
+    """
+    arriving, stored = rows.select(*keys), known.select(*keys)
+    if fits_broadcast(arriving):
+        stored = stored.join(F.broadcast(arriving), list(keys), "semi")
+    return rows.join(stored, list(keys), "anti")
+
+
 def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that several rows share, with their ``member_count``."""
     counts = table.groupBy(*keys).agg(F.count("*").alias("member_count"))

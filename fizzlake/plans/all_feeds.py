@@ -1,29 +1,22 @@
 """The configured silver job for every feed that has landed files."""
 
-from collections import defaultdict
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fizzlake.control.config import (
-    CONFIGURATION_NOT_FOUND,
-    SilverSettings,
-    resolve_items,
-    silver_name,
-)
+from fizzlake.control.config import CONFIGURATION_NOT_FOUND, resolve_items
 from fizzlake.control.status import upsert_status
 from fizzlake.lake import Lake
 from fizzlake.landing.feeds import FeedRecords, as_columns, feed_columns
 from fizzlake.schemas import LONG, STRING, struct
 from fizzlake.session import map_concurrently
-from fizzlake.silver.configured import FEED_PARTITION, FEEDS_FOLDER, apply_settings, feed_folder
-from fizzlake.sources.catalog import catalog_name
+from fizzlake.silver.configured import write_feed
 from fizzlake.sources.run_log import COMPLETED, FAILED
 from fizzlake.sources.storage import materialize
 from fizzlake.sources.tables import small_frame
 
 JOB_NAME = "all_feeds_silver_run"
+# A feed of up to this many rows is cleaned by a single task, which spares it both shuffles.
+SMALL_FEED_ROWS = 50_000
 
 _OUTCOMES = struct(table_name=STRING, record_count=LONG, error_message=STRING)
 
@@ -41,14 +34,13 @@ def run_all_feeds(lake: Lake, lines: DataFrame, control: DataFrame) -> DataFrame
     feeds = materialize(feed_columns(stored))
 
     def load(feed: Row) -> tuple[str, int, str | None]:
+        of_feed = (F.col("table_name") == feed.table_name) & ~F.col("is_header")
+        is_small = feed.rows_read <= SMALL_FEED_ROWS
         try:
-            raw = stored.where(F.col("table_name") == feed.table_name).where(~F.col("is_header"))
-            settings = SilverSettings.of(feed, feed.columns)
-            rows = apply_settings(raw.select(*as_columns(feed.columns)), settings, JOB_NAME)
-            silver = lake.table(feed_folder(feed.table_name), rows.schema, settings.partition_by)
-            count = silver.overwrite(rows).row_count
-            lake.catalog.register(silver_name(feed.table_name), silver)
-            return feed.table_name, count, None
+            raw = stored.where(of_feed).select(*as_columns(feed.columns))
+            raw = raw.coalesce(1) if is_small else raw
+            _, record_count = write_feed(lake, feed, raw, JOB_NAME, rebalance=not is_small)
+            return feed.table_name, record_count, None
         except Exception as error:
             return feed.table_name, 0, str(error)
 

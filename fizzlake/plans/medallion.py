@@ -69,10 +69,13 @@ class MedallionRun:
         """Process the new files in the landing folders; return the outcome of all files so far."""
         lines = self.bronze.new_lines(LandingZone(self._lake.spark, landing_path))
         if lines is not None:
-            self.bronze.ingest(_refuse_unconfigured(lines, control))
+            self.bronze.append(_refuse_unconfigured(lines, control))
         for batch_id in range(self._finished.entry_count(), self.bronze.batch_count()):
             self._promote(batch_id, channels)
             self._finished.record(batch_id=batch_id)
+        self.bronze.register()
+        self._lake.catalog.register(SILVER_TABLE, self.silver.whole)
+        self.star.register(self._lake.catalog)
         return self.file_runs.read()
 
     def _promote(self, batch_id: int, channels: DataFrame) -> None:
@@ -87,9 +90,6 @@ class MedallionRun:
         lacks_key = any_of(~dimension.is_resolvable() for dimension in DIMENSIONS)
         gold_gate = _Gate(silver_gate.admitted(), "gold", lacks_key | F.isnull("volume"))
         self.star.append(gold_gate.admitted(), batch_id)
-
-        self._lake.catalog.register(SILVER_TABLE, self.silver.whole)
-        self.star.register(self._lake.catalog)
         self._record_outcomes(batch_id, [bronze_gate, silver_gate, gold_gate])
 
     def _write_silver(self, bronze: DataFrame, channels: DataFrame, batch_id: int) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fizzlake.lake import Lake
+from fizzlake.landing.archive import restore_files
 from fizzlake.landing.parsing import is_sales_feed, parse_files
-from fizzlake.landing.zone import LandingZone
 from fizzlake.plans.all_feeds import run_all_feeds
 from fizzlake.plans.medallion import MedallionRun
 from fizzlake.silver.channels import channel_lookup
@@ -16,8 +16,9 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived sales files, take them to gold and tell how far each one came."""
     lake = Lake.scratch(spark)
     archive = read_input(spark, data_dir, "landing_files").where(is_sales_feed())
+    restore_files(archive, lake.path("landing"))
     outcomes = MedallionRun(lake).run(
-        LandingZone.restore(archive, lake.path("landing")).path,
+        lake.path("landing"),
         read_input(spark, data_dir, "control_items"),
         channel_lookup(read_input(spark, data_dir, "channel_groups")),
     )

@@ -43,7 +43,10 @@ def spelling_variants(bronze: DataFrame, columns: Sequence[str] = LABEL_COLUMNS)
         bronze.unpivot([], list(columns), "column_name", "raw_value")
         .where(F.isnotnull("raw_value"))
         .groupBy("column_name", "raw_value")
-        .agg(conform_label("raw_value").alias("conformed_value"), F.count("*").alias("row_count"))
+        .agg(
+            conform_label(F.col("raw_value")).alias("conformed_value"),
+            F.count("*").alias("row_count"),
+        )
     )
     labels = with_group_values(
         spellings,

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fizzlake.functions.parsing import PARSERS
 from fizzlake.functions.sketches import distinct_sketch
 from fizzlake.operators.columns import one_row_each
 from fizzlake.operators.numbering import first_per_group
@@ -14,6 +15,8 @@ from fizzlake.quality.configured import CHECKED_TYPES
 # A rule is still recommended, for monitoring, if at most this share of the values breaks it.
 TOLERANCE = 0.05
 
+_EVIDENCE = ("rule_text", "rule_type", "column_name", "judged_rows", "failing_rows")
+
 
 def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: exact null count and longest value, and an estimate of its distinct values."""
@@ -39,33 +42,47 @@ def recommend_rules(rows: DataFrame, layer: str, tolerance: float = TOLERANCE) -
     type that fits best. ``support`` is the share of the judged values that meet the rule. A rule
     that always held is marked 'gate', and one that nearly always held 'monitor'.
     """
-    if layer == "bronze":
-        types = [rules.typed(**dict.fromkeys(rows.columns, kind)) for kind in CHECKED_TYPES]
-    else:
-        types = [rules.declared_types(rows.schema)]
     width = rules.Rule(rules.COLUMN_COUNT, argument=str(len(rows.columns) - 1))
-    candidates = sum(types, (width, *rules.complete(*rows.columns)))
+    is_raw = layer == "bronze"
+    stored_types = () if is_raw else rules.declared_types(rows.schema)
+    candidates = (width, *rules.complete(*rows.columns), *stored_types)
     results = rules.evaluate(rows, rules.RuleSet(layer, "candidates", candidates))
+    evidence = results.withColumnRenamed("total_rows", "judged_rows").select(*_EVIDENCE)
+    if is_raw:
+        evidence = evidence.union(_best_fitting_types(rows).select(*_EVIDENCE))
+    failing = F.col("failing_rows")
+    return evidence.select(
+        F.lit(layer).alias("layer"),
+        *_EVIDENCE,
+        (1 - F.try_divide(failing, F.col("judged_rows"))).alias("support"),
+        F.when(failing == 0, "gate").otherwise("monitor").alias("enforcement"),
+    ).where(F.col("support") >= 1 - tolerance)
 
-    rule_type, failing = F.col("rule_type"), F.col("failing_rows")
-    # Nulls pass every type rule, so they are no evidence for one.
-    nulls = F.max(F.when(rule_type == rules.IS_COMPLETE, failing)).over(
-        Window.partitionBy("column_name")
-    )
-    unjudged = F.when(rule_type == rules.COLUMN_DATA_TYPE, nulls).otherwise(0)
-    supported = (
-        results.withColumn("judged_rows", F.col("total_rows") - unjudged)
-        .withColumn("support", 1 - F.try_divide(failing, F.col("judged_rows")))
-        .where(F.col("support") >= 1 - tolerance)
+
+def _best_fitting_types(raw: DataFrame) -> DataFrame:
+    """Per text column: the narrowest type rule that the fewest of its values break.
+
+    Each distinct value is parsed once. Nulls pass every type rule, so they are no evidence.
+    """
+    value, copies = F.col("value"), F.col("count")
+    fits = (
+        {
+            "breadth": F.lit(breadth),
+            "argument": F.lit(kind),
+            "judged_rows": F.sum(copies),
+            "failing_rows": F.sum(F.when(PARSERS[kind](value).isNull(), copies).otherwise(0)),
+        }
+        for breadth, kind in enumerate(CHECKED_TYPES)
     )
-    best_fit = ["failing_rows", "rule_no"]
-    return first_per_group(supported, ["column_name", "rule_type"], best_fit).select(
-        "layer",
-        "rule_text",
-        "rule_type",
-        "column_name",
-        "judged_rows",
-        "failing_rows",
-        "support",
-        F.when(failing == 0, "gate").otherwise("monitor").alias("enforcement"),
+    tried = (
+        raw.unpivot([], raw.columns, "column_name", "value")
+        .where(value.isNotNull())
+        .groupBy("column_name", "value")
+        .count()
+        .groupBy("column_name")
+        .agg(one_row_each(*fits))
     )
+    template = rules.Rule(rules.COLUMN_DATA_TYPE, column="%s", argument="%s").text
+    text = F.format_string(template, "column_name", "argument")
+    best = first_per_group(tried, ["column_name"], ["failing_rows", "breadth"])
+    return best.withColumns({"rule_type": F.lit(rules.COLUMN_DATA_TYPE), "rule_text": text})

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+BINARY = BinaryType()
 BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()

@@ -75,7 +75,7 @@ def clean_sales(bronze: DataFrame, channels: DataFrame) -> DataFrame:
 
 def typed_measures(bronze: DataFrame) -> DataFrame:
     """Each raw row's calendar values and volume, with a flag for returns and its month."""
-    return typed(bronze).select(
+    return compute_once(typed(bronze), "sale_date", "volume").select(
         "row_id",
         *CALENDAR_COLUMNS,
         "volume",
@@ -86,7 +86,7 @@ def typed_measures(bronze: DataFrame) -> DataFrame:
 
 def conform_and_deduplicate(bronze: DataFrame) -> DataFrame:
     """Merge rows that differ only in case, padding or the way a date or number is written."""
-    labels = {name: empty_to_null(conform_label(name)) for name in LABEL_COLUMNS}
+    labels = {name: empty_to_null(conform_label(F.col(name))) for name in LABEL_COLUMNS}
     return (
         typed(bronze)
         .withColumns(labels)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fizzlake.control.config import SilverSettings, find_item, resolve_items, silver_name
@@ -15,8 +15,6 @@ from fizzlake.sources.catalog import catalog_name
 from fizzlake.sources.tables import Table
 
 JOB_NAME = "configured_silver_load"
-FEEDS_FOLDER = "silver/feeds"
-FEED_PARTITION = "silver-feed"
 
 
 def apply_settings(raw: DataFrame, settings: SilverSettings, job_name: str = JOB_NAME) -> DataFrame:
@@ -36,23 +34,24 @@ def apply_settings(raw: DataFrame, settings: SilverSettings, job_name: str = JOB
     return add_lineage(checked, job_name, F.col("_converted")).drop("_nulls", "_converted")
 
 
-def feed_folder(table_name: str) -> str:
-    """Where a feed's configured silver table lies in the lake."""
-    return f"{FEEDS_FOLDER}/{FEED_PARTITION}={catalog_name(table_name)}"
+def write_feed(
+    lake: Lake, item: Row, raw: DataFrame, job_name: str = JOB_NAME, rebalance: bool = True
+) -> tuple[Table, int]:
+    """Overwrite and register the silver table of a resolved item's feed; also return its rows."""
+    settings = SilverSettings.of(item, raw.columns)
+    rows = apply_settings(raw, settings, job_name)
+    folder = lake.path(f"silver/feeds/{catalog_name(item.table_name)}")
+    silver = Table(lake.spark, folder, rows.schema, settings.partition_by, rebalance=rebalance)
+    record_count = silver.overwrite(rows).row_count
+    lake.catalog.register(silver_name(item.table_name), silver)
+    return silver, record_count
 
 
-def run_configured_load(
-    lake: Lake, table_name: str, raw: DataFrame, control: DataFrame, job_name: str = JOB_NAME
-) -> Table:
+def run_configured_load(lake: Lake, table_name: str, raw: DataFrame, control: DataFrame) -> Table:
     """Rebuild one feed's silver table from its raw text columns, register it and log the run."""
     with lake.run_log.tracking(table_name, "silver") as run:
         item = find_item(resolve_items(control), table_name)
-        raw = standardize_columns(raw)
-        settings = SilverSettings.of(item, raw.columns)
-        rows = apply_settings(raw, settings, job_name)
-        silver = lake.table(feed_folder(table_name), rows.schema, settings.partition_by)
-        run.record_count = silver.overwrite(rows).row_count
-        lake.catalog.register(silver_name(table_name), silver)
+        silver, run.record_count = write_feed(lake, item, standardize_columns(raw))
     return silver
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fizzlake.lake import Lake
+from fizzlake.landing.archive import restore_files
 from fizzlake.landing.parsing import parse_files
-from fizzlake.landing.zone import LandingZone
 from fizzlake.schemas import (
     DOUBLE,
     INT,
@@ -91,8 +91,8 @@ def silver_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived channel files into landing folders and load them into silver."""
     lake = Lake.scratch(spark)
-    zone = LandingZone.restore(_channel_files(spark, data_dir), lake.path("landing"))
-    return channels.run_channel_load(lake, zone.path).read()
+    restore_files(_channel_files(spark, data_dir), lake.path("landing"))
+    return channels.run_channel_load(lake, lake.path("landing")).read()
 
 
 def channel_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

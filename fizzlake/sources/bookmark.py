@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fizzlake.functions.calendar import instant_at
 from fizzlake.operators.joins import lookup
 from fizzlake.sources.journal import Entry, Journal
 from fizzlake.sources.tables import BatchTable
@@ -47,7 +48,7 @@ class Bookmark:
         if not claim["row_count"]:
             return None
         # The time range reaches the scan, which then skips the files of older deliveries.
-        first, last = (F.timestamp_micros(F.lit(claim[end])) for end in ("first", "last"))
+        first, last = instant_at(claim["first"]), instant_at(claim["last"])
         in_range = source.where(F.col(self._arrived_at).between(first, last))
         rows = lookup(in_range, ledger.batch(batch_id).read(), self._keys, "semi")
         return Increment(batch_id, rows, claim["row_count"], claim["delivery_count"])

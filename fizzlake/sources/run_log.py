@@ -1,19 +1,26 @@
 """The run log: one status message for every finished or failed run."""
 
-import time
+import json
+import logging
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fizzlake.schemas import STATUS_UPDATES
-from fizzlake.sources.tables import BatchTable
+from fizzlake.sources import storage
+from fizzlake.sources.tables import empty_frame
 
 COMPLETED = "completed"
 FAILED = "failed"
 
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class Run:
@@ -22,17 +29,21 @@ class Run:
     record_count: int = 0
 
 
+@dataclass(frozen=True)
 class RunLog:
-    """Status messages in the layout of ``status_updates``, so the run reports apply to them.
+    """JSON messages in the layout of ``status_updates``, so the run reports apply to them.
 
-    Each message is written to a folder of its own, so jobs can report at the same time.
+    Every report goes to a file or folder of its own, so jobs can report at the same time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._messages = BatchTable(spark, path, STATUS_UPDATES)
+    spark: SparkSession
+    path: str
 
     def read(self) -> DataFrame:
-        return self._messages.read().select(*STATUS_UPDATES.names)
+        """All messages so far."""
+        if not storage.exists(self.spark, self.path):
+            return empty_frame(self.spark, STATUS_UPDATES)
+        return self._messages_in(self.path)
 
     @contextmanager
     def tracking(self, table_name: str, layer: str) -> Iterator[Run]:
@@ -53,25 +64,36 @@ class RunLog:
         record_count: int,
         error_message: str | None = None,
     ) -> None:
-        self.record_all(
-            self._messages.spark.range(1, numPartitions=1).withColumns(
-                {
-                    "table_name": F.lit(table_name),
-                    "layer": F.lit(layer),
-                    "processing_status": F.lit(status),
-                    "record_count": F.lit(record_count),
-                    "error_message": F.lit(error_message),
-                }
-            )
-        )
+        """Record one run. This needs no executor, so it also works when they are what failed."""
+        message = {
+            "update_id": secrets.randbits(63),
+            "table_name": table_name,
+            "layer": layer,
+            "processing_status": status,
+            "last_processed": datetime.now(UTC).isoformat(timespec="microseconds"),
+            "record_count": record_count,
+            "error_message": error_message,
+        }
+        file = f"{self.path}/{message['update_id']}.json"
+        storage.write_text(self.spark, file, json.dumps(message))
+        _log.info("%s %s %s with %d rows", table_name, layer, status, record_count)
 
     def record_all(self, statuses: DataFrame) -> DataFrame:
         """Record many runs at once, and return their messages with ids and times added."""
-        batch_id = time.time_ns()
+        report_id = secrets.randbits(63)
         stamps = {
-            "update_id": F.xxhash64(F.lit(batch_id), F.monotonically_increasing_id()),
+            "update_id": F.xxhash64(F.lit(report_id), F.monotonically_increasing_id()),
             "last_processed": F.current_timestamp(),
         }
-        messages = self._messages.batch(batch_id)
-        messages.overwrite(statuses.withColumns(stamps))
-        return messages.read()
+        messages = statuses.withColumns(stamps).select(*STATUS_UPDATES.names)
+        messages.write.json(f"{self.path}/{report_id}", timestampFormat=_TIME_FORMAT)
+        return self._messages_in(f"{self.path}/{report_id}")
+
+    def _messages_in(self, folder: str) -> DataFrame:
+        return self.spark.read.json(
+            folder,
+            STATUS_UPDATES,
+            timestampFormat=_TIME_FORMAT,
+            pathGlobFilter="*.json",
+            recursiveFileLookup=True,
+        )

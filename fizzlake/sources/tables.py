@@ -1,6 +1,6 @@
 """Stored tables with a declared schema, and the ways jobs write to them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,6 +13,7 @@ from fizzlake.schemas import LONG, struct
 from fizzlake.sources import storage
 
 BATCH_ID = "batch_id"
+MAX_LISTED_PARTITIONS = 10_000
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,18 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return small_frame(spark, [], schema).limit(0)
 
 
+def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A scan filter that keeps at least the partitions that ``rows`` fall into, null ones too.
+
+    If they are too many to list, it keeps all partitions.
+    """
+    partition = F.to_json(F.struct(*partition_by))
+    touched = rows.select(*partition_by).distinct().select(partition).take(MAX_LISTED_PARTITIONS + 1)
+    if len(touched) > MAX_LISTED_PARTITIONS:
+        return F.lit(True)
+    return F.array_contains(F.split(F.lit("\n".join(row[0] for row in touched)), "\n"), partition)
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of snappy-compressed columnar files.
@@ -59,10 +72,8 @@ class Table:
         return rows.select(*self.schema.names) if self.partition_by else rows
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """Only the stored partitions that ``rows`` fall into; the other folders aren't opened."""
-        partition = F.to_json(F.struct(*self.partition_by))
-        touched = [row[0] for row in rows.select(partition).distinct().collect()]
-        return self.read().where(partition.isin(touched))
+        """The stored partitions that ``rows`` fall into, without opening the other folders."""
+        return self.read().where(in_partitions_of(rows, self.partition_by))
 
     def overwrite(self, rows: DataFrame, **metrics: Column) -> Written:
         return self._write(rows, metrics, "overwrite", partitionOverwriteMode="static")

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from fizzlake.functions.text import text_digest
 from fizzlake.gold.incremental import GrowingStar
 from fizzlake.lake import Lake
 from fizzlake.landing.bronze import SalesBronze
 from fizzlake.landing.parsing import is_sales_feed, parse_files
+from fizzlake.operators.joins import without_known
 from fizzlake.quality.quarantine import unusable_sales
 from fizzlake.schemas import (
+    BINARY,
+    CHANNEL,
     MONTH_PARTITIONS,
     SALE,
     SALES_COLUMNS,
@@ -16,12 +20,12 @@ from fizzlake.schemas import (
     STRING,
     struct,
 )
-from fizzlake.session import cached
+from fizzlake.session import cached, run_concurrently
 from fizzlake.silver.cleaning import to_silver
 from fizzlake.silver.job import CLEANED_SALE
 from fizzlake.silver.lineage import stamp_sales
-from fizzlake.streaming.job import STATE_ON_DISK, StreamingJob
-from fizzlake.streaming.novelty import first_arrivals
+from fizzlake.sources.tables import in_partitions_of
+from fizzlake.streaming.job import StreamingJob
 
 
 class BronzeStream(StreamingJob):
@@ -37,39 +41,53 @@ class BronzeStream(StreamingJob):
         return arrivals.where(is_sales_feed())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.bronze.write_batch(parse_files(batch), batch_id)
+        if batch_id >= self.bronze.batch_count():
+            self.bronze.append(parse_files(batch))
 
     def result(self) -> DataFrame:
         return self.bronze.rows.read().select("file_id", *SALES_COLUMNS)
 
 
 class SilverStream(StreamingJob):
-    """Cleans arriving raw sales into silver, taking each distinct raw row once."""
+    """Cleans arriving raw sales into silver, taking each distinct raw row once.
+
+    A copy may come years after the original, so remembering rows in the state store would make it
+    as large as the table. Instead each silver row keeps a digest of its raw text. Copies share
+    their month, so a batch is compared with that one column of the months it touches.
+    """
 
     name = "stream_silver"
-    output_mode = "update"
-    state_settings = STATE_ON_DISK
 
     def __init__(self, lake: Lake, channels: DataFrame, table_name: str = SALES_FEED):
         super().__init__(lake)
         self._channels, self._table_name = channels, table_name
-        self.silver = lake.batch_table("silver/streamed_sales", CLEANED_SALE, MONTH_PARTITIONS)
+        self.silver = lake.batch_table(
+            "silver/streamed_sales", struct(CLEANED_SALE, raw_digest=BINARY), MONTH_PARTITIONS
+        )
         self.quarantine = lake.batch_table(
             "quarantine/streamed_sales", struct(SALES_TEXT, reasons=STRING)
         )
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return first_arrivals(arrivals, SALES_COLUMNS)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with self.lake.run_log.tracking(self._table_name, "silver") as run, cached(batch):
-            self.quarantine.batch(batch_id).overwrite(unusable_sales(batch))
-            cleaned = stamp_sales(to_silver(batch, self._channels), self.name)
-            run.record_count = self.silver.batch(batch_id).overwrite(cleaned).row_count
+        with self.lake.run_log.tracking(self._table_name, "silver") as run:
+            run.record_count, _ = run_concurrently(
+                batch.sparkSession,
+                lambda: self._append_unseen(batch, batch_id),
+                lambda: self.quarantine.batch(batch_id).overwrite(unusable_sales(batch)),
+            )
 
     def result(self) -> DataFrame:
         return self.silver.read().select(*SALE.names)
 
+    def _append_unseen(self, batch: DataFrame, batch_id: int) -> int:
+        raw = batch.withColumn("raw_digest", text_digest(*SALES_COLUMNS))
+        sales = to_silver(raw, self._channels).select(*SALE.names, CHANNEL, "raw_digest").distinct()
+        with cached(sales):
+            same_months = in_partitions_of(sales, MONTH_PARTITIONS)
+            stored = self.silver.read_before(batch_id).where(same_months)
+            unseen = stamp_sales(without_known(sales, stored, ["raw_digest"]), self.name)
+            return self.silver.batch(batch_id).overwrite(unseen).row_count
+
 
 class GoldStream(StreamingJob):
     """Adds arriving silver rows to the star: first their unseen members, then their facts."""

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fizzlake.control.status import JOB, STATUS_COLUMNS, latest_status
-from fizzlake.functions.calendar import utc_day
+from fizzlake.functions.calendar import instant_at, utc_day
 from fizzlake.functions.parsing import parse_number
 from fizzlake.lake import Lake
 from fizzlake.landing.triggers import matching_events
+from fizzlake.operators.joins import without_known
 from fizzlake.schemas import BOOLEAN, DATE, LONG, STATUS_UPDATES, STRING, TIMESTAMP, struct
-from fizzlake.streaming.job import STATE_ON_DISK, LiveTable, StreamingJob
-from fizzlake.streaming.novelty import first_arrivals
+from fizzlake.session import cached
+from fizzlake.streaming.job import LiveTable, StreamingJob
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 RUN_REQUESTS = struct(
@@ -24,21 +25,29 @@ RUN_REQUESTS = struct(
 
 
 class RunRequestStream(StreamingJob):
-    """Stores one run request for each landing event, however often the event is delivered."""
+    """Stores one run request for each landing event, however often the event is delivered.
+
+    The stored requests are the only memory. A repeated event keeps its ``received_at``, so a batch
+    is compared with the requests of its own time span and Parquet statistics skip the rest.
+    """
 
     name = "stream_landing_triggers"
-    output_mode = "update"
-    state_settings = STATE_ON_DISK
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.requests = lake.batch_table("control/run_requests", RUN_REQUESTS)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return first_arrivals(matching_events(arrivals), RUN_REQUESTS.names)
+        return matching_events(arrivals)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.requests.batch(batch_id).overwrite(batch)
+        arrived = batch.distinct()
+        with cached(arrived):
+            received = F.unix_micros("received_at")
+            span = arrived.agg(F.min(received), F.max(received)).first()
+            in_span = F.col("received_at").between(*(instant_at(micros) for micros in span))
+            stored = self.requests.read_before(batch_id).where(in_span)
+            self.requests.batch(batch_id).overwrite(without_known(arrived, stored, ["event_id"]))
 
     def result(self) -> DataFrame:
         """The stored requests per feed and UTC day, and how many were received late."""
