@@ -19,7 +19,7 @@ _QUOTED_PIECE = r'(?:"(?<![^\n]")|\G("))([^"]*+)"'
 def split_lines(body: Column) -> Column:
     """The non-empty lines of a file that end in LF or CRLF, without a leading byte-order mark."""
     text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    return F.array_remove(F.split(text, r"\r?\n"), "")
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def split_fields(line: Column, separator: str) -> Column:

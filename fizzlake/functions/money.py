@@ -17,7 +17,12 @@ def is_finite(amount: Column | str) -> Column:
 
 
 def finite_or_null(amount: Column | str) -> Column:
-    return F.when(is_finite(amount), _column(amount))
+    """Null for NaN and infinities.
+
+    The remainder by infinity leaves a finite number as it is and makes NaN of the others. Unlike a
+    condition it names ``amount`` only once, so a costly expression is evaluated only once.
+    """
+    return F.nanvl(_column(amount) % math.inf, F.lit(None))
 
 
 def cents(amount: Column | str) -> Column:

@@ -13,9 +13,10 @@ from fizzlake.sources import storage
 from fizzlake.sources.storage import materialize
 
 WHOLE_FILE_LIMIT = 16 * 1024 * 1024
-# Small files share a task up to either of these, so that they don't become as many small outputs.
+# Files that average less than TINY_FILE_BYTES are dealt out anew, BYTES_PER_TASK to a task. Spark
+# would give a task only a few dozen of them, and every task leaves files of its own in bronze.
+TINY_FILE_BYTES = 1024 * 1024
 BYTES_PER_TASK = 128 * 1024 * 1024
-FILES_PER_TASK = 2_000
 
 _IDENTITY = ("file_id", "table_name", "landed_at")
 
@@ -37,25 +38,30 @@ class LandingZone:
 
     def files(self) -> DataFrame:
         """``file_id``, ``table_name``, ``landed_at`` and ``size`` of every file, none opened."""
-        tasks = self.spark.sparkContext.defaultParallelism
-        return self._listing.select(*_IDENTITY, "size").coalesce(tasks)
+        return self._listing.select(*_IDENTITY, "size").coalesce(self._cores)
 
     def lines(self, wanted: Column) -> DataFrame:
         """Parse the files that meet a condition on the columns of :meth:`files`."""
         is_large = F.col("size") > self.whole_file_limit
-        small_bytes = F.zeroifnull(F.sum(F.when(~is_large, F.col("size"))))
-        extent = self.files().where(wanted).agg(
-            F.greatest(small_bytes / BYTES_PER_TASK, F.count("*") / FILES_PER_TASK).alias("tasks"),
-            F.count_if(is_large).alias("large_files"),
+        small_size = F.when(~is_large, F.col("size"))
+        small_files, small_bytes, large_files = (
+            self.files()
+            .where(wanted)
+            .agg(F.count(small_size), F.zeroifnull(F.sum(small_size)), F.count_if(is_large))
+            .first()
         )
-        needed_tasks, large_files = extent.first()
-        tasks = max(math.ceil(needed_tasks), self.spark.sparkContext.defaultParallelism)
-
         body = F.col("content").cast("string").alias("body")
         small = self._listing.where(wanted & ~is_large).select(*_IDENTITY, body)
-        lines = parse_files(small.coalesce(tasks))
+        if small_bytes < small_files * TINY_FILE_BYTES:
+            tasks = max(math.ceil(small_bytes / BYTES_PER_TASK), self._cores)
+            small = small.coalesce(tasks).repartition(tasks, "file_id")
+        lines = parse_files(small)
         return lines.unionByName(self._parse_in_splits(wanted & is_large)) if large_files else lines
 
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
     @cached_property
     def _listing(self) -> DataFrame:
         """The files at the time of first use; make a new zone object to see later ones."""

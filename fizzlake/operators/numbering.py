@@ -33,10 +33,14 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> Dat
 
 def total_before(rows: DataFrame, order: Order, weight: Column, name: str) -> DataFrame:
     """Add the sum of a non-null integer ``weight`` over all earlier rows."""
-    ranged = materialize(_split_into_ranges(rows, order).withColumn(_RANGE, F.spark_partition_id()))
     so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = materialize(
+        _split_into_ranges(rows, order)
+        .withColumn(_RANGE, F.spark_partition_id())
+        .withColumn(name, F.sum(weight).over(so_far) - weight)
+    )
     shift = _total_of_earlier_ranges(ranged, weight)
-    return ranged.withColumn(name, F.sum(weight).over(so_far) - weight + shift).drop(_RANGE)
+    return ranged.withColumn(name, F.col(name) + shift).drop(_RANGE)
 
 
 def number_within(

@@ -87,8 +87,9 @@ def typed_measures(bronze: DataFrame) -> DataFrame:
 def conform_and_deduplicate(bronze: DataFrame) -> DataFrame:
     """Merge rows that differ only in case, padding or the way a date or number is written."""
     labels = {name: empty_to_null(conform_label(F.col(name))) for name in LABEL_COLUMNS}
+    # Kept apart from the labels, the conversions leave the generated code small enough to compile.
     return (
-        typed(bronze)
+        compute_once(typed(bronze), *SALES_TYPES)
         .withColumns(labels)
         .groupBy(*SALES_COLUMNS)
         .agg(F.min("row_id").alias("row_id"), F.count("*").alias("source_rows"))

@@ -1,6 +1,7 @@
 """Changes to a stored silver table that touch only the partitions they have to."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,29 +45,27 @@ def merge_sales(silver: Table, incoming: DataFrame) -> DataFrame:
     """Insert the cleaned sales that the table doesn't hold yet, and report on every partition.
 
     The merge only ever adds files. Stopping it loses no stored row, and running it again inserts
-    just what is still missing. Only the partitions that ``incoming`` falls into are compared.
+    just what is still missing.
     """
+    before = silver.read()
     incoming = materialize(stamp_sales(incoming, "silver_late_merge").select(*silver.schema.names))
-    known = silver.read_partitions_of(incoming).select(*SALE_IDENTITY).distinct()
-    compared = materialize(
-        lookup(incoming, known.withColumn("is_known", F.lit(True)), SALE_IDENTITY, null_safe=True)
-    )
-    silver.append(compared.where(F.isnull("is_known")))
+    silver.append(_not_stored(incoming, silver.read_partitions_of(incoming)))
 
-    fate = F.when(F.col("is_known"), "skipped").otherwise("inserted")
-    rows = silver.read().select(*MONTH_PARTITIONS, "volume", F.lit("merged").alias("fate"))
-    merged, inserted, skipped = (
-        F.count_if(F.col("fate") == name) for name in ("merged", "inserted", "skipped")
+    # ``before`` lists the files that the table had when it was opened, so it still counts those.
+    counted = (
+        silver.read()
+        .select(*MONTH_PARTITIONS, F.lit("after").alias("source"), "volume")
+        .union(before.select(*MONTH_PARTITIONS, F.lit("before"), F.lit(None)))
+        .union(incoming.select(*MONTH_PARTITIONS, F.lit("incoming"), F.lit(None)))
     )
-    return (
-        rows.union(compared.select(*MONTH_PARTITIONS, F.lit(None), fate))
-        .groupBy(*MONTH_PARTITIONS)
-        .agg(
-            (merged - inserted).alias("stored_rows"),
-            inserted.alias("inserted_rows"),
-            skipped.alias("skipped_rows"),
-            total(finite_or_null("volume")).alias("total_volume"),
-        )
+    stored, offered, merged = (
+        F.count_if(F.col("source") == source) for source in ("before", "incoming", "after")
+    )
+    return counted.groupBy(*MONTH_PARTITIONS).agg(
+        stored.alias("stored_rows"),
+        (merged - stored).alias("inserted_rows"),
+        (offered - (merged - stored)).alias("skipped_rows"),
+        total(finite_or_null("volume")).alias("total_volume"),
     )
 
 
@@ -83,7 +82,9 @@ def backfill_trade_groups(silver: Table, channels: DataFrame) -> DataFrame:
     )
     if not stale.isEmpty():
         touched = lookup(silver.read_partitions_of(stale), current, [CHANNEL])
-        silver.replace_partitions(touched.withColumn(TRADE_GROUP, F.col("current_group")))
+        # The rows are read partition by partition, so they can go back without a shuffle.
+        in_place = replace(silver, rebalance=False)
+        in_place.replace_partitions(touched.withColumn(TRADE_GROUP, F.col("current_group")))
     return (
         silver.read_partitions_of(stale)
         .join(stale.select("row_id", "old_trade_group"), "row_id")
@@ -91,5 +92,14 @@ def backfill_trade_groups(silver: Table, channels: DataFrame) -> DataFrame:
     )
 
 
+def _not_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Most sales are newer than any stored one; only the late ones have to be compared."""
+    last_stored_day = stored.agg(F.max(F.unix_date("sale_date"))).first()[0]
+    is_newer = (F.unix_date("sale_date") > F.lit(last_stored_day)).eqNullSafe(True)
+    known = stored.select(*SALE_IDENTITY).distinct()
+    late = lookup(incoming.where(~is_newer), known, SALE_IDENTITY, "anti", null_safe=True)
+    return incoming.where(is_newer).unionByName(late)
+
+
 def _is_month(year: int, month: int) -> Column:
     return F.col("sale_year").eqNullSafe(year) & F.col("sale_month").eqNullSafe(month)
