@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fizzlake.functions.parsing import PARSERS
 from fizzlake.landing.parsing import is_sales_feed
 from fizzlake.operators.joins import lookup
+from fizzlake.schemas import CONTROL_ITEMS
 from fizzlake.sources.catalog import catalog_name
 
 NO_CONFIGURATION = "No configuration found"
@@ -52,6 +53,14 @@ class SilverSettings:
         )
 
 
+def read_control(spark: SparkSession, path: str) -> DataFrame:
+    """Control items from a JSON file that holds a list of them, or else from Parquet."""
+    reader = spark.read.schema(CONTROL_ITEMS)
+    if path.lower().endswith(".json"):
+        return reader.json(path, multiLine=True, mode="FAILFAST")
+    return reader.parquet(path)
+
+
 def silver_name(table_name: str) -> str:
     """The name of a feed's silver table in the catalog."""
     return catalog_name(table_name) + SILVER_SUFFIX

@@ -90,10 +90,14 @@ def run_silver_to_gold(
     null_safe: bool = False,
     file_format: str = "parquet",
 ) -> Star:
-    """Rebuild gold from a silver table in the lake's catalog, register it and log the run."""
+    """Rebuild gold from a silver table, named as in the lake's catalog or by its folder.
+
+    The five tables are registered and the run is logged. ``file_format`` may be any format that
+    the cluster has a data source for.
+    """
     with lake.run_log.tracking(table_name, "gold") as run:
         star = StoredStar(lake.spark, locations, file_format)
-        run.record_count = star.rebuild(lake.catalog.read(silver_table), null_safe)
+        run.record_count = star.rebuild(lake.read(silver_table), null_safe)
         star.register(lake.catalog)
     return Star.registered_in(lake.catalog)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fizzlake.functions.money import total
 from fizzlake.operators.joins import lookup
 from fizzlake.operators.numbering import number_rows
 from fizzlake.schemas import (
@@ -111,6 +112,14 @@ class ProductStar:
     def dimension(self, dimension: ProductStarDimension) -> DataFrame:
         return read_delimited(self.spark, f"{self.folder}/dim_{dimension.name}", dimension.schema)
 
+    def channel_usage(self) -> DataFrame:
+        """The channel dimension with each member's facts: none if it is unsold or not the first."""
+        usage = self.facts().groupBy(CHANNELS.id).agg(
+            F.count("*").alias("fact_rows"), total("volume").alias("total_volume")
+        )
+        members = self.dimension(CHANNELS).join(usage, CHANNELS.id, "left")
+        return members.fillna(0, ["fact_rows", "total_volume"])
+
     def wide(self) -> DataFrame:
         """Every stored fact with the columns of its four members."""
         facts = rows = self.facts()

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fizzlake.gold import job, keys
 from fizzlake.gold.dimensions import TIME
 from fizzlake.gold.incremental import IncrementalGold, member_history
-from fizzlake.gold.product_star import PRODUCTS, ProductStar
+from fizzlake.gold.product_star import DATES, LOCATIONS, PRODUCTS, ProductStar
 from fizzlake.gold.snapshots import GoldSnapshots
 from fizzlake.gold.star import Star
 from fizzlake.gold.summary import refresh_summary
 from fizzlake.lake import Lake
-from fizzlake.silver.cleaning import is_usable
+from fizzlake.silver.cleaning import is_usable, typed_if_usable
 from fizzlake.sources.inputs import input_table, read_input
 
 FIRST_RUN_AT = datetime(2024, 1, 1, tzinfo=UTC)
@@ -90,6 +90,21 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return PRODUCTS.build(read_input(spark, data_dir, "sales_bronze").where(is_usable()))
 
 
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product star's date dimension: each date with its delivered year, month and week."""
+    return DATES.build(typed_if_usable(read_input(spark, data_dir, "sales_bronze")))
+
+
+def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product star's location dimension."""
+    return LOCATIONS.build(read_input(spark, data_dir, "sales_bronze").where(is_usable()))
+
+
+def channel_dimension_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored channel dimension with each member's sales, which shows the unused mappings."""
+    return stored_product_star(Lake.scratch(spark), data_dir).channel_usage()
+
+
 def reproducible_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense keys for brands, trade groups and regions that depend only on the labels."""
     return keys.label_keys(read_input(spark, data_dir, "sales_silver"))

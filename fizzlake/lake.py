@@ -2,15 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fizzlake.sources import storage
-from fizzlake.sources.catalog import Catalog
+from fizzlake.sources.catalog import Catalog, catalog_name
 from fizzlake.sources.run_log import RunLog
 from fizzlake.sources.tables import BatchTable, Table
 from fizzlake.sources.versions import VersionedTable
 
+DEFAULT_DATABASE = "fizzlake"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -18,7 +20,7 @@ class Lake:
 
     spark: SparkSession
     root: str
-    database: str = "fizzlake"
+    database: str = DEFAULT_DATABASE
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -26,6 +28,11 @@ class Lake:
         root = storage.work_folder(spark, "lake")
         return cls(spark, root, database=root.rpartition("/")[2])
 
+    def of_feed(self, table_name: str) -> "Lake":
+        """A lake inside this one, with its own database, for a feed that is processed alone."""
+        name = catalog_name(table_name)
+        return Lake(self.spark, self.path(f"feeds/{name}"), f"{self.database}_{name}")
+
     @property
     def catalog(self) -> Catalog:
         return Catalog(self.spark, self.database, self.path("catalog"))
@@ -37,6 +44,10 @@ class Lake:
     def path(self, relative: str) -> str:
         return f"{self.root.rstrip('/')}/{relative}"
 
+    def read(self, source: str) -> DataFrame:
+        """A table of the lake's catalog or, if ``source`` holds a slash, a Parquet folder."""
+        return self.spark.read.parquet(source) if "/" in source else self.catalog.read(source)
+
     def table(self, relative: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> Table:
         return Table(self.spark, self.path(relative), schema, partition_by)
 

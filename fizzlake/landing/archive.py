@@ -14,7 +14,7 @@ from fizzlake.sources import storage
 
 
 def restore_files(archive: DataFrame, landing_path: str) -> int:
-    """Write each archived file to ``table_name=FEED/YYYY/MM/file_id=N.csv``; return how many.
+    """Write each archived file to ``table_name=FEED/YYYY/MM/file_id=N.csv``; return the bytes.
 
     Spark's writers can't name a file, and a partition folder for each would be committed one by
     one. So the tasks write the files themselves; a repeated task writes the same names and bytes.
@@ -40,7 +40,7 @@ def restore_files(archive: DataFrame, landing_path: str) -> int:
                 path = f"{root}/{folder}/file_id={file_id}.csv"
                 with file_system.open_output_stream(path) as stream:
                     stream.write(content.as_buffer())
-            yield pa.record_batch({"written": [batch.num_rows]})
+            yield pa.record_batch({"written": [batch["content"].total_values_length]})
 
     counts = files.mapInArrow(write, "written bigint")
     return counts.agg(F.zeroifnull(F.sum("written"))).first()[0]

@@ -17,8 +17,8 @@ from fizzlake.schemas import (
     STRING_MAP,
     struct,
 )
+from fizzlake.sources import storage
 from fizzlake.sources.journal import Journal
-from fizzlake.sources.storage import materialize
 from fizzlake.sources.tables import BATCH_ID, BatchTable, Table
 
 _FILE = struct(file_id=LONG, table_name=STRING)
@@ -50,18 +50,19 @@ class SalesBronze:
         """How many batches are complete; they are numbered from 0."""
         return self._journal.entry_count()
 
-    def new_lines(self, zone: LandingZone) -> DataFrame | None:
+    def new_lines(self, zone: LandingZone, feed: str | None = None) -> DataFrame | None:
         """The lines of the sales files that no completed batch holds; None if there are none."""
+        wanted = is_sales_feed() if feed is None else F.col("table_name") == feed
         done = self.batch_count()
         if not done:
-            return zone.lines(is_sales_feed())
-        landed = zone.files().where(is_sales_feed())
-        new = materialize(landed.join(self.files.read_before(done), "file_id", "anti"))
+            return zone.lines(wanted)
+        landed = zone.files().where(wanted)
+        new = storage.materialize(landed.join(self.files.read_before(done), "file_id", "anti"))
         oldest = new.agg(F.min(F.unix_micros("landed_at"))).first()[0]
         if oldest is None:
             return None
         # The time filter keeps the archive of older files from being opened at all.
-        recent = zone.lines(is_sales_feed() & (F.unix_micros("landed_at") >= oldest))
+        recent = zone.lines(wanted & (F.unix_micros("landed_at") >= oldest))
         return lookup(recent, new.select("file_id"), ["file_id"], "semi")
 
     def append(self, lines: DataFrame) -> int:
@@ -85,6 +86,7 @@ class SalesBronze:
             accepted=F.count_if(F.col("part") == "rows"),
             next_row_id=F.max("row_id") + 1,
         ).metrics
+        storage.make_folder(self._lake.spark, self.rows.path)
         self._journal.record(next_row_id=seen["next_row_id"] or first_row_id)
         return seen["accepted"]
 
@@ -95,11 +97,14 @@ class SalesBronze:
         return BatchTable(self._lake.spark, f"{self._parts.path}/part={name}", schema)
 
 
-def run_landing_to_bronze(lake: Lake, landing_path: str, table_name: str = SALES_FEED) -> int:
-    """Add the sales files that landed since the last run to bronze; return the rows added."""
-    with lake.run_log.tracking(table_name, "bronze") as run:
+def run_landing_to_bronze(lake: Lake, landing_path: str, feed: str | None = None) -> int:
+    """Add the files that landed since the last run to bronze; return the rows added.
+
+    It takes the files of one sales ``feed``, or else those of all sales feeds.
+    """
+    with lake.run_log.tracking(feed or SALES_FEED, "bronze") as run:
         bronze = SalesBronze(lake)
-        lines = bronze.new_lines(LandingZone(lake.spark, landing_path))
+        lines = bronze.new_lines(LandingZone(lake.spark, landing_path), feed)
         if lines is not None:
             run.record_count = bronze.append(lines)
         bronze.register()

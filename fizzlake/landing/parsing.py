@@ -20,10 +20,12 @@ from fizzlake.functions.delimited import split_fields, split_lines
 from fizzlake.functions.text import empty_to_null, standard_name
 from fizzlake.operators.columns import compute_once
 
+# Sales feeds have this in their name and are tab-separated; all others use commas.
+SALES_MARK = "sales"
+
 
 def is_sales_feed() -> Column:
-    """Sales feeds have 'sales' in their name and are tab-separated; all others use commas."""
-    return F.col("table_name").contains("sales")
+    return F.col("table_name").contains(SALES_MARK)
 
 
 def is_file_row() -> Column:

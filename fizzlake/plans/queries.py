@@ -1,15 +1,19 @@
 """Whole runs over a data folder, each in a scratch lake."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fizzlake.control.requests import LAYER_CHECKS
 from fizzlake.lake import Lake
 from fizzlake.landing.archive import restore_files
 from fizzlake.landing.parsing import is_sales_feed, parse_files
 from fizzlake.plans.all_feeds import run_all_feeds
 from fizzlake.plans.medallion import MedallionRun
+from fizzlake.plans.requests import OUTCOMES, RequestProcessor
+from fizzlake.schemas import SALES_FEED
 from fizzlake.silver.channels import channel_lookup
 from fizzlake.sources.inputs import read_input
-from fizzlake.sources.tables import BATCH_ID
+from fizzlake.sources.tables import BATCH_ID, small_frame
 
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +29,21 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.drop("table_name", "message", BATCH_ID)
 
 
+def layer_request_run(spark: SparkSession, data_dir: str, feed: str = SALES_FEED) -> DataFrame:
+    """Request each layer of one sales feed in turn, held to the rules of its own control item."""
+    lake = Lake.scratch(spark)
+    archive = read_input(spark, data_dir, "landing_files").where(F.col("table_name") == feed)
+    size_mb = restore_files(archive, lake.path("landing")) / 2**20
+    processor = RequestProcessor(
+        lake,
+        lake.path("landing"),
+        read_input(spark, data_dir, "control_items"),
+        channel_lookup(read_input(spark, data_dir, "channel_groups")),
+    )
+    outcomes = [processor.process(feed, size_mb, layer) for layer in LAYER_CHECKS]
+    return small_frame(spark, outcomes, OUTCOMES)
+
+
 def all_feeds_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every feed with landed files into its own silver table, and report each outcome."""
     return run_all_feeds(

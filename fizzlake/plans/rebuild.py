@@ -12,8 +12,8 @@ from fizzlake.functions.money import total
 from fizzlake.gold.job import GoldLocations, StoredStar
 from fizzlake.lake import Lake
 from fizzlake.quality.quarantine import QUARANTINED_SALES
-from fizzlake.schemas import MONTH_PARTITIONS, SALES_FEED
-from fizzlake.silver.job import SILVER_SALES, write_silver
+from fizzlake.schemas import SALES_FEED
+from fizzlake.silver.job import sales_silver, write_silver
 from fizzlake.sources.catalog import catalog_name
 from fizzlake.sources.journal import Journal
 from fizzlake.sources.tables import Table
@@ -30,7 +30,7 @@ class Rebuild:
     def __init__(self, lake: Lake, run_id: str, table_name: str = SALES_FEED):
         self._lake, self._table_name = lake, table_name
         self._progress = Journal(lake.spark, lake.path(f"progress/rebuild/{catalog_name(run_id)}"))
-        self.silver = lake.table("silver/sales", SILVER_SALES, MONTH_PARTITIONS)
+        self.silver = sales_silver(lake)
         self.quarantine = lake.table(f"quarantine/{catalog_name(table_name)}", QUARANTINED_SALES)
         self.star = StoredStar(lake.spark, GoldLocations.under(lake.path("gold")))
 

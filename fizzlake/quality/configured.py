@@ -9,10 +9,15 @@ from fizzlake.functions.text import empty_to_null
 from fizzlake.landing.parsing import field, is_accepted, is_file_row
 from fizzlake.operators.columns import one_row_each
 from fizzlake.operators.joins import lookup, measured
-from fizzlake.quality.rules import COLUMN_COUNT, COLUMN_DATA_TYPE, IS_COMPLETE, RULE_PATTERNS
+from fizzlake.quality.rules import (
+    COLUMN_COUNT,
+    COLUMN_DATA_TYPE,
+    IS_COMPLETE,
+    RULE_PATTERNS,
+    UNKNOWN_RULE,
+)
 from fizzlake.schemas import LAYERS
 
-UNKNOWN_RULE = "unknown"
 # The types that a rule may demand of delivered text.
 CHECKED_TYPES = ("integer", "double", "date")
 

@@ -35,6 +35,7 @@ RULE_RESULTS = struct(
 @dataclass(frozen=True)
 class Verdict:
     passed: bool
+    checked_rows: int
     results: DataFrame
 
 
@@ -55,7 +56,7 @@ def decide(lake: Lake, table_name: str, layer: str, results: DataFrame) -> Verdi
         lake.run_log.record(table_name, layer, COMPLETED, seen["checked_rows"])
     else:
         lake.run_log.record(table_name, layer, FAILED, 0, QUALITY_FAILURE)
-    return Verdict(seen["passed"], stored.read())
+    return Verdict(seen["passed"], seen["checked_rows"], stored.read())
 
 
 def check_bronze(lake: Lake, table_name: str, bronze: DataFrame) -> Verdict:

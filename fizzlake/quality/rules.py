@@ -3,18 +3,20 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fizzlake.functions.conditions import any_of
 from fizzlake.functions.constants import constant_rows
 from fizzlake.functions.parsing import PARSERS
+from fizzlake.functions.text import standard_column_name
 from fizzlake.schemas import REGION, STRING, TRADE_GROUP, struct
 
 COLUMN_COUNT = "ColumnCount"
 IS_COMPLETE = "IsComplete"
 COLUMN_DATA_TYPE = "ColumnDataType"
+UNKNOWN_RULE = "unknown"
 
 # The three forms of rule text. Group 1 is the column and group 2 the argument; either may be empty.
 RULE_PATTERNS = {
@@ -26,6 +28,7 @@ _RULE_TEXTS = {
     COLUMN_COUNT: "ColumnCount > {argument}",
     IS_COMPLETE: 'IsComplete "{column}"',
     COLUMN_DATA_TYPE: 'ColumnDataType "{column}" = "{argument}"',
+    UNKNOWN_RULE: "{argument}",
 }
 _RULE_LABELS = struct(
     layer=STRING, rule_set=STRING, rule_text=STRING, rule_type=STRING, column_name=STRING
@@ -40,17 +43,18 @@ class Rule:
 
     @classmethod
     def from_text(cls, text: str) -> "Rule":
+        """The rule that a text states. It may name its column by the delivered header."""
         for rule_type, pattern in RULE_PATTERNS.items():
             if match := re.fullmatch(pattern, text.strip(" ")):
-                return cls(rule_type, match[1].lower() or "*", match[2] or None)
-        raise ValueError(f"Unknown quality rule: {text!r}")
+                return cls(rule_type, standard_column_name(match[1]) or "*", match[2] or None)
+        return cls(UNKNOWN_RULE, argument=text)
 
     @property
     def text(self) -> str:
         return _RULE_TEXTS[self.rule_type].format(column=self.column, argument=self.argument)
 
     def is_broken(self, schema: StructType, is_raw: bool = False) -> Column:
-        """True in the rows that break the rule. A fault in the schema breaks it in every row.
+        """True in the rows that break the rule; in all if the schema does, or the rule is unknown.
 
         In a raw layer every column is text, so a type rule asks whether the values convert.
         """
@@ -109,6 +113,18 @@ GOLD_FACT_RULES = RuleSet(
 GOLD_WIDE_RULES = RuleSet(
     "gold", "wide", complete("sale_date", "brand_nm", TRADE_GROUP, REGION) + typed(volume="double")
 )
+STANDARD_RULES = {
+    "bronze": (BRONZE_RULES,),
+    "silver": (SILVER_RULES,),
+    "gold": (GOLD_FACT_RULES, GOLD_WIDE_RULES),
+}
+
+
+def rule_sets_of(item: Row, layer: str) -> tuple[RuleSet, ...]:
+    """The rules that a control item lists for a layer; the standard ones if it lists none."""
+    listed = item.data_quality_rules[layer] if item.data_quality_rules else None
+    own = dict.fromkeys(Rule.from_text(text) for text in listed or () if text is not None)
+    return (RuleSet(layer, "configured", tuple(own)),) if own else STANDARD_RULES[layer]
 
 
 def evaluate(rows: DataFrame, *rule_sets: RuleSet) -> DataFrame:

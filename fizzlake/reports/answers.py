@@ -80,20 +80,24 @@ def answer_all(sales: DataFrame, month_columns: Sequence[str]) -> dict[str, Data
     }
 
 
+def combine_answers(answers: Mapping[str, DataFrame]) -> DataFrame:
+    """All answers in one table, each row with its ``question`` and nulls in unused columns."""
+    combined = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        (rows.select(F.lit(question).alias("question"), "*") for question, rows in answers.items()),
+    )
+    return combined.select(*combined.drop("total_volume").columns, "total_volume")
+
+
 def save_answers(answers: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Save each answer as CSV under its name, and return the saved rows with their ``question``."""
+    """Save each answer as CSV under its name, and return the saved rows combined."""
     spark = next(iter(answers.values())).sparkSession
 
     def save(question: str) -> DataFrame:
         write_delimited(answers[question], f"{folder}/{question}")
-        saved = read_delimited(spark, f"{folder}/{question}", answers[question].schema)
-        return saved.select(F.lit(question).alias("question"), "*")
+        return read_delimited(spark, f"{folder}/{question}", answers[question].schema)
 
-    combined = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        map_concurrently(spark, save, answers),
-    )
-    return combined.select(*combined.drop("total_volume").columns, "total_volume")
+    return combine_answers(dict(zip(answers, map_concurrently(spark, save, answers))))
 
 
 def answer_from_product_star(star: ProductStar, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fizzlake.gold.queries import registered_star, stored_product_star
 from fizzlake.lake import Lake
-from fizzlake.reports import answers, growth, markets, rankings
+from fizzlake.reports import answers, growth, markets, rankings, warehouse
 from fizzlake.silver.channels import channel_lookup
 from fizzlake.sources.inputs import read_input
 
@@ -24,6 +24,13 @@ def lowest_brand_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.lowest_brands(registered_star(Lake.scratch(spark), data_dir))
 
 
+def warehouse_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three business questions, answered by the SQL views on the gold star."""
+    lake = Lake.scratch(spark)
+    registered_star(lake, data_dir)
+    return answers.combine_answers(warehouse.register_answer_views(lake.catalog))
+
+
 def stored_star_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three business questions, answered from the product star's CSV files and saved."""
     lake = Lake.scratch(spark)

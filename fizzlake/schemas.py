@@ -34,6 +34,10 @@ def struct(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def subset(schema: StructType, *names: str) -> StructType:
+    return StructType([schema[name] for name in names])
+
+
 LAYERS = ("bronze", "silver", "gold")
 SALES_FEED = "sales_data"
 

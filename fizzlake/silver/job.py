@@ -22,6 +22,7 @@ from fizzlake.schemas import (
 from fizzlake.session import run_concurrently
 from fizzlake.silver.cleaning import clean_sales
 from fizzlake.silver.lineage import stamp_sales
+from fizzlake.sources import storage
 from fizzlake.sources.bookmark import Bookmark
 from fizzlake.sources.catalog import catalog_name
 from fizzlake.sources.tables import Table
@@ -33,6 +34,20 @@ CLEANED_SALE = struct(SALE, struct(trade_chnl_desc=STRING), LINEAGE)
 SILVER_SALES = struct(struct(row_id=LONG), CLEANED_SALE)
 
 
+def sales_silver(lake: Lake) -> Table:
+    """The lake's main silver table."""
+    return lake.table("silver/sales", SILVER_SALES, MONTH_PARTITIONS)
+
+
+def register_sales_silver(lake: Lake, table_name: str = SALES_FEED) -> str:
+    """Enter the main silver table in a catalog that may have started empty; return its name."""
+    silver = sales_silver(lake)
+    if not storage.exists(lake.spark, silver.path):
+        raise FileNotFoundError(f"Silver has not been built yet: {silver.path}")
+    lake.catalog.register(silver_name(table_name), silver)
+    return silver_name(table_name)
+
+
 def write_silver(bronze: DataFrame, channels: DataFrame, silver: Table, quarantine: Table) -> int:
     """Overwrite silver with the cleaned rows and the quarantine with the dropped ones."""
     written, _ = run_concurrently(

@@ -4,30 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fizzlake.sources import storage
-from fizzlake.streaming.job import StreamingJob, read_arrivals
+from fizzlake.streaming.job import StreamingJob
 
 _INSTALMENT = "instalment"
 
 
-def inbox_of(job: StreamingJob) -> str:
-    """The folder that a job reads its arrivals from."""
-    return job.lake.path(f"inbox/{job.name}")
-
-
 def backfill(job: StreamingJob, history: DataFrame, instalments: int = 3) -> DataFrame:
-    """Deliver all rows of ``history`` to the job's inbox in instalments; return the job's result.
+    """Deliver all rows of ``history`` to the lake's ``inbox/JOB`` folder in instalments.
 
     The stream stops after each instalment and resumes from its checkpoint for the next, as it
-    does between scheduled runs. Rows are dealt out regardless of their time or content.
+    does between scheduled runs. Rows are dealt out regardless of their time or content. Returns
+    the job's result.
     """
-    spark, inbox = history.sparkSession, inbox_of(job)
-    waiting = job.lake.path(f"inbox/_waiting/{job.name}")
-    share = F.pmod(F.monotonically_increasing_id(), F.lit(instalments))
-    history.withColumn(_INSTALMENT, share).write.partitionBy(_INSTALMENT).parquet(waiting)
+    spark = history.sparkSession
+    inbox, waiting = job.lake.path(f"inbox/{job.name}"), job.lake.path(f"inbox/_waiting/{job.name}")
+    share = F.pmod(F.monotonically_increasing_id(), F.lit(instalments)).alias(_INSTALMENT)
+    history.select(*job.arrival_schema.names, share).write.partitionBy(_INSTALMENT).parquet(waiting)
     storage.make_folder(spark, inbox)
     for number in range(instalments):
         instalment = f"{waiting}/{_INSTALMENT}={number}"
         if storage.exists(spark, instalment):
             storage.publish(spark, instalment, f"{inbox}/history-{number}")
-            job.catch_up(read_arrivals(spark, inbox, history.schema))
+            job.catch_up(inbox)
     return job.result()

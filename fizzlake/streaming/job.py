@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -21,27 +21,23 @@ STATE_ON_DISK = {
 }
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, max_files: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files that appear below a folder, as a stream of bounded batches."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder, recursiveFileLookup=True)
-
-
 class StreamingJob(ABC):
     """A transformation of arriving rows and an idempotent write of each batch of its output.
 
+    Rows arrive as Parquet files below an inbox folder, with the columns of ``arrival_schema``.
+
     After a stop, Spark repeats the batch that was in flight under the same number, and ``store``
     then leaves the same table. No job uses a watermark: late rows must count however late they are.
     """
 
     name: str
+    arrival_schema: StructType
     output_mode = "append"
     state_settings: dict[str, str] = {}
 
     def __init__(self, lake: Lake):
         self.lake = lake
+        self.checkpoint = lake.path(f"progress/streams/{self.name}")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals
@@ -54,22 +50,26 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, interval: str | None = None, max_files: int = MAX_FILES_PER_BATCH
+    ) -> StreamingQuery:
         """Resume from the checkpoint: every ``interval``, or until what has arrived is done."""
+        spark = self.lake.spark
+        reader = spark.readStream.schema(self.arrival_schema).option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with scoped_settings(arrivals.sparkSession, self.state_settings):
+        with scoped_settings(spark, self.state_settings):
             return (
-                self.transform(arrivals)
+                self.transform(reader.parquet(inbox, recursiveFileLookup=True))
                 .writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", self.lake.path(f"progress/streams/{self.name}"))
+                .option("checkpointLocation", self.checkpoint)
                 .foreachBatch(self._store_adaptively)
                 .trigger(**trigger)
                 .start()
             )
 
-    def catch_up(self, arrivals: DataFrame) -> None:
+    def catch_up(self, inbox: str, max_files: int = MAX_FILES_PER_BATCH) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(arrivals).awaitTermination()
+        self.start(inbox, max_files=max_files).awaitTermination()
 
     def _store_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful stream turns adaptive execution off, but the writes need it to split skew.

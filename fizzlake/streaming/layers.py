@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from fizzlake.functions.text import text_digest
 from fizzlake.gold.incremental import GrowingStar
+from fizzlake.gold.star import NATURAL_KEYS
 from fizzlake.lake import Lake
 from fizzlake.landing.bronze import SalesBronze
 from fizzlake.landing.parsing import is_sales_feed, parse_files
@@ -12,6 +13,7 @@ from fizzlake.quality.quarantine import unusable_sales
 from fizzlake.schemas import (
     BINARY,
     CHANNEL,
+    LANDING_FILES,
     MONTH_PARTITIONS,
     SALE,
     SALES_COLUMNS,
@@ -19,6 +21,7 @@ from fizzlake.schemas import (
     SALES_TEXT,
     STRING,
     struct,
+    subset,
 )
 from fizzlake.session import cached, run_concurrently
 from fizzlake.silver.cleaning import to_silver
@@ -32,6 +35,7 @@ class BronzeStream(StreamingJob):
     """Parses arriving sales files into bronze and sets their rejects aside."""
 
     name = "stream_landing_ingest"
+    arrival_schema = subset(LANDING_FILES, "file_id", "table_name", "body")
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -57,6 +61,7 @@ class SilverStream(StreamingJob):
     """
 
     name = "stream_silver"
+    arrival_schema = SALES_TEXT
 
     def __init__(self, lake: Lake, channels: DataFrame, table_name: str = SALES_FEED):
         super().__init__(lake)
@@ -93,6 +98,7 @@ class GoldStream(StreamingJob):
     """Adds arriving silver rows to the star: first their unseen members, then their facts."""
 
     name = "stream_gold_star"
+    arrival_schema = subset(SALE, *NATURAL_KEYS, "volume")
 
     def __init__(self, lake: Lake):
         super().__init__(lake)

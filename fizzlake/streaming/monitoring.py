@@ -9,7 +9,18 @@ from fizzlake.functions.parsing import parse_number
 from fizzlake.lake import Lake
 from fizzlake.landing.triggers import matching_events
 from fizzlake.operators.joins import without_known
-from fizzlake.schemas import BOOLEAN, DATE, LONG, STATUS_UPDATES, STRING, TIMESTAMP, struct
+from fizzlake.schemas import (
+    BOOLEAN,
+    DATE,
+    LANDING_EVENTS,
+    LONG,
+    SALES_BRONZE,
+    STATUS_UPDATES,
+    STRING,
+    TIMESTAMP,
+    struct,
+    subset,
+)
 from fizzlake.session import cached
 from fizzlake.streaming.job import LiveTable, StreamingJob
 
@@ -32,6 +43,7 @@ class RunRequestStream(StreamingJob):
     """
 
     name = "stream_landing_triggers"
+    arrival_schema = LANDING_EVENTS
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -63,6 +75,7 @@ class LatestRunStatus(LiveTable):
     """The newest status message of each feed and layer; an older one never replaces it."""
 
     name = "stream_run_status"
+    arrival_schema = STATUS_UPDATES
     keys = JOB
     schema = STATUS_UPDATES
 
@@ -77,6 +90,7 @@ class DailyQuality(LiveTable):
     """The faults in raw sales per UTC day of loading, and whether the day passes the bronze gate."""
 
     name = "stream_quality_monitor"
+    arrival_schema = subset(SALES_BRONZE, "loaded_at", "sale_date", "brand_nm", "volume")
     keys = ("load_day",)
     schema = struct(
         load_day=DATE,

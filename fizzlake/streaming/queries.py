@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fizzlake.gold.star import NATURAL_KEYS
 from fizzlake.lake import Lake
-from fizzlake.schemas import REGION, SALES_COLUMNS, TRADE_GROUP
 from fizzlake.silver.channels import channel_lookup
 from fizzlake.sources.inputs import read_input
 from fizzlake.streaming.backfill import backfill
@@ -15,33 +13,32 @@ from fizzlake.streaming.totals import BrandMonthTotals, TopTradeGroups
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table that results from ingesting sales files as they land."""
-    files = read_input(spark, data_dir, "landing_files").select("file_id", "table_name", "body")
+    files = read_input(spark, data_dir, "landing_files")
     return backfill(BronzeStream(Lake.scratch(spark)), files)
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table that results from cleaning raw sales as they arrive."""
     channels = channel_lookup(read_input(spark, data_dir, "channel_groups"))
-    sales = read_input(spark, data_dir, "sales_bronze").select(*SALES_COLUMNS)
+    sales = read_input(spark, data_dir, "sales_bronze")
     return backfill(SilverStream(Lake.scratch(spark), channels), sales)
 
 
 def stream_gold_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resolved facts of a star that grew as silver rows arrived."""
-    sales = read_input(spark, data_dir, "sales_silver").select(*NATURAL_KEYS, "volume")
+    sales = read_input(spark, data_dir, "sales_silver")
     return backfill(GoldStream(Lake.scratch(spark)), sales)
 
 
 def stream_brand_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of raw sales per brand and month."""
-    sales = read_input(spark, data_dir, "sales_bronze").select("brand_nm", "sale_date", "volume")
+    sales = read_input(spark, data_dir, "sales_bronze")
     return backfill(BrandMonthTotals(Lake.scratch(spark)), sales)
 
 
 def stream_top_trade_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current top three trade groups of each region and month."""
-    silver = read_input(spark, data_dir, "sales_silver")
-    sales = silver.select("sale_date", REGION, TRADE_GROUP, "volume")
+    sales = read_input(spark, data_dir, "sales_silver")
     return backfill(TopTradeGroups(Lake.scratch(spark)), sales)
 
 
@@ -59,6 +56,5 @@ def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of raw data quality per day of loading."""
-    bronze = read_input(spark, data_dir, "sales_bronze")
-    sales = bronze.select("loaded_at", "sale_date", "brand_nm", "volume")
+    sales = read_input(spark, data_dir, "sales_bronze")
     return backfill(DailyQuality(Lake.scratch(spark)), sales)

@@ -8,7 +8,19 @@ from fizzlake.functions.conditions import all_present
 from fizzlake.functions.money import total
 from fizzlake.operators.columns import compute_once, convert_columns
 from fizzlake.reports.answers import rank_trade_groups
-from fizzlake.schemas import DATE, DOUBLE, INT, LONG, STRING, struct
+from fizzlake.schemas import (
+    DATE,
+    DOUBLE,
+    INT,
+    LONG,
+    REGION,
+    SALE,
+    SALES_TEXT,
+    STRING,
+    TRADE_GROUP,
+    struct,
+    subset,
+)
 from fizzlake.silver.sales import countable_sales, totals
 from fizzlake.streaming.job import STATE_ON_DISK, LiveTable
 
@@ -17,6 +29,7 @@ class BrandMonthTotals(LiveTable):
     """Running totals of raw sales per brand and month; a late row updates its own month."""
 
     name = "stream_brand_month"
+    arrival_schema = subset(SALES_TEXT, "brand_nm", "sale_date", "volume")
     state_settings = STATE_ON_DISK
     keys = ("brand_nm", "month_period")
     schema = struct(brand_nm=STRING, month_period=STRING, row_count=LONG, total_volume=DOUBLE)
@@ -40,6 +53,7 @@ class TopTradeGroups(LiveTable):
     """
 
     name = "stream_top_trade_groups"
+    arrival_schema = subset(SALE, "sale_date", REGION, TRADE_GROUP, "volume")
     output_mode = "complete"
     keys = ("region", "month_start", "sales_rank")
     schema = struct(
