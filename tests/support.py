@@ -1,16 +1,23 @@
 """Helpers for comparing Spark results with expected rows and with the SQL specifications."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from fizzlake import Lake
 from fizzlake.schemas import INPUT_TABLES
 from fizzlake.sources.inputs import input_path
 
+INTERRUPTION = "interrupted for the test"
+
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables."""
@@ -24,9 +31,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows in a fixed order, with instants as naive UTC times."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    columns = ([_plain(value) for value in column.to_pylist()] for column in table.columns)
+    columns = (map(_plain, column.to_pylist()) for column in _as_arrow(table).columns)
     return sorted(zip(*columns), key=_sort_key)
 
 
@@ -39,9 +44,9 @@ def assert_rows(actual: pa.Table | DataFrame, expected: list[tuple]) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table | DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, types and rows as the SQL gives."""
-    found, wanted = actual.toArrow(), run_sql(data_dir, sql)
+    found, wanted = _as_arrow(actual), run_sql(data_dir, sql)
     assert _columns(found) == _columns(wanted), f"{_columns(found)} != {_columns(wanted)}"
     assert_rows(found, rows_of(wanted))
 
@@ -54,6 +59,25 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def logged_runs(lake: Lake) -> list[tuple]:
+    """Layer, status, count and error of the lake's runs, oldest first."""
+    runs = lake.run_log.read().orderBy("last_processed")
+    columns = ("layer", "processing_status", "record_count", "error_message")
+    return [tuple(run) for run in runs.select(*columns).collect()]
+
+
+@contextmanager
+def interrupted_at(owner: object, method: str) -> Iterator[None]:
+    """Make a method fail for the length of a block, which must then end with that failure."""
+    with patch.object(owner, method, side_effect=InterruptedError(INTERRUPTION)):
+        with pytest.raises(Exception, match=INTERRUPTION):
+            yield
+
+
+def _as_arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
