@@ -35,6 +35,7 @@ from fizzlake.silver.configured import run_configured_load
 from fizzlake.silver.job import (
     IncrementalSilver,
     LoadCounts,
+    changing_silver,
     register_sales_silver,
     run_bronze_to_silver,
     sales_silver,
@@ -140,19 +141,22 @@ def append_silver(lake: Lake, channels: str, bronze: str | None = None) -> LoadC
 def merge_silver(lake: Lake, channels: str, bronze: str | None = None) -> DataFrame:
     """Insert new and late sales into silver, skipping those that it already holds."""
     incoming = clean_sales(_raw_sales(lake, bronze), _lookup(lake, channels))
-    return maintenance.merge_sales(sales_silver(lake), incoming)
+    with changing_silver(lake) as silver:
+        return maintenance.merge_sales(silver, incoming)
 
 
 def reload_silver(lake: Lake, channels: str, months: str, bronze: str | None = None) -> DataFrame:
     """Restate months of silver from bronze. Months are written like 2024-11,2024-12."""
     chosen = [tuple(map(int, month.split("-"))) for month in months.split(",")]
     raw = _raw_sales(lake, bronze)
-    return maintenance.reload_months(sales_silver(lake), raw, _lookup(lake, channels), chosen)
+    with changing_silver(lake) as silver:
+        return maintenance.reload_months(silver, raw, _lookup(lake, channels), chosen)
 
 
 def remap_silver(lake: Lake, channels: str) -> DataFrame:
     """Correct the trade groups in silver after the channel file has changed."""
-    return maintenance.backfill_trade_groups(sales_silver(lake), _lookup(lake, channels))
+    with changing_silver(lake) as silver:
+        return maintenance.backfill_trade_groups(silver, _lookup(lake, channels))
 
 
 def build_gold(
@@ -200,8 +204,8 @@ def check(
     else:
         raise CommandFailed("The layer must be bronze, silver or gold")
     if not verdict.passed:
-        broken = verdict.results.where(~F.col("passed")).orderBy("rule_no").collect()
-        raise CommandFailed(f"{gates.QUALITY_FAILURE}: {[rule.rule_text for rule in broken]}")
+        broken = sorted({rule.rule_text for rule in verdict.results.collect() if not rule.passed})
+        raise CommandFailed(f"{gates.QUALITY_FAILURE}: {', '.join(broken)}")
     return verdict.results
 
 

@@ -1,37 +1,39 @@
-"""A sales or channel file read directly, for the jobs that skip the landing zone and bronze."""
+"""A sales or channel file read directly, for the jobs that skip the landing zone and bronze.
 
-from collections.abc import Sequence
+Rows get numbers that rise with a file's lines. A pattern may match many files, but they must share
+one header; the landing zone is for those that don't.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fizzlake.operators.columns import standardize_columns
-from fizzlake.schemas import CHANNEL_COLUMNS, CHANNEL_GROUPS, SALES_BRONZE, SALES_COLUMNS
+from fizzlake.schemas import CHANNEL_GROUPS, SALES_BRONZE
 
 TEXT_SUFFIXES = (".csv", ".tsv", ".txt")
 
 
 def read_raw_sales(spark: SparkSession, path: str) -> DataFrame:
-    """Raw sales from tab-separated text or, without a text suffix, from a bronze table."""
-    if path.lower().endswith(TEXT_SUFFIXES):
-        return _read_text(spark, path, "\t", "row_id", SALES_COLUMNS)
-    return spark.read.schema(SALES_BRONZE).parquet(path)
+    """Raw sales from tab-separated text, a load per file, or without a text suffix from bronze."""
+    if not path.lower().endswith(TEXT_SUFFIXES):
+        return spark.read.schema(SALES_BRONZE).parquet(path)
+    landed_at = F.col("_metadata.file_modification_time")
+    origin = {
+        "row_id": F.monotonically_increasing_id(),
+        "load_id": F.xxhash64("_metadata.file_path", landed_at),
+        "loaded_at": landed_at,
+    }
+    return _read_text(spark, path, "\t").withColumns(origin).select(*SALES_BRONZE.names)
 
 
 def read_channel_groups(spark: SparkSession, path: str) -> DataFrame:
     """The channel file from comma-separated text or, without a text suffix, from Parquet."""
-    if path.lower().endswith(TEXT_SUFFIXES):
-        return _read_text(spark, path, ",", "line_no", CHANNEL_COLUMNS)
-    return spark.read.schema(CHANNEL_GROUPS).parquet(path)
+    if not path.lower().endswith(TEXT_SUFFIXES):
+        return spark.read.schema(CHANNEL_GROUPS).parquet(path)
+    lines = _read_text(spark, path, ",").withColumn("line_no", F.monotonically_increasing_id())
+    return lines.select(*CHANNEL_GROUPS.names)
 
 
-def _read_text(
-    spark: SparkSession, path: str, separator: str, position: str, columns: Sequence[str]
-) -> DataFrame:
-    """Text columns by standard name, after a ``position`` that rises with a file's lines.
-
-    A pattern may match many files, but they must share one header; the landing zone is for those
-    that don't.
-    """
+def _read_text(spark: SparkSession, path: str, separator: str) -> DataFrame:
     rows = spark.read.csv(path, sep=separator, header=True, escape='"', enforceSchema=False)
-    return standardize_columns(rows).select(F.monotonically_increasing_id().alias(position), *columns)
+    return standardize_columns(rows)

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fizzlake.functions.delimited import BYTE_ORDER_MARK
 from fizzlake.landing.parsing import describe_headers, parse_files, validate_lines
 from fizzlake.operators.joins import lookup
 from fizzlake.sources import storage
@@ -29,7 +30,8 @@ class LandingZone:
     an id from its path and modification time, so a new version of a file counts as a new file.
 
     Files up to ``whole_file_limit`` bytes are read whole, which needs no join to their header.
-    Larger ones are read in splits by many tasks. Spark's readers skip files of zero bytes.
+    Larger ones are read in splits by many tasks, where a lone CR as the very last byte counts as a
+    line end. Spark's readers skip files of zero bytes.
     """
 
     spark: SparkSession
@@ -42,7 +44,8 @@ class LandingZone:
 
     def lines(self, wanted: Column) -> DataFrame:
         """Parse the files that meet a condition on the columns of :meth:`files`."""
-        is_large = F.col("size") > self.whole_file_limit
+        # In a file of just a byte-order mark the text reader finds no line, so it is read whole.
+        is_large = F.col("size") > max(self.whole_file_limit, len(BYTE_ORDER_MARK.encode()))
         small_size = F.when(~is_large, F.col("size"))
         small_files, small_bytes, large_files = (
             self.files()

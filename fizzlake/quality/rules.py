@@ -139,7 +139,7 @@ def evaluate(rows: DataFrame, *rule_sets: RuleSet) -> DataFrame:
     return (
         counts.select("total_rows", F.posexplode("failing").alias("rule_no", "failing_rows"))
         .withColumn("rule", F.get(labels, "rule_no"))
-        .select("rule_no", "rule.*", "total_rows", "failing_rows")
+        .select("rule.*", "total_rows", "failing_rows")
         .withColumn("passed", F.col("failing_rows") == 0)
         .withColumn("gate_passed", F.bool_and("passed").over(Window.partitionBy("rule_set")))
     )

@@ -1,5 +1,7 @@
 """The bronze-to-silver job for sales: as a full rebuild, or run by run with a bookmark."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -48,6 +50,16 @@ def register_sales_silver(lake: Lake, table_name: str = SALES_FEED) -> str:
     return silver_name(table_name)
 
 
+@contextmanager
+def changing_silver(lake: Lake, table_name: str = SALES_FEED) -> Iterator[Table]:
+    """Change the main silver table as a logged run, and let the catalog see its new files."""
+    silver = sales_silver(lake)
+    with lake.run_log.tracking(table_name, "silver") as run:
+        yield silver
+        run.record_count = silver.read().count()
+        register_sales_silver(lake, table_name)
+
+
 def write_silver(bronze: DataFrame, channels: DataFrame, silver: Table, quarantine: Table) -> int:
     """Overwrite silver with the cleaned rows and the quarantine with the dropped ones."""
     written, _ = run_concurrently(

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -109,3 +110,11 @@ def silver_frame(spark: SparkSession, *sales: Mapping) -> DataFrame:
 
 def channel_groups_frame(spark: SparkSession) -> DataFrame:
     return frame(spark, CHANNEL_LINES, CHANNEL_GROUPS)
+
+
+def write_files(folder: Path, bodies: Mapping[str, str]) -> str:
+    """Write text files at paths below a folder, and return the folder."""
+    for name, body in bodies.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(body.encode())
+    return str(folder)
