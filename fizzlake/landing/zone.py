@@ -72,13 +72,20 @@ class LandingZone:
         return self._identify(files)
 
     def _parse_in_splits(self, wanted: Column) -> DataFrame:
+        """Find each file's header among its lines, and then look it up for every other line.
+
+        A line's position depends on how the files are split, and that on the executors alive at
+        the time. The lines are stored so that both steps see the same positions.
+        """
         text = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
         line = F.regexp_replace("value", r"\r\z", "")
         # Empty lines sort last, so the lowest position in a file is its header, if it has one.
         position = F.struct(line == "", "split_start", F.monotonically_increasing_id())
-        scanned = self._identify(text).where(wanted)
-        scanned = scanned.select(*_IDENTITY, line.alias("text"), position.alias("position"))
-
+        scanned = materialize(
+            self._identify(text)
+            .where(wanted)
+            .select(*_IDENTITY, line.alias("text"), position.alias("position"))
+        )
         first_lines = scanned.groupBy(*_IDENTITY).agg(
             F.nullif(F.min_by("text", "position"), F.lit("")).alias("header"),
             F.min("position").alias("header_position"),

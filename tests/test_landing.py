@@ -45,6 +45,14 @@ def test_files_parse_alike_from_the_archive_whole_and_in_splits(lake, awkward_di
     assert_rows(found, rows_of(parse_files(archive).select(*columns)))
 
 
+def test_headers_stay_headers_when_files_are_split_differently_later(spark, tmp_path):
+    """Spark sizes its splits by the executors that it has when a job starts."""
+    landing = write_files(tmp_path, {f"sales_eu/{n}.tsv": sales_file(sales_line()) for n in "abc"})
+    lines = LandingZone(spark, landing, whole_file_limit=10).lines(F.lit(True))
+    with scoped_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert_rows(lines.select("line"), [(None,), (sales_line(),)] * 3)
+
+
 def test_bronze_keeps_extra_columns_and_sets_rejects_aside(lake, tmp_path):
     files = {
         "sales_eu/2025/08/plain.tsv": sales_file(sales_line(), "TOTAL\t1", '"open'),
