@@ -20,7 +20,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     command, local_cores = options.pop("command"), options.pop("local_cores")
     spark = SparkSession.getActiveSession() or build_session(command.__name__, local_cores)
-    target = Lake(spark, options.pop("lake"), options.pop("database")) if "lake" in options else spark
+    target = spark
+    if "lake" in options:
+        target = Lake(spark, options.pop("lake"), options.pop("database"))
     try:
         result = command(target, **options)
     except CommandFailed as failure:

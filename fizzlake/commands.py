@@ -109,10 +109,12 @@ def load_channels(lake: Lake, landing: str) -> DataFrame:
     return run_channel_load(lake, landing).read()
 
 
-def load_feed(lake: Lake, table_name: str, bronze: str, control: str) -> str:
+def load_feed(
+    lake: Lake, table_name: str, bronze: str, control: str, file_format: str = "parquet"
+) -> str:
     """Load one feed from a table of its raw text columns, as its control item says."""
     items = read_control(lake.spark, control)
-    return run_configured_load(lake, table_name, lake.read(bronze), items).path
+    return run_configured_load(lake, table_name, lake.read(bronze, file_format), items).path
 
 
 def load_all_feeds(lake: Lake, landing: str, control: str) -> DataFrame:

@@ -9,6 +9,6 @@ from pyspark.sql.types import ArrayType, StructType
 
 
 def constant_rows(rows: Iterable[tuple], schema: StructType) -> Column:
-    """An array of structs. It is one expression however long it is, so generated code stays small."""
+    """An array of structs as one expression, so generated code stays small however long it is."""
     text = json.dumps([dict(zip(schema.names, row)) for row in rows])
     return F.from_json(F.lit(text), ArrayType(schema))

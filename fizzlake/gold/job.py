@@ -92,8 +92,7 @@ def run_silver_to_gold(
 ) -> Star:
     """Rebuild gold from a silver table, named as in the lake's catalog or by its folder.
 
-    The five tables are registered and the run is logged. ``file_format`` may be any format that
-    the cluster has a data source for.
+    The five tables are registered and the run is logged.
     """
     with lake.run_log.tracking(table_name, "gold") as run:
         star = StoredStar(lake.spark, locations, file_format)

@@ -89,7 +89,8 @@ class ProductStar:
 
         built = dict(zip(_DIMENSIONS, map_concurrently(self.spark, write_dimension, _DIMENSIONS)))
         # Every lookup is on a unique key: a whole member, or a channel's first mapping.
-        channel_ids = built.pop(CHANNELS).groupBy(CHANNEL).agg(F.min(CHANNELS.id).alias(CHANNELS.id))
+        first_id = F.min(CHANNELS.id).alias(CHANNELS.id)
+        channel_ids = built.pop(CHANNELS).groupBy(CHANNEL).agg(first_id)
         facts = lookup(sales, channel_ids, [CHANNEL])
         for dimension, members in built.items():
             facts = lookup(facts, members, dimension.members.names, null_safe=True, keys_from=sales)

@@ -44,9 +44,11 @@ class Lake:
     def path(self, relative: str) -> str:
         return f"{self.root.rstrip('/')}/{relative}"
 
-    def read(self, source: str) -> DataFrame:
-        """A table of the lake's catalog or, if ``source`` holds a slash, a Parquet folder."""
-        return self.spark.read.parquet(source) if "/" in source else self.catalog.read(source)
+    def read(self, source: str, file_format: str = "parquet") -> DataFrame:
+        """A table of the lake's catalog or, if ``source`` holds a slash, a folder."""
+        if "/" in source:
+            return self.spark.read.load(source, file_format)
+        return self.catalog.read(source)
 
     def table(self, relative: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> Table:
         return Table(self.spark, self.path(relative), schema, partition_by)

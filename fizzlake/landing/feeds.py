@@ -77,6 +77,8 @@ def infer_schemas(records: DataFrame) -> DataFrame:
     value, kinds = F.col("value"), F.col("kinds")
     kind = (
         F.when(value.isNull(), 0)
+        # Most values start with a letter, which no number or date does.
+        .when(F.ascii(F.ltrim(value)) > ord("9"), _TEXT)
         .when(parse_integer(value).isNotNull(), _INTEGER)
         .when(parse_number(value).isNotNull(), _NUMBER)
         .when(parse_date(value).isNotNull(), _DATE)

@@ -19,10 +19,14 @@ from fizzlake.functions.conditions import first_that_holds
 from fizzlake.functions.delimited import split_fields, split_lines
 from fizzlake.functions.text import empty_to_null, standard_name
 from fizzlake.operators.columns import compute_once
+from fizzlake.operators.sizes import spread_if_small
 
 # Sales feeds have this in their name and are tab-separated; all others use commas.
 SALES_MARK = "sales"
 
+LONG_BODY_BYTES = 1024 * 1024
+LINES_PER_BLOCK = 2_000
+
 
 def is_sales_feed() -> Column:
     return F.col("table_name").contains(SALES_MARK)
@@ -44,8 +48,7 @@ def field(name: Column | str) -> Column:
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by its non-empty ``lines``, and describe the first of them."""
-    split = files.withColumn("lines", split_lines(F.col("body"))).drop("body")
-    return describe_headers(compute_once(split, "lines").withColumn("header", F.get("lines", 0)))
+    return describe_headers(_split_bodies(files))
 
 
 def describe_headers(files: DataFrame) -> DataFrame:
@@ -63,11 +66,19 @@ def describe_headers(files: DataFrame) -> DataFrame:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """The lines of files that each have a ``table_name`` and their whole text in ``body``."""
-    examined = F.when(F.col("file_reason").isNull(), F.col("lines"))
-    lines = read_headers(files).select("*", F.posexplode_outer(examined).alias("line_no", "text"))
-    data_line = F.when(F.col("line_no") > 0, F.col("text"))
-    return validate_lines(lines.withColumn("line", data_line).drop("lines", "line_no", "text"))
+    """The lines of files that each have a ``file_id``, a ``table_name`` and their text in ``body``.
+
+    A long body is cut into blocks that many tasks parse; the others needn't be shuffled.
+    """
+    is_long = F.octet_length("body") > LONG_BODY_BYTES
+    short = _as_single_blocks(spread_if_small(files.where(~is_long), "file_id"))
+    long = _cut_into_blocks(files.where(is_long)).repartition("file_id", "block_no")
+    return _parse_blocks(short.unionByName(long))
+
+
+def parse_short_files(files: DataFrame) -> DataFrame:
+    """:func:`parse_files` for files known to be small enough for one task, which saves a scan."""
+    return _parse_blocks(_as_single_blocks(files))
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -97,5 +108,37 @@ def rejects(lines: DataFrame) -> DataFrame:
     return lines.where(~is_accepted()).select("file_id", "reason", F.col("line").alias("line_text"))
 
 
+def _split_bodies(files: DataFrame) -> DataFrame:
+    split = files.withColumn("lines", split_lines(F.col("body"))).drop("body")
+    return compute_once(split, "lines").withColumn("header", F.get("lines", 0))
+
+
+def _as_single_blocks(files: DataFrame) -> DataFrame:
+    return _split_bodies(files).withColumn("block_no", F.lit(0))
+
+
+def _cut_into_blocks(files: DataFrame) -> DataFrame:
+    split = _split_bodies(files)
+    last_line = F.greatest(F.array_size("lines"), F.lit(1))
+    starts = F.sequence(F.lit(1), last_line, F.lit(LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
+    numbered = F.posexplode(blocks).alias("block_no", "lines")
+    return split.select(*split.drop("lines").columns, numbered)
+
+
+def _parse_blocks(blocks: DataFrame) -> DataFrame:
+    """Each block has its file's ``header`` and some of its ``lines``; block 0 starts the file."""
+    is_usable, is_first = F.col("file_reason").isNull(), F.col("block_no") == 0
+    numbered = F.posexplode_outer(F.when(is_usable, F.col("lines"))).alias("line_no", "text")
+    is_data = ~is_first | (F.col("line_no") > 0)
+    return validate_lines(
+        describe_headers(blocks)
+        .where(is_first | is_usable)
+        .select("*", numbered)
+        .withColumn("line", F.when(is_data, F.col("text")))
+        .drop("block_no", "lines", "line_no", "text")
+    )
+
+
 def _split_by_feed(line: Column) -> Column:
     return F.when(is_sales_feed(), split_fields(line, "\t")).otherwise(split_fields(line, ","))

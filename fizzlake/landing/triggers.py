@@ -8,6 +8,7 @@ from fizzlake.functions.conditions import all_present
 from fizzlake.functions.parsing import parse_instant
 from fizzlake.operators.columns import compute_once
 from fizzlake.operators.joins import lookup, measured
+from fizzlake.operators.sizes import spread_if_small
 from fizzlake.schemas import BOOLEAN, STRING, struct
 from fizzlake.sources.run_log import COMPLETED
 
@@ -53,7 +54,8 @@ def matching_events(events: DataFrame, bucket: str = LANDING_BUCKET) -> DataFram
 
 def run_requests(events: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
     """One request per matching event, however often it was delivered."""
-    return matching_events(events, bucket).drop("received_at").distinct()
+    deliveries = matching_events(spread_if_small(events, "event_id"), bucket)
+    return deliveries.drop("received_at").distinct()
 
 
 def audit_triggers(files: DataFrame, requests: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fizzlake.functions.delimited import BYTE_ORDER_MARK
-from fizzlake.landing.parsing import describe_headers, parse_files, validate_lines
+from fizzlake.landing.parsing import describe_headers, parse_short_files, validate_lines
 from fizzlake.operators.joins import lookup
 from fizzlake.sources import storage
 from fizzlake.sources.storage import materialize
@@ -58,7 +58,7 @@ class LandingZone:
         if small_bytes < small_files * TINY_FILE_BYTES:
             tasks = max(math.ceil(small_bytes / BYTES_PER_TASK), self._cores)
             small = small.coalesce(tasks).repartition(tasks, "file_id")
-        lines = parse_files(small)
+        lines = parse_short_files(small)
         return lines.unionByName(self._parse_in_splits(wanted & is_large)) if large_files else lines
 
     @property

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fizzlake.functions.conditions import all_of
+from fizzlake.operators.sizes import fits_broadcast
 from fizzlake.sources.storage import materialize
 
 # A key that holds this share of the rows is spread over up to MAX_SLICES tasks.
@@ -15,12 +16,6 @@ MAX_SLICES = 1024
 _SLICE = "_slice"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's planned size is within the session's automatic broadcast threshold."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def measured(table: DataFrame) -> DataFrame:
     """Make the size of a derived table known before it is used in a lookup.
 

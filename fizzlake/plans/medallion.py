@@ -12,16 +12,17 @@ from fizzlake.functions.conditions import any_of, first_that_holds
 from fizzlake.functions.money import total
 from fizzlake.gold.dimensions import DIMENSIONS
 from fizzlake.gold.incremental import GrowingStar
-from fizzlake.gold.star import FACT_SALES
+from fizzlake.gold.star import FACT_SALES, NATURAL_KEYS
 from fizzlake.lake import Lake
 from fizzlake.landing.bronze import BRONZE_ROWS, SalesBronze
 from fizzlake.landing.parsing import is_file_row
 from fizzlake.landing.zone import LandingZone
 from fizzlake.operators.joins import lookup
+from fizzlake.operators.sizes import fits_broadcast
 from fizzlake.quality import rules
 from fizzlake.quality.gates import QUALITY_FAILURE
 from fizzlake.quality.quarantine import unusable_sales
-from fizzlake.schemas import DOUBLE, LONG, MONTH_PARTITIONS, SALES_COLUMNS, STRING, struct
+from fizzlake.schemas import DOUBLE, LAYERS, LONG, MONTH_PARTITIONS, SALES_COLUMNS, STRING, struct
 from fizzlake.session import run_concurrently
 from fizzlake.silver.cleaning import to_silver
 from fizzlake.silver.job import CLEANED_SALE
@@ -80,17 +81,25 @@ class MedallionRun:
 
     def _promote(self, batch_id: int, channels: DataFrame) -> None:
         bronze = self.bronze.rows.batch(batch_id).read()
-        bronze_gate = _Gate(bronze, "bronze", rules.BRONZE_RULES.is_broken(bronze.schema))
+        breaks_bronze = rules.BRONZE_RULES.is_broken(bronze.schema)
+        first_gate = _Gate(bronze, "bronze_rows", bronze=breaks_bronze)
+        silver = self._write_silver(first_gate.admit(bronze), channels, batch_id)
 
-        silver = self._write_silver(bronze_gate.admitted(), channels, batch_id)
-        silver_gate = _Gate(silver, "silver", rules.SILVER_RULES.is_broken(silver.schema))
-
-        # Which facts would lack a key is known before any is handed out, so a file that fails
-        # here adds no dimension members either.
+        # Which facts would lack a key is known before any is handed out, so a file that fails the
+        # gold check adds no dimension members either.
         lacks_key = any_of(~dimension.is_resolvable() for dimension in DIMENSIONS)
-        gold_gate = _Gate(silver_gate.admitted(), "gold", lacks_key | F.isnull("volume"))
-        self.star.append(gold_gate.admitted(), batch_id)
-        self._record_outcomes(batch_id, [bronze_gate, silver_gate, gold_gate])
+        second_gate = _Gate(
+            silver,
+            "silver_rows",
+            silver=rules.SILVER_RULES.is_broken(silver.schema),
+            gold=lacks_key | F.isnull("volume"),
+        )
+        sales = second_gate.admit(silver.select("file_id", *NATURAL_KEYS, "volume"))
+        # The star reads its input once per table, which mustn't repeat a shuffled join each time.
+        if not fits_broadcast(second_gate.failed):
+            sales = materialize(sales)
+        self.star.append(sales, batch_id)
+        self._record_outcomes(batch_id, first_gate.verdicts, second_gate.verdicts)
 
     def _write_silver(self, bronze: DataFrame, channels: DataFrame, batch_id: int) -> DataFrame:
         distinct_per_file = bronze.select("file_id", *SALES_COLUMNS).distinct()
@@ -102,7 +111,7 @@ class MedallionRun:
         )
         return self.silver.batch(batch_id).read()
 
-    def _record_outcomes(self, batch_id: int, gates: list["_Gate"]) -> None:
+    def _record_outcomes(self, batch_id: int, *verdicts: DataFrame) -> None:
         published = (
             self.star.facts.batch(batch_id)
             .read()
@@ -110,12 +119,12 @@ class MedallionRun:
             .agg(F.count("*").alias("published_rows"), total("volume").alias("published_volume"))
         )
         files = self.bronze.files.batch(batch_id).read()
-        for figures in (*(gate.verdicts for gate in gates), published):
+        for figures in (*verdicts, published):
             files = files.join(figures, "file_id", "left")
         stops = {
             "config": F.col("reason") == _NOT_CONFIGURED,
             "landing": F.isnotnull("reason"),
-            **{gate.layer: gate.has_failed for gate in gates},
+            **{layer: F.col(f"{layer}_failed") for layer in LAYERS},
         }
         stopped = F.isnotnull("stopped_at")
         message = (
@@ -134,21 +143,22 @@ class MedallionRun:
 
 
 class _Gate:
-    """Judges each file by its rows in one layer: a single broken row stops the file."""
+    """Judges each file by its rows: a single row that breaks a layer's rules stops the file.
+
+    ``verdicts`` has each file's number of rows as ``count_name``, and ``LAYER_failed`` per layer.
+    """
 
-    def __init__(self, rows: DataFrame, layer: str, is_broken: Column):
-        self._rows = rows
-        self.layer = layer
-        self.has_failed = F.col(f"{layer}_failed")
+    def __init__(self, rows: DataFrame, count_name: str, **is_broken: Column):
+        flags = {f"{layer}_failed": F.bool_or(broken) for layer, broken in is_broken.items()}
         self.verdicts = materialize(
             rows.groupBy("file_id").agg(
-                F.count("*").alias(f"{layer}_rows"), F.bool_or(is_broken).alias(f"{layer}_failed")
+                F.count("*").alias(count_name), *(flag.alias(name) for name, flag in flags.items())
             )
         )
+        self.failed = self.verdicts.where(any_of(map(F.col, flags))).select("file_id")
 
-    def admitted(self) -> DataFrame:
-        failed_files = self.verdicts.where(self.has_failed).select("file_id")
-        return lookup(self._rows, failed_files, ["file_id"], "anti")
+    def admit(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.failed, ["file_id"], "anti")
 
 
 def _refuse_unconfigured(lines: DataFrame, control: DataFrame) -> DataFrame:

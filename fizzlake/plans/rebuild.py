@@ -46,7 +46,8 @@ class Rebuild:
     def attempt(self, bronze: DataFrame, channels: DataFrame) -> int:
         """Do the steps that are still open, and log this attempt as completed or failed."""
         with self._lake.run_log.tracking(self._table_name, "gold") as run:
-            self._once("silver", lambda: write_silver(bronze, channels, self.silver, self.quarantine))
+            targets = (self.silver, self.quarantine)
+            self._once("silver", lambda: write_silver(bronze, channels, *targets))
             silver = self.silver.read()
             self._once("dimensions", lambda: self.star.write_dimensions(silver))
             run.record_count = self._once("facts", lambda: self.star.write_facts(silver))

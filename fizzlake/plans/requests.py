@@ -48,7 +48,7 @@ class RequestProcessor:
         self._control, self._channels = control, channels
 
     def process(self, table_name: str, size_mb: float | None, target_layer: str) -> Outcome:
-        """``target_layer`` is 'Bronze', 'Silver' or 'Gold'. An error in the job itself is raised."""
+        """``target_layer`` is 'Bronze', 'Silver' or 'Gold'. An error in its job is raised."""
         request = (0, None, table_name, size_mb, target_layer)
         requests = small_frame(self._lake.spark, [request], LOAD_REQUESTS)
         work = dispatch(requests, self._control).first()
@@ -61,7 +61,8 @@ class RequestProcessor:
         rule_sets = rules.rule_sets_of(find_item(self._control, table_name), layer)
         results = rules.evaluate(self._load(lake, table_name, layer), *rule_sets)
         verdict = gates.decide(self._lake, table_name, layer, results)
-        status, message = (gates.SUCCESS, None) if verdict.passed else (FAILED, gates.QUALITY_FAILURE)
+        status = gates.SUCCESS if verdict.passed else FAILED
+        message = None if verdict.passed else gates.QUALITY_FAILURE
         return Outcome(
             target_layer, status, message, work.size_class, work.check_name, verdict.checked_rows
         )
@@ -74,7 +75,8 @@ class RequestProcessor:
             return bronze.read()
         if layer == "silver":
             target = sales_silver(lake).path
-            return run_bronze_to_silver(lake, table_name, bronze.path, target, self._channels).read()
+            silver = run_bronze_to_silver(lake, table_name, bronze.path, target, self._channels)
+            return silver.read()
         silver_table = register_sales_silver(lake, table_name)
         locations = GoldLocations.under(lake.path("gold"))
         return run_silver_to_gold(lake, silver_table, locations, table_name).wide()

@@ -76,8 +76,9 @@ def brand_strength(silver: DataFrame) -> DataFrame:
 
 
 def assortment_sizes(bronze: DataFrame) -> DataFrame:
-    """Estimated distinct products per region and month, and over all months from merged sketches."""
-    dated = with_report_names(bronze).withColumn("month", month_start(parse_date(F.col("sale_date"))))
+    """Estimated distinct products per region and month, and overall from the merged sketches."""
+    month = month_start(parse_date(F.col("sale_date")))
+    dated = with_report_names(bronze).withColumn("month", month)
     return (
         compute_once(dated, "month")
         .where(all_present("region", "month"))

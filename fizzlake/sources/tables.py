@@ -40,7 +40,8 @@ def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
     If they are too many to list, it keeps all partitions.
     """
     partition = F.to_json(F.struct(*partition_by))
-    touched = rows.select(*partition_by).distinct().select(partition).take(MAX_LISTED_PARTITIONS + 1)
+    partitions = rows.select(*partition_by).distinct().select(partition)
+    touched = partitions.take(MAX_LISTED_PARTITIONS + 1)
     if len(touched) > MAX_LISTED_PARTITIONS:
         return F.lit(True)
     return F.array_contains(F.split(F.lit("\n".join(row[0] for row in touched)), "\n"), partition)

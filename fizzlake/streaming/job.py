@@ -55,7 +55,7 @@ class StreamingJob(ABC):
     ) -> StreamingQuery:
         """Resume from the checkpoint: every ``interval``, or until what has arrived is done."""
         spark = self.lake.spark
-        reader = spark.readStream.schema(self.arrival_schema).option("maxFilesPerTrigger", max_files)
+        reader = spark.readStream.schema(self.arrival_schema).options(maxFilesPerTrigger=max_files)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with scoped_settings(spark, self.state_settings):
             return (

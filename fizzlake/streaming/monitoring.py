@@ -87,7 +87,7 @@ class LatestRunStatus(LiveTable):
 
 
 class DailyQuality(LiveTable):
-    """The faults in raw sales per UTC day of loading, and whether the day passes the bronze gate."""
+    """The faults in raw sales per UTC day of loading, and whether the day passes the gate."""
 
     name = "stream_quality_monitor"
     arrival_schema = subset(SALES_BRONZE, "loaded_at", "sale_date", "brand_nm", "volume")

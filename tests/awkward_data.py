@@ -135,6 +135,10 @@ def _silver(dice: random.Random) -> list[dict]:
     return _with_repeats(dice, sales) + tied + nets_to_zero + growing + sent_again
 
 
+def _backwards(line: str) -> str:
+    return "\t".join(reversed(line.split("\t")))
+
+
 def _files() -> list[dict]:
     good, other = sales_line(), sales_line(volume="-2", brand_nm=" FIG")
     quoted = "\t".join(f'"{value}"' for value in good.split("\t"))
@@ -143,8 +147,10 @@ def _files() -> list[dict]:
         sales_file(good, good, other),
         sales_file(good, good, other),
         "\ufeff\r\n\n" + sales_file(good, "", quoted, line_end="\r\n") + other,
-        sales_file("\t".join(good.split("\t")[::-1]), header="\t".join(SALES_HEADER.split("\t")[::-1])),
-        sales_file(good + "\tP1\t", good + "\t\t1.5", header=SALES_HEADER + "\tPromo-Code\tPreço ($)"),
+        sales_file(_backwards(good), header=_backwards(SALES_HEADER)),
+        sales_file(
+            good + "\tP1\t", good + "\t\t1.5", header=SALES_HEADER + "\tPromo-Code\tPreço ($)"
+        ),
         sales_file("2025-03-08\t FIG", header="Date\tBrand Nm"),
         sales_file(good, good + "\textra", "TOTAL\t3", " ", "\t" * 12, SALES_HEADER),
         sales_file(
@@ -178,9 +184,15 @@ def _files() -> list[dict]:
         ("depot", "Job Name,Qty,2025\nx,1,2025-01-01\nx,1,2025-01-01\n,99999999999,5\n"),
         ("rejected_only", "a,A\n1,2\n"),
         ("", "a\n1\n"),
-        ("channel_data", f'{channel_header}\r\nKIOSK,TRAVEL,X\r\nFERRY,B,X\r\n"DELI, ""FINE""",,X\r\n'),
+        (
+            "channel_data",
+            f'{channel_header}\r\nKIOSK,TRAVEL,X\r\nFERRY,B,X\r\n"DELI, ""FINE""",,X\r\n',
+        ),
         ("channel_data", f"{channel_header}\nFERRY,Z,X\nFERRY,C,Y\nFERRY,C,X\nKIOSK,TRAVEL,X\n"),
-        ("channel_data", f"{channel_header}\nCANTEEN,WORKPLACE,SOFT ONLY\nTAVERN,HOSPITALITY,NEW\n"),
+        (
+            "channel_data",
+            f"{channel_header}\nCANTEEN,WORKPLACE,SOFT ONLY\nTAVERN,HOSPITALITY,NEW\n",
+        ),
         ("channel_data", "TRADE_CHNL_DESC,TRADE_GROUP_DESC\nYACHT,LEISURE\n"),
     ]
     return [
@@ -204,7 +216,8 @@ def event_payload(key="sales_data/a.csv", time="2025-03-08T06:30:00Z", **changes
 
 def _events(dice: random.Random) -> list[dict]:
     good = event_payload()
-    bad_times = [None, "unknown", "2025-02-30T00:00:00Z", "2025-03-08T06:30:00", "2025-3-8T6:30:00Z"]
+    bad_times = [None, "unknown", "2025-02-30T00:00:00Z"]
+    bad_times += ["2025-03-08T06:30:00", "2025-3-8T6:30:00Z"]
     payloads = [
         *(None, "", "null", "[]", "{}", good[:-1], good[:60], good + "x", good + "}", f"[{good}]"),
         *(good.replace('"', "'"), good.replace("source", "Source"), f" \n{good}\t"),

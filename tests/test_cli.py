@@ -30,7 +30,8 @@ def command(lake, tmp_path):
     }
 
     def run(line: str, exit_code: int = 0) -> None:
-        assert main([part for word in line.split() for part in options.get(word, [word])]) == exit_code
+        arguments = [part for word in line.split() for part in options.get(word, [word])]
+        assert main(arguments) == exit_code
 
     return run
 
@@ -56,7 +57,8 @@ def test_layer_by_layer_with_checks(lake, command):
 
 def test_incremental_commands_take_each_delivery_once(lake, command, tmp_path):
     for month in ("april", "may"):
-        write_files(tmp_path, {f"landing/sales_data/{month}.tsv": sales_file(sales_line(pkg_cat=month))})
+        body = sales_file(sales_line(pkg_cat=month))
+        write_files(tmp_path, {f"landing/sales_data/{month}.tsv": body})
         command("ingest LAKE LANDING")
         command("append-silver LAKE CHANNELS")
         command("append-gold LAKE")
@@ -65,7 +67,8 @@ def test_incremental_commands_take_each_delivery_once(lake, command, tmp_path):
 
 def test_upkeep_of_silver_and_a_closed_gate(lake, command, tmp_path, capsys):
     late = sales_file(sales_line(sale_month="2", trade_chnl_desc="YACHT"))
-    write_files(tmp_path, {"late.tsv": late, "more.csv": CHANNEL_FILE + "YACHT,LEISURE,LICENSED\r\n"})
+    more_channels = CHANNEL_FILE + "YACHT,LEISURE,LICENSED\r\n"
+    write_files(tmp_path, {"late.tsv": late, "more.csv": more_channels})
     command("ingest LAKE LANDING")
     command("reload-silver LAKE CHANNELS --months 2025-03,2025-04")
     command(f"merge-silver LAKE CHANNELS --bronze {tmp_path}/late.tsv")
@@ -83,13 +86,15 @@ def test_feeds_of_any_shape(lake, command):
     assert lake.catalog.read("sales_data_silver").count() == 2
     for line in ("load-all-feeds LAKE LANDING CONTROL", "load-channels LAKE LANDING"):
         command(line)
-        assert_rows(lake.catalog.read("channel_data_silver").select("trade_chnl_desc"), [("KIOSK",)])
+        stored = lake.catalog.read("channel_data_silver")
+        assert_rows(stored.select("trade_chnl_desc"), [("KIOSK",)])
 
 
 def test_requests_end_with_their_outcome(command, capsys):
-    command("request LAKE LANDING CONTROL CHANNELS --table-name sales_data --layer Bronze --size-mb 1")
+    request = "request LAKE LANDING CONTROL CHANNELS --layer Bronze"
+    command(f"{request} --table-name sales_data --size-mb 1")
     assert "size_class='small'" in capsys.readouterr().out
-    command("request LAKE LANDING CONTROL CHANNELS --table-name other --layer Bronze", exit_code=1)
+    command(f"{request} --table-name other", exit_code=1)
     assert "No configuration found" in capsys.readouterr().err
 
 

@@ -51,7 +51,7 @@ def test_an_upsert_keeps_the_configuration_and_can_be_repeated(lake, awkward_dir
 
 
 def test_streaks_need_two_failures_of_the_same_job(spark):
-    outcomes = ["failed", "completed", "failed", "failed", "completed", "failed", "failed", "failed"]
+    outcomes = ["failed", "completed"] + ["failed"] * 2 + ["completed"] + ["failed"] * 3
     updates = [update(number, outcome) for number, outcome in enumerate(outcomes, start=1)]
     updates += [update(1, "failed"), update(9, "completed", feed="sales_us")]
     assert_rows(

@@ -24,7 +24,8 @@ def test_column_profiles(spark, data_dir):
     profiles = {name: rest for name, *rest in rows_of(approx_bronze_profile(spark, data_dir))}
     assert set(profiles) == set(SALES_COLUMNS)
     for name, (*figures, estimate) in profiles.items():
-        measures = f"count(*), count(*) - count({name}), max(length({name})), count(DISTINCT {name})"
+        nulls = f"count(*) - count({name})"
+        measures = f"count(*), {nulls}, max(length({name})), count(DISTINCT {name})"
         ((*exact, distinct),) = rows_of(run_sql(data_dir, f"SELECT {measures} FROM sales_bronze"))
         assert figures == exact and is_near(estimate, distinct), name
 
@@ -49,7 +50,8 @@ def test_assortment_sizes(spark, data_dir):
 def test_volume_quantiles(spark, data_dir):
     exact = run_sql(
         data_dir,
-        f"SELECT region, trade_group, list(volume ORDER BY volume) FROM ({spec_sql('countable_sales')})"
+        "SELECT region, trade_group, list(volume ORDER BY volume)"
+        f" FROM ({spec_sql('countable_sales')})"
         " WHERE region IS NOT NULL AND trade_group IS NOT NULL GROUP BY ALL",
     )
     estimated = rows_of(approx_volume_quantiles(spark, data_dir))

@@ -4,6 +4,7 @@ import math
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -19,7 +20,8 @@ few_examples = settings(max_examples=12, deadline=None, derandomize=True, databa
 
 
 def apply(spark, function, values, kind="string") -> list:
-    rows = frame(spark, ((f"{n:06}", value) for n, value in enumerate(values)), f"n string, v {kind}")
+    numbered = ((f"{number:06}", value) for number, value in enumerate(values))
+    rows = frame(spark, numbered, f"n string, v {kind}")
     return [result for _, result in rows_of(rows.select("n", function(F.col("v"))))]
 
 
@@ -40,7 +42,11 @@ def test_numbers_are_finite_decimals(spark):
 
 
 def test_dates_are_real_days_in_one_of_two_formats(spark):
-    valid = {"2024-02-29": date(2024, 2, 29), " 3/8/2025 ": date(2025, 3, 8), "01/02/0001": date(1, 1, 2)}
+    valid = {
+        "2024-02-29": date(2024, 2, 29),
+        " 3/8/2025 ": date(2025, 3, 8),
+        "01/02/0001": date(1, 1, 2),
+    }
     invalid = [None, "2025", "2025-3-8", "2025-02-29", "13/1/2025", "3/8/25", "2025-03-08 10:00:00"]
     assert_gives(spark, parsing.parse_date, valid | dict.fromkeys(invalid))
 
@@ -95,18 +101,18 @@ def test_standard_names_are_stable_and_the_same_for_values_and_schemas(spark, he
 
 
 def test_conformed_labels_keep_accents_and_punctuation(spark):
-    cases = {" île \t d'or\r\n": "ÎLE D'OR", "a  b": "A B", " \t": "", None: None}
+    cases = {" île\u00a0\t d'or\r\n": "ÎLE D'OR", "a  b": "A B", " \t": "", None: None}
     assert_gives(spark, text.conform_label, cases)
 
 
 def test_digests_tell_apart_null_empty_and_shifted_text(spark):
-    pairs = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("null", "a"), ('a","', ""), ("a", '","')]
+    pairs = list(product([None, "", "a", "null", '","', 'a","'], repeat=2))
     digests = frame(spark, pairs, "x string, y string").select(text.text_digest("x", "y"))
     assert digests.distinct().count() == len(pairs)
 
 
 def test_lines_end_in_lf_or_crlf(spark):
-    cases = {"﻿\r\na\r\n\nb\n \nc\rd\r\r\n": ["a", "b", " ", "c\rd\r"], "﻿": [], "": []}
+    cases = {"\ufeff\r\na\r\n\nb\n \nc\rd\r\r\n": ["a", "b", " ", "c\rd\r"], "\ufeff": [], "": []}
     assert_gives(spark, split_lines, cases)
 
 

@@ -84,7 +84,8 @@ def test_keys_do_not_depend_on_how_the_input_is_split(spark, awkward_dir, number
 @pytest.mark.parametrize("stop", [(Journal, "record"), (Bookmark, "advance")])
 def test_increments_keep_their_keys_and_load_no_row_twice(lake, stop):
     early = of_brands(lake.spark, "M", None)
-    silver = early.union(of_brands(lake.spark, "A", "M", None, processed_timestamp=utc("2024-01-01")))
+    later = of_brands(lake.spark, "A", "M", None, processed_timestamp=utc("2024-01-01"))
+    silver = early.union(later)
     IncrementalGold(lake).run(early)
     with interrupted_at(*stop):
         IncrementalGold(lake).run(silver)

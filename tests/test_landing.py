@@ -10,7 +10,7 @@ from fizzlake.landing import feeds, triggers
 from fizzlake.landing.archive import restore_files
 from fizzlake.landing.bronze import SalesBronze, run_landing_to_bronze
 from fizzlake.landing.export import export_sales
-from fizzlake.landing.parsing import parse_files
+from fizzlake.landing.parsing import LINES_PER_BLOCK, LONG_BODY_BYTES, field, parse_files
 from fizzlake.landing.raw_files import read_channel_groups, read_raw_sales
 from fizzlake.landing.zone import LandingZone
 from fizzlake.schemas import LANDING_EVENTS, LANDING_FILES
@@ -33,7 +33,7 @@ from tests.support import assert_rows, data_files, interrupted_at, logged_runs,
 
 
 @pytest.mark.parametrize("whole_file_limit", [0, 400, 10**9])
-def test_files_parse_alike_from_the_archive_whole_and_in_splits(lake, awkward_dir, whole_file_limit):
+def test_files_parse_alike_archived_whole_and_in_splits(lake, awkward_dir, whole_file_limit):
     archive = read_input(lake.spark, awkward_dir, "landing_files")
     # A lone CR as the last byte is the one documented difference between the two ways of reading.
     archive = archive.where(~archive.body.endswith("\r"))
@@ -53,10 +53,25 @@ def test_headers_stay_headers_when_files_are_split_differently_later(spark, tmp_
         assert_rows(lines.select("line"), [(None,), (sales_line(),)] * 3)
 
 
+def test_a_long_body_is_parsed_in_blocks_and_loses_no_line(spark):
+    volumes = [str(number) for number in range(7 * LINES_PER_BLOCK)]
+    lines = [*(sales_line(volume=volume) for volume in volumes), SALES_HEADER, "TOTAL"]
+    bodies = [sales_file(*lines), sales_file(*lines, header="A\ta"), "\n" * (LONG_BODY_BYTES + 1)]
+    assert min(map(len, bodies)) > LONG_BODY_BYTES
+    files = frame(spark, map(landed, range(3), bodies), LANDING_FILES)
+    assert_rows(
+        parse_files(files).select("file_id", field("volume"), "reason"),
+        [(0, volume, None) for volume in (None, *volumes, "$ Volume")]
+        + [(0, None, "too_few_fields"), (1, None, "bad_header"), (2, None, "no_header")],
+    )
+
+
 def test_bronze_keeps_extra_columns_and_sets_rejects_aside(lake, tmp_path):
     files = {
         "sales_eu/2025/08/plain.tsv": sales_file(sales_line(), "TOTAL\t1", '"open'),
-        "sales_eu/promo.tsv": sales_file(sales_line(volume="2") + "\tP1", header=SALES_HEADER + "\tPromo"),
+        "sales_eu/promo.tsv": sales_file(
+            sales_line(volume="2") + "\tP1", header=SALES_HEADER + "\tPromo"
+        ),
         "sales_eu/clash.tsv": sales_file("1\t2", header="A B\ta-b"),
         "depot/stock.csv": "qty\n1\n",
     }
@@ -76,7 +91,8 @@ def test_each_version_of_a_file_is_ingested_once(lake, tmp_path):
     landing = write_files(tmp_path, {"sales_eu/a.tsv": sales_file(sales_line(volume="1"))})
     assert [run_landing_to_bronze(lake, landing) for _ in range(2)] == [1, 0]
 
-    write_files(tmp_path, {f"sales_eu/{name}.tsv": sales_file(sales_line(volume="2")) for name in "ab"})
+    newer = sales_file(sales_line(volume="2"))
+    write_files(tmp_path, {"sales_eu/a.tsv": newer, "sales_eu/b.tsv": newer})
     os.utime(tmp_path / "sales_eu/b.tsv", (86_400, 86_400))
     assert run_landing_to_bronze(lake, landing) == 2
     rows = lake.catalog.read("sales_bronze")
@@ -108,7 +124,8 @@ def test_a_crawl_widens_types_and_adds_columns_to_the_feeds_view(lake):
 
 def test_only_whole_events_about_new_landing_files_request_a_run(spark):
     good = event_payload()
-    payloads = [good, good[:-1], None, event_payload(name="GetObject"), event_payload(bucket="other")]
+    others = [event_payload(name="GetObject"), event_payload(bucket="other")]
+    payloads = [good, good[:-1], None, *others]
     events = [(number, utc("2025-03-08"), payload) for number, payload in enumerate(payloads)]
     assert_rows(
         triggers.run_requests(frame(spark, events * 2, LANDING_EVENTS)),
@@ -117,7 +134,8 @@ def test_only_whole_events_about_new_landing_files_request_a_run(spark):
 
 
 def test_exports_are_nested_by_the_utc_month_of_loading(spark, tmp_path):
-    export_sales(bronze_frame(spark, raw_sale(loaded_at=utc("2024-12-31T23:30"))), f"{tmp_path}/out")
+    bronze = bronze_frame(spark, raw_sale(loaded_at=utc("2024-12-31T23:30")))
+    export_sales(bronze, f"{tmp_path}/out")
     (file,) = data_files(tmp_path, "*.csv")
     assert file.parts[-3:-1] == ("load_year=2024", "load_month=12")
     assert file.read_text().startswith("row_id\tsale_date\t")
@@ -125,7 +143,8 @@ def test_exports_are_nested_by_the_utc_month_of_loading(spark, tmp_path):
 
 def test_a_raw_sales_file_is_numbered_in_line_order_across_splits(spark, tmp_path):
     volumes = [str(number) for number in range(300)]
-    write_files(tmp_path, {"sales.csv": "﻿" + sales_file(*(sales_line(volume=v) for v in volumes))})
+    body = sales_file(*(sales_line(volume=volume) for volume in volumes))
+    write_files(tmp_path, {"sales.csv": "\ufeff" + body})
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         sales = read_raw_sales(spark, f"{tmp_path}/sales.csv").orderBy("row_id").collect()
     assert [sale.volume for sale in sales] == volumes

@@ -23,7 +23,8 @@ SALES = f"({spec_sql('countable_sales')})"
 def test_forecasts_of_big_brands_beat_last_years_figures(spark, large_dir):
     big_brands = run_sql(
         large_dir,
-        f"SELECT brand_nm FROM {SALES} WHERE sale_date < '{START}' GROUP BY 1 HAVING count(*) >= 2000",
+        f"SELECT brand_nm FROM {SALES} WHERE sale_date < '{START}'"
+        " GROUP BY 1 HAVING count(*) >= 2000",
     )
     months = queries.brand_month_forecast(spark, large_dir).toPandas().merge(big_brands.to_pandas())
     errors = months[["forecast_volume", "baseline_volume"]].sub(months.actual_volume, axis=0)
@@ -35,8 +36,8 @@ def test_forecasts_stand_next_to_the_true_totals(spark, awkward_dir):
         awkward_dir,
         f"""
         SELECT brand_nm, make_date(2024, number, 1) AS month,
-            round(sum(if(date_trunc('month', sale_date) = make_date(2024, number, 1), volume, 0)), 2),
-            round(sum(if(date_trunc('month', sale_date) = make_date(2023, number, 1), volume, 0)), 2)
+            round(sum(if(month_start = make_date(2024, number, 1), volume, 0)), 2),
+            round(sum(if(month_start = make_date(2023, number, 1), volume, 0)), 2)
         FROM {SALES}, range(1, 13) AS months(number) WHERE brand_nm IS NOT NULL
         GROUP BY 1, 2 HAVING min(sale_date) < '{START}'
         """,
@@ -94,7 +95,9 @@ def test_imputed_groups_are_as_accurate_as_the_sellers_own_class(spark, large_di
             SELECT chnl_group, trade_group_desc AS known,
                    known IS NOT NULL AND loaded_at < TIMESTAMPTZ '2025-10-01 00:00:00+00' AS learned
             FROM sales_bronze LEFT JOIN ({spec_sql("channel_lookup")}) USING (trade_chnl_desc)
-        ), usual AS (SELECT chnl_group AS class, mode(known) AS guess FROM sales WHERE learned GROUP BY 1)
+        ), usual AS (
+            SELECT chnl_group AS class, mode(known) AS guess FROM sales WHERE learned GROUP BY 1
+        )
         SELECT count(*) AS row_count, count_if(known = guess) / count(known) AS accuracy
         FROM sales LEFT JOIN usual ON class IS NOT DISTINCT FROM chnl_group WHERE NOT learned
         """,

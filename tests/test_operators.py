@@ -78,7 +78,8 @@ def test_group_values_treat_null_as_a_key(skewed, skewed_rows):
 @pytest.mark.parametrize("threshold", ["-1", "10m"])
 def test_known_keys_are_left_out(spark, threshold):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert_rows(joins.without_known(spark.range(98, 102), spark.range(100), ["id"]), [(100,), (101,)])
+        unknown = joins.without_known(spark.range(98, 102), spark.range(100), ["id"])
+        assert_rows(unknown, [(100,), (101,)])
 
 
 def test_a_repeated_lookup_key_is_refused(skewed):

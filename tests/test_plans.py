@@ -46,7 +46,7 @@ def processor(lake, tmp_path, control, channels):
     return RequestProcessor(lake, str(tmp_path), control, channels)
 
 
-def test_each_file_stops_at_its_first_failure_and_publishes_nothing(lake, tmp_path, control, channels):
+def test_a_file_stops_at_its_first_failure_and_publishes_nothing(lake, tmp_path, control, channels):
     def with_flaw(brand: str, **flaw) -> str:
         return sales_file(sales_line(brand_nm=brand), sales_line(**{"brand_nm": brand} | flaw))
 
@@ -120,7 +120,10 @@ def test_a_rebuild_resumes_from_storage_without_redoing_silver(lake, channels):
     assert Rebuild(lake, "nightly").run(bronze_frame(lake.spark), channels) == 2
     assert data_files(first.silver.path) == silver_files
     assert_rows(lake.catalog.read("fact_sales").select("volume"), [(10.5,), (1.0,)])
-    assert logged_runs(lake) == [("gold", "failed", 0, INTERRUPTION), ("gold", "completed", 2, None)]
+    assert logged_runs(lake) == [
+        ("gold", "failed", 0, INTERRUPTION),
+        ("gold", "completed", 2, None),
+    ]
 
 
 def test_a_rebuild_gives_up_after_its_retries(lake, channels):
@@ -173,5 +176,6 @@ def test_the_layers_of_a_requested_feed_hold_its_rows(spark, sample_dir):
         f"SELECT count(*) AS lines FROM ({spec_sql('landing_to_bronze')}) "
         "JOIN landing_files USING (file_id) WHERE table_name = 'sales_data'",
     ).to_pylist()
-    bronze, silver, gold = (row.record_count for row in layer_request_run(spark, sample_dir).collect())
+    outcomes = layer_request_run(spark, sample_dir).collect()
+    bronze, silver, gold = (outcome.record_count for outcome in outcomes)
     assert expected["lines"] == bronze >= silver == gold > 0

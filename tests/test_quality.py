@@ -107,7 +107,8 @@ def test_good_and_quarantined_rows_together_are_the_input(lake, awkward_dir):
 
 def test_rules_that_always_hold_gate_and_those_that_nearly_do_monitor(spark):
     rows = [(str(n), f"{n}.5" if n else "n/a", "text" if n % 2 else None) for n in range(100)]
-    proposed = recommend_rules(frame(spark, rows, "qty string, price string, note string"), "bronze")
+    raw = frame(spark, rows, "qty string, price string, note string")
+    proposed = recommend_rules(raw, "bronze")
     assert_rows(
         proposed.select("rule_text", "support", "enforcement"),
         [
@@ -130,7 +131,8 @@ def test_rules_that_always_hold_gate_and_those_that_nearly_do_monitor(spark):
 def test_recommended_rules_hold_on_later_data(spark, large_dir, layer, columns, is_early):
     rows = read_input(spark, large_dir, f"sales_{layer}")
     proposed = recommend_rules(rows.where(is_early).select(*columns), layer).collect()
-    learned = rules.RuleSet(layer, "own", tuple(rules.Rule.from_text(r.rule_text) for r in proposed))
+    texts = (proposal.rule_text for proposal in proposed)
+    learned = rules.RuleSet(layer, "own", tuple(map(rules.Rule.from_text, texts)))
     results = rules.evaluate(rows.where(f"NOT {is_early}").select(*columns), learned).collect()
     assert len(results) > len(columns)
     assert all(result.failing_rows <= 0.06 * result.total_rows for result in results)

@@ -31,7 +31,8 @@ FREE_COLUMNS = {
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected cases' queries, started side by side because each leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["folder"]): pool.submit(

@@ -52,7 +52,8 @@ def test_brand_months_are_ordered_by_number_not_by_name(star):
 
 
 def test_the_lowest_brand_may_tie_or_be_negative(star):
-    assert answers.lowest_brands(star).collect() == [("NORTH", "APPLE", 0.3), ("SOUTH", "FIG", -1.0)]
+    lowest = answers.lowest_brands(star).collect()
+    assert lowest == [("NORTH", "APPLE", 0.3), ("SOUTH", "FIG", -1.0)]
 
 
 def test_raw_answers_count_duplicates_and_are_saved_sorted_with_headers(spark, tmp_path):

@@ -1,6 +1,6 @@
 """The silver jobs: what they store, what they log, and what a rerun or a stop does."""
 
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -61,7 +61,9 @@ def test_cleaning_rules(spark, channels):
 
 
 def test_conforming_merges_rows_that_are_only_written_differently(spark):
-    variant = raw_sale(sale_date="3/8/2025", sale_month="03", brand_nm="quince ", volume="10.50")
+    variant = raw_sale(
+        sale_date="3/8/2025", sale_month="03", brand_nm="quince\u00a0", volume="10.50"
+    )
     merged = conform_and_deduplicate(bronze_frame(spark, raw_sale(), variant, raw_sale(volume="x")))
     assert_rows(merged.select("row_id", "volume", "source_rows"), [(1, 10.5, 2), (3, None, 1)])
 
@@ -115,7 +117,8 @@ def test_a_feed_without_a_control_item_fails(lake):
     control = frame(lake.spark, [{"table_name": "Depot"}], CONTROL_ITEMS)
     with pytest.raises(ConfigurationNotFound):
         run_configured_load(lake, "depot", lake.spark.range(1), control)
-    assert logged_runs(lake) == [("silver", "failed", 0, "Configuration not found for table: depot")]
+    error = "Configuration not found for table: depot"
+    assert logged_runs(lake) == [("silver", "failed", 0, error)]
 
 
 def test_a_retried_increment_appends_no_row_twice(lake, channels):

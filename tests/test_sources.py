@@ -107,7 +107,8 @@ def test_readers_of_a_versioned_table_never_see_an_unfinished_or_later_write(lak
 
 def test_a_bookmark_repeats_an_open_claim_and_finds_late_deliveries(spark, lake):
     def source(*days: int):
-        return frame(spark, ((day, utc(f"2025-01-{day:02}")) for day in days), "day int, at timestamp")
+        rows = ((day, utc(f"2025-01-{day:02}")) for day in days)
+        return frame(spark, rows, "day int, at timestamp")
 
     def bookmark() -> Bookmark:
         return Bookmark(spark, lake.path("bookmark"), "at")
@@ -153,7 +154,7 @@ def test_feeds_with_similar_names_get_distinct_plain_names():
 @pytest.mark.parametrize("separator", [",", "\t"])
 def test_delimited_text_returns_exactly_what_was_written(spark, tmp_path, separator):
     schema = struct(label=STRING, day=DATE, amount=DOUBLE)
-    labels = [*LABELS, '""', '"', "null", "\\N", "#1", " padded ", "\r", "﻿mark"]
+    labels = [*LABELS, '""', '"', "null", "\\N", "#1", " padded ", "\r", "\ufeffmark"]
     rows = [(label, date(2025, 3, 8), 0.1 + 0.2) for label in labels] + [("x", None, None)]
     write_delimited(frame(spark, rows, schema), f"{tmp_path}/out", separator)
     assert_rows(read_delimited(spark, f"{tmp_path}/out", schema, separator), rows)
@@ -165,7 +166,10 @@ def test_runs_are_logged_with_their_count_or_their_error(lake):
     with pytest.raises(OSError), lake.run_log.tracking("feed", "gold") as run:
         run.record_count = 9
         raise OSError("disk full")
-    assert logged_runs(lake) == [("silver", "completed", 5, None), ("gold", "failed", 0, "disk full")]
+    assert logged_runs(lake) == [
+        ("silver", "completed", 5, None),
+        ("gold", "failed", 0, "disk full"),
+    ]
 
 
 def test_jobs_can_report_at_the_same_time(lake):

@@ -42,7 +42,7 @@ def deliver(tmp_path):
 
 
 @pytest.mark.parametrize("kind", SOURCES)
-def test_a_batch_replayed_after_a_crash_changes_nothing(lake, channels, awkward_dir, tmp_path, kind):
+def test_a_replayed_batch_changes_nothing(lake, channels, awkward_dir, tmp_path, kind):
     rows = pq.read_table(input_path(awkward_dir, SOURCES[kind]))
     for part in range(3):
         pq.write_table(rows[part::3], tmp_path / f"{part}.parquet")
