@@ -24,7 +24,7 @@ from fizzlake.schemas import (
 )
 from fizzlake.session import map_concurrently
 from fizzlake.silver.channels import complete_mappings
-from fizzlake.silver.cleaning import kept_sales
+from fizzlake.silver.cleaning import kept_sales, typed, typed_if_usable
 from fizzlake.sources.delimited import read_delimited, write_delimited
 from fizzlake.sources.storage import materialize
 
@@ -79,10 +79,10 @@ class ProductStar:
 
     def build(self, bronze: DataFrame, channel_groups: DataFrame) -> FactCounts:
         """Clean raw sales and the channel file and overwrite all five tables."""
-        sales = materialize(kept_sales(bronze).drop("chnl_group"))
+        sold = _first_appearances(bronze)
 
         def write_dimension(dimension: ProductStarDimension) -> DataFrame:
-            source = complete_mappings(channel_groups) if dimension is CHANNELS else sales
+            source = complete_mappings(channel_groups) if dimension is CHANNELS else sold[dimension]
             members = dimension.build(source).select(*dimension.schema.names)
             write_delimited(members, f"{self.folder}/dim_{dimension.name}")
             return members
@@ -91,9 +91,11 @@ class ProductStar:
         # Every lookup is on a unique key: a whole member, or a channel's first mapping.
         first_id = F.min(CHANNELS.id).alias(CHANNELS.id)
         channel_ids = built.pop(CHANNELS).groupBy(CHANNEL).agg(first_id)
-        facts = lookup(sales, channel_ids, [CHANNEL])
+        facts = lookup(kept_sales(bronze), channel_ids, [CHANNEL], keys_from=bronze)
+        all_rows = typed(bronze)
         for dimension, members in built.items():
-            facts = lookup(facts, members, dimension.members.names, null_safe=True, keys_from=sales)
+            keys = dimension.members.names
+            facts = lookup(facts, members, keys, null_safe=True, keys_from=all_rows)
 
         counts = Observation()
         observed = facts.select(*PRODUCT_FACTS.names).observe(
@@ -127,3 +129,19 @@ class ProductStar:
         for dimension in _DIMENSIONS:
             rows = lookup(rows, self.dimension(dimension), [dimension.id], keys_from=facts)
         return rows
+
+
+def _first_appearances(bronze: DataFrame) -> dict[ProductStarDimension, DataFrame]:
+    """The sold dates, products and locations with their lowest ``row_id``, from one scan.
+
+    A copy never comes first, so duplicates needn't be removed. Locations are few, so they share
+    the dates' grouping.
+    """
+    groupings = [(*DATES.members.names, REGION), PRODUCT_COLUMNS]
+    firsts = materialize(
+        typed_if_usable(bronze)
+        .groupingSets(groupings, *groupings[0], *groupings[1])
+        .agg(F.min("row_id").alias("row_id"))
+    )
+    dated = firsts.where(F.isnotnull("sale_date"))
+    return {DATES: dated, LOCATIONS: dated, PRODUCTS: firsts.where(F.isnull("sale_date"))}

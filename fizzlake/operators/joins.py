@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fizzlake.functions.conditions import all_of
 from fizzlake.operators.sizes import fits_broadcast
+from fizzlake.session import shuffle_partitions
 from fizzlake.sources.storage import materialize
 
 # A key that holds this share of the rows is spread over up to MAX_SLICES tasks.
@@ -43,7 +44,7 @@ def lookup(
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
-    slices = min(MAX_SLICES, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slices = min(MAX_SLICES, 4 * shuffle_partitions(rows.sparkSession))
     is_hot = _is_hot_key(rows if keys_from is None else keys_from, keys)
     # The salt depends only on a row and its input split, so a retried task repeats it.
     salt = F.pmod(F.spark_partition_id(), F.lit(slices))

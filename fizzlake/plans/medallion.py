@@ -17,6 +17,7 @@ from fizzlake.lake import Lake
 from fizzlake.landing.bronze import BRONZE_ROWS, SalesBronze
 from fizzlake.landing.parsing import is_file_row
 from fizzlake.landing.zone import LandingZone
+from fizzlake.operators.copies import collapse_copies
 from fizzlake.operators.joins import lookup
 from fizzlake.operators.sizes import fits_broadcast
 from fizzlake.quality import rules
@@ -102,7 +103,7 @@ class MedallionRun:
         self._record_outcomes(batch_id, first_gate.verdicts, second_gate.verdicts)
 
     def _write_silver(self, bronze: DataFrame, channels: DataFrame, batch_id: int) -> DataFrame:
-        distinct_per_file = bronze.select("file_id", *SALES_COLUMNS).distinct()
+        distinct_per_file = collapse_copies(bronze, ["file_id", *SALES_COLUMNS])
         cleaned = stamp_sales(to_silver(distinct_per_file, channels), JOB_NAME)
         run_concurrently(
             self._lake.spark,

@@ -11,6 +11,7 @@ from fizzlake.functions.conditions import first_that_holds
 from fizzlake.functions.money import total
 from fizzlake.functions.parsing import parse_number
 from fizzlake.operators.columns import one_row_each
+from fizzlake.operators.copies import collapse_copies
 from fizzlake.operators.joins import lookup, measured
 from fizzlake.schemas import CHANNEL, REGION, SALES_COLUMNS, TRADE_GROUP
 from fizzlake.silver.channels import add_trade_group
@@ -19,15 +20,13 @@ from fizzlake.silver.cleaning import is_usable, kept_sales, reject_rules
 
 def discarded_duplicates(bronze: DataFrame) -> DataFrame:
     """Each row that duplicate removal discards, with the earlier row that it repeats."""
-    repeated = (
-        bronze.groupBy(*SALES_COLUMNS)
-        .agg(
-            F.min("row_id").alias("kept_row_id"),
-            F.min_by("load_id", "row_id").alias("kept_load_id"),
-            F.count("*").alias("copy_count"),
-        )
-        .where(F.col("copy_count") > 1)
-    )
+    repeated = collapse_copies(
+        bronze,
+        SALES_COLUMNS,
+        kept_row_id=F.min("row_id"),
+        kept_load_id=F.min_by("load_id", "row_id"),
+        copy_count=F.count("*"),
+    ).where(F.col("copy_count") > 1)
     return (
         lookup(bronze, measured(repeated), SALES_COLUMNS, "inner", null_safe=True)
         .where(F.col("row_id") != F.col("kept_row_id"))
@@ -106,4 +105,4 @@ def channels_without_mapping(bronze: DataFrame, channels: DataFrame) -> DataFram
 
 
 def _count_copies(bronze: DataFrame) -> DataFrame:
-    return bronze.groupBy(*SALES_COLUMNS).agg(F.count("*").alias("copies"))
+    return collapse_copies(bronze, SALES_COLUMNS, copies=F.count("*"))

@@ -42,6 +42,10 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and then restore the caller's own."""

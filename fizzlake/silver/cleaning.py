@@ -8,6 +8,7 @@ from fizzlake.functions.conditions import all_present, any_of
 from fizzlake.functions.parsing import parse_date, parse_number
 from fizzlake.functions.text import conform_label, empty_to_null
 from fizzlake.operators.columns import compute_once, convert_columns
+from fizzlake.operators.copies import collapse_copies
 from fizzlake.schemas import CALENDAR_COLUMNS, REGION, SALES_COLUMNS
 from fizzlake.silver.channels import add_trade_group
 
@@ -50,11 +51,8 @@ def typed_if_usable(raw: DataFrame) -> DataFrame:
 
 
 def first_copies(bronze: DataFrame) -> DataFrame:
-    """Of rows with exactly the same text, the lowest ``row_id``.
-
-    As an aggregation this collapses copies inside each task, before anything is shuffled.
-    """
-    return bronze.groupBy(*SALES_COLUMNS).agg(F.min("row_id").alias("row_id"))
+    """Of rows with exactly the same text, the lowest ``row_id``."""
+    return collapse_copies(bronze, SALES_COLUMNS, row_id=F.min("row_id"))
 
 
 def kept_sales(bronze: DataFrame) -> DataFrame:
@@ -88,10 +86,6 @@ def conform_and_deduplicate(bronze: DataFrame) -> DataFrame:
     """Merge rows that differ only in case, padding or the way a date or number is written."""
     labels = {name: empty_to_null(conform_label(F.col(name))) for name in LABEL_COLUMNS}
     # Kept apart from the labels, the conversions leave the generated code small enough to compile.
-    return (
-        compute_once(typed(bronze), *SALES_TYPES)
-        .withColumns(labels)
-        .groupBy(*SALES_COLUMNS)
-        .agg(F.min("row_id").alias("row_id"), F.count("*").alias("source_rows"))
-        .select("row_id", *SALES_COLUMNS, "source_rows")
-    )
+    sales = compute_once(typed(bronze), *SALES_TYPES).withColumns(labels)
+    merged = collapse_copies(sales, SALES_COLUMNS, row_id=F.min("row_id"), source_rows=F.count("*"))
+    return merged.select("row_id", *SALES_COLUMNS, "source_rows")

@@ -9,6 +9,7 @@ from fizzlake.control.config import SilverSettings, find_item, resolve_items, si
 from fizzlake.functions.conditions import all_present
 from fizzlake.lake import Lake
 from fizzlake.operators.columns import convert_columns, one_row_each, standardize_columns
+from fizzlake.operators.copies import collapse_copies
 from fizzlake.schemas import LINEAGE
 from fizzlake.silver.lineage import add_lineage
 from fizzlake.sources.catalog import catalog_name
@@ -25,7 +26,7 @@ def apply_settings(raw: DataFrame, settings: SilverSettings, job_name: str = JOB
     """
     rows = raw.where(all_present(*settings.critical_columns))
     if settings.remove_duplicates:
-        rows = rows.distinct()
+        rows = collapse_copies(rows, rows.columns)
     types = dict(settings.types)
     nulls = sum((F.isnull(name).cast("int") for name in types), F.lit(0))
     converted = convert_columns(rows.withColumn("_nulls", nulls), types)

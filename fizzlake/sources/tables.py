@@ -10,10 +10,13 @@ from pyspark.sql.types import StructType
 
 from fizzlake.functions.constants import constant_rows
 from fizzlake.schemas import LONG, struct
+from fizzlake.session import shuffle_partitions
 from fizzlake.sources import storage
 
 BATCH_ID = "batch_id"
 MAX_LISTED_PARTITIONS = 10_000
+# In fewer buckets, large partitions often collide. Spark merges the buckets into even tasks.
+MIN_WRITE_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,8 @@ class Table:
     ) -> Written:
         rows = rows.select(*self.schema.names).to(self.schema)
         if self.partition_by and self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
+            buckets = max(shuffle_partitions(self.spark), MIN_WRITE_BUCKETS)
+            rows = rows.hint("rebalance", buckets, *self.partition_by)
         observation = Observation()
         measures = (measure.alias(name) for name, measure in metrics.items())
         rows.observe(observation, F.count("*").alias("row_count"), *measures).write.save(
