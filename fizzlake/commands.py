@@ -178,7 +178,7 @@ def build_gold(
 
 def append_gold(lake: Lake, silver: str | None = None) -> int:
     """Add newly processed rows of incremental silver to a star that keeps its keys."""
-    rows = lake.read(silver) if silver else IncrementalSilver(lake).silver.read()
+    rows = lake.read(silver) if silver else IncrementalSilver(lake).finished_rows()
     return IncrementalGold(lake).run(rows)
 
 
@@ -267,7 +267,12 @@ def _lookup(lake: Lake, channels: str) -> DataFrame:
 
 
 def _raw_sales(lake: Lake, bronze: str | None) -> DataFrame:
-    return read_raw_sales(lake.spark, bronze or SalesBronze(lake).rows.path)
+    if bronze:
+        return read_raw_sales(lake.spark, bronze)
+    ingested = SalesBronze(lake)
+    if not ingested.rows.whole.exists():
+        raise CommandFailed("Nothing has been ingested into this lake yet")
+    return ingested.finished_rows()
 
 
 def _silver_sales(lake: Lake, silver: str | None) -> DataFrame:

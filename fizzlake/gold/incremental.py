@@ -68,10 +68,12 @@ class GrowingStar:
         table = self.dimensions[dimension]
         known = table.read_before(batch_id).select(*dimension.natural_key)
         added = dimension.with_keys(dimension.members(silver).subtract(known), next_key)
-        # Most batches bring no new member, and shouldn't leave an empty file each.
-        if added.isEmpty():
+        batch = table.batch(batch_id)
+        # Most batches bring no new member, and shouldn't leave an empty file each. What an earlier
+        # attempt stored must go, though, or its keys would be handed out a second time.
+        if not batch.exists() and added.isEmpty():
             return next_key
-        return next_key + table.batch(batch_id).overwrite(added).row_count
+        return next_key + batch.overwrite(added).row_count
 
 
 class IncrementalGold:

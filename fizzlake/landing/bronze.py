@@ -50,6 +50,10 @@ class SalesBronze:
         """How many batches are complete; they are numbered from 0."""
         return self._journal.entry_count()
 
+    def finished_rows(self) -> DataFrame:
+        """What the next layer may read: no row of a batch that a retry will write again."""
+        return self.rows.read_before(self.batch_count())
+
     def new_lines(self, zone: LandingZone, feed: str | None = None) -> DataFrame | None:
         """The lines of the sales files that no completed batch holds; None if there are none."""
         wanted = is_sales_feed() if feed is None else F.col("table_name") == feed

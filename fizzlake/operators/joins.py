@@ -91,7 +91,8 @@ def require_unique(table: DataFrame, keys: Sequence[str]) -> None:
 
 def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """True for every hot key and perhaps a few others; at most 1 / HOT_KEY_SHARE in all."""
-    key_hash = F.xxhash64(*keys)
+    # Equal numbers hash alike only in the same type, and this is applied to both sides of a join.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     frequent = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE)
     return key_hash.isin(frequent.first()[0])
 

@@ -55,7 +55,7 @@ class MedallionRun:
     def __init__(self, lake: Lake):
         self._lake = lake
         self._finished = Journal(lake.spark, lake.path("progress/medallion"))
-        self.bronze = SalesBronze(lake)
+        self.bronze = SalesBronze(lake, "landed_sales")
         self.silver = lake.batch_table(
             "silver/landed_sales", struct(CLEANED_SALE, file_id=LONG), MONTH_PARTITIONS
         )

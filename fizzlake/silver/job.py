@@ -24,7 +24,6 @@ from fizzlake.schemas import (
 from fizzlake.session import run_concurrently
 from fizzlake.silver.cleaning import clean_sales
 from fizzlake.silver.lineage import stamp_sales
-from fizzlake.sources import storage
 from fizzlake.sources.bookmark import Bookmark
 from fizzlake.sources.catalog import catalog_name
 from fizzlake.sources.tables import Table
@@ -44,7 +43,7 @@ def sales_silver(lake: Lake) -> Table:
 def register_sales_silver(lake: Lake, table_name: str = SALES_FEED) -> str:
     """Enter the main silver table in a catalog that may have started empty; return its name."""
     silver = sales_silver(lake)
-    if not storage.exists(lake.spark, silver.path):
+    if not silver.exists():
         raise FileNotFoundError(f"Silver has not been built yet: {silver.path}")
     lake.catalog.register(silver_name(table_name), silver)
     return silver_name(table_name)
@@ -118,6 +117,10 @@ class IncrementalSilver:
             self.bookmark.advance(increment)
         return LoadCounts(increment.delivery_count, increment.row_count, run.record_count)
 
+    def finished_rows(self) -> DataFrame:
+        """What the next layer may read: no row of a run that a retry will write again."""
+        return self.silver.read_before(self.bookmark.finished_runs())
+
     def table_totals(self) -> tuple[int, float]:
         """The rows and the volume that silver holds now."""
-        return tuple(self.silver.read().agg(F.count("*"), total("volume")).first())
+        return tuple(self.finished_rows().agg(F.count("*"), total("volume")).first())

@@ -36,9 +36,12 @@ class Bookmark:
         self._claims = Journal(spark, f"{path}/claims")
         self._commits = Journal(spark, f"{path}/commits")
 
+    def finished_runs(self) -> int:
+        return self._commits.entry_count()
+
     def take(self, source: DataFrame) -> Increment | None:
         """The rows that no finished run has taken; None if there are none."""
-        batch_id = self._commits.entry_count()
+        batch_id = self.finished_runs()
         deliveries = source.groupBy(*self._keys).count()
         ledger = BatchTable(source.sparkSession, f"{self._path}/deliveries", deliveries.schema)
         if self._claims.entry_count() > batch_id:

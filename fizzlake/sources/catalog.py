@@ -60,7 +60,7 @@ class Catalog:
             + (f"PARTITIONED BY ({partitions}) " if partitions else "")
             + f"LOCATION {sql_text(storage.absolute(self.spark, table.path))}"
         )
-        if partitions and storage.exists(self.spark, table.path):
+        if partitions and table.exists():
             self.spark.catalog.recoverPartitions(entry)
 
     def register_view(self, name: str, query: str) -> None:

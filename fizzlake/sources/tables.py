@@ -68,9 +68,12 @@ class Table:
     file_format: str = "parquet"
     rebalance: bool = True
 
+    def exists(self) -> bool:
+        return storage.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
-        if not storage.exists(self.spark, self.path):
+        if not self.exists():
             return empty_frame(self.spark, self.schema)
         rows = self.spark.read.load(self.path, self.file_format, self.schema)
         return rows.select(*self.schema.names) if self.partition_by else rows

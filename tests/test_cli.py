@@ -5,8 +5,10 @@ import pytest
 
 from fizzlake.cli import main
 from fizzlake.schemas import SALES_TEXT
+from fizzlake.sources.bookmark import Bookmark
+from fizzlake.sources.journal import Journal
 from tests.rows import arrow_table, raw_sale, sales_file, sales_line, write_files
-from tests.support import assert_rows
+from tests.support import assert_rows, interrupted_at
 
 CHANNEL_FILE = "TRADE_CHNL_DESC,TRADE_GROUP_DESC,TRADE_TYPE_DESC\r\nKIOSK,ON THE GO,SOFT ONLY\r\n"
 SALES_FILE = sales_file(sales_line(), sales_line(), sales_line(brand_nm=" FIG", volume="-2"))
@@ -65,6 +67,25 @@ def test_incremental_commands_take_each_delivery_once(lake, command, tmp_path):
     assert lake.catalog.read("fact_sales").count() == 4
 
 
+def test_the_next_layer_ignores_the_output_of_an_unfinished_run(lake, command):
+    with interrupted_at(Journal, "record"):
+        command("ingest LAKE LANDING")
+    command("append-silver LAKE CHANNELS")
+    command("ingest LAKE LANDING")
+    with interrupted_at(Bookmark, "advance"):
+        command("append-silver LAKE CHANNELS")
+    for line in ("append-gold LAKE", "append-silver LAKE CHANNELS", "append-gold LAKE"):
+        command(line)
+    assert lake.catalog.read("fact_sales").count() == 2
+
+
+def test_an_ingest_does_not_get_a_file_past_the_gates_of_a_run(lake, command, tmp_path):
+    write_files(tmp_path, {"landing/sales_unconfigured/march.tsv": SALES_FILE})
+    command("ingest LAKE LANDING")
+    command("run LAKE LANDING CONTROL CHANNELS")
+    assert lake.catalog.read("fact_sales").count() == 2
+
+
 def test_upkeep_of_silver_and_a_closed_gate(lake, command, tmp_path, capsys):
     late = sales_file(sales_line(sale_month="2", trade_chnl_desc="YACHT"))
     more_channels = CHANNEL_FILE + "YACHT,LEISURE,LICENSED\r\n"

@@ -106,6 +106,15 @@ def test_an_unfinished_batch_is_written_again_with_the_same_keys(lake):
     assert_rows(star.read().wide().select("brand_key", "brand_nm"), [(0, "A"), (1, "B")])
 
 
+def test_members_of_an_abandoned_attempt_do_not_keep_their_keys(lake):
+    star = GrowingStar(lake.spark, lake.path("star"))
+    with interrupted_at(Journal, "record"):
+        star.append(of_brands(lake.spark, "ABANDONED"), 0)
+    star.append(of_brands(lake.spark), 0)
+    star.append(of_brands(lake.spark, "KEPT"), 1)
+    assert_rows(star.read().wide().select("brand_key", "brand_nm"), [(0, "KEPT")])
+
+
 def test_readers_see_a_whole_old_or_a_whole_new_snapshot(lake):
     def served_brands():
         return lake.catalog.read("fact_sales").join(lake.catalog.read("dim_brand"), "brand_key")

@@ -70,6 +70,12 @@ def test_a_shuffled_lookup_spreads_a_hot_key_over_tasks(spark, no_broadcast):
     assert sum(sizes) == 64_000 and max(sizes) < 16_000
 
 
+def test_a_salted_lookup_matches_keys_of_different_widths(spark, no_broadcast):
+    rows = spark.range(80, numPartitions=8).select(F.lit(7).alias("key"))
+    table = frame(spark, [(7,), (2**40,)], "key long")
+    assert joins.lookup(rows, table, ["key"], "inner").count() == 80
+
+
 def test_group_values_treat_null_as_a_key(skewed, skewed_rows):
     expected = [(*row, sum(other[0] == row[0] for other in skewed_rows)) for row in skewed_rows]
     assert_rows(joins.with_group_values(skewed, ["key"], size=F.count("*")), expected)
