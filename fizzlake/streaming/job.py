@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fizzlake.lake import Lake
-from fizzlake.session import scoped_settings
+from fizzlake.session import scoped_settings, shuffle_partitions
 
 MAX_FILES_PER_BATCH = 2_000
 
@@ -57,7 +57,10 @@ class StreamingJob(ABC):
         spark = self.lake.spark
         reader = spark.readStream.schema(self.arrival_schema).options(maxFilesPerTrigger=max_files)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with scoped_settings(spark, self.state_settings):
+        # Each state partition writes a checkpoint per batch, so there is at most one per core.
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings = {"spark.sql.shuffle.partitions": str(partitions), **self.state_settings}
+        with scoped_settings(spark, settings):
             return (
                 self.transform(reader.parquet(inbox, recursiveFileLookup=True))
                 .writeStream.outputMode(self.output_mode)
