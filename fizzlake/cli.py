@@ -14,6 +14,32 @@ from fizzlake.session import build_session
 
 PREVIEW_ROWS = 50
 
+OPTION_HELP = {
+    "bronze": "the raw rows to read; the lake's own bronze if left out",
+    "channels": "the channel file, as CSV or Parquet",
+    "control": "the control items, as JSON or Parquet",
+    "data_dir": "a folder with one NAME.parquet per input table",
+    "feed": "take only this feed's files",
+    "file_format": "parquet or orc",
+    "gold": "the folder for the five gold tables; the lake's own if left out",
+    "inbox": "the folder in which Parquet files arrive",
+    "interval": "the time between batches; if left out, stop when the inbox is worked off",
+    "landing": "the landing folder, with one subfolder per feed",
+    "layer": "bronze, silver or gold",
+    "months": "the months to restate, like 2024-11,2024-12",
+    "name": "its name, as listed in docs/queries.md",
+    "null_safe": "give nulls members of their own, so that no fact has a null key",
+    "output": "the folder to write to",
+    "run_id": "names the run, so that a later attempt can resume it",
+    "sales": "a tab-separated sales file, or a bronze table",
+    "silver": "the silver table; the lake's own if left out",
+    "size_mb": "the size of the load, which decides its size class",
+    "source": "the table or gold folder to check; the lake's own if left out",
+    "star": "the folder of a saved product star",
+    "table_name": "the feed's name",
+    "version": "a version that publish-gold reported",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print its result or a preview of it, and return the exit code."""
@@ -25,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         target = Lake(spark, options.pop("lake"), options.pop("database"))
     try:
         result = command(target, **options)
-    except CommandFailed as failure:
+    except (CommandFailed, FileExistsError, FileNotFoundError) as failure:
         print(failure, file=sys.stderr)
         return 1
     if isinstance(result, DataFrame):
@@ -52,10 +78,15 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         parser.add_argument("--database", default=DEFAULT_DATABASE, help="its catalog database")
     for parameter in parameters:
         flag = "--" + parameter.name.replace("_", "-")
-        kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-        if kind is bool:
-            parser.add_argument(flag, action="store_true")
-        else:
-            is_required = parameter.default is parameter.empty
-            parser.add_argument(flag, type=kind, required=is_required, default=parameter.default)
+        parser.add_argument(flag, help=OPTION_HELP[parameter.name], **_value_of(parameter))
     parser.add_argument("--local-cores", type=int, help="run on this machine instead of a cluster")
+
+
+def _value_of(parameter: inspect.Parameter) -> dict:
+    """How an option is given: as a switch, or as a value of the parameter's first type."""
+    kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+    if kind is bool:
+        return {"action": "store_true"}
+    if parameter.default is parameter.empty:
+        return {"type": kind, "required": True}
+    return {"type": kind, "default": parameter.default}

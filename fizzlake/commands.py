@@ -80,10 +80,10 @@ def request(
     channels: str,
     size_mb: float | None = None,
 ) -> Outcome:
-    """Process one sales feed into Bronze, Silver or Gold, and hold it to its own rules."""
+    """Process one sales feed into one layer, and hold it to its own rules."""
     items = read_control(lake.spark, control)
     processor = RequestProcessor(lake, landing, items, _lookup(lake, channels))
-    outcome = processor.process(table_name, size_mb, layer)
+    outcome = processor.process(table_name, size_mb, layer.capitalize())
     if outcome.status != gates.SUCCESS:
         raise CommandFailed(outcome.message)
     return outcome
@@ -148,7 +148,7 @@ def merge_silver(lake: Lake, channels: str, bronze: str | None = None) -> DataFr
 
 
 def reload_silver(lake: Lake, channels: str, months: str, bronze: str | None = None) -> DataFrame:
-    """Restate months of silver from bronze. Months are written like 2024-11,2024-12."""
+    """Restate months of silver from bronze. All other months stay as they are."""
     chosen = [tuple(map(int, month.split("-"))) for month in months.split(",")]
     raw = _raw_sales(lake, bronze)
     with changing_silver(lake) as silver:
@@ -187,6 +187,11 @@ def publish_gold(lake: Lake, silver: str | None = None) -> int:
     return GoldSnapshots(lake).publish(_silver_sales(lake, silver))
 
 
+def roll_back_gold(lake: Lake, version: int) -> int:
+    """Make an earlier snapshot of the star current again."""
+    return GoldSnapshots(lake).roll_back(version)
+
+
 def summarize(lake: Lake, silver: str | None = None) -> DataFrame:
     """Refresh the monthly summary for dashboards."""
     return refresh_summary(lake, _silver_sales(lake, silver))
@@ -202,6 +207,8 @@ def check(
         verdict = gates.check_silver(lake, table_name, _silver_sales(lake, source))
     elif layer == "gold":
         star = StoredStar(lake.spark, GoldLocations.under(source or lake.path("gold")))
+        if not star.facts.exists():
+            raise CommandFailed(f"There is no fact table at {star.facts.path}")
         verdict = gates.check_gold(lake, table_name, star.read())
     else:
         raise CommandFailed("The layer must be bronze, silver or gold")
@@ -296,6 +303,7 @@ COMMANDS = (
     build_gold,
     append_gold,
     publish_gold,
+    roll_back_gold,
     summarize,
     check,
     status,

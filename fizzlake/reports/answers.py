@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fizzlake.functions.calendar import month_period
 from fizzlake.functions.conditions import all_present
-from fizzlake.functions.money import total
+from fizzlake.functions.money import cents, total
 from fizzlake.gold.dimensions import BRANDS, REGIONS, TIME, TRADE_GROUPS
 from fizzlake.gold.product_star import ProductStar
 from fizzlake.gold.star import Star
@@ -45,19 +45,22 @@ def pick_lowest_brands(brand_totals: DataFrame) -> DataFrame:
 
 
 def top_trade_groups(star: Star) -> DataFrame:
-    sales = with_report_names(star.volume_by(REGIONS, TRADE_GROUPS))
-    return rank_trade_groups(totals(sales, "region", "trade_group")).orderBy("region", "sales_rank")
+    """Question 1, ordered by region and falling total."""
+    sums = _rounded(star.volume_by(REGIONS, TRADE_GROUPS), "region", "trade_group")
+    return rank_trade_groups(sums).orderBy("region", "sales_rank")
 
 
 def brand_months(star: Star) -> DataFrame:
+    """Question 2, by the stored year and month, ordered by brand and time."""
     keys = ("brand_nm", *MONTH_PARTITIONS)
     sales = star.volume_by(BRANDS, TIME).where(all_present(*keys))
     return totals(sales, *keys, "month_name", keep_null_keys=True).orderBy(*keys)
 
 
 def lowest_brands(star: Star) -> DataFrame:
-    sales = with_report_names(star.volume_by(REGIONS, BRANDS))
-    return pick_lowest_brands(totals(sales, "region", "brand_nm")).orderBy("region")
+    """Question 3, ordered by region."""
+    sums = _rounded(star.volume_by(REGIONS, BRANDS), "region", "brand_nm")
+    return pick_lowest_brands(sums).orderBy("region")
 
 
 def answer_all(sales: DataFrame, month_columns: Sequence[str]) -> dict[str, DataFrame]:
@@ -110,3 +113,8 @@ def answer_from_raw(raw_sales: DataFrame, channel_groups: DataFrame, folder: str
     sales = add_trade_group(typed(raw_sales), channel_lookup(channel_groups))
     sales = sales.withColumn("month_period", month_period("sale_date"))
     return save_answers(answer_all(sales, ["month_period"]), folder)
+
+
+def _rounded(sums: DataFrame, *labels: str) -> DataFrame:
+    """A label has exactly one member, so sums per member need no second aggregation."""
+    return with_report_names(sums).select(*labels, cents("volume").alias("total_volume"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fizzlake.schemas import STRING
+from fizzlake.sources import storage
 
 # Files whose values may hold line ends can't be split between tasks, so none may grow large.
 ROWS_PER_FILE = 1_000_000
@@ -29,6 +30,7 @@ def write_delimited(
 
     Null is written as nothing and empty text as a pair of quotes.
     """
+    storage.require_replaceable(rows.sparkSession, path)
     (
         rows.write.options(**_DIALECT, sep=separator, maxRecordsPerFile=ROWS_PER_FILE)
         .partitionBy(*folders)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What Spark leaves in a table's folder: hidden entries, data files and partition folders.
+_SPARK_OUTPUT = "{[._]*,part-*,[!._]*=*}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
@@ -63,6 +66,16 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return 0 if matches is None else len(matches)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite anything but Spark's own output, so that a wrong path loses no data."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return
+    own_entries = count_matches(spark, f"{path}/{_SPARK_OUTPUT}")
+    if file_system.isFile(location) or own_entries < count_matches(spark, f"{path}/*"):
+        raise FileExistsError(f"{path} holds something other than a table, so it is not replaced")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)

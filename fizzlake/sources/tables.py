@@ -83,6 +83,7 @@ class Table:
         return self.read().where(in_partitions_of(rows, self.partition_by))
 
     def overwrite(self, rows: DataFrame, **metrics: Column) -> Written:
+        storage.require_replaceable(self.spark, self.path)
         return self._write(rows, metrics, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame, **metrics: Column) -> Written:

@@ -50,6 +50,7 @@ def test_layer_by_layer_with_checks(lake, command):
     command("check LAKE --layer bronze")
     command("build-silver LAKE CHANNELS")
     command("check LAKE --layer silver")
+    command("check LAKE --layer gold", exit_code=1)
     command("build-gold LAKE")
     command("check LAKE --layer gold")
     command("summarize LAKE")
@@ -98,6 +99,7 @@ def test_upkeep_of_silver_and_a_closed_gate(lake, command, tmp_path, capsys):
     command(f"remap-silver LAKE --channels {tmp_path}/more.csv")
     command("check LAKE --layer silver")
     command("publish-gold LAKE")
+    command("roll-back-gold LAKE --version 1")
     assert lake.catalog.read("fact_sales").count() == 3
 
 

@@ -16,7 +16,7 @@ from fizzlake.sources.delimited import read_delimited, write_delimited
 from fizzlake.sources.journal import Journal
 from fizzlake.sources.tables import Table
 from tests.awkward_data import LABELS
-from tests.rows import frame, utc
+from tests.rows import frame, utc, write_files
 from tests.support import assert_rows, data_files, interrupted_at, logged_runs
 
 PAIRS = struct(key=INT, value=STRING)
@@ -75,6 +75,16 @@ def test_only_written_partitions_are_replaced_whatever_the_session_says(spark, l
     assert_rows(table.read(), [(3, "d")])
 
 
+@pytest.mark.parametrize("target", [".", "notes", "notes/todo.txt"])
+def test_an_overwrite_spares_what_is_not_a_table(spark, tmp_path, pairs, target):
+    write_files(tmp_path, {"notes/todo.txt": "keep"})
+    with pytest.raises(FileExistsError):
+        Table(spark, f"{tmp_path}/{target}", PAIRS).overwrite(pairs())
+    with pytest.raises(FileExistsError):
+        write_delimited(pairs(), f"{tmp_path}/{target}")
+    assert (tmp_path / "notes/todo.txt").read_text() == "keep"
+
+
 def test_a_batch_written_again_replaces_itself(lake, pairs):
     table = lake.batch_table("t", PAIRS)
     assert table.read().isEmpty()
