@@ -26,7 +26,7 @@ def split_fields(line: Column, separator: str) -> Column:
     """The unquoted fields of a line; null if a quote is never closed.
 
     A field that starts with a double quote may hold separators and doubled quotes. A quote
-    anywhere else is text. Lines without quotes, the usual case, take a plain split.
+    anywhere else is text. Lines without such a field, the usual case, take a plain split.
     """
     literal = f"\\{separator}"
     field = rf'\G((?:{_QUOTED}|(?!"))[^{literal}]*+){literal}'
@@ -34,4 +34,5 @@ def split_fields(line: Column, separator: str) -> Column:
     # Marking stops at an unclosed quote, and then the text doesn't end in a boundary.
     closed = F.get(F.regexp_extract_all(marked, F.lit(rf"(?s)\A(.*){_BOUNDARY}\z")), 0)
     unquoted = F.split(F.regexp_replace(closed, _QUOTED_PIECE, "$1$2"), _BOUNDARY)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, literal))
+    has_quoted_field = line.startswith('"') | line.contains(f'{separator}"')
+    return F.when(has_quoted_field, unquoted).otherwise(F.split(line, literal))

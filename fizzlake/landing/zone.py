@@ -54,11 +54,12 @@ class LandingZone:
             .first()
         )
         body = F.col("content").cast("string").alias("body")
-        small = self._listing.where(wanted & ~is_large).select(*_IDENTITY, body)
+        small = self._listing.where(wanted & ~is_large)
+        bodies = small.select(*_IDENTITY, body)
         if small_bytes < small_files * TINY_FILE_BYTES:
             tasks = max(math.ceil(small_bytes / BYTES_PER_TASK), self._cores)
-            small = small.coalesce(tasks).repartition(tasks, "file_id")
-        lines = parse_short_files(small)
+            bodies = small.coalesce(tasks).select(*_IDENTITY, body).repartition(tasks, "file_id")
+        lines = parse_short_files(bodies)
         return lines.unionByName(self._parse_in_splits(wanted & is_large)) if large_files else lines
 
     @property

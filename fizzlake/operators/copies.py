@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fizzlake.operators.joins import lookup, repeated_keys
+from fizzlake.sources.storage import materialize
+
 
 def collapse_copies(rows: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
     """One row for each set of copies, nulls being equal, with aggregates over the set.
@@ -17,3 +20,13 @@ def collapse_copies(rows: DataFrame, columns: Sequence[str], **aggregates: Colum
         return sets.select("_copy").distinct().select("_copy.*")
     measures = (measure.alias(name) for name, measure in aggregates.items())
     return sets.groupBy("_copy").agg(*measures).select("_copy.*", *aggregates)
+
+
+def possible_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every row that has a copy, and the very few that only share a hash with another row.
+
+    Counting hashes shuffles eight bytes per row, and leaves few rows to be compared in full.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    shared = materialize(repeated_keys(hashed, ["_hash"]).select("_hash"))
+    return lookup(hashed, shared, ["_hash"], "semi").drop("_hash")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fizzlake.operators.joins import with_group_values
+from fizzlake.session import shuffle_partitions
 from fizzlake.sources.storage import materialize
 
 Order = Sequence[Column | str]
@@ -37,6 +38,7 @@ def total_before(rows: DataFrame, order: Order, weight: Column, name: str) -> Da
     ranged = materialize(
         _split_into_ranges(rows, order)
         .withColumn(_RANGE, F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows.sparkSession), _RANGE)
         .withColumn(name, F.sum(weight).over(so_far) - weight)
     )
     shift = _total_of_earlier_ranges(ranged, weight)

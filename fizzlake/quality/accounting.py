@@ -11,24 +11,27 @@ from fizzlake.functions.conditions import first_that_holds
 from fizzlake.functions.money import total
 from fizzlake.functions.parsing import parse_number
 from fizzlake.operators.columns import one_row_each
-from fizzlake.operators.copies import collapse_copies
+from fizzlake.operators.copies import collapse_copies, possible_copies
 from fizzlake.operators.joins import lookup, measured
 from fizzlake.schemas import CHANNEL, REGION, SALES_COLUMNS, TRADE_GROUP
 from fizzlake.silver.channels import add_trade_group
 from fizzlake.silver.cleaning import is_usable, kept_sales, reject_rules
+from fizzlake.sources.storage import materialize
 
 
 def discarded_duplicates(bronze: DataFrame) -> DataFrame:
     """Each row that duplicate removal discards, with the earlier row that it repeats."""
+    rows = bronze.select("row_id", "load_id", *SALES_COLUMNS)
+    candidates = materialize(possible_copies(rows, SALES_COLUMNS))
     repeated = collapse_copies(
-        bronze,
+        candidates,
         SALES_COLUMNS,
         kept_row_id=F.min("row_id"),
         kept_load_id=F.min_by("load_id", "row_id"),
         copy_count=F.count("*"),
     ).where(F.col("copy_count") > 1)
     return (
-        lookup(bronze, measured(repeated), SALES_COLUMNS, "inner", null_safe=True)
+        lookup(candidates, measured(repeated), SALES_COLUMNS, "inner", null_safe=True)
         .where(F.col("row_id") != F.col("kept_row_id"))
         .withColumn("same_load", F.col("load_id") == F.col("kept_load_id"))
         .select("row_id", "load_id", "kept_row_id", "same_load", "copy_count")
