@@ -45,6 +45,8 @@ def run_all_feeds(lake: Lake, lines: DataFrame, control: DataFrame) -> DataFrame
             return feed.table_name, 0, str(error)
 
     configured = feeds.join(resolve_items(control), "table_name").collect()
+    # The largest feeds start first, so that the run doesn't end waiting for one of them.
+    configured.sort(key=lambda feed: feed.rows_read, reverse=True)
     outcomes = small_frame(lake.spark, map_concurrently(lake.spark, load, configured), _OUTCOMES)
 
     is_configured = F.isnotnull("record_count")

@@ -11,7 +11,7 @@ from fizzlake.lake import Lake
 from fizzlake.landing.bronze import SalesBronze, run_landing_to_bronze
 from fizzlake.landing.parsing import SALES_MARK
 from fizzlake.quality import gates, rules
-from fizzlake.schemas import LOAD_REQUESTS, LONG, STRING, struct
+from fizzlake.schemas import LOAD_REQUESTS, LONG, SALES_COLUMNS, STRING, struct
 from fizzlake.silver.job import register_sales_silver, run_bronze_to_silver, sales_silver
 from fizzlake.sources.run_log import FAILED
 from fizzlake.sources.tables import small_frame
@@ -72,7 +72,7 @@ class RequestProcessor:
         bronze = SalesBronze(lake).rows
         if layer == "bronze":
             run_landing_to_bronze(lake, self._landing_path, table_name)
-            return bronze.read()
+            return bronze.read().select(*SALES_COLUMNS)
         if layer == "silver":
             target = sales_silver(lake).path
             silver = run_bronze_to_silver(lake, table_name, bronze.path, target, self._channels)

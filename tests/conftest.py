@@ -43,7 +43,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Enough rows to judge estimates and models by."""
+    """Enough rows to measure the accuracy of estimates and models."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

@@ -100,6 +100,17 @@ def test_each_version_of_a_file_is_ingested_once(lake, tmp_path):
     assert rows.select("row_id").distinct().count() == 3
 
 
+def test_older_files_and_other_feeds_are_not_opened(lake, tmp_path):
+    old = sales_file(*[sales_line()] * 20)
+    landing = write_files(tmp_path, {"sales_eu/old.tsv": old, "depot/stock.csv": old})
+    os.utime(tmp_path / "sales_eu/old.tsv", (86_400, 86_400))
+    run_landing_to_bronze(lake, landing)
+    write_files(tmp_path, {"sales_eu/new.tsv": sales_file(sales_line()), "depot/more.csv": old})
+    # With this limit, opening one of the long files is an error.
+    with scoped_settings(lake.spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        assert run_landing_to_bronze(lake, landing) == 1
+
+
 def test_an_ingest_that_stopped_after_writing_adds_no_row_twice(lake, tmp_path):
     landing = write_files(tmp_path, {"sales_eu/a.tsv": sales_file(sales_line(), sales_line())})
     with interrupted_at(Journal, "record"):

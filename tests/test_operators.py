@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from fizzlake.operators import joins, numbering
 from fizzlake.operators.columns import standardize_columns
 from fizzlake.operators.components import component_roots
+from fizzlake.operators.copies import collapse_copies, possible_copies
 from fizzlake.operators.quantiles import exact_quantiles
 from fizzlake.session import scoped_settings
 from tests.rows import frame
@@ -94,6 +96,19 @@ def test_a_repeated_lookup_key_is_refused(skewed):
         joins.require_unique(skewed, ["key"])
 
 
+def test_copies_collapse_with_nulls_equal(skewed, skewed_rows):
+    counts = Counter(row[:2] for row in skewed_rows)
+    assert_rows(collapse_copies(skewed, ["key", "value"]), list(counts))
+    counted = collapse_copies(skewed, ["key", "value"], copies=F.count("*"))
+    assert_rows(counted, [(*row, copies) for row, copies in counts.items()])
+
+
+def test_no_copy_is_missed_by_its_hash(skewed, skewed_rows, no_broadcast):
+    counts = Counter(row[:2] for row in skewed_rows)
+    repeated = [row for row in skewed_rows if counts[row[:2]] > 1]
+    assert_rows(possible_copies(skewed, ["key", "value"]), repeated)
+
+
 def test_row_numbers_have_no_gaps_across_ranges_and_ties(skewed, skewed_rows):
     values = sorted(value for _, value, _ in skewed_rows)
     numbered = numbering.number_rows(skewed, ["value"], "number", start=10)

@@ -7,6 +7,7 @@ from fizzlake.gold.dimensions import BRANDS
 from fizzlake.gold.job import build_star
 from fizzlake.gold.star import Star
 from fizzlake.quality import gates, rules
+from fizzlake.quality.accounting import discarded_duplicates
 from fizzlake.quality.profiling import recommend_rules
 from fizzlake.quality.quarantine import QUARANTINED_SALES, split_sales
 from fizzlake.schemas import SALE, SALES_BRONZE, SALES_COLUMNS
@@ -98,6 +99,14 @@ def test_one_bad_row_holds_its_whole_load_and_no_other(lake):
     assert_rows(held.read().select("row_id"), [(2,), (3,)])
 
 
+def test_rows_that_only_share_a_hash_are_no_duplicates(spark):
+    """Spark's hash passes over nulls, so these two rows collide."""
+    first = raw_sale(pkg_cat="X", pkg_cat_desc=None)
+    second = raw_sale(pkg_cat=None, pkg_cat_desc="X")
+    duplicates = discarded_duplicates(bronze_frame(spark, first, second, second))
+    assert_rows(duplicates.select("row_id", "kept_row_id", "copy_count"), [(3, 2, 2)])
+
+
 def test_good_and_quarantined_rows_together_are_the_input(lake, awkward_dir):
     bronze = read_input(lake.spark, awkward_dir, "sales_bronze")
     good, quarantine = lake.table("good", SALES_BRONZE), lake.table("bad", QUARANTINED_SALES)

@@ -9,7 +9,7 @@ from fizzlake.specs import spec_sql
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
-# Estimates, models and runs that SQL can't state. Other test modules judge their results.
+# Estimates, models and runs that SQL can't state. Other test modules check their results.
 WITHOUT_SQL = {
     "approx_assortment_counts",
     "approx_bronze_profile",
