@@ -184,12 +184,16 @@ def append_gold(lake: Lake, silver: str | None = None) -> int:
 
 def publish_gold(lake: Lake, silver: str | None = None) -> int:
     """Rebuild the star as a new snapshot, which readers see whole or not at all."""
-    return GoldSnapshots(lake).publish(_silver_sales(lake, silver))
+    version = GoldSnapshots(lake).publish(_silver_sales(lake, silver))
+    register_answer_views(lake.catalog, version)
+    return version
 
 
 def roll_back_gold(lake: Lake, version: int) -> int:
     """Make an earlier snapshot of the star current again."""
-    return GoldSnapshots(lake).roll_back(version)
+    current = GoldSnapshots(lake).roll_back(version)
+    register_answer_views(lake.catalog, current)
+    return current
 
 
 def summarize(lake: Lake, silver: str | None = None) -> DataFrame:

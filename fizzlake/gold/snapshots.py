@@ -2,6 +2,7 @@
 
 import uuid
 from functools import reduce
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ from fizzlake.schemas import SALES_FEED
 from fizzlake.sources.journal import Journal
 
 
+def versioned_name(table: str, version: int) -> str:
+    """The catalog name under which one snapshot's table stays readable."""
+    return f"{table}_v{version}"
+
+
 class GoldSnapshots:
     """Immutable copies of the star, and a journal whose last entry names the current one.
 
@@ -47,26 +53,28 @@ class GoldSnapshots:
     def history(self) -> DataFrame:
         """The row count of each table in each version, as the catalog serves it."""
         current = self._journal.entry_count()
-        counts = (
-            self._lake.catalog.read(name if version == current else f"{name}_v{version}").select(
+
+        def size_of(version: int, name: str) -> DataFrame:
+            served_as = name if version == current else versioned_name(name, version)
+            return self._lake.catalog.read(served_as).select(
                 F.lit(version).alias("version"),
                 F.lit(version == current).alias("is_current"),
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("row_count"),
             )
-            for version in range(1, current + 1)
-            for name in GoldLocations.table_names()
-        )
-        return reduce(DataFrame.union, counts)
+
+        tables = product(range(1, current + 1), GoldLocations.table_names())
+        return reduce(DataFrame.union, starmap(size_of, tables))
 
     def _make_current(self, folder: str) -> int:
         catalog, tables = self._lake.catalog, self._star_in(folder).tables
         version = self._journal.entry_count() + 1
         for name, table in tables.items():
-            catalog.register(f"{name}_v{version}", table)
+            catalog.register(versioned_name(name, version), table)
         self._journal.record(folder=folder)
         for name in tables:
-            catalog.register_view(name, f"SELECT * FROM {catalog.qualified(f'{name}_v{version}')}")
+            source = catalog.qualified(versioned_name(name, version))
+            catalog.register_view(name, f"SELECT * FROM {source}")
         return version
 
     def _star_in(self, folder: str) -> StoredStar:

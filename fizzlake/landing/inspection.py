@@ -15,7 +15,9 @@ def header_names(files: DataFrame) -> DataFrame:
     namesakes = F.array_size("columns") - F.array_size(F.array_remove("columns", name))
     return (
         read_headers(files)
-        .select("file_id", "columns", F.posexplode("raw_names").alias("place", "raw_name"))
+        .select("file_id", "columns", F.posexplode_outer("raw_names").alias("place", "raw_name"))
+        # A plain explode would make Spark split every header twice more, to test for emptiness.
+        .where(F.isnotnull("place"))
         .withColumn("standard_name", F.get("columns", "place"))
         .select(
             "file_id",

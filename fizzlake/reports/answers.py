@@ -53,7 +53,7 @@ def top_trade_groups(star: Star) -> DataFrame:
 def brand_months(star: Star) -> DataFrame:
     """Question 2, by the stored year and month, ordered by brand and time."""
     keys = ("brand_nm", *MONTH_PARTITIONS)
-    sales = star.volume_by(BRANDS, TIME).where(all_present(*keys))
+    sales = star.volume_by(BRANDS, TIME).where(all_present("sale_date", *keys))
     return totals(sales, *keys, "month_name", keep_null_keys=True).orderBy(*keys)
 
 
@@ -117,4 +117,5 @@ def answer_from_raw(raw_sales: DataFrame, channel_groups: DataFrame, folder: str
 
 def _rounded(sums: DataFrame, *labels: str) -> DataFrame:
     """A label has exactly one member, so sums per member need no second aggregation."""
-    return with_report_names(sums).select(*labels, cents("volume").alias("total_volume"))
+    labelled = with_report_names(sums).where(all_present(*labels))
+    return labelled.select(*labels, cents("volume").alias("total_volume"))

@@ -6,6 +6,7 @@ Each view sums the facts on their keys first, so only the sums meet the dimensio
 from pyspark.sql import DataFrame
 
 from fizzlake.gold.job import GoldLocations
+from fizzlake.gold.snapshots import versioned_name
 from fizzlake.sources.catalog import Catalog
 
 TOP_TRADE_GROUPS = """
@@ -17,12 +18,15 @@ FROM (
             PARTITION BY region_key ORDER BY round(volume, 2) DESC, trade_group_desc
         ) AS place
     FROM sums JOIN {dim_region} USING (region_key) JOIN {dim_trade_group} USING (trade_group_key)
+    WHERE btlr_org_lvl_c_desc IS NOT NULL AND trade_group_desc IS NOT NULL
 )
 WHERE place <= 3
 """
 BRAND_MONTH = """
 SELECT brand_nm, sale_year, sale_month, month_name, round(sum(volume), 2) AS total_volume
 FROM sums JOIN {dim_brand} USING (brand_key) JOIN {dim_time} USING (date_key)
+WHERE brand_nm IS NOT NULL AND sale_date IS NOT NULL
+    AND sale_year IS NOT NULL AND sale_month IS NOT NULL
 GROUP BY ALL
 """
 LOWEST_BRAND = """
@@ -30,6 +34,7 @@ SELECT btlr_org_lvl_c_desc AS region,
     min_by(brand_nm, (round(volume, 2), brand_nm)) AS brand_nm,
     min(round(volume, 2)) AS total_volume
 FROM sums JOIN {dim_region} USING (region_key) JOIN {dim_brand} USING (brand_key)
+WHERE btlr_org_lvl_c_desc IS NOT NULL AND brand_nm IS NOT NULL
 GROUP BY region
 """
 # Dollars and fractions are added up apart, as in fizzlake.functions.money.precise_sum.
@@ -47,9 +52,15 @@ _VIEWS = {
 }
 
 
-def register_answer_views(catalog: Catalog) -> dict[str, DataFrame]:
-    """Create or update the views on the star that is registered in the catalog, and return them."""
-    tables = {name: catalog.qualified(name) for name in GoldLocations.table_names()}
+def register_answer_views(catalog: Catalog, version: int | None = None) -> dict[str, DataFrame]:
+    """Create or update the views on the star that is registered in the catalog, and return them.
+
+    Given a snapshot's ``version``, they read only its tables and so never straddle a switch.
+    """
+    tables = {
+        name: catalog.qualified(name if version is None else versioned_name(name, version))
+        for name in GoldLocations.table_names()
+    }
     for name, (keys, query) in _VIEWS.items():
         catalog.register_view(name, (_SUMS + query).format(keys=keys, **tables))
     return {name: catalog.read(name) for name in _VIEWS}

@@ -8,9 +8,12 @@ import pytest
 
 from fizzlake import Lake
 from fizzlake.gold.job import build_star
+from fizzlake.gold.queries import registered_star
 from fizzlake.reports import answers, growth
+from fizzlake.reports.warehouse import register_answer_views
+from fizzlake.specs import spec_sql
 from tests.rows import bronze_frame, channel_groups_frame, raw_sale, silver_frame, silver_sale
-from tests.support import assert_rows, data_files
+from tests.support import assert_matches_sql, assert_rows, data_files
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +59,18 @@ def test_the_lowest_brand_may_tie_or_be_negative(star):
     assert lowest == [("NORTH", "APPLE", 0.3), ("SOUTH", "FIG", -1.0)]
 
 
+def test_the_null_members_of_a_null_safe_star_change_no_answer(lake, awkward_dir):
+    star = registered_star(lake, awkward_dir, null_safe=True)
+    found = {
+        "top_trade_groups_per_region": answers.top_trade_groups(star),
+        "brand_sales_per_month": answers.brand_months(star),
+        "lowest_brand_per_region": answers.lowest_brands(star),
+        "warehouse_answers": answers.combine_answers(register_answer_views(lake.catalog)),
+    }
+    for name, rows in found.items():
+        assert_matches_sql(rows, awkward_dir, spec_sql(name))
+
+
 def test_raw_answers_count_duplicates_and_are_saved_sorted_with_headers(spark, tmp_path):
     bronze = bronze_frame(spark, raw_sale(brand_nm="ZEST", volume="n/a"), raw_sale(), raw_sale())
     answers.answer_from_raw(bronze, channel_groups_frame(spark), str(tmp_path))
