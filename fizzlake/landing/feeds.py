@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fizzlake.functions.parsing import (
@@ -66,10 +66,10 @@ def feed_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def as_columns(columns: Sequence[str]) -> list[Column]:
-    """A record's values as text columns; null where its file lacks one."""
-    record = F.col("record")
-    return [record[name].alias(name) for name in columns]
+def as_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records' values as text columns; null where a file lacks one."""
+    values = (f"record[{sql_text(name)}] AS {sql_identifier(name)}" for name in columns)
+    return records.selectExpr(*values)
 
 
 def infer_schemas(records: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def run_all_feeds(lake: Lake, lines: DataFrame, control: DataFrame) -> DataFrame
         of_feed = (F.col("table_name") == feed.table_name) & ~F.col("is_header")
         is_small = feed.rows_read <= SMALL_FEED_ROWS
         try:
-            raw = stored.where(of_feed).select(*as_columns(feed.columns))
+            raw = as_columns(stored.where(of_feed), feed.columns)
             raw = raw.coalesce(1) if is_small else raw
             _, record_count = write_feed(lake, feed, raw, JOB_NAME, rebalance=not is_small)
             return feed.table_name, record_count, None

@@ -28,7 +28,7 @@ def apply_settings(raw: DataFrame, settings: SilverSettings, job_name: str = JOB
     if settings.remove_duplicates:
         rows = collapse_copies(rows, rows.columns)
     types = dict(settings.types)
-    nulls = sum((F.isnull(name).cast("int") for name in types), F.lit(0))
+    nulls = F.array(*map(F.isnull, types))
     converted = convert_columns(rows.withColumn("_nulls", nulls), types)
     checked = converted.withColumn("_converted", F.col("_nulls") == nulls)
     checked = checked.withColumnsRenamed({name: f"source_{name}" for name in LINEAGE.names})

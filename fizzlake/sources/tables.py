@@ -96,7 +96,10 @@ class Table:
     def _write(
         self, rows: DataFrame, metrics: dict[str, Column], mode: str, **options: str
     ) -> Written:
-        rows = rows.select(*self.schema.names).to(self.schema)
+        # DataFrame.to would fill a missing column with nulls.
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"Rows for {self.path} lack the columns {sorted(missing)}")
+        rows = rows.to(self.schema)
         if self.partition_by and self.rebalance:
             buckets = max(shuffle_partitions(self.spark), MIN_WRITE_BUCKETS)
             rows = rows.hint("rebalance", buckets, *self.partition_by)

@@ -64,6 +64,15 @@ def test_writes_are_snappy_and_measured_on_the_way(lake, pairs):
     assert column.compression == "SNAPPY"
 
 
+def test_writes_conform_to_the_schema_but_invent_no_column(spark, lake):
+    table = lake.table("t", PAIRS)
+    rows = frame(spark, [("a", True, 1)], "value string, other boolean, key long")
+    table.overwrite(rows)
+    assert spark.read.parquet(table.path).schema == PAIRS
+    with pytest.raises(ValueError, match="value"):
+        table.overwrite(rows.drop("value"))
+
+
 def test_only_written_partitions_are_replaced_whatever_the_session_says(spark, lake, pairs):
     table = lake.table("t", PAIRS, ("key",))
     table.overwrite(pairs((1, "a"), (2, "b"), (None, "c")))
