@@ -1,7 +1,13 @@
-"""Folders and small files on whichever file system the cluster uses. Nothing here deletes."""
+"""Folders and small files on whichever file system the cluster uses.
+
+The only thing ever deleted here is a stage folder, by the block of code that made it.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # What Spark leaves in a table's folder: hidden entries, data files and partition folders.
 _SPARK_OUTPUT = "{[._]*,part-*,[!._]*=*}"
 
+# The stage folders of the innermost ``temporary_stages`` block.
+_stages: ContextVar[list[str]] = ContextVar("stages")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
@@ -37,10 +46,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor, later steps read only the columns they need, and its true size
     is known when a join has to choose between broadcasting and shuffling it.
     """
-    spark = rows.sparkSession
+    return _store(rows, _stage_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block has materialized when it ends, so it must store its output itself."""
+    folders: list[str] = []
+    outer = _stages.set(folders)
+    try:
+        yield
+    finally:
+        _stages.reset(outer)
+        for folder in folders:
+            file_system, location = _resolve(spark, folder)
+            file_system.delete(location, True)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the stages that it needed on the way."""
+    folder = _stage_folder(spark)
+    with temporary_stages(spark):
+        return _store(compute(), folder)
+
+
+def _stage_folder(spark: SparkSession) -> str:
     folder = work_folder(spark, "stage")
+    _stages.get([]).append(folder)
+    return folder
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _resolve(spark: SparkSession, path: str):
