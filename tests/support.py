@@ -13,8 +13,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from fizzlake import Lake
-from fizzlake.schemas import INPUT_TABLES
-from fizzlake.sources.inputs import input_path
 
 INTERRUPTION = "interrupted for the test"
 
@@ -22,10 +20,9 @@ INTERRUPTION = "interrupted for the test"
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = input_path(data_dir, name)
-            files = f"{path}/*.parquet" if Path(path).is_dir() else path
-            connection.read_parquet(files).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
