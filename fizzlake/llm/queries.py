@@ -68,9 +68,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "archives")
     crawled = warc.write_pages(read_table(spark, data_dir, "pages"), f"{folder}/crawled")
     records = warc.resolve_revisits(warc.deduplicate_archives(crawled, f"{folder}/deduplicated"))
-    return records.select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
-    )
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def word_piece_counts(

@@ -165,10 +165,11 @@ def _read_record(first_line: bytes, stream: BinaryIO, path: str) -> Record:
     fields: dict[str, str] = {}
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and fields:
-            fields[next(reversed(fields))] += " " + line.strip()
+            name, begun = fields.popitem()
+            value = f"{begun} {line.strip()}"
         else:
             name, _, value = line.partition(":")
-            fields[name] = value.strip()
+        fields[name] = value.strip()
     length = Record(fields, b"").field("Content-Length") or ""
     if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
         raise ValueError(f"{path} holds a record that is cut off or has no length")
