@@ -50,7 +50,7 @@ def lookup(
     salt = F.pmod(F.spark_partition_id(), F.lit(slices))
     salted = rows.withColumn(_SLICE, F.when(is_hot, salt).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))
-    copied = table.withColumn(_SLICE, F.explode(copies)).hint("merge")
+    copied = table.withColumn(_SLICE, F.explode(copies))
     return _join(salted, copied, [*keys, _SLICE], how, null_safe).drop(_SLICE)
 
 

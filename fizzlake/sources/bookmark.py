@@ -1,75 +1,106 @@
 """Which rows of a growing table a job has already processed."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fizzlake.functions.calendar import instant_at
 from fizzlake.operators.joins import lookup
+from fizzlake.schemas import LONG, STRING, struct
 from fizzlake.sources.journal import Entry, Journal
-from fizzlake.sources.tables import BatchTable
+from fizzlake.sources.tables import BATCH_ID, BatchTable, Table, empty_frame
+
+# A run takes the rows of a file that arrived from ``since`` to just before ``until``.
+_FILE = struct(_file=STRING, _modified=LONG)
+_CLAIMS = struct(_FILE, _since=LONG, _until=LONG)
+_EARLIEST, _LATEST = -(2**63), 2**63 - 1
+
+
+@dataclass(frozen=True)
+class Source:
+    """A stored table that grows by new files; of a batch table, only its first ``batches``."""
+
+    table: Table
+    batches: int | None = None
+
+    def files(self) -> DataFrame:
+        """The table's files, none of which is opened."""
+        spark = self.table.spark
+        if not self.table.exists():
+            return empty_frame(spark, _FILE)
+        listed = spark.read.load(self.table.path, "binaryFile", recursiveFileLookup=True)
+        files = listed.withColumns(_file_identity()).select(*_FILE.names)
+        if self.batches is not None:
+            batch_id = F.regexp_extract("_file", rf".*/{BATCH_ID}=(\d+)/", 1).cast("long")
+            files = files.where(batch_id < self.batches)
+        return files.coalesce(spark.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
 class Increment:
-    """The rows of one run, and the batch number to write its output under."""
+    """The rows of one run, and its number from 0, which is the batch to write its output under."""
 
     batch_id: int
     rows: DataFrame
-    row_count: int
-    delivery_count: int
+    file_count: int
 
 
 class Bookmark:
-    """A stored list of processed deliveries: rows that share an arrival time and, if given, an id.
+    """A stored list of the processed files of a table.
 
-    A list, unlike a high-water mark, also picks up a delivery that becomes visible after a newer
-    one. A run first claims its deliveries and advances the bookmark once its output is written. A
-    retry in between gets the same rows and batch number, and so replaces the unfinished output.
+    A list, unlike a high-water mark, also picks up a late delivery, or the rest of one that became
+    visible in parts. A run first claims its files and advances the bookmark once its output is
+    written. A retry in between gets the same rows and number, and so replaces the unfinished
+    output. A run that finds no new file opens none.
     """
 
-    def __init__(self, spark: SparkSession, path: str, arrived_at: str, delivery_id: str = ""):
-        self._path = path
+    def __init__(self, spark: SparkSession, path: str, arrived_at: str):
         self._arrived_at = arrived_at
-        self._keys = [delivery_id, arrived_at] if delivery_id else [arrived_at]
+        self._ledger = BatchTable(spark, f"{path}/files", _CLAIMS)
         self._claims = Journal(spark, f"{path}/claims")
         self._commits = Journal(spark, f"{path}/commits")
 
     def finished_runs(self) -> int:
         return self._commits.entry_count()
 
-    def take(self, source: DataFrame) -> Increment | None:
-        """The rows that no finished run has taken; None if there are none."""
+    def take(self, source: Source, as_of: datetime | None = None) -> Increment:
+        """The rows that no finished run has taken; with ``as_of``, those that arrived before it."""
         batch_id = self.finished_runs()
-        deliveries = source.groupBy(*self._keys).count()
-        ledger = BatchTable(source.sparkSession, f"{self._path}/deliveries", deliveries.schema)
-        if self._claims.entry_count() > batch_id:
-            claim = self._claims.latest()
-        else:
-            claim = self._claim(deliveries, ledger, batch_id)
-        if not claim["row_count"]:
-            return None
-        # The time range reaches the scan, which then skips the files of older deliveries.
-        first, last = instant_at(claim["first"]), instant_at(claim["last"])
-        in_range = source.where(F.col(self._arrived_at).between(first, last))
-        rows = lookup(in_range, ledger.batch(batch_id).read(), self._keys, "semi")
-        return Increment(batch_id, rows, claim["row_count"], claim["delivery_count"])
+        is_retry = self._claims.entry_count() > batch_id
+        claim = self._claims.latest() if is_retry else self._claim(source, as_of, batch_id)
+        if not claim["file_count"]:
+            return Increment(batch_id, empty_frame(source.table.spark, source.table.schema), 0)
+        # The range of times reaches the scan, which then skips the older files.
+        stored = source.table.read().withColumns(_file_identity())
+        recent = stored.where(F.col("_modified").between(claim["first"], claim["last"]))
+        arrival = F.coalesce(F.unix_micros(self._arrived_at), F.lit(_EARLIEST))
+        rows = (
+            lookup(recent, self._ledger.batch(batch_id).read(), _FILE.names, "inner")
+            .where((arrival >= F.col("_since")) & (arrival < F.col("_until")))
+            .drop(*_CLAIMS.names)
+        )
+        return Increment(batch_id, rows, claim["file_count"])
 
     def advance(self, increment: Increment) -> None:
         self._commits.record(batch_id=increment.batch_id)
 
-    def _claim(self, deliveries: DataFrame, ledger: BatchTable, batch_id: int) -> Entry:
-        claimed = ledger.batch(batch_id)
-        claimed.overwrite(deliveries.join(ledger.read_before(batch_id), self._keys, "anti"))
-        arrival = F.unix_micros(self._arrived_at)
-        extent = claimed.read().agg(
-            F.sum("count").alias("row_count"),
-            F.count_distinct(self._keys[0]).alias("delivery_count"),
-            F.min(arrival).alias("first"),
-            F.max(arrival).alias("last"),
+    def _claim(self, source: Source, as_of: datetime | None, batch_id: int) -> Entry:
+        earlier = self._ledger.read_before(batch_id).groupBy(*_FILE.names)
+        until = F.unix_micros(F.lit(as_of)) if as_of else F.lit(_LATEST)
+        unfinished = (
+            source.files()
+            .join(earlier.agg(F.max("_until").alias("_since")), _FILE.names, "left")
+            .withColumns({"_since": F.coalesce("_since", F.lit(_EARLIEST)), "_until": until})
+            .where(F.col("_since") < F.col("_until"))
         )
-        claim = extent.first().asDict()
-        if claim["row_count"]:
-            self._claims.record(**claim)
+        claimed = self._ledger.batch(batch_id)
+        written = claimed.overwrite(unfinished, first=F.min("_modified"), last=F.max("_modified"))
+        claim = {"file_count": written.row_count, **written.metrics}
+        self._claims.record(**claim)
         return claim
+
+
+def _file_identity() -> dict[str, Column]:
+    modified = F.unix_micros("_metadata.file_modification_time")
+    return {"_file": F.col("_metadata.file_path"), "_modified": modified}

@@ -3,13 +3,18 @@
 import hashlib
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fizzlake.sources import storage
-from fizzlake.sources.tables import Table
+from fizzlake.sources.tables import BatchTable, Table
 
 _MAX_NAME_LENGTH = 96
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Table properties: what an entry describes, and how many batches it shows.
+_DEFINITION = "fizzlake.definition"
+_BATCHES = "fizzlake.batches"
 
 
 def catalog_name(feed: str) -> str:
@@ -20,7 +25,7 @@ def catalog_name(feed: str) -> str:
     plain = re.sub("[^a-z0-9_]", "_", feed.lower()).lstrip("_")[:_MAX_NAME_LENGTH]
     if plain and plain == feed:
         return feed
-    return f"{plain or 'feed'}_{hashlib.sha256(feed.encode()).hexdigest()[:12]}"
+    return f"{plain or 'feed'}_{_digest(feed)}"
 
 
 def sql_identifier(name: str) -> str:
@@ -48,20 +53,29 @@ class Catalog:
 
     def register(self, name: str, table: Table) -> None:
         """Create the entry, or update it to the table's columns, location and partitions."""
-        self._create_database()
         entry = self.qualified(name)
-        if self.spark.catalog.tableExists(entry):
-            if self.spark.catalog.getTable(entry).tableType != "EXTERNAL":
-                raise ValueError(f"{entry} is not an external table, so it is not replaced")
-            self.spark.sql(f"DROP TABLE {entry}")
-        partitions = ", ".join(map(sql_identifier, table.partition_by))
-        self.spark.sql(
-            f"CREATE TABLE {entry} ({table.schema.toDDL()}) USING {table.file_format} "
-            + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-            + f"LOCATION {sql_text(storage.absolute(self.spark, table.path))}"
-        )
-        if partitions and table.exists():
+        if table.partition_by or not self._properties(entry, table):
+            self._create(entry, table)
+        if table.partition_by and table.exists():
             self.spark.catalog.recoverPartitions(entry)
+        self.spark.catalog.refreshTable(entry)
+
+    def register_batches(self, name: str, table: BatchTable, batches: int) -> None:
+        """Show readers the first ``batches`` of a table, by adding only the partitions it lacks."""
+        entry = self.qualified(name)
+        shown = self._properties(entry, table.whole).get(_BATCHES)
+        if shown is None:
+            self._create(entry, table.whole)
+        levels = "/*=*" * len(table.partition_by)
+        added = [
+            _partition_clause(folder, len(table.whole.partition_by))
+            for batch_id in range(int(shown or 0), batches)
+            for folder in storage.list_matches(self.spark, table.batch(batch_id).path + levels)
+        ]
+        if added:
+            self.spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {' '.join(added)}")
+        self.spark.sql(f"ALTER TABLE {entry} SET TBLPROPERTIES ('{_BATCHES}' = '{batches}')")
+        self.spark.catalog.refreshTable(entry)
 
     def register_view(self, name: str, query: str) -> None:
         """Create the view, or switch it to a new query in one step."""
@@ -70,8 +84,47 @@ class Catalog:
         verb = "ALTER" if self.spark.catalog.tableExists(entry) else "CREATE"
         self.spark.sql(f"{verb} VIEW {entry} AS {query}")
 
+    def _properties(self, entry: str, table: Table) -> dict[str, str]:
+        """The properties of an entry that already describes this table; otherwise none."""
+        if not self.spark.catalog.tableExists(entry):
+            return {}
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {entry}").collect())
+        return properties if properties.get(_DEFINITION) == _digest(_definition(table)) else {}
+
+    def _create(self, entry: str, table: Table) -> None:
+        self._create_database()
+        if self.spark.catalog.tableExists(entry):
+            if self.spark.catalog.getTable(entry).tableType != "EXTERNAL":
+                raise ValueError(f"{entry} is not an external table, so it is not replaced")
+            self.spark.sql(f"DROP TABLE {entry}")
+        definition = _definition(table)
+        properties = f"TBLPROPERTIES ('{_DEFINITION}' = '{_digest(definition)}')"
+        self.spark.sql(f"CREATE TABLE {entry} {definition} {properties}")
+
     def _create_database(self) -> None:
         database = sql_identifier(self.database)
         if not self.spark.catalog.databaseExists(database):
             location = sql_text(storage.absolute(self.spark, self.location))
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+
+
+def _definition(table: Table) -> str:
+    partitions = ", ".join(map(sql_identifier, table.partition_by))
+    return (
+        f"({table.schema.toDDL()}) USING {table.file_format} "
+        + (f"PARTITIONED BY ({partitions}) " if partitions else "")
+        + f"LOCATION {sql_text(storage.absolute(table.spark, table.path))}"
+    )
+
+
+def _partition_clause(folder: str, levels: int) -> str:
+    pairs = (map(unquote, level.split("=")) for level in folder.split("/")[-levels:])
+    values = ", ".join(
+        f"{sql_identifier(name)} = {'NULL' if value == _NULL_PARTITION else sql_text(value)}"
+        for name, value in pairs
+    )
+    return f"PARTITION ({values}) LOCATION {sql_text(folder)}"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]

@@ -49,12 +49,18 @@ class RunLog:
     def tracking(self, table_name: str, layer: str) -> Iterator[Run]:
         """Record 'completed' with the run's count, or 'failed' with the error, which is raised."""
         run = Run()
-        try:
+        with self.reporting_errors(table_name, layer):
             yield run
+        self.record(table_name, layer, COMPLETED, run.record_count)
+
+    @contextmanager
+    def reporting_errors(self, table_name: str, layer: str) -> Iterator[None]:
+        """Record 'failed' with any error of the block, which is raised."""
+        try:
+            yield
         except Exception as error:
             self.record(table_name, layer, FAILED, 0, str(error))
             raise
-        self.record(table_name, layer, COMPLETED, run.record_count)
 
     def record(
         self,
@@ -78,16 +84,20 @@ class RunLog:
         storage.write_text(self.spark, file, json.dumps(message))
         _log.info("%s %s %s with %d rows", table_name, layer, status, record_count)
 
-    def record_all(self, statuses: DataFrame) -> DataFrame:
-        """Record many runs at once, and return their messages with ids and times added."""
-        report_id = secrets.randbits(63)
+    def record_all(self, statuses: DataFrame, run_key: str, report: str | None = None) -> DataFrame:
+        """Record many runs at once, and return their messages with ids and times added.
+
+        The column ``run_key`` tells the runs apart. A named ``report`` that is recorded again
+        replaces itself and keeps its ids, so a retry logs no run twice.
+        """
+        report = report or secrets.token_hex(16)
         stamps = {
-            "update_id": F.xxhash64(F.lit(report_id), F.monotonically_increasing_id()),
+            "update_id": F.xxhash64(F.lit(report), run_key),
             "last_processed": F.current_timestamp(),
         }
         messages = statuses.withColumns(stamps).select(*STATUS_UPDATES.names)
-        messages.write.json(f"{self.path}/{report_id}", timestampFormat=_TIME_FORMAT)
-        return self._messages_in(f"{self.path}/{report_id}")
+        messages.write.json(f"{self.path}/{report}", "overwrite", timestampFormat=_TIME_FORMAT)
+        return self._messages_in(f"{self.path}/{report}")
 
     def _messages_in(self, folder: str) -> DataFrame:
         return self.spark.read.json(

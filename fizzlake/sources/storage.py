@@ -99,9 +99,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files or folders a glob pattern matches."""
+    return len(_glob(spark, pattern))
+
+
+def list_matches(spark: SparkSession, pattern: str) -> list[str]:
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
+def _glob(spark: SparkSession, pattern: str):
     file_system, location = _resolve(spark, pattern)
-    matches = file_system.globStatus(location)
-    return 0 if matches is None else len(matches)
+    return file_system.globStatus(location) or []
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
@@ -122,6 +129,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must still be free."""
     file_system, target = _resolve(spark, path)
+    file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(_resolve(spark, draft)[1], target):
         raise FileExistsError(f"Cannot publish {draft} as {path}")
 

@@ -1,7 +1,8 @@
 """Stored tables with a declared schema, and the ways jobs write to them."""
 
+import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -93,6 +94,34 @@ class Table:
     def append(self, rows: DataFrame, **metrics: Column) -> Written:
         return self._write(rows, metrics, "append")
 
+    def draft(self, build_id: str | None = None) -> "Table":
+        """A place beside this table in which to build its next version unseen."""
+        return replace(self, path=self._beside("_drafts", build_id))
+
+    def adopt(self, draft: "Table") -> None:
+        """Put a finished draft in this table's place. Adopting it again does nothing."""
+        if draft.exists():
+            self.retire()
+            storage.publish(self.spark, draft.path, self.path)
+
+    def retire(self) -> None:
+        """Keep the present version in ``_retired``, from where an operator can restore it."""
+        if self.exists():
+            storage.require_replaceable(self.spark, self.path)
+            storage.publish(self.spark, self.path, self._beside("_retired"))
+
+    def rebuild(self, rows: DataFrame) -> Written:
+        """Like :meth:`overwrite`, but a write that fails leaves the old rows in place."""
+        storage.require_replaceable(self.spark, self.path)
+        draft = self.draft()
+        written = draft.overwrite(rows)
+        self.adopt(draft)
+        return written
+
+    def _beside(self, folder: str, suffix: str | None = None) -> str:
+        parent, _, name = storage.absolute(self.spark, self.path).rpartition("/")
+        return f"{parent}/{folder}/{name}-{suffix or uuid.uuid4().hex}"
+
     def _write(
         self, rows: DataFrame, metrics: dict[str, Column], mode: str, **options: str
     ) -> Written:

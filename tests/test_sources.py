@@ -1,5 +1,6 @@
 """Storage, tables, progress records, the catalog and the run log."""
 
+import os
 from datetime import date
 from unittest.mock import patch
 
@@ -7,14 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fizzlake.schemas import DATE, DOUBLE, INT, STRING, struct
+from fizzlake.schemas import DATE, DOUBLE, INT, STRING, TIMESTAMP, struct
 from fizzlake.session import run_concurrently, scoped_settings
 from fizzlake.sources import storage
-from fizzlake.sources.bookmark import Bookmark
+from fizzlake.sources.bookmark import Bookmark, Source
 from fizzlake.sources.catalog import catalog_name
 from fizzlake.sources.delimited import read_delimited, write_delimited
 from fizzlake.sources.journal import Journal
 from fizzlake.sources.tables import Table
+from fizzlake.sources.task_files import locate
 from tests.awkward_data import LABELS
 from tests.rows import frame, utc, write_files
 from tests.support import assert_rows, data_files, interrupted_at, logged_runs
@@ -124,23 +126,55 @@ def test_readers_of_a_versioned_table_never_see_an_unfinished_or_later_write(lak
     assert_rows(table.read(), [(1, "OLD")])
 
 
-def test_a_bookmark_repeats_an_open_claim_and_finds_late_deliveries(spark, lake):
-    def source(*days: int):
-        rows = ((day, utc(f"2025-01-{day:02}")) for day in days)
-        return frame(spark, rows, "day int, at timestamp")
+def test_a_bookmark_repeats_an_open_claim_and_finds_the_rest_of_a_delivery(spark, lake):
+    table = lake.table("arrivals", struct(day=INT, at=TIMESTAMP))
+
+    def arrive(*days: int) -> None:
+        table.append(frame(spark, ((day, utc(f"2025-01-{day:02}")) for day in days), table.schema))
+
+    def take(as_of=None, advance=True) -> tuple[int, list[int]]:
+        bookmark = Bookmark(spark, lake.path("bookmark"), "at")
+        increment = bookmark.take(Source(table), as_of)
+        if advance:
+            bookmark.advance(increment)
+        return increment.batch_id, sorted(row.day for row in increment.rows.collect())
+
+    assert take() == (0, [])
+    arrive(3, 3, 9, 20)
+    take(utc("2025-01-20"), advance=False)
+    arrive(3, 5)
+    assert take() == (1, [3, 3, 9])
+    assert take() == (2, [3, 5, 20])
+    # The old files are ruined on purpose for the test: an idle run must not open them.
+    for file in data_files(locate(table.path)[1]):
+        written_at = file.stat().st_mtime_ns
+        file.write_bytes(b"ruined")
+        os.utime(file, ns=(written_at, written_at))
+    assert take() == (3, [])
+
+
+def test_a_new_batch_only_adds_its_own_partitions_to_the_catalog(lake, pairs):
+    table = lake.batch_table("batches", PAIRS, ("key",))
+    for batch_id, row in enumerate([(1, "a"), (None, "b"), (3, "unfinished")]):
+        table.batch(batch_id).overwrite(pairs(row))
+    lake.catalog.register_batches("t", table, 1)
+    with patch.object(lake.spark, "sql", wraps=lake.spark.sql) as sql:
+        lake.catalog.register_batches("t", table, 2)
+    statements = " ".join(call.args[0] for call in sql.call_args_list)
+    assert statements.count("PARTITION (") == 1 and "DROP" not in statements
+    assert_rows(lake.catalog.read("t").select("key", "value"), [(1, "a"), (None, "b")])
+
 
-    def bookmark() -> Bookmark:
-        return Bookmark(spark, lake.path("bookmark"), "at")
+def test_a_block_removes_its_own_stages_and_no_others(spark):
+    def is_stored(rows) -> bool:
+        return storage.exists(spark, rows.inputFiles()[0])
 
-    assert bookmark().take(source()) is None
-    bookmark().take(source(3, 3, 9))
-    retried = bookmark().take(source(3, 3, 9, 5))
-    assert_rows(retried.rows.select("day"), [(3,), (3,), (9,)])
-    bookmark().advance(retried)
-    late = bookmark().take(source(3, 3, 9, 5))
-    assert (retried.batch_id, late.batch_id, late.row_count) == (0, 1, 1)
-    bookmark().advance(late)
-    assert bookmark().take(source(3, 3, 9, 5)) is None
+    earlier = storage.materialize(spark.range(1))
+    with storage.temporary_stages(spark):
+        (inner,) = run_concurrently(spark, lambda: storage.materialize(earlier))
+        result = storage.materialize_result(spark, lambda: storage.materialize(inner))
+        assert is_stored(inner) and result.count() == 1
+    assert is_stored(earlier) and not is_stored(inner) and not is_stored(result)
 
 
 def test_a_catalog_entry_follows_its_table_and_keeps_the_data(lake, pairs):
