@@ -1,16 +1,14 @@
 """The landing archive keeps every delivered file as a table row. This unpacks it for a replay."""
 
-import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fizzlake.functions.calendar import utc_day
 from fizzlake.sources import storage
+from fizzlake.sources.task_files import locate
 
 
 def restore_files(archive: DataFrame, landing_path: str) -> int:
@@ -21,18 +19,17 @@ def restore_files(archive: DataFrame, landing_path: str) -> int:
     """
     spark = archive.sparkSession
     storage.make_folder(spark, landing_path)
-    root_uri = _arrow_uri(storage.absolute(spark, landing_path))
+    address = storage.absolute(spark, landing_path)
     feed = F.regexp_replace(F.url_encode("table_name"), r"\+", "%20")
     month = F.date_format(utc_day("landed_at"), "yyyy/MM")
     files = archive.select(
         F.format_string("table_name=%s/%s", feed, month).alias("folder"),
         "file_id",
-        # Spark's readers pass over a file of zero bytes, and it would never be reported.
-        F.when(F.col("body") == "", "\n").otherwise(F.col("body")).cast("binary").alias("content"),
+        F.col("body").cast("binary").alias("content"),
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(root_uri)
+        file_system, root = locate(address)
         for batch in batches:
             for folder in batch["folder"].unique():
                 file_system.create_dir(f"{root}/{folder}")
@@ -44,8 +41,3 @@ def restore_files(archive: DataFrame, landing_path: str) -> int:
 
     counts = files.mapInArrow(write, "written bigint")
     return counts.agg(F.zeroifnull(F.sum("written"))).first()[0]
-
-
-def _arrow_uri(hadoop_path: str) -> str:
-    """Arrow wants the path escaped, and knows Hadoop's ``s3a`` scheme as ``s3``."""
-    return re.sub(r"\As3a:", "s3:", quote(hadoop_path, safe="/:@"))

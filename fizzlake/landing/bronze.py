@@ -6,8 +6,7 @@ from pyspark.sql.types import StructType
 
 from fizzlake.lake import Lake
 from fizzlake.landing.parsing import field, is_accepted, is_file_row, is_sales_feed
-from fizzlake.landing.zone import LandingZone
-from fizzlake.operators.joins import lookup
+from fizzlake.landing.zone import LandingZone, parse_stored_files
 from fizzlake.schemas import (
     LONG,
     SALES_BRONZE,
@@ -15,6 +14,7 @@ from fizzlake.schemas import (
     SALES_FEED,
     STRING,
     STRING_MAP,
+    TIMESTAMP,
     struct,
 )
 from fizzlake.sources import storage
@@ -23,7 +23,8 @@ from fizzlake.sources.tables import BATCH_ID, BatchTable, Table
 
 _FILE = struct(file_id=LONG, table_name=STRING)
 BRONZE_ROWS = struct(_FILE, SALES_BRONZE, extra_columns=STRING_MAP)
-_ALL_PARTS = struct(BRONZE_ROWS, reason=STRING, line_text=STRING, part=STRING, batch_id=LONG)
+_ARRIVAL = struct(object_key=STRING, landed_at=TIMESTAMP, reason=STRING)
+_ALL_PARTS = struct(BRONZE_ROWS, _ARRIVAL, line_text=STRING, part=STRING, batch_id=LONG)
 
 
 class SalesBronze:
@@ -44,7 +45,7 @@ class SalesBronze:
         self._journal = Journal(lake.spark, lake.path(f"progress/{self.catalog_name}"))
         self.rows = self._part("rows", BRONZE_ROWS)
         self.rejected_lines = self._part("rejects", struct(_FILE, reason=STRING, line_text=STRING))
-        self.files = self._part("files", struct(_FILE, reason=STRING))
+        self.files = self._part("files", struct(_FILE, _ARRIVAL))
 
     def batch_count(self) -> int:
         """How many batches are complete; they are numbered from 0."""
@@ -60,14 +61,9 @@ class SalesBronze:
         done = self.batch_count()
         if not done:
             return zone.lines(wanted)
-        landed = zone.files().where(wanted)
+        landed = zone.files.where(wanted)
         new = storage.materialize(landed.join(self.files.read_before(done), "file_id", "anti"))
-        oldest = new.agg(F.min(F.unix_micros("landed_at"))).first()[0]
-        if oldest is None:
-            return None
-        # The time filter keeps the archive of older files from being opened at all.
-        recent = zone.lines(wanted & (F.unix_micros("landed_at") >= oldest))
-        return lookup(recent, new.select("file_id"), ["file_id"], "semi")
+        return None if new.isEmpty() else parse_stored_files(new, zone.split_bytes)
 
     def append(self, lines: DataFrame) -> int:
         """Store lines as the next batch, over any unfinished attempt; return the rows added."""
@@ -95,7 +91,7 @@ class SalesBronze:
         return seen["accepted"]
 
     def register(self) -> None:
-        self._lake.catalog.register(self.catalog_name, self.rows.whole)
+        self._lake.catalog.register_batches(self.catalog_name, self.rows, self.batch_count())
 
     def _part(self, name: str, schema: StructType) -> BatchTable:
         return BatchTable(self._lake.spark, f"{self._parts.path}/part={name}", schema)
@@ -106,7 +102,8 @@ def run_landing_to_bronze(lake: Lake, landing_path: str, feed: str | None = None
 
     It takes the files of one sales ``feed``, or else those of all sales feeds.
     """
-    with lake.run_log.tracking(feed or SALES_FEED, "bronze") as run:
+    tracked = lake.run_log.tracking(feed or SALES_FEED, "bronze")
+    with tracked as run, storage.temporary_stages(lake.spark):
         bronze = SalesBronze(lake)
         lines = bronze.new_lines(LandingZone(lake.spark, landing_path), feed)
         if lines is not None:

@@ -17,6 +17,7 @@ from fizzlake.landing.parsing import is_accepted, is_file_row
 from fizzlake.schemas import BOOLEAN, LONG, STRING, STRING_MAP, struct
 from fizzlake.session import map_concurrently
 from fizzlake.sources.catalog import catalog_name, sql_identifier, sql_text
+from fizzlake.sources.tables import Table
 
 RECORDS_TABLE = "landed_records"
 RECORDS = struct(file_id=LONG, is_header=BOOLEAN, record=STRING_MAP, table_name=STRING)
@@ -36,20 +37,26 @@ class FeedRecords:
     """
 
     def __init__(self, lake: Lake):
-        self.table = lake.table("bronze/landed_records", RECORDS, ("table_name",))
+        folder = lake.path("bronze/landed_records")
+        self.table = Table(lake.spark, folder, RECORDS, ("table_name",), rebalance=False)
 
     def overwrite(self, lines: DataFrame) -> None:
-        no_values = F.array_repeat(F.lit(""), F.array_size("columns"))
-        values = F.transform(F.coalesce("fields", no_values), lambda text: F.when(text != "", text))
-        record = F.when(is_accepted(), F.map_from_arrays("columns", values))
-        kept = lines.where(is_file_row() | is_accepted())
-        self.table.overwrite(kept.withColumns({"is_header": is_file_row(), "record": record}))
+        """Store lines that were parsed ``by_feed``; others would leave many small files."""
+        self.table.overwrite(as_records(lines.where(is_file_row() | is_accepted())))
 
     def read(self) -> DataFrame:
         # An empty partition value is read back as null.
         return self.table.read().fillna("", "table_name")
 
 
+def as_records(lines: DataFrame) -> DataFrame:
+    """Add ``is_header``, and to what is accepted its ``record``."""
+    no_values = F.array_repeat(F.lit(""), F.array_size("columns"))
+    values = F.transform(F.coalesce("fields", no_values), lambda text: F.when(text != "", text))
+    record = F.when(is_accepted(), F.map_from_arrays("columns", values))
+    return lines.withColumns({"is_header": is_file_row(), "record": record})
+
+
 def feed_columns(records: DataFrame) -> DataFrame:
     """Per feed: ``rows_read``, and the ``columns`` of all its files, by their place in a header."""
     names = F.posexplode_outer(F.when(F.col("is_header"), F.map_keys("record")))

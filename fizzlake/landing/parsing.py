@@ -4,6 +4,7 @@ Parsed files are a DataFrame of *lines*. It keeps the columns that identify a fi
 
 - ``columns``: the standard names of the file's header;
 - ``line``: the data line as written, or null in the one row that stands for the file itself;
+- ``position``: a number that rises with the lines of a file;
 - ``fields``: the line's unquoted values;
 - ``reason``: why the line, or in the file's own row the whole file, is rejected; else null.
 
@@ -24,7 +25,6 @@ from fizzlake.operators.sizes import spread_if_small
 # Sales feeds have this in their name and are tab-separated; all others use commas.
 SALES_MARK = "sales"
 
-LONG_BODY_BYTES = 1024 * 1024
 LINES_PER_BLOCK = 2_000
 
 
@@ -48,10 +48,56 @@ def field(name: Column | str) -> Column:
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by its non-empty ``lines``, and describe the first of them."""
-    return describe_headers(_split_bodies(files))
+    return _describe_headers(_split_bodies(files))
 
 
-def describe_headers(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, by_feed: bool = False) -> DataFrame:
+    """The lines of files that each have a ``file_id``, a ``table_name`` and their text in ``body``.
+
+    One scan cuts all bodies into blocks of lines. ``by_feed`` is as for :func:`parse_blocks`.
+    """
+    split = _split_bodies(files if by_feed else spread_if_small(files, "file_id"))
+    last_line = F.greatest(F.array_size("lines"), F.lit(1))
+    starts = F.sequence(F.lit(1), last_line, F.lit(LINES_PER_BLOCK))
+    cut = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
+    blocks = split.select(*split.drop("lines").columns, F.posexplode(cut).alias("block", "lines"))
+    position = F.col("block").cast("long") * LINES_PER_BLOCK
+    return parse_blocks(blocks.withColumn("position", position).drop("block"), by_feed)
+
+
+def parse_blocks(blocks: DataFrame, by_feed: bool = False) -> DataFrame:
+    """Each block has its file's ``header`` and some ``lines``; that at ``position`` 0 starts it.
+
+    With ``by_feed``, each task gets the blocks of few feeds, so that their lines can be written by
+    feed as they are. Raw blocks are far smaller to shuffle than parsed lines.
+    """
+    if by_feed:
+        blocks = blocks.hint("rebalance", "table_name")
+    is_usable = F.col("file_reason").isNull()
+    numbered = F.posexplode_outer(F.when(is_usable, F.col("lines"))).alias("line_no", "text")
+    return _validate_lines(
+        _describe_headers(blocks)
+        .where((F.col("position") == 0) | is_usable)
+        .select("*", numbered)
+        .withColumn("position", F.col("position") + F.zeroifnull("line_no"))
+        .withColumn("line", F.when(F.col("position") > 0, F.col("text")))
+        .drop("lines", "line_no", "text")
+    )
+
+
+def accepted_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The accepted data lines, with a text column for each of the given standard names."""
+    records = lines.where(~is_file_row() & is_accepted())
+    values = {name: field(name) for name in columns}
+    return records.withColumns(values).drop("columns", "line", "fields", "reason")
+
+
+def rejects(lines: DataFrame) -> DataFrame:
+    """The rejected lines as written, and the files rejected whole, which have no ``line_text``."""
+    return lines.where(~is_accepted()).select("file_id", "reason", F.col("line").alias("line_text"))
+
+
+def _describe_headers(files: DataFrame) -> DataFrame:
     """Replace each file's ``header`` line by ``raw_names``, ``columns`` and a ``file_reason``."""
     named = files.withColumn("raw_names", _split_by_feed(F.col("header"))).drop("header")
     named = named.withColumn("columns", F.transform("raw_names", standard_name))
@@ -65,23 +111,7 @@ def describe_headers(files: DataFrame) -> DataFrame:
     return compute_once(named, "columns").withColumn("file_reason", reason)
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """The lines of files that each have a ``file_id``, a ``table_name`` and their text in ``body``.
-
-    A long body is cut into blocks that many tasks parse; the others needn't be shuffled.
-    """
-    is_long = F.octet_length("body") > LONG_BODY_BYTES
-    short = _as_single_blocks(spread_if_small(files.where(~is_long), "file_id"))
-    long = _cut_into_blocks(files.where(is_long)).repartition("file_id", "block_no")
-    return _parse_blocks(short.unionByName(long))
-
-
-def parse_short_files(files: DataFrame) -> DataFrame:
-    """:func:`parse_files` for files known to be small enough for one task, which saves a scan."""
-    return _parse_blocks(_as_single_blocks(files))
-
-
-def validate_lines(lines: DataFrame) -> DataFrame:
+def _validate_lines(lines: DataFrame) -> DataFrame:
     """Split each ``line`` and compare it with the described header in the same row."""
     split = lines.withColumn("fields", _split_by_feed(F.col("line"))).drop("raw_names")
     surplus = F.array_size("fields") - F.array_size("columns")
@@ -96,49 +126,10 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     return compute_once(split, "fields").withColumn("reason", reason).drop("file_reason")
 
 
-def accepted_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The accepted data lines, with a text column for each of the given standard names."""
-    records = lines.where(~is_file_row() & is_accepted())
-    values = {name: field(name) for name in columns}
-    return records.withColumns(values).drop("columns", "line", "fields", "reason")
-
-
-def rejects(lines: DataFrame) -> DataFrame:
-    """The rejected lines as written, and the files rejected whole, which have no ``line_text``."""
-    return lines.where(~is_accepted()).select("file_id", "reason", F.col("line").alias("line_text"))
-
-
 def _split_bodies(files: DataFrame) -> DataFrame:
     split = files.withColumn("lines", split_lines(F.col("body"))).drop("body")
     return compute_once(split, "lines").withColumn("header", F.get("lines", 0))
 
 
-def _as_single_blocks(files: DataFrame) -> DataFrame:
-    return _split_bodies(files).withColumn("block_no", F.lit(0))
-
-
-def _cut_into_blocks(files: DataFrame) -> DataFrame:
-    split = _split_bodies(files)
-    last_line = F.greatest(F.array_size("lines"), F.lit(1))
-    starts = F.sequence(F.lit(1), last_line, F.lit(LINES_PER_BLOCK))
-    blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
-    numbered = F.posexplode(blocks).alias("block_no", "lines")
-    return split.select(*split.drop("lines").columns, numbered)
-
-
-def _parse_blocks(blocks: DataFrame) -> DataFrame:
-    """Each block has its file's ``header`` and some of its ``lines``; block 0 starts the file."""
-    is_usable, is_first = F.col("file_reason").isNull(), F.col("block_no") == 0
-    numbered = F.posexplode_outer(F.when(is_usable, F.col("lines"))).alias("line_no", "text")
-    is_data = ~is_first | (F.col("line_no") > 0)
-    return validate_lines(
-        describe_headers(blocks)
-        .where(is_first | is_usable)
-        .select("*", numbered)
-        .withColumn("line", F.when(is_data, F.col("text")))
-        .drop("block_no", "lines", "line_no", "text")
-    )
-
-
 def _split_by_feed(line: Column) -> Column:
     return F.when(is_sales_feed(), split_fields(line, "\t")).otherwise(split_fields(line, ","))

@@ -22,7 +22,7 @@ def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_schema_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer and register each feed's columns and types from all of its files."""
-    lines = parse_files(read_input(spark, data_dir, "landing_files"))
+    lines = parse_files(read_input(spark, data_dir, "landing_files"), by_feed=True)
     return feeds.crawl(Lake.scratch(spark), lines)
 
 

@@ -1,39 +1,62 @@
 """A sales or channel file read directly, for the jobs that skip the landing zone and bronze.
 
-Rows get numbers that rise with a file's lines. A pattern may match many files, but they must share
-one header; the landing zone is for those that don't.
+Files are parsed like landed ones, each by its own header, and a pattern may match many. Rows get
+numbers that rise with the files' paths and their lines. There is no table for rejects here, so a
+file that is rejected whole is an error, and rejected lines are counted in a warning.
 """
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fizzlake.operators.columns import standardize_columns
-from fizzlake.schemas import CHANNEL_GROUPS, SALES_BRONZE
+from fizzlake.landing.parsing import SALES_MARK, accepted_records, rejects
+from fizzlake.landing.zone import parse_stored_files
+from fizzlake.operators.numbering import number_rows
+from fizzlake.schemas import CHANNEL_COLUMNS, CHANNEL_GROUPS, SALES_BRONZE, SALES_COLUMNS
+from fizzlake.sources.storage import materialize
+
+TEXT_SUFFIXES = tuple(
+    text + packed for text in (".csv", ".tsv", ".txt") for packed in ("", ".gz", ".zst")
+)
+# A row's number is that of its file, followed by its position there.
+_POSITION_BITS = 42
 
-TEXT_SUFFIXES = (".csv", ".tsv", ".txt")
+_log = logging.getLogger(__name__)
 
 
 def read_raw_sales(spark: SparkSession, path: str) -> DataFrame:
     """Raw sales from tab-separated text, a load per file, or without a text suffix from bronze."""
     if not path.lower().endswith(TEXT_SUFFIXES):
         return spark.read.schema(SALES_BRONZE).parquet(path)
-    landed_at = F.col("_metadata.file_modification_time")
-    origin = {
-        "row_id": F.monotonically_increasing_id(),
-        "load_id": F.xxhash64("_metadata.file_path", landed_at),
-        "loaded_at": landed_at,
-    }
-    return _read_text(spark, path, "\t").withColumns(origin).select(*SALES_BRONZE.names)
+    names = {"row_no": "row_id", "file_id": "load_id", "landed_at": "loaded_at"}
+    rows = _read_text(spark, path, SALES_MARK, SALES_COLUMNS)
+    return rows.withColumnsRenamed(names).select(*SALES_BRONZE.names)
 
 
 def read_channel_groups(spark: SparkSession, path: str) -> DataFrame:
     """The channel file from comma-separated text or, without a text suffix, from Parquet."""
     if not path.lower().endswith(TEXT_SUFFIXES):
         return spark.read.schema(CHANNEL_GROUPS).parquet(path)
-    lines = _read_text(spark, path, ",").withColumn("line_no", F.monotonically_increasing_id())
-    return lines.select(*CHANNEL_GROUPS.names)
-
-
-def _read_text(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    rows = spark.read.csv(path, sep=separator, header=True, escape='"', enforceSchema=False)
-    return standardize_columns(rows)
+    lines = _read_text(spark, path, "channels", CHANNEL_COLUMNS)
+    # Stored, the lookup is planned by its true size.
+    return materialize(lines.withColumnRenamed("row_no", "line_no").select(*CHANNEL_GROUPS.names))
+
+
+def _read_text(spark: SparkSession, path: str, feed: str, columns: Sequence[str]) -> DataFrame:
+    files = spark.read.load(path, "binaryFile").select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.lit(feed).alias("table_name"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("path").alias("address"),
+        F.col("length").alias("size"),
+    )
+    lines = parse_stored_files(number_rows(files, ["address"], "file_no"))
+    rejected = rejects(lines).groupBy("reason", F.isnull("line_text")).count()
+    for reason, is_file, count in rejected.collect():
+        if is_file:
+            raise ValueError(f"{path} has {count} unusable files: {reason}")
+        _log.warning("%s has %d unusable lines: %s", path, count, reason)
+    row_no = F.shiftleft("file_no", _POSITION_BITS) + F.col("position")
+    return accepted_records(lines, columns).withColumn("row_no", row_no)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fizzlake.control.config import flag_configured
 from fizzlake.functions.conditions import all_present
@@ -9,7 +10,7 @@ from fizzlake.functions.parsing import parse_instant
 from fizzlake.operators.columns import compute_once
 from fizzlake.operators.joins import lookup, measured
 from fizzlake.operators.sizes import spread_if_small
-from fizzlake.schemas import BOOLEAN, STRING, struct
+from fizzlake.schemas import STRING, struct
 from fizzlake.sources.run_log import COMPLETED
 
 # An event starts a run if it has this source, one of these calls and this bucket.
@@ -27,18 +28,20 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def matching_events(events: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
     """Every delivery of an event that reports a new file in the bucket. Works on streams too."""
-    # from_json keeps what it read before an error and ignores text after the object. A marker
-    # behind the payload is only reached if the payload is one well-formed value.
-    wrapped = F.concat(F.lit('{"event":'), "payload", F.lit(',"is_whole":true}'))
-    parsed = F.from_json(wrapped, struct(event=EVENT, is_whole=BOOLEAN), _STRICT_JSON)
-    target = F.col("parsed.event.detail.requestParameters")
+    # from_json keeps what it read before an error and ignores text after the value. So the payload
+    # is read as the first of two array elements. The second is its hash, which it can't contain.
+    seal = F.xxhash64("payload").cast("string")
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), seal, F.lit("}]"))
+    parsed = F.from_json(sealed, ArrayType(struct(EVENT, seal=STRING)), _STRICT_JSON)
+    event = F.get("parsed", 0)
+    target = event["detail"]["requestParameters"]
     key = target["key"]
     return (
         compute_once(events.withColumn("parsed", parsed), "parsed")
         .where(
-            F.col("parsed.is_whole")
-            & (F.col("parsed.event.source") == EVENT_SOURCE)
-            & F.col("parsed.event.detail.eventName").isin(*CREATING_CALLS)
+            (F.get("parsed", 1)["seal"] == seal)
+            & (event["source"] == EVENT_SOURCE)
+            & event["detail"]["eventName"].isin(*CREATING_CALLS)
             & (target["bucketName"] == bucket)
         )
         .select(
@@ -46,7 +49,7 @@ def matching_events(events: DataFrame, bucket: str = LANDING_BUCKET) -> DataFram
             target["bucketName"].alias("bucket_name"),
             key.alias("object_key"),
             F.when(key.contains("/"), F.substring_index(key, "/", 1)).alias("table_name"),
-            parse_instant(F.col("parsed.event.time")).alias("event_time"),
+            parse_instant(event["time"]).alias("event_time"),
             "received_at",
         )
     )

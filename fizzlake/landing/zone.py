@@ -1,121 +1,110 @@
 """Landed files in nested folders."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from fizzlake.functions.delimited import BYTE_ORDER_MARK
-from fizzlake.landing.parsing import describe_headers, parse_short_files, validate_lines
-from fizzlake.operators.joins import lookup
+from fizzlake.functions.delimited import split_lines
+from fizzlake.landing.parsing import parse_blocks
+from fizzlake.schemas import BINARY, BOOLEAN, LONG, struct
 from fizzlake.sources import storage
-from fizzlake.sources.storage import materialize
+from fizzlake.sources.task_files import BLOCK_BYTES, TextBlock, list_files, read_split
 
-WHOLE_FILE_LIMIT = 16 * 1024 * 1024
-# Files that average less than TINY_FILE_BYTES are dealt out anew, BYTES_PER_TASK to a task. Spark
-# would give a task only a few dozen of them, and every task leaves files of its own in bronze.
-TINY_FILE_BYTES = 1024 * 1024
+UNREADABLE = "unreadable"
+SPLIT_BYTES = 32 * 1024 * 1024
 BYTES_PER_TASK = 128 * 1024 * 1024
+# Opening a file takes about as long as reading this much of it.
+OPEN_COST_BYTES = 64 * 1024
 
-_IDENTITY = ("file_id", "table_name", "landed_at")
+_BLOCKS = struct(position=LONG, header=BINARY, text=BINARY, is_readable=BOOLEAN)
+_SPLIT = ["address", "size", "start", "stop"]
 
 
 @dataclass(frozen=True)
 class LandingZone:
     """A folder with one subfolder per feed, named ``FEED`` or ``table_name=FEED``.
 
-    Files may lie at any depth below. One named like ``file_id=N.csv`` has that id; any other gets
-    an id from its path and modification time, so a new version of a file counts as a new file.
-
-    Files up to ``whole_file_limit`` bytes are read whole, which needs no join to their header.
-    Larger ones are read in splits by many tasks, where a lone CR as the very last byte counts as a
-    line end. Spark's readers skip files of zero bytes.
+    Every file below it counts, whatever its name, size or depth. One named like ``file_id=N.csv``
+    has that id; any other gets an id from its path and modification time, so a new version of a
+    file counts as a new file. Files may be compressed with gzip or Zstandard.
     """
 
     spark: SparkSession
     path: str
-    whole_file_limit: int = WHOLE_FILE_LIMIT
-
-    def files(self) -> DataFrame:
-        """``file_id``, ``table_name``, ``landed_at`` and ``size`` of every file, none opened."""
-        return self._listing.select(*_IDENTITY, "size").coalesce(self._cores)
-
-    def lines(self, wanted: Column) -> DataFrame:
-        """Parse the files that meet a condition on the columns of :meth:`files`."""
-        # In a file of just a byte-order mark the text reader finds no line, so it is read whole.
-        is_large = F.col("size") > max(self.whole_file_limit, len(BYTE_ORDER_MARK.encode()))
-        small_size = F.when(~is_large, F.col("size"))
-        small_files, small_bytes, large_files = (
-            self.files()
-            .where(wanted)
-            .agg(F.count(small_size), F.zeroifnull(F.sum(small_size)), F.count_if(is_large))
-            .first()
-        )
-        body = F.col("content").cast("string").alias("body")
-        small = self._listing.where(wanted & ~is_large)
-        bodies = small.select(*_IDENTITY, body)
-        if small_bytes < small_files * TINY_FILE_BYTES:
-            tasks = max(math.ceil(small_bytes / BYTES_PER_TASK), self._cores)
-            bodies = small.coalesce(tasks).select(*_IDENTITY, body).repartition(tasks, "file_id")
-        lines = parse_short_files(bodies)
-        return lines.unionByName(self._parse_in_splits(wanted & is_large)) if large_files else lines
-
-    @property
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism
+    split_bytes: int = SPLIT_BYTES
 
     @cached_property
-    def _listing(self) -> DataFrame:
-        """The files at the time of first use; make a new zone object to see later ones."""
-        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        return self._identify(files)
-
-    def _parse_in_splits(self, wanted: Column) -> DataFrame:
-        """Find each file's header among its lines, and then look it up for every other line.
-
-        A line's position depends on how the files are split, and that on the executors alive at
-        the time. The lines are stored so that both steps see the same positions.
-        """
-        text = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
-        line = F.regexp_replace("value", r"\r\z", "")
-        # Empty lines sort last, so the lowest position in a file is its header, if it has one.
-        position = F.struct(line == "", "split_start", F.monotonically_increasing_id())
-        scanned = materialize(
-            self._identify(text)
-            .where(wanted)
-            .select(*_IDENTITY, line.alias("text"), position.alias("position"))
-        )
-        first_lines = scanned.groupBy(*_IDENTITY).agg(
-            F.nullif(F.min_by("text", "position"), F.lit("")).alias("header"),
-            F.min("position").alias("header_position"),
-        )
-        headers = materialize(describe_headers(first_lines).drop("table_name", "landed_at"))
-        is_data = F.col("position") != F.col("header_position")
-        is_examined = F.col("file_reason").isNull() & (F.col("text") != "")
-        lines = lookup(scanned, headers, ["file_id"]).where(~is_data | is_examined)
-        lines = lines.withColumn("line", F.when(is_data, F.col("text")))
-        return validate_lines(lines.drop("text", "position", "header_position"))
-
-    def _identify(self, scan: DataFrame) -> DataFrame:
-        """Add columns made from file metadata only, so filters on them skip whole files."""
-        root = storage.absolute(self.spark, self.path).rstrip("/")
-        depth = len([part for part in root.split("/") if part])
-        key = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
-        landed_at = F.col("_metadata.file_modification_time")
-        feed = _percent_decoded(F.substring_index(key, "/", 1))
+    def files(self) -> DataFrame:
+        """The files at the time of first use, none opened; a new zone object sees later ones."""
+        key, landed_at = F.col("object_key"), F.timestamp_millis("modified_ms")
+        feed = F.substring_index(key, "/", 1)
         named_feed = _percent_decoded(F.regexp_extract(feed, r"(?s)\Atable_name=(.*)", 1))
-        given_id = F.regexp_extract(key, r"/file_id=(-?\d+)\.\w+\z", 1).try_cast("long")
-        return scan.withColumns(
-            {
-                "file_id": F.coalesce(given_id, F.xxhash64(key, landed_at)),
-                "table_name": F.when(feed.startswith("table_name="), named_feed).otherwise(feed),
-                "landed_at": landed_at,
-                "size": F.col("_metadata.file_size"),
-                "split_start": F.col("_metadata.file_block_start"),
-            }
+        given_id = F.regexp_extract(key, r"/file_id=(-?\d+)\.[\w.]+\z", 1).try_cast("long")
+        listed = list_files(self.spark, self.path).select(
+            F.coalesce(given_id, F.xxhash64(key, landed_at)).alias("file_id"),
+            F.when(feed.startswith("table_name="), named_feed).otherwise(feed).alias("table_name"),
+            key,
+            landed_at.alias("landed_at"),
+            F.concat(F.lit(f"{storage.absolute(self.spark, self.path)}/"), key).alias("address"),
+            "size",
         )
+        return storage.materialize(listed)
+
+    def lines(self, wanted: Column, by_feed: bool = False) -> DataFrame:
+        """Parse the files that meet a condition on the columns of :attr:`files`."""
+        return parse_stored_files(self.files.where(wanted), self.split_bytes, by_feed)
+
+
+def parse_stored_files(
+    files: DataFrame, split_bytes: int = SPLIT_BYTES, by_feed: bool = False
+) -> DataFrame:
+    """The lines of files that each have a ``file_id``, ``table_name``, ``address`` and ``size``.
+
+    Only these files are opened. Each split reads its file's header and its own lines, so no line is
+    stored or joined on the way, and neither the size of a file nor of a split changes a result.
+    """
+    cost = files.agg(F.zeroifnull(F.sum(F.col("size") + OPEN_COST_BYTES))).first()[0]
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes))
+    splits = (
+        files.withColumn("start", F.explode(starts))
+        .withColumn("stop", F.col("start") + split_bytes)
+        .repartition(max(cores, math.ceil(cost / BYTES_PER_TASK)), "file_id", "start")
+    )
+    blocks = splits.mapInArrow(_read_splits, struct(splits.drop(*_SPLIT).schema, _BLOCKS))
+    # Behind a line end, a byte-order mark is ordinary text.
+    text = F.concat(F.lit("\n"), F.col("text").cast("string"))
+    decoded = {"header": F.col("header").cast("string"), "lines": split_lines(text)}
+    lines = parse_blocks(blocks.withColumns(decoded).drop("text"), by_feed)
+    reason = F.when(F.col("is_readable"), F.col("reason")).otherwise(UNREADABLE)
+    return lines.withColumn("reason", reason).drop("is_readable")
+
+
+def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, blocks, held_bytes = [], [], 0
+        for row, split in enumerate(batch.select(_SPLIT).to_pylist()):
+            for block in read_split(**split):
+                rows.append(row)
+                blocks.append(block)
+                held_bytes += len(block.text)
+                if held_bytes >= BLOCK_BYTES:
+                    yield _with_blocks(batch.take(rows), blocks)
+                    rows, blocks, held_bytes = [], [], 0
+        if rows:
+            yield _with_blocks(batch.take(rows), blocks)
+
+
+def _with_blocks(splits: pa.RecordBatch, blocks: list[TextBlock]) -> pa.RecordBatch:
+    files = splits.drop_columns(_SPLIT)
+    read = pa.record_batch(list(zip(*blocks)), schema=to_arrow_schema(_BLOCKS))
+    return pa.record_batch(files.columns + read.columns, files.column_names + read.column_names)
 
 
 def _percent_decoded(text: Column) -> Column:

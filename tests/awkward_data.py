@@ -220,6 +220,7 @@ def _events(dice: random.Random) -> list[dict]:
     bad_times += ["2025-03-08T06:30:00", "2025-3-8T6:30:00Z"]
     payloads = [
         *(None, "", "null", "[]", "{}", good[:-1], good[:60], good + "x", good + "}", f"[{good}]"),
+        *(good + ',"x":1', good + ',"is_whole":true} junk', f"{good},{good}", good + "] junk"),
         *(good.replace('"', "'"), good.replace("source", "Source"), f" \n{good}\t"),
         good.replace("PutObject", "Put\\u004fbject").replace("/", "\\/"),
         '{"source": "object.store", "detail": "PutObject"}',

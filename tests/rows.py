@@ -112,9 +112,9 @@ def channel_groups_frame(spark: SparkSession) -> DataFrame:
     return frame(spark, CHANNEL_LINES, CHANNEL_GROUPS)
 
 
-def write_files(folder: Path, bodies: Mapping[str, str]) -> str:
-    """Write text files at paths below a folder, and return the folder."""
+def write_files(folder: Path, bodies: Mapping[str, str | bytes]) -> str:
+    """Write files at paths below a folder, and return the folder."""
     for name, body in bodies.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(body.encode())
+        (folder / name).write_bytes(body.encode() if isinstance(body, str) else body)
     return str(folder)

@@ -1,8 +1,10 @@
 """Landed files on their way to bronze. The broken files here are made up for the tests."""
 
+import gzip
 import os
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,13 +12,13 @@ from fizzlake.landing import feeds, triggers
 from fizzlake.landing.archive import restore_files
 from fizzlake.landing.bronze import SalesBronze, run_landing_to_bronze
 from fizzlake.landing.export import export_sales
-from fizzlake.landing.parsing import LINES_PER_BLOCK, LONG_BODY_BYTES, field, parse_files
+from fizzlake.landing.parsing import LINES_PER_BLOCK, field, parse_files
 from fizzlake.landing.raw_files import read_channel_groups, read_raw_sales
 from fizzlake.landing.zone import LandingZone
 from fizzlake.schemas import LANDING_EVENTS, LANDING_FILES
-from fizzlake.session import scoped_settings
 from fizzlake.sources.inputs import read_input
 from fizzlake.sources.journal import Journal
+from fizzlake.sources.task_files import BLOCK_BYTES
 from tests.awkward_data import event_payload
 from tests.rows import (
     SALES_HEADER,
@@ -29,35 +31,60 @@ from tests.rows import (
     utc,
     write_files,
 )
-from tests.support import assert_rows, data_files, interrupted_at, logged_runs, rows_of
+from tests.support import (
+    assert_rows,
+    data_files,
+    interrupted_at,
+    logged_runs,
+    physical_plan,
+    rows_of,
+)
 
 
-@pytest.mark.parametrize("whole_file_limit", [0, 400, 10**9])
-def test_files_parse_alike_archived_whole_and_in_splits(lake, awkward_dir, whole_file_limit):
+@pytest.mark.parametrize("split_bytes", [61, 400, 10**9])
+def test_files_parse_alike_archived_and_in_splits_of_any_size(lake, awkward_dir, split_bytes):
     archive = read_input(lake.spark, awkward_dir, "landing_files")
-    # A lone CR as the last byte is the one documented difference between the two ways of reading.
-    archive = archive.where(~archive.body.endswith("\r"))
     restore_files(archive, lake.path("land ing%"))
-    zone = LandingZone(lake.spark, lake.path("land ing%"), whole_file_limit)
+    zone = LandingZone(lake.spark, lake.path("land ing%"), split_bytes)
     columns = ("file_id", "table_name", "columns", "line", "fields", "reason")
-    with scoped_settings(lake.spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        found = zone.lines(F.lit(True)).select(*columns).toArrow()
+    found = zone.lines(F.lit(True)).select(*columns)
     assert_rows(found, rows_of(parse_files(archive).select(*columns)))
 
 
-def test_headers_stay_headers_when_files_are_split_differently_later(spark, tmp_path):
-    """Spark sizes its splits by the executors that it has when a job starts."""
-    landing = write_files(tmp_path, {f"sales_eu/{n}.tsv": sales_file(sales_line()) for n in "abc"})
-    lines = LandingZone(spark, landing, whole_file_limit=10).lines(F.lit(True))
-    with scoped_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
-        assert_rows(lines.select("line"), [(None,), (sales_line(),)] * 3)
+@pytest.mark.parametrize("split_bytes", [1, 10**9])
+def test_every_landed_file_gives_rows_or_a_reject(spark, tmp_path, split_bytes):
+    packed = gzip.compress(b"qty\n1\n")
+    files = {
+        "d/_late.csv": "qty\n1\n",
+        "d/.a/_b/c/d/.hidden": "\ufeff\r\n\nqty\r\n1",
+        "d/packed.gz": packed,
+        "d/packed.zst": pa.compress(b"qty\n1\n", "zstd", asbytes=True),
+        "d/return.csv": "qty\n\ufeff1\r",
+        "d/empty.csv": "",
+        "d/cut.gz": packed[:-6],
+        "d/damaged.gz": packed[:12] + bytes(9) + packed[12:],
+        "d/picture.png": b"\x89PNG\r\n\x1a\n",
+    }
+    lines = LandingZone(spark, write_files(tmp_path, files), split_bytes).lines(F.lit(True))
+    values = dict.fromkeys(list(files)[:4], "1") | {"d/return.csv": "\ufeff1\r"}
+    assert_rows(
+        lines.select("object_key", field("qty"), "reason"),
+        [(key, text, None) for key, value in values.items() for text in (None, value)]
+        + [("d/empty.csv", None, "no_header")]
+        + [(key, None, "unreadable") for key in list(files)[-3:]],
+    )
+
+
+def test_archived_bodies_are_scanned_once(spark, awkward_dir):
+    for by_feed in (False, True):
+        lines = parse_files(read_input(spark, awkward_dir, "landing_files"), by_feed)
+        assert physical_plan(lines).count("FileScan") == 1
 
 
 def test_a_long_body_is_parsed_in_blocks_and_loses_no_line(spark):
     volumes = [str(number) for number in range(7 * LINES_PER_BLOCK)]
     lines = [*(sales_line(volume=volume) for volume in volumes), SALES_HEADER, "TOTAL"]
-    bodies = [sales_file(*lines), sales_file(*lines, header="A\ta"), "\n" * (LONG_BODY_BYTES + 1)]
-    assert min(map(len, bodies)) > LONG_BODY_BYTES
+    bodies = [sales_file(*lines), sales_file(*lines, header="A\ta"), "\n" * 2**20]
     files = frame(spark, map(landed, range(3), bodies), LANDING_FILES)
     assert_rows(
         parse_files(files).select("file_id", field("volume"), "reason"),
@@ -106,9 +133,13 @@ def test_older_files_and_other_feeds_are_not_opened(lake, tmp_path):
     os.utime(tmp_path / "sales_eu/old.tsv", (86_400, 86_400))
     run_landing_to_bronze(lake, landing)
     write_files(tmp_path, {"sales_eu/new.tsv": sales_file(sales_line()), "depot/more.csv": old})
-    # With this limit, opening one of the long files is an error.
-    with scoped_settings(lake.spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
-        assert run_landing_to_bronze(lake, landing) == 1
+    zone = LandingZone(lake.spark, landing)
+    assert zone.files.count() == 4
+    # Opening a file that has changed since the listing is an error.
+    write_files(tmp_path, {"sales_eu/old.tsv": "", "depot/more.csv": ""})
+    assert SalesBronze(lake).append(SalesBronze(lake).new_lines(zone)) == 1
+    with pytest.raises(Exception, match="changed since it was listed"):
+        zone.lines(F.lit(True)).count()
 
 
 def test_an_ingest_that_stopped_after_writing_adds_no_row_twice(lake, tmp_path):
@@ -136,7 +167,7 @@ def test_a_crawl_widens_types_and_adds_columns_to_the_feeds_view(lake):
 def test_only_whole_events_about_new_landing_files_request_a_run(spark):
     good = event_payload()
     others = [event_payload(name="GetObject"), event_payload(bucket="other")]
-    payloads = [good, good[:-1], None, *others]
+    payloads = [good, good[:-1], good + ',"x":1', good + ',{"seal":"1"}]', None, *others]
     events = [(number, utc("2025-03-08"), payload) for number, payload in enumerate(payloads)]
     assert_rows(
         triggers.run_requests(frame(spark, events * 2, LANDING_EVENTS)),
@@ -152,16 +183,24 @@ def test_exports_are_nested_by_the_utc_month_of_loading(spark, tmp_path):
     assert file.read_text().startswith("row_id\tsale_date\t")
 
 
-def test_a_raw_sales_file_is_numbered_in_line_order_across_splits(spark, tmp_path):
-    volumes = [str(number) for number in range(300)]
+def test_a_raw_sales_file_is_numbered_in_line_order_across_blocks(spark, tmp_path):
+    volumes = [str(number) for number in range(BLOCK_BYTES // 40)]
     body = sales_file(*(sales_line(volume=volume) for volume in volumes))
     write_files(tmp_path, {"sales.csv": "\ufeff" + body})
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        sales = read_raw_sales(spark, f"{tmp_path}/sales.csv").orderBy("row_id").collect()
+    sales = read_raw_sales(spark, f"{tmp_path}/sales.csv").orderBy("row_id").collect()
     assert [sale.volume for sale in sales] == volumes
     assert sales[0].brand_nm == " QUINCE"
 
 
+def test_raw_files_are_held_to_their_own_headers(spark, tmp_path, caplog):
+    files = {"a b.tsv": sales_file(sales_line(volume="1\t227"), sales_line()), "b.tsv": "Volume\n2"}
+    sales = read_raw_sales(spark, write_files(tmp_path, files) + "/*.tsv").orderBy("row_id")
+    assert [sale.volume for sale in sales.collect()] == ["10.5", "2"]
+    assert "1 unusable lines: too_many_fields" in caplog.text
+    with pytest.raises(ValueError, match="bad_header"):
+        read_raw_sales(spark, write_files(tmp_path, {"c.tsv": "A\ta\n"}) + "/c.tsv")
+
+
 def test_a_raw_channel_file_may_have_quotes_and_crlf(spark, tmp_path):
     body = 'TRADE_CHNL_DESC, TRADE_GROUP_DESC ,TRADE_TYPE_DESC\r\n"DELI, ""FINE""",RETAIL,\r\n'
     write_files(tmp_path, {"channels.csv": body})
