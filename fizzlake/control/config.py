@@ -1,5 +1,7 @@
 """What a control item asks of the silver job, with its defaults filled in."""
 
+import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +18,8 @@ NO_CONFIGURATION = "No configuration found"
 CONFIGURATION_NOT_FOUND = "Configuration not found for table: "
 SILVER_SUFFIX = "_silver"
 
+_log = logging.getLogger(__name__)
+
 
 class ConfigurationNotFound(LookupError):
     def __init__(self, table_name: str):
@@ -39,6 +43,8 @@ class SilverSettings:
         Items are shared between feeds and outlive columns, so an unknown column or type is
         skipped rather than an error. A column's first usable mapping wins.
         """
+        if unknown := [name for name in item.partition_by if name not in columns]:
+            _log.warning("%s has no columns %s to partition by", item.table_name, unknown)
         types: dict[str, str] = {}
         for configured_name, kind in filter(None, item.schema_mapping):
             name = (configured_name or "").lower()
@@ -66,6 +72,18 @@ def silver_name(table_name: str) -> str:
     return catalog_name(table_name) + SILVER_SUFFIX
 
 
+def layer_folder(item: Row, layer: str) -> str:
+    """Where an item keeps a layer, below the lake's root; ``LAYER/feeds/FEED`` if it doesn't say.
+
+    The path comes from data, so a part that could lead out of the root, hide the folder from Spark
+    or be read as a pattern is replaced by a plain name.
+    """
+    parts = (item[f"{layer}_path"] or "").split("://")[-1].split("/")
+    plain = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,99}")
+    safe = [part if plain.fullmatch(part) else catalog_name(part) for part in parts if part]
+    return "/".join(safe) or f"{layer}/feeds/{catalog_name(item.table_name)}"
+
+
 def find_item(items: DataFrame, table_name: str) -> Row:
     """The one row for a feed, from the control table or from :func:`resolve_items`."""
     item = items.where(F.col("table_name") == table_name).first()
@@ -88,6 +106,7 @@ def resolve_items(control: DataFrame) -> DataFrame:
     """
     return control.select(
         "table_name",
+        "silver_path",
         F.coalesce("quality_rules.remove_duplicates", F.lit(True)).alias("remove_duplicates"),
         _column_list(F.col("quality_rules.critical_columns")).alias("critical_columns"),
         _column_list(F.coalesce("partition_keys", "partition_columns")).alias("partition_by"),

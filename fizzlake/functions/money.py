@@ -32,9 +32,9 @@ def cents(amount: Column | str) -> Column:
 def precise_sum(amount: Column | str) -> Column:
     """An unrounded sum that stays right to the cent over billions of finite amounts.
 
-    Whole dollars add up exactly in a double, and the sum of the fractions stays small enough for
-    its error never to reach a cent. Unlike a decimal sum this cannot overflow on an extreme value
-    and needs no object per row.
+    Whole dollars add up exactly in a double as long as their absolute values total less than 2**53,
+    and the sum of the fractions stays small enough for its error never to reach a cent. Unlike a
+    decimal sum this cannot overflow on an extreme value and needs no object per row.
     """
     dollars = F.rint(amount)
     return F.sum(dollars) + F.sum(_column(amount) - dollars)

@@ -1,5 +1,6 @@
 """A gold star that grows batch by batch and never changes a key it has handed out."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from fizzlake.gold.star import FACT_SALES, FACT_TABLE, Star, assign_keys
 from fizzlake.lake import Lake
 from fizzlake.schemas import SALES_FEED
 from fizzlake.session import map_concurrently
-from fizzlake.sources.bookmark import Bookmark
+from fizzlake.sources.bookmark import Bookmark, Source
 from fizzlake.sources.catalog import Catalog
 from fizzlake.sources.journal import Journal
+from fizzlake.sources.storage import temporary_stages
 from fizzlake.sources.tables import BATCH_ID, BatchTable
 
 
@@ -40,11 +42,12 @@ class GrowingStar:
         state = self._journal.latest()
         if batch_id <= state.get(BATCH_ID, -1):
             return 0
-        next_keys = map_concurrently(
-            self._spark,
-            lambda dim: (dim.key, self._extend(dim, silver, batch_id, state.get(dim.key, 0))),
-            DIMENSIONS,
-        )
+        with temporary_stages(self._spark):
+            next_keys = map_concurrently(
+                self._spark,
+                lambda dim: (dim.key, self._extend(dim, silver, batch_id, state.get(dim.key, 0))),
+                DIMENSIONS,
+            )
         first_id = state.get("sales_id", 0)
         written = self.facts.batch(batch_id).overwrite(
             assign_keys(silver, self._read_dimensions(), first_id), next_id=F.max("sales_id") + 1
@@ -54,9 +57,10 @@ class GrowingStar:
         return written.row_count
 
     def register(self, catalog: Catalog) -> None:
+        batches = self._journal.latest().get(BATCH_ID, -1) + 1
         for dimension, table in self.dimensions.items():
-            catalog.register(dimension.table_name, table.whole)
-        catalog.register(FACT_TABLE, self.facts.whole)
+            catalog.register_batches(dimension.table_name, table, batches)
+        catalog.register_batches(FACT_TABLE, self.facts, batches)
 
     def read(self) -> Star:
         return Star(self.facts.read(), self._read_dimensions())
@@ -84,14 +88,17 @@ class IncrementalGold:
         self.star = GrowingStar(lake.spark, lake.path("gold/incremental"))
         self.bookmark = Bookmark(lake.spark, lake.path("progress/gold"), "processed_timestamp")
 
-    def run(self, silver: DataFrame) -> int:
-        """Return the number of facts added."""
+    def run(self, silver: Source, as_of: datetime | None = None) -> int:
+        """Load what is new, or what of it was processed before ``as_of``; return the facts added.
+
+        Every run takes a batch number, even one that finds nothing, so a batch names its run.
+        """
         with self._lake.run_log.tracking(self._table_name, "gold") as run:
-            increment = self.bookmark.take(silver)
-            if increment is not None:
+            increment = self.bookmark.take(silver, as_of)
+            if increment.file_count:
                 run.record_count = self.star.append(increment.rows, increment.batch_id)
-                self.star.register(self._lake.catalog)
-                self.bookmark.advance(increment)
+            self.star.register(self._lake.catalog)
+            self.bookmark.advance(increment)
         return run.record_count
 
 

@@ -10,6 +10,7 @@ from fizzlake.lake import Lake
 from fizzlake.schemas import SALES_FEED
 from fizzlake.session import map_concurrently
 from fizzlake.sources.catalog import Catalog
+from fizzlake.sources.storage import require_replaceable, temporary_stages
 from fizzlake.sources.tables import Table
 
 WIDE_VIEW = "sales_wide"
@@ -33,7 +34,11 @@ class GoldLocations:
 
 
 class StoredStar:
-    """The five gold tables, each replaced whole by a rebuild."""
+    """The five gold tables.
+
+    A rebuild numbers the members afresh, so old facts must never meet new dimensions. It therefore
+    writes all five tables as drafts, and switches to them only when the facts are complete.
+    """
 
     def __init__(self, spark: SparkSession, locations: GoldLocations, file_format: str = "parquet"):
         self._spark = spark
@@ -66,10 +71,34 @@ class StoredStar:
         facts = assign_keys(silver, self._read_dimensions(), null_safe=null_safe)
         return self.facts.overwrite(facts).row_count
 
+    def write(self, silver: DataFrame, null_safe: bool = False) -> int:
+        """Fill the tables of a star that has no readers yet, and return the number of facts."""
+        with temporary_stages(self._spark):
+            self.write_dimensions(silver)
+            return self.write_facts(silver, null_safe)
+
+    def draft(self, build_id: str | None = None) -> "StoredStar":
+        """A star beside this one, in which to build its next version unseen."""
+        paths = {name: table.draft(build_id).path for name, table in self.tables.items()}
+        return StoredStar(self._spark, GoldLocations(**paths), self.facts.file_format)
+
+    def adopt(self, draft: "StoredStar") -> None:
+        """Switch to a finished draft. The old facts leave first and the new ones come last."""
+        if not draft.facts.exists():
+            return
+        for table in self.tables.values():
+            require_replaceable(self._spark, table.path)
+        self.facts.retire()
+        for dimension, table in self.dimensions.items():
+            table.adopt(draft.dimensions[dimension])
+        self.facts.adopt(draft.facts)
+
     def rebuild(self, silver: DataFrame, null_safe: bool = False) -> int:
         """Replace all five tables and return the number of facts."""
-        self.write_dimensions(silver)
-        return self.write_facts(silver, null_safe)
+        draft = self.draft()
+        facts = draft.write(silver, null_safe)
+        self.adopt(draft)
+        return facts
 
     def register(self, catalog: Catalog) -> None:
         for name, table in self.tables.items():

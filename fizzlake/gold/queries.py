@@ -13,6 +13,7 @@ from fizzlake.gold.star import Star
 from fizzlake.gold.summary import refresh_summary
 from fizzlake.lake import Lake
 from fizzlake.silver.cleaning import is_usable, typed_if_usable
+from fizzlake.sources.bookmark import Source
 from fizzlake.sources.inputs import input_table, read_input
 
 FIRST_RUN_AT = datetime(2024, 1, 1, tzinfo=UTC)
@@ -52,17 +53,17 @@ def gold_incremental_load(
     spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT
 ) -> DataFrame:
     """Load silver as it stood at ``first_run_at``, then the rest, and show each member's facts."""
-    silver = read_input(spark, data_dir, "sales_silver")
+    silver = Source(input_table(spark, data_dir, "sales_silver"))
     loader = IncrementalGold(Lake.scratch(spark))
-    loader.run(silver.where(silver.processed_timestamp < first_run_at))
+    loader.run(silver, as_of=first_run_at)
     loader.run(silver)
     return member_history(loader.star.read())
 
 
-def gold_snapshot_publish(
+def gold_view_switch(
     spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT
 ) -> DataFrame:
-    """Publish gold as of ``first_run_at`` and again in full, and list both snapshots' tables."""
+    """Build gold as of ``first_run_at`` and in full, switch the views, and list both builds."""
     silver = read_input(spark, data_dir, "sales_silver")
     snapshots = GoldSnapshots(Lake.scratch(spark))
     snapshots.publish(silver.where(silver.processed_timestamp < first_run_at))

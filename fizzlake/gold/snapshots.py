@@ -22,7 +22,6 @@ def versioned_name(table: str, version: int) -> str:
 class GoldSnapshots:
     """Immutable copies of the star, and a journal whose last entry names the current one.
 
-    This is the commit that a lakehouse table format makes, for clusters that have none installed.
     A rebuild writes a new folder and becomes current with one rename. :meth:`read` gives all five
     tables of one snapshot. SQL readers use views under the usual table names, each of which
     switches in one step; for a join that mustn't straddle a switch they name a version, as in

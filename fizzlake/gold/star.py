@@ -53,22 +53,26 @@ class Star:
 
     def wide(self) -> DataFrame:
         """Every fact with the attributes of its members, which are null where its key is."""
-        return self._resolve(self.facts, DIMENSIONS, "left")
+        rows = self.facts
+        for dimension in DIMENSIONS:
+            rows = lookup(rows, self._members(dimension), [dimension.key], keys_from=self.facts)
+        return rows
 
     def sales(self) -> DataFrame:
         """Every fact in the terms of silver."""
         return self.wide().select("sales_id", *NATURAL_KEYS, "volume")
 
     def volume_by(self, *dimensions: Dimension) -> DataFrame:
-        """Finite volume per combination of members, summed on the keys before any join."""
+        """Finite volume per combination of members, summed on the keys before any join.
+
+        No member is hot among the sums, so they are joined plainly and the facts are read once.
+        """
         keys = [dimension.key for dimension in dimensions]
         facts = self.facts.where(is_finite("volume") & all_present(*keys))
         sums = facts.groupBy(*keys).agg(precise_sum("volume").alias("volume"))
-        return self._resolve(sums, dimensions, "inner")
-
-    def _resolve(self, facts: DataFrame, dimensions: tuple[Dimension, ...], how: str) -> DataFrame:
-        rows = facts
         for dimension in dimensions:
-            members = self.dimensions[dimension].select(*dimension.schema.names)
-            rows = lookup(rows, members, [dimension.key], how, keys_from=facts)
-        return rows
+            sums = sums.join(self._members(dimension), dimension.key)
+        return sums
+
+    def _members(self, dimension: Dimension) -> DataFrame:
+        return self.dimensions[dimension].select(*dimension.schema.names)

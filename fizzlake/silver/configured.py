@@ -5,17 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fizzlake.control.config import SilverSettings, find_item, resolve_items, silver_name
+from fizzlake.control.config import (
+    SilverSettings,
+    find_item,
+    layer_folder,
+    resolve_items,
+    silver_name,
+)
 from fizzlake.functions.conditions import all_present
 from fizzlake.lake import Lake
 from fizzlake.operators.columns import convert_columns, one_row_each, standardize_columns
 from fizzlake.operators.copies import collapse_copies
-from fizzlake.schemas import LINEAGE
+from fizzlake.schemas import LINEAGE, STRING
 from fizzlake.silver.lineage import add_lineage
-from fizzlake.sources.catalog import catalog_name
 from fizzlake.sources.tables import Table
 
 JOB_NAME = "configured_silver_load"
+# No standard column name ends in an underscore, so a partition key clashes with none.
+KEY_SUFFIX = "_key_"
+
+_PLAIN_KEY = r"\A[A-Za-z0-9][A-Za-z0-9 _.-]{0,63}\z"
 
 
 def apply_settings(raw: DataFrame, settings: SilverSettings, job_name: str = JOB_NAME) -> DataFrame:
@@ -35,15 +44,33 @@ def apply_settings(raw: DataFrame, settings: SilverSettings, job_name: str = JOB
     return add_lineage(checked, job_name, F.col("_converted")).drop("_nulls", "_converted")
 
 
+def with_partition_keys(
+    rows: DataFrame, columns: Sequence[str]
+) -> tuple[DataFrame, tuple[str, ...]]:
+    """Add what is needed to partition by ``columns``, and return the names to partition by.
+
+    A folder name can't hold every text: an empty one would come back as null, and a long one fails
+    the write. A text column therefore stays in the files, and the folders are named by a key beside
+    it, which is the text if that is short and plain, and otherwise its digest.
+    """
+    keys = {
+        name + KEY_SUFFIX: F.when(F.col(name).rlike(_PLAIN_KEY), F.col(name)).otherwise(F.md5(name))
+        for name in columns
+        if rows.schema[name].dataType == STRING
+    }
+    names = (name + KEY_SUFFIX if name + KEY_SUFFIX in keys else name for name in columns)
+    return rows.withColumns(keys), tuple(names)
+
+
 def write_feed(
-    lake: Lake, item: Row, raw: DataFrame, job_name: str = JOB_NAME, rebalance: bool = True
+    lake: Lake, item: Row, raw: DataFrame, job_name: str = JOB_NAME
 ) -> tuple[Table, int]:
-    """Overwrite and register the silver table of a resolved item's feed; also return its rows."""
+    """Rebuild and register the silver table of a resolved item's feed; also return its rows."""
     settings = SilverSettings.of(item, raw.columns)
-    rows = apply_settings(raw, settings, job_name)
-    folder = lake.path(f"silver/feeds/{catalog_name(item.table_name)}")
-    silver = Table(lake.spark, folder, rows.schema, settings.partition_by, rebalance=rebalance)
-    record_count = silver.overwrite(rows).row_count
+    cleaned = apply_settings(raw, settings, job_name)
+    rows, partition_by = with_partition_keys(cleaned, settings.partition_by)
+    silver = lake.table(layer_folder(item, "silver"), rows.schema, partition_by)
+    record_count = silver.rebuild(rows).row_count
     lake.catalog.register(silver_name(item.table_name), silver)
     return silver, record_count
 
@@ -62,7 +89,7 @@ def describe_columns(table: Table, columns: Sequence[str]) -> DataFrame:
         {
             "column_name": F.lit(name),
             "data_type": F.lit(table.schema[name].dataType.simpleString()),
-            "is_partition": F.lit(name in table.partition_by),
+            "is_partition": F.lit(bool({name, name + KEY_SUFFIX} & set(table.partition_by))),
             "null_count": F.count_if(F.isnull(name)),
             "record_count": F.count("*"),
         }

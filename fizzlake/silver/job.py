@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from fizzlake.schemas import (
 from fizzlake.session import run_concurrently
 from fizzlake.silver.cleaning import clean_sales
 from fizzlake.silver.lineage import stamp_sales
-from fizzlake.sources.bookmark import Bookmark
+from fizzlake.sources.bookmark import Bookmark, Source
 from fizzlake.sources.catalog import catalog_name
 from fizzlake.sources.tables import Table
 
@@ -60,11 +61,11 @@ def changing_silver(lake: Lake, table_name: str = SALES_FEED) -> Iterator[Table]
 
 
 def write_silver(bronze: DataFrame, channels: DataFrame, silver: Table, quarantine: Table) -> int:
-    """Overwrite silver with the cleaned rows and the quarantine with the dropped ones."""
+    """Replace silver by the cleaned rows and the quarantine by the dropped ones."""
     written, _ = run_concurrently(
         bronze.sparkSession,
-        lambda: silver.overwrite(stamp_sales(clean_sales(bronze, channels), JOB_NAME)),
-        lambda: quarantine.overwrite(unusable_sales(bronze)),
+        lambda: silver.rebuild(stamp_sales(clean_sales(bronze, channels), JOB_NAME)),
+        lambda: quarantine.rebuild(unusable_sales(bronze)),
     )
     return written.row_count
 
@@ -100,27 +101,29 @@ class IncrementalSilver:
         self.silver = lake.batch_table(f"silver/{folder}", SILVER_SALES, MONTH_PARTITIONS)
         self.quarantine = lake.batch_table(f"quarantine/{folder}", QUARANTINED_SALES)
         progress = lake.path(f"progress/{folder}")
-        self.bookmark = Bookmark(lake.spark, progress, "loaded_at", delivery_id="load_id")
+        self.bookmark = Bookmark(lake.spark, progress, "loaded_at")
 
-    def run(self, bronze: DataFrame, channels: DataFrame) -> LoadCounts:
+    def run(self, bronze: Source, channels: DataFrame, as_of: datetime | None = None) -> LoadCounts:
+        """Load what is new; with ``as_of``, leave the rows loaded since then to a later run."""
+        counts = LoadCounts()
         with self._lake.run_log.tracking(self._table_name, "silver") as run:
-            increment = self.bookmark.take(bronze)
-            if increment is None:
-                return LoadCounts()
-            run.record_count = write_silver(
-                increment.rows,
-                channels,
-                self.silver.batch(increment.batch_id),
-                self.quarantine.batch(increment.batch_id),
-            )
-            self._lake.catalog.register(silver_name(self._table_name), self.silver.whole)
+            increment = self.bookmark.take(bronze, as_of)
+            rows, batch_id = increment.rows, increment.batch_id
+            if increment.file_count:
+                targets = (self.silver.batch(batch_id), self.quarantine.batch(batch_id))
+                run.record_count = write_silver(rows, channels, *targets)
+                taken = rows.agg(F.count_distinct("load_id"), F.count("*")).first()
+                counts = LoadCounts(*taken, run.record_count)
             self.bookmark.advance(increment)
-        return LoadCounts(increment.delivery_count, increment.row_count, run.record_count)
+            name = silver_name(self._table_name)
+            self._lake.catalog.register_batches(name, self.silver, batch_id + 1)
+        return counts
 
-    def finished_rows(self) -> DataFrame:
+    def finished(self) -> Source:
         """What the next layer may read: no row of a run that a retry will write again."""
-        return self.silver.read_before(self.bookmark.finished_runs())
+        return Source(self.silver.whole, self.bookmark.finished_runs())
 
     def table_totals(self) -> tuple[int, float]:
         """The rows and the volume that silver holds now."""
-        return tuple(self.finished_rows().agg(F.count("*"), total("volume")).first())
+        stored = self.silver.read_before(self.bookmark.finished_runs())
+        return tuple(stored.agg(F.count("*"), total("volume")).first())

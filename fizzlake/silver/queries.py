@@ -22,7 +22,8 @@ from fizzlake.schemas import (
 )
 from fizzlake.silver import channels, cleaning, configured, job, maintenance
 from fizzlake.silver.lineage import stamp_sales
-from fizzlake.sources.inputs import input_path, read_input
+from fizzlake.sources.bookmark import Source
+from fizzlake.sources.inputs import input_path, input_table, read_input
 from fizzlake.sources.tables import Table, small_frame
 
 _RUN_REPORT = struct(
@@ -56,13 +57,12 @@ def silver_bookmark_load(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2025, 7, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Load bronze as it stood at ``first_run_at``, then twice as it is, and report on each run."""
-    bronze = read_input(spark, data_dir, "sales_bronze")
+    bronze = Source(input_table(spark, data_dir, "sales_bronze"))
     lookup = _channel_lookup(spark, data_dir)
     loader = job.IncrementalSilver(Lake.scratch(spark))
-    early = bronze.where(bronze.loaded_at < first_run_at)
     reports = [
-        (run_no, *loader.run(visible, lookup), *loader.table_totals())
-        for run_no, visible in enumerate([early, bronze, bronze], start=1)
+        (run_no, *loader.run(bronze, lookup, as_of), *loader.table_totals())
+        for run_no, as_of in enumerate([first_run_at, None, None], start=1)
     ]
     return small_frame(spark, reports, _RUN_REPORT)
 

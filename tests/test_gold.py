@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 
 from fizzlake.gold import keys, product_star
 from fizzlake.gold.dimensions import BRANDS, DIMENSIONS, TIME
-from fizzlake.gold.incremental import GrowingStar, IncrementalGold
+from fizzlake.gold.incremental import GrowingStar, IncrementalGold, member_history
 from fizzlake.gold.job import GoldLocations, StoredStar, build_star, run_silver_to_gold
 from fizzlake.gold.snapshots import GoldSnapshots
-from fizzlake.gold.star import FACT_SALES
-from fizzlake.sources.bookmark import Bookmark
+from fizzlake.gold.star import FACT_SALES, Star
+from fizzlake.schemas import SALES_SILVER
+from fizzlake.sources.bookmark import Bookmark, Source
 from fizzlake.sources.inputs import read_input
 from fizzlake.sources.journal import Journal
 from fizzlake.specs import spec_sql
-from tests.rows import bronze_frame, channel_groups_frame, raw_sale, silver_frame, silver_sale, utc
+from tests.rows import bronze_frame, channel_groups_frame, raw_sale, silver_frame, silver_sale
 from tests.support import (
     assert_matches_sql,
     assert_rows,
     data_files,
     interrupted_at,
     logged_runs,
+    physical_plan,
     rows_of,
 )
 
@@ -54,6 +56,23 @@ def test_a_rebuild_replaces_five_tables_in_their_declared_types(lake, run_job, f
     assert logged_runs(lake) == [("gold", "completed", 1, None), ("gold", "completed", 3, None)]
 
 
+def test_a_rebuild_that_fails_in_its_facts_leaves_the_old_answers(lake, run_job):
+    old = [silver_sale(brand_nm="LEMON", volume=1.0), silver_sale(brand_nm="PEAR", volume=2.0)]
+    run_job(*old)
+    with interrupted_at(StoredStar, "write_facts"):
+        run_job(silver_sale(brand_nm="APPLE"), *old)
+    stored = StoredStar(lake.spark, GoldLocations.under(lake.path("gold"))).read()
+    for star in (stored, Star.registered_in(lake.catalog)):
+        assert_rows(star.sales().select("brand_nm", "volume"), [("LEMON", 1.0), ("PEAR", 2.0)])
+
+
+def test_an_answer_scans_the_facts_once_when_nothing_is_broadcast(lake, no_broadcast):
+    star = build_star(lake, of_brands(lake.spark, "A"))
+    with patch.object(type(star.facts), "freqItems") as extra_scan:
+        plan = physical_plan(star.volume_by(BRANDS, TIME))
+    assert not extra_scan.called and plan.count("FileScan") == 3
+
+
 def test_calendar_attributes_follow_the_stored_month_and_the_date(spark):
     silver = silver_frame(spark, silver_sale(sale_month=11), silver_sale(sale_month=13))
     assert_rows(
@@ -83,10 +102,10 @@ def test_keys_do_not_depend_on_how_the_input_is_split(spark, awkward_dir, number
 
 @pytest.mark.parametrize("stop", [(Journal, "record"), (Bookmark, "advance")])
 def test_increments_keep_their_keys_and_load_no_row_twice(lake, stop):
-    early = of_brands(lake.spark, "M", None)
-    later = of_brands(lake.spark, "A", "M", None, processed_timestamp=utc("2024-01-01"))
-    silver = early.union(later)
-    IncrementalGold(lake).run(early)
+    silver = Source(lake.table("silver", SALES_SILVER))
+    silver.table.append(of_brands(lake.spark, "M", None))
+    IncrementalGold(lake).run(silver)
+    silver.table.append(of_brands(lake.spark, "A", "M", None))
     with interrupted_at(*stop):
         IncrementalGold(lake).run(silver)
     IncrementalGold(lake).run(silver)
@@ -98,6 +117,15 @@ def test_increments_keep_their_keys_and_load_no_row_twice(lake, stop):
     assert facts.count() == facts.select("sales_id").distinct().count() == 5
 
 
+def test_members_after_an_empty_first_run_belong_to_the_second(lake):
+    silver, loader = Source(lake.table("silver", SALES_SILVER)), IncrementalGold(lake)
+    loader.run(silver)
+    silver.table.append(of_brands(lake.spark, "A"))
+    loader.run(silver)
+    brands = member_history(loader.star.read()).where("dim_name = 'brand'")
+    assert_rows(brands, [("brand", "A", 0, 2, 0, 1)])
+
+
 def test_an_unfinished_batch_is_written_again_with_the_same_keys(lake):
     star = GrowingStar(lake.spark, lake.path("star"))
     with interrupted_at(Journal, "record"):

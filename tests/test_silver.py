@@ -2,22 +2,33 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from fizzlake.control.config import ConfigurationNotFound
-from fizzlake.schemas import CHANNEL_MAPPING, CONTROL_ITEMS, LINEAGE, LONG, TIMESTAMP, struct
+from fizzlake.schemas import (
+    CHANNEL_MAPPING,
+    CONTROL_ITEMS,
+    LINEAGE,
+    LONG,
+    SALES_BRONZE,
+    TIMESTAMP,
+    struct,
+)
 from fizzlake.silver import maintenance
 from fizzlake.silver.channels import run_channel_load, stored_lookup, upsert_lookup
 from fizzlake.silver.cleaning import clean_sales, conform_and_deduplicate
 from fizzlake.silver.configured import run_configured_load
 from fizzlake.silver.job import IncrementalSilver, run_bronze_to_silver, sales_silver
-from fizzlake.sources.bookmark import Bookmark
+from fizzlake.silver.lineage import stamp_sales
+from fizzlake.sources.bookmark import Bookmark, Source
 from fizzlake.sources.tables import Table
 from tests.awkward_data import mapping
 from tests.rows import bronze_frame, frame, raw_sale, utc, write_files
-from tests.support import assert_rows, data_files, interrupted_at, logged_runs
+from tests.support import INTERRUPTION, assert_rows, data_files, interrupted_at, logged_runs
 
 APRIL = {"sale_date": "2025-04-02", "sale_month": "4"}
 
@@ -94,6 +105,27 @@ def test_a_failed_job_is_logged_and_leaves_silver_as_it_was(lake, channels, run_
     assert silver.read().count() == 1
 
 
+def test_a_failure_in_the_middle_of_the_write_leaves_silver_as_it_was(lake, run_job):
+    def failing_on_returns(sales, job_name):
+        volume = F.when(F.col("volume") < 0, F.raise_error(INTERRUPTION)).otherwise(F.col("volume"))
+        return stamp_sales(sales, job_name).withColumn("volume", volume)
+
+    run_job(raw_sale())
+    with patch("fizzlake.silver.job.stamp_sales", failing_on_returns):
+        with pytest.raises(Exception, match=INTERRUPTION):
+            run_job(raw_sale(volume="1"), raw_sale(volume="-1"))
+    assert_rows(lake.catalog.read("sales_eu_silver").select("volume"), [(10.5,)])
+
+
+def test_any_text_survives_as_a_partition_and_unknown_partitions_are_logged(lake, caplog):
+    texts = [(text,) for text in (None, "", "A", "x" * 3000, "a/../b", "__HIVE_DEFAULT_PARTITION__")]
+    item = {"table_name": "depot", "partition_columns": ["pack", "year"], "silver_path": "../s/"}
+    control = frame(lake.spark, [item], CONTROL_ITEMS)
+    silver = run_configured_load(lake, "depot", frame(lake.spark, texts, "pack string"), control)
+    assert_rows(lake.catalog.read("depot_silver").select("pack"), texts)
+    assert ".." not in silver.path and "no columns ['year']" in caplog.text
+
+
 def test_a_control_item_decides_cleaning_types_and_partitions(lake):
     item = {
         "table_name": "depot",
@@ -105,7 +137,8 @@ def test_a_control_item_decides_cleaning_types_and_partitions(lake):
     raw = frame(lake.spark, rows, "Depot string, Qty string, `Seen-At` string")
     silver = run_configured_load(lake, "depot", raw, frame(lake.spark, [item], CONTROL_ITEMS))
 
-    assert {file.parent.name for file in data_files(silver.path)} == {"depot=A", "depot=B"}
+    folders = {file.parent.name for file in data_files(silver.path)}
+    assert folders == {f"depot_key_={depot}" for depot in "AB"}
     assert_rows(
         lake.catalog.read("depot_silver").select("depot", "qty", "seen_at", "data_quality_passed"),
         [("A", 1, datetime(2025, 3, 8, 23), True)] * 2 + [("B", None, None, False)],
@@ -123,9 +156,11 @@ def test_a_feed_without_a_control_item_fails(lake):
 
 def test_a_retried_increment_appends_no_row_twice(lake, channels):
     first, second = raw_sale(), raw_sale(load_id=2, loaded_at=utc("2025-04-03"), **APRIL)
+    bronze = Source(lake.table("bronze", SALES_BRONZE))
+    bronze.table.append(bronze_frame(lake.spark, first))
     with interrupted_at(Bookmark, "advance"):
-        IncrementalSilver(lake).run(bronze_frame(lake.spark, first), channels)
-    bronze = bronze_frame(lake.spark, first, second, second)
+        IncrementalSilver(lake).run(bronze, channels)
+    bronze.table.append(bronze_frame(lake.spark, first, second, second).where("row_id > 1"))
     counts = [IncrementalSilver(lake).run(bronze, channels) for _ in range(3)]
     assert counts == [(1, 1, 1), (1, 2, 1), (0, 0, 0)]
     assert_rows(lake.catalog.read("sales_data_silver").select("row_id"), [(1,), (2,)])
