@@ -15,8 +15,6 @@ from fizzlake.sources.storage import materialize
 from fizzlake.sources.tables import small_frame
 
 JOB_NAME = "all_feeds_silver_run"
-# A feed of up to this many rows is cleaned by a single task, which spares it both shuffles.
-SMALL_FEED_ROWS = 50_000
 
 _OUTCOMES = struct(table_name=STRING, record_count=LONG, error_message=STRING)
 
@@ -35,11 +33,9 @@ def run_all_feeds(lake: Lake, lines: DataFrame, control: DataFrame) -> DataFrame
 
     def load(feed: Row) -> tuple[str, int, str | None]:
         of_feed = (F.col("table_name") == feed.table_name) & ~F.col("is_header")
-        is_small = feed.rows_read <= SMALL_FEED_ROWS
         try:
             raw = as_columns(stored.where(of_feed), feed.columns)
-            raw = raw.coalesce(1) if is_small else raw
-            _, record_count = write_feed(lake, feed, raw, JOB_NAME, rebalance=not is_small)
+            _, record_count = write_feed(lake, feed, raw, JOB_NAME)
             return feed.table_name, record_count, None
         except Exception as error:
             return feed.table_name, 0, str(error)
@@ -60,5 +56,5 @@ def run_all_feeds(lake: Lake, lines: DataFrame, control: DataFrame) -> DataFrame
         error.alias("error_message"),
     )
     statuses = report.withColumns({"layer": F.lit("silver"), "processing_status": F.col("status")})
-    upsert_status(lake, control, lake.run_log.record_all(statuses))
+    upsert_status(lake, control, lake.run_log.record_all(statuses, "table_name"))
     return report

@@ -4,13 +4,14 @@ Every file is a run of its own that ends at its first failure, but all files of
 each step together, as one Spark job.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fizzlake.control.config import NO_CONFIGURATION, flag_configured
 from fizzlake.functions.conditions import any_of, first_that_holds
 from fizzlake.functions.money import total
-from fizzlake.gold.dimensions import DIMENSIONS
 from fizzlake.gold.incremental import GrowingStar
 from fizzlake.gold.star import FACT_SALES, NATURAL_KEYS
 from fizzlake.lake import Lake
@@ -21,7 +22,7 @@ from fizzlake.operators.copies import collapse_copies
 from fizzlake.operators.joins import lookup
 from fizzlake.operators.sizes import fits_broadcast
 from fizzlake.quality import rules
-from fizzlake.quality.gates import QUALITY_FAILURE
+from fizzlake.quality.gates import QUALITY_FAILURE, store_results
 from fizzlake.quality.quarantine import unusable_sales
 from fizzlake.schemas import DOUBLE, LAYERS, LONG, MONTH_PARTITIONS, SALES_COLUMNS, STRING, struct
 from fizzlake.session import run_concurrently
@@ -30,7 +31,7 @@ from fizzlake.silver.job import CLEANED_SALE
 from fizzlake.silver.lineage import stamp_sales
 from fizzlake.sources.journal import Journal
 from fizzlake.sources.run_log import COMPLETED, FAILED
-from fizzlake.sources.storage import materialize
+from fizzlake.sources.storage import materialize, temporary_stages
 
 JOB_NAME = "medallion_run"
 SILVER_TABLE = "landed_sales_silver"
@@ -46,6 +47,10 @@ FILE_RUNS = struct(
     message=STRING,
 )
 
+# Which facts would lack a key is known before any is handed out, so a file that fails the gold
+# check adds no dimension members either.
+KEY_RULES = rules.RuleSet("gold", "keys", rules.complete(*NATURAL_KEYS, "volume"))
+
 _NOT_CONFIGURED = "not_configured"
 
 
@@ -69,16 +74,39 @@ class MedallionRun:
 
     def run(self, landing_path: str, control: DataFrame, channels: DataFrame) -> DataFrame:
         """Process the new files in the landing folders; return the outcome of all files so far."""
-        lines = self.bronze.new_lines(LandingZone(self._lake.spark, landing_path))
-        if lines is not None:
-            self.bronze.append(_refuse_unconfigured(lines, control))
-        for batch_id in range(self._finished.entry_count(), self.bronze.batch_count()):
-            self._promote(batch_id, channels)
-            self._finished.record(batch_id=batch_id)
+        with temporary_stages(self._lake.spark):
+            lines = self.bronze.new_lines(LandingZone(self._lake.spark, landing_path))
+            if lines is not None:
+                self.bronze.append(_refuse_unconfigured(lines, control))
+            self._finish_batches(self._promote, channels)
+        return self.file_runs.read()
+
+    def load_unchecked(self, lines: DataFrame, channels: DataFrame) -> None:
+        """Fill a new lake from the parsed files of its history, to which no gate applies."""
+        if self.batch_count():
+            raise FileExistsError("Only a lake without runs can be loaded unchecked")
+        if not self.bronze.batch_count():
+            self.bronze.append(lines)
+        self._finish_batches(self._promote_unchecked, channels)
+
+    def batch_count(self) -> int:
+        """How many batches have been through all layers."""
+        return self._finished.entry_count()
+
+    def register(self) -> None:
         self.bronze.register()
-        self._lake.catalog.register(SILVER_TABLE, self.silver.whole)
+        self._lake.catalog.register_batches(SILVER_TABLE, self.silver, self.batch_count())
         self.star.register(self._lake.catalog)
-        return self.file_runs.read()
+
+    def _finish_batches(self, promote: Callable, channels: DataFrame) -> None:
+        for batch_id in range(self.batch_count(), self.bronze.batch_count()):
+            promote(batch_id, channels)
+            self._finished.record(batch_id=batch_id)
+        self.register()
+
+    def _promote_unchecked(self, batch_id: int, channels: DataFrame) -> None:
+        bronze = self.bronze.rows.batch(batch_id).read()
+        self.star.append(self._write_silver(bronze, channels, batch_id), batch_id)
 
     def _promote(self, batch_id: int, channels: DataFrame) -> None:
         bronze = self.bronze.rows.batch(batch_id).read()
@@ -86,20 +114,24 @@ class MedallionRun:
         first_gate = _Gate(bronze, "bronze_rows", bronze=breaks_bronze)
         silver = self._write_silver(first_gate.admit(bronze), channels, batch_id)
 
-        # Which facts would lack a key is known before any is handed out, so a file that fails the
-        # gold check adds no dimension members either.
-        lacks_key = any_of(~dimension.is_resolvable() for dimension in DIMENSIONS)
         second_gate = _Gate(
             silver,
             "silver_rows",
             silver=rules.SILVER_RULES.is_broken(silver.schema),
-            gold=lacks_key | F.isnull("volume"),
+            gold=KEY_RULES.is_broken(silver.schema),
         )
         sales = second_gate.admit(silver.select("file_id", *NATURAL_KEYS, "volume"))
         # The star reads its input once per table, which mustn't repeat a shuffled join each time.
         if not fits_broadcast(second_gate.failed):
             sales = materialize(sales)
-        self.star.append(sales, batch_id)
+        results = rules.evaluate(bronze, rules.BRONZE_RULES).union(
+            rules.evaluate(silver, rules.SILVER_RULES, KEY_RULES)
+        )
+        run_concurrently(
+            self._lake.spark,
+            lambda: self.star.append(sales, batch_id),
+            lambda: store_results(self._lake, JOB_NAME, results),
+        )
         self._record_outcomes(batch_id, first_gate.verdicts, second_gate.verdicts)
 
     def _write_silver(self, bronze: DataFrame, channels: DataFrame, batch_id: int) -> DataFrame:
@@ -140,7 +172,8 @@ class MedallionRun:
             .withColumn("status", F.when(stopped, FAILED).otherwise(COMPLETED))
             .withColumn("message", message)
         )
-        self._lake.run_log.record_all(_as_statuses(outcomes.read()))
+        statuses = _as_statuses(outcomes.read())
+        self._lake.run_log.record_all(statuses, "file_id", f"{JOB_NAME}-{batch_id}")
 
 
 class _Gate:
@@ -172,6 +205,7 @@ def _refuse_unconfigured(lines: DataFrame, control: DataFrame) -> DataFrame:
 def _as_statuses(outcomes: DataFrame) -> DataFrame:
     reached = F.coalesce("stopped_at", F.lit("gold"))
     return outcomes.select(
+        "file_id",
         "table_name",
         F.when(reached.isin("silver", "gold"), reached).otherwise("bronze").alias("layer"),
         F.col("status").alias("processing_status"),

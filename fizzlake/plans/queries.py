@@ -7,9 +7,12 @@ from fizzlake.control.requests import LAYER_CHECKS
 from fizzlake.lake import Lake
 from fizzlake.landing.archive import restore_files
 from fizzlake.landing.parsing import is_sales_feed, parse_files
+from fizzlake.landing.triggers import run_requests
 from fizzlake.plans.all_feeds import run_all_feeds
 from fizzlake.plans.medallion import MedallionRun
 from fizzlake.plans.requests import OUTCOMES, RequestProcessor
+from fizzlake.plans.triggered import TriggeredIngest
+from fizzlake.plans.withdrawal import Withdrawal
 from fizzlake.schemas import SALES_FEED
 from fizzlake.silver.channels import channel_lookup
 from fizzlake.sources.inputs import read_input
@@ -30,7 +33,7 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_request_run(spark: SparkSession, data_dir: str, feed: str = SALES_FEED) -> DataFrame:
-    """Request each layer of one sales feed in turn, held to the rules of its own control item."""
+    """Request each layer of one feed in turn; one that breaks the feed's rules stops the rest."""
     lake = Lake.scratch(spark)
     archive = read_input(spark, data_dir, "landing_files").where(F.col("table_name") == feed)
     size_mb = restore_files(archive, lake.path("landing")) / 2**20
@@ -48,6 +51,33 @@ def all_feeds_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every feed with landed files into its own silver table, and report each outcome."""
     return run_all_feeds(
         Lake.scratch(spark),
-        parse_files(read_input(spark, data_dir, "landing_files")),
+        parse_files(read_input(spark, data_dir, "landing_files"), by_feed=True),
         read_input(spark, data_dir, "control_items"),
     )
+
+
+def triggered_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the file version that each run request names into bronze, and report each outcome."""
+    lake = Lake.scratch(spark)
+    requests = run_requests(read_input(spark, data_dir, "landing_events"))
+    stored = lake.table("control/run_requests", requests.schema)
+    stored.overwrite(requests)
+    ingest = TriggeredIngest(lake)
+    ingest.run(
+        stored.read(),
+        read_input(spark, data_dir, "landing_files"),
+        read_input(spark, data_dir, "control_items"),
+    )
+    return ingest.outcomes()
+
+
+def replaced_file_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all archived sales files, withdraw the replaced ones, and show what each has left."""
+    lake = Lake.scratch(spark)
+    MedallionRun(lake).load_unchecked(
+        parse_files(read_input(spark, data_dir, "landing_files").where(is_sales_feed())),
+        channel_lookup(read_input(spark, data_dir, "channel_groups")),
+    )
+    withdrawal = Withdrawal(lake)
+    withdrawal.run()
+    return withdrawal.report()

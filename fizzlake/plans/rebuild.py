@@ -16,6 +16,7 @@ from fizzlake.schemas import SALES_FEED
 from fizzlake.silver.job import sales_silver, write_silver
 from fizzlake.sources.catalog import catalog_name
 from fizzlake.sources.journal import Journal
+from fizzlake.sources.storage import temporary_stages
 from fizzlake.sources.tables import Table
 
 _log = logging.getLogger(__name__)
@@ -24,7 +25,8 @@ _log = logging.getLogger(__name__)
 class Rebuild:
     """Silver, then the dimensions, then the facts; each finished step is recorded in storage.
 
-    Attempts with the same ``run_id`` share that progress, even from another process.
+    Attempts with the same ``run_id`` share that progress, even from another process. Readers keep
+    the old gold until the new one is complete.
     """
 
     def __init__(self, lake: Lake, run_id: str, table_name: str = SALES_FEED):
@@ -33,6 +35,7 @@ class Rebuild:
         self.silver = sales_silver(lake)
         self.quarantine = lake.table(f"quarantine/{catalog_name(table_name)}", QUARANTINED_SALES)
         self.star = StoredStar(lake.spark, GoldLocations.under(lake.path("gold")))
+        self.draft = self.star.draft(catalog_name(run_id))
 
     def run(self, bronze: DataFrame, channels: DataFrame, retries: int = 1) -> int:
         """Attempt the rebuild until it completes or no retry is left; return the facts written."""
@@ -45,12 +48,14 @@ class Rebuild:
 
     def attempt(self, bronze: DataFrame, channels: DataFrame) -> int:
         """Do the steps that are still open, and log this attempt as completed or failed."""
-        with self._lake.run_log.tracking(self._table_name, "gold") as run:
+        tracked = self._lake.run_log.tracking(self._table_name, "gold")
+        with tracked as run, temporary_stages(self._lake.spark):
             targets = (self.silver, self.quarantine)
             self._once("silver", lambda: write_silver(bronze, channels, *targets))
             silver = self.silver.read()
-            self._once("dimensions", lambda: self.star.write_dimensions(silver))
-            run.record_count = self._once("facts", lambda: self.star.write_facts(silver))
+            self._once("dimensions", lambda: self.draft.write_dimensions(silver))
+            run.record_count = self._once("facts", lambda: self.draft.write_facts(silver))
+            self.star.adopt(self.draft)
             self._lake.catalog.register(silver_name(self._table_name), self.silver)
             self.star.register(self._lake.catalog)
         return run.record_count

@@ -1,22 +1,40 @@
-"""Carry out a request to process a sales feed into a layer, followed by that layer's check."""
+"""Carry out a request to process a feed into a layer, which is published only if it passes."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fizzlake.control.config import find_item
+from fizzlake.control.config import (
+    SilverSettings,
+    find_item,
+    layer_folder,
+    resolve_items,
+    silver_name,
+)
 from fizzlake.control.requests import ACCEPTED, dispatch
-from fizzlake.gold.job import GoldLocations, run_silver_to_gold
+from fizzlake.gold.job import GoldLocations, StoredStar
 from fizzlake.lake import Lake
-from fizzlake.landing.bronze import SalesBronze, run_landing_to_bronze
+from fizzlake.landing.feed_bronze import FeedBronze
+from fizzlake.landing.feeds import as_columns, feed_columns
 from fizzlake.landing.parsing import SALES_MARK
+from fizzlake.landing.zone import LandingZone, parse_stored_files
 from fizzlake.quality import gates, rules
-from fizzlake.schemas import LOAD_REQUESTS, LONG, SALES_COLUMNS, STRING, struct
-from fizzlake.silver.job import register_sales_silver, run_bronze_to_silver, sales_silver
+from fizzlake.schemas import LINEAGE, LOAD_REQUESTS, LONG, SALES_COLUMNS, STRING, struct
+from fizzlake.silver.cleaning import to_silver
+from fizzlake.silver.configured import KEY_SUFFIX, apply_settings, with_partition_keys
+from fizzlake.silver.lineage import stamp_sales
+from fizzlake.sources.catalog import catalog_name
+from fizzlake.sources.journal import Journal
 from fizzlake.sources.run_log import FAILED
+from fizzlake.sources.storage import materialize, temporary_stages
 from fizzlake.sources.tables import small_frame
 
-NOT_A_SALES_FEED = "Not a sales feed"
+JOB_NAME = "layer_request"
+INPUT_NOT_PASSED = "The layer before has not passed its check"
 OUTCOMES = struct(
     target_layer=STRING,
     status=STRING,
@@ -26,6 +44,8 @@ OUTCOMES = struct(
     record_count=LONG,
 )
 
+_INPUT_LAYERS = {"silver": "bronze", "gold": "silver"}
+
 
 class Outcome(NamedTuple):
     target_layer: str
@@ -36,11 +56,23 @@ class Outcome(NamedTuple):
     record_count: int = 0
 
 
+class _Candidate(NamedTuple):
+    """What a layer would hold, and the step that makes it so."""
+
+    rows: DataFrame
+    publish: Callable[[], None]
+
+
 class RequestProcessor:
-    """Processes feeds one layer at a time, each in its own part of the lake.
+    """Processes any configured feed one layer at a time, in the folders that its item names.
 
-    A request is refused, and nothing runs, if its feed has no control item or its layer is
-    unknown. Otherwise the layer is loaded from the one before it and held to the item's rules.
+    A request is refused, and nothing runs, if its feed has no control item, its layer is unknown,
+    or the last check of the layer before did not pass. Otherwise the layer is built aside, held to
+    the item's rules, and published if it meets them.
+
+    Bronze takes the feed's new files, and silver follows the item's settings. A sales feed is also
+    cleaned and given its trade groups, and its gold is the star. The gold of any other feed is its
+    silver rows that converted without loss.
     """
 
     def __init__(self, lake: Lake, landing_path: str, control: DataFrame, channels: DataFrame):
@@ -54,29 +86,90 @@ class RequestProcessor:
         work = dispatch(requests, self._control).first()
         if work.status != ACCEPTED:
             return Outcome(target_layer, FAILED, work.message)
-        if SALES_MARK not in table_name:
-            return Outcome(target_layer, FAILED, NOT_A_SALES_FEED)
+        layer = target_layer.lower()
+        before = _INPUT_LAYERS.get(layer)
+        if before and not self._checks(table_name, before).latest().get("passed"):
+            return Outcome(target_layer, FAILED, INPUT_NOT_PASSED)
 
-        lake, layer = self._lake.of_feed(table_name), target_layer.lower()
-        rule_sets = rules.rule_sets_of(find_item(self._control, table_name), layer)
-        results = rules.evaluate(self._load(lake, table_name, layer), *rule_sets)
-        verdict = gates.decide(self._lake, table_name, layer, results)
+        with self._lake.run_log.reporting_errors(table_name, layer):
+            verdict = self._build_and_check(find_item(self._control, table_name), layer)
         status = gates.SUCCESS if verdict.passed else FAILED
         message = None if verdict.passed else gates.QUALITY_FAILURE
         return Outcome(
             target_layer, status, message, work.size_class, work.check_name, verdict.checked_rows
         )
 
-    def _load(self, lake: Lake, table_name: str, layer: str) -> DataFrame:
-        """Run the layer's job and return what the layer then holds."""
-        bronze = SalesBronze(lake).rows
-        if layer == "bronze":
-            run_landing_to_bronze(lake, self._landing_path, table_name)
-            return bronze.read().select(*SALES_COLUMNS)
-        if layer == "silver":
-            target = sales_silver(lake).path
-            silver = run_bronze_to_silver(lake, table_name, bronze.path, target, self._channels)
-            return silver.read()
-        silver_table = register_sales_silver(lake, table_name)
-        locations = GoldLocations.under(lake.path("gold"))
-        return run_silver_to_gold(lake, silver_table, locations, table_name).wide()
+    def _build_and_check(self, item: Row, layer: str) -> gates.Verdict:
+        build = {"bronze": self._bronze, "silver": self._silver, "gold": self._gold}[layer]
+        with temporary_stages(self._lake.spark):
+            candidate = build(item)
+            rule_sets = rules.rule_sets_of(item, layer, is_sales=SALES_MARK in item.table_name)
+            results = rules.evaluate(candidate.rows, *rule_sets)
+            verdict = gates.decide(self._lake, item.table_name, layer, results)
+        if verdict.passed:
+            candidate.publish()
+        schema = candidate.rows.schema.jsonValue()
+        self._checks(item.table_name, layer).record(passed=verdict.passed, schema=schema)
+        return verdict
+
+    def _checks(self, table_name: str, layer: str) -> Journal:
+        folder = f"progress/requests/{catalog_name(table_name)}/{layer}"
+        return Journal(self._lake.spark, self._lake.path(folder))
+
+    def _bronze(self, item: Row) -> _Candidate:
+        bronze = FeedBronze(self._lake, self._control)
+        files = LandingZone(self._lake.spark, self._landing_path).files
+        landed = files.where(F.col("table_name") == item.table_name)
+        new = materialize(landed.join(bronze.files.read(), "file_id", "anti"))
+        batch = bronze.stage(parse_stored_files(new))
+        records = bronze.records(item.table_name).unionByName(bronze.staged_records(batch))
+        return _Candidate(as_columns(records, _columns_of(records)), lambda: bronze.commit(batch))
+
+    def _silver(self, item: Row) -> _Candidate:
+        records = FeedBronze(self._lake, self._control).records(item.table_name)
+        declared = SALES_COLUMNS if SALES_MARK in item.table_name else ()
+        raw = as_columns(records, list(dict.fromkeys([*declared, *_columns_of(records)])))
+        resolved = find_item(resolve_items(self._control), item.table_name)
+        settings = SilverSettings.of(resolved, raw.columns)
+        undeclared_types = tuple(pair for pair in settings.types if pair[0] not in declared)
+        rows = apply_settings(raw, replace(settings, types=undeclared_types), JOB_NAME)
+        if declared:
+            rows = stamp_sales(to_silver(rows, self._channels), JOB_NAME)
+        rows, partition_by = with_partition_keys(rows, settings.partition_by)
+        return self._table(item, "silver", silver_name(item.table_name), rows, partition_by)
+
+    def _gold(self, item: Row) -> _Candidate:
+        schema = StructType.fromJson(self._checks(item.table_name, "silver").latest()["schema"])
+        silver = self._lake.table(layer_folder(item, "silver"), schema).read()
+        if SALES_MARK not in item.table_name:
+            keys = (name for name in silver.columns if name.endswith(KEY_SUFFIX))
+            sound = silver.where("data_quality_passed").drop(*LINEAGE.names, *keys)
+            return self._table(item, "gold", f"{catalog_name(item.table_name)}_gold", sound)
+        locations = GoldLocations.under(self._lake.path(layer_folder(item, "gold")))
+        star = StoredStar(self._lake.spark, locations)
+        draft = star.draft()
+        draft.write(silver)
+
+        def publish() -> None:
+            star.adopt(draft)
+            star.register(self._lake.of_feed(item.table_name).catalog)
+
+        return _Candidate(draft.read().wide(), publish)
+
+    def _table(
+        self, item: Row, layer: str, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()
+    ) -> _Candidate:
+        table = self._lake.table(layer_folder(item, layer), rows.schema, partition_by)
+        draft = table.draft()
+        draft.overwrite(rows)
+
+        def publish() -> None:
+            table.adopt(draft)
+            self._lake.catalog.register(name, table)
+
+        return _Candidate(draft.read(), publish)
+
+
+def _columns_of(records: DataFrame) -> list[str]:
+    feed = feed_columns(records.where("is_header")).first()
+    return feed.columns if feed else []

@@ -1,16 +1,12 @@
--- with: landing_to_bronze, channel_lookup
+-- with: sales_cleaned_per_file, channel_lookup
 WITH bronze AS (
     SELECT file_id, count(*) AS row_count, bool_or(sale_date IS NULL OR brand_nm IS NULL) AS failed
     FROM landing_to_bronze GROUP BY file_id
-), cleaned AS (
-    SELECT DISTINCT *, as_number(volume) AS dollars FROM landing_to_bronze
-    WHERE as_date(sale_date) IS NOT NULL AND as_number(volume) IS NOT NULL
-      AND brand_nm IS NOT NULL AND btlr_org_lvl_c_desc IS NOT NULL AND chnl_group IS NOT NULL
 ), silver AS (
     SELECT file_id, count(*) AS row_count, sum_to_cents(dollars) AS total_volume,
            bool_or(trade_group_desc IS NULL) AS failed,
            bool_or(as_integer(sale_year) IS NULL OR as_integer(sale_month) IS NULL) AS lacks_key
-    FROM cleaned LEFT JOIN channel_lookup USING (trade_chnl_desc) GROUP BY file_id
+    FROM sales_cleaned_per_file LEFT JOIN channel_lookup USING (trade_chnl_desc) GROUP BY file_id
 ), runs AS (
     SELECT file_id, b.row_count AS bronze_rows, s.row_count AS silver_rows, s.total_volume,
            CASE WHEN table_name NOT IN (SELECT table_name FROM control_items) THEN 1

@@ -44,19 +44,24 @@ def rule_results(lake: Lake) -> BatchTable:
     return BatchTable(lake.spark, lake.path("quality/rule_results"), RULE_RESULTS)
 
 
-def decide(lake: Lake, table_name: str, layer: str, results: DataFrame) -> Verdict:
-    """Store evaluated rules and log the verdict. A failed rule is an outcome, not an error."""
+def store_results(lake: Lake, table_name: str, results: DataFrame) -> Verdict:
     stored = rule_results(lake).batch(time.time_ns())
     seen = stored.overwrite(
         results.withColumn("table_name", F.lit(table_name)),
         passed=F.bool_and("passed"),
         checked_rows=F.max("total_rows"),
     ).metrics
-    if seen["passed"]:
-        lake.run_log.record(table_name, layer, COMPLETED, seen["checked_rows"])
+    return Verdict(seen["passed"], seen["checked_rows"], stored.read())
+
+
+def decide(lake: Lake, table_name: str, layer: str, results: DataFrame) -> Verdict:
+    """Store evaluated rules and log the verdict. A failed rule is an outcome, not an error."""
+    verdict = store_results(lake, table_name, results)
+    if verdict.passed:
+        lake.run_log.record(table_name, layer, COMPLETED, verdict.checked_rows)
     else:
         lake.run_log.record(table_name, layer, FAILED, 0, QUALITY_FAILURE)
-    return Verdict(seen["passed"], seen["checked_rows"], stored.read())
+    return verdict
 
 
 def check_bronze(lake: Lake, table_name: str, bronze: DataFrame) -> Verdict:

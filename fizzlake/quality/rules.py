@@ -100,10 +100,10 @@ class RuleSet:
         return any_of(rule.is_broken(schema, self.is_raw) for rule in self.rules)
 
 
+HAS_COLUMNS = Rule(COLUMN_COUNT, argument="0")
+
 # The rules that sales must meet in each layer.
-BRONZE_RULES = RuleSet(
-    "bronze", "raw", (Rule(COLUMN_COUNT, argument="0"), *complete("sale_date", "brand_nm"))
-)
+BRONZE_RULES = RuleSet("bronze", "raw", (HAS_COLUMNS, *complete("sale_date", "brand_nm")))
 SILVER_RULES = RuleSet(
     "silver", "sales", complete("sale_date", "brand_nm", TRADE_GROUP) + typed(volume="double")
 )
@@ -120,11 +120,15 @@ STANDARD_RULES = {
 }
 
 
-def rule_sets_of(item: Row, layer: str) -> tuple[RuleSet, ...]:
-    """The rules that a control item lists for a layer; the standard ones if it lists none."""
+def rule_sets_of(item: Row, layer: str, is_sales: bool = True) -> tuple[RuleSet, ...]:
+    """The rules that a control item lists for a layer.
+
+    If it lists none, sales are held to the standard rules, and other feeds only need a column.
+    """
     listed = item.data_quality_rules[layer] if item.data_quality_rules else None
-    own = dict.fromkeys(Rule.from_text(text) for text in listed or () if text is not None)
-    return (RuleSet(layer, "configured", tuple(own)),) if own else STANDARD_RULES[layer]
+    if own := dict.fromkeys(Rule.from_text(text) for text in listed or () if text is not None):
+        return (RuleSet(layer, "configured", tuple(own)),)
+    return STANDARD_RULES[layer] if is_sales else (RuleSet(layer, "any", (HAS_COLUMNS,)),)
 
 
 def evaluate(rows: DataFrame, *rule_sets: RuleSet) -> DataFrame:

@@ -7,16 +7,19 @@ import pytest
 from fizzlake.control.status import control_copy
 from fizzlake.gold.incremental import GrowingStar
 from fizzlake.gold.job import StoredStar
+from fizzlake.landing.feed_bronze import FeedBronze
 from fizzlake.landing.parsing import parse_files
 from fizzlake.plans.all_feeds import run_all_feeds
 from fizzlake.plans.medallion import MedallionRun
-from fizzlake.plans.queries import layer_request_run
 from fizzlake.plans.rebuild import Rebuild
-from fizzlake.plans.requests import Outcome, RequestProcessor
+from fizzlake.plans.triggered import TriggeredIngest
+from fizzlake.plans.withdrawal import Withdrawal
 from fizzlake.quality.gates import QUALITY_FAILURE, rule_results
 from fizzlake.schemas import CONTROL_ITEMS, LANDING_FILES
 from fizzlake.sources.inputs import read_input
+from fizzlake.sources.journal import Journal
 from fizzlake.sources.run_log import RunLog
+from fizzlake.sources.tables import Table
 from fizzlake.specs import spec_sql
 from tests.rows import bronze_frame, frame, landed, raw_sale, sales_file, sales_line, write_files
 from tests.support import (
@@ -26,26 +29,20 @@ from tests.support import (
     data_files,
     interrupted_at,
     logged_runs,
-    run_sql,
+    rows_of,
 )
 
 
 @pytest.fixture
 def control(spark):
-    own_rules = {"bronze": ['IsComplete "PKG_CAT"', None], "silver": []}
     items = [
         {"table_name": "sales_eu"},
-        {"table_name": "sales_strict", "data_quality_rules": own_rules},
-        {"table_name": "depot"},
+        {"table_name": "sales_strict"},
+        {"table_name": "depot", "bronze_path": "raw/depot/"},
     ]
     return frame(spark, items, CONTROL_ITEMS)
 
 
-@pytest.fixture
-def processor(lake, tmp_path, control, channels):
-    return RequestProcessor(lake, str(tmp_path), control, channels)
-
-
 def test_a_file_stops_at_its_first_failure_and_publishes_nothing(lake, tmp_path, control, channels):
     def with_flaw(brand: str, **flaw) -> str:
         return sales_file(sales_line(brand_nm=brand), sales_line(**{"brand_nm": brand} | flaw))
@@ -114,7 +111,7 @@ def test_a_rebuild_resumes_from_storage_without_redoing_silver(lake, channels):
     first = Rebuild(lake, "nightly")
     with interrupted_at(StoredStar, "write_facts"):
         first.attempt(bronze_frame(lake.spark, raw_sale(), raw_sale(volume="1")), channels)
-    first.star.write_facts(first.silver.read().limit(1))
+    first.draft.write_facts(first.silver.read().limit(1))
     silver_files = data_files(first.silver.path)
 
     assert Rebuild(lake, "nightly").run(bronze_frame(lake.spark), channels) == 2
@@ -132,50 +129,69 @@ def test_a_rebuild_gives_up_after_its_retries(lake, channels):
     assert attempt.call_count == 3
 
 
-def test_requests_take_a_feed_through_each_layer_and_its_check(processor, tmp_path):
-    body = sales_file(sales_line(), sales_line())
-    write_files(tmp_path, {"sales_eu/a.tsv": body, "sales_strict/a.tsv": body})
-    requests = [(300, "Bronze"), (5_000, "Silver"), (15_000, "Gold")]
-    assert [processor.process("sales_eu", *request) for request in requests] == [
-        ("Bronze", "success", None, "small", "Structural and Schema Validation", 2),
-        ("Silver", "success", None, "medium", "Completeness and Consistency", 1),
-        ("Gold", "success", None, "large", "Accuracy and Business Rules", 1),
-    ]
+def test_a_retried_run_logs_each_file_once_and_stores_its_rule_results(
+    lake, tmp_path, control, channels
+):
+    def log_and_stop(*arguments):
+        record_all(*arguments)
+        raise InterruptedError(INTERRUPTION)
 
+    landing = write_files(tmp_path, {"sales_eu/a.tsv": sales_file(sales_line(sale_month="?"))})
+    record_all = RunLog.record_all
+    with patch.object(RunLog, "record_all", log_and_stop), pytest.raises(InterruptedError):
+        MedallionRun(lake).run(landing, control, channels)
+    MedallionRun(lake).run(landing, control, channels)
+    assert logged_runs(lake) == [("gold", "failed", 0, QUALITY_FAILURE)]
+    gates = rule_results(lake).read().select("layer", "gate_passed").distinct()
+    assert_rows(gates, [("bronze", True), ("silver", True), ("gold", False)])
+
+
+@pytest.mark.parametrize("stop", [(Journal, "record"), (Table, "adopt")])
+def test_a_withdrawal_removes_replaced_versions_only_even_if_stopped(lake, channels, stop):
+    body = sales_file(sales_line(), sales_line(volume="-1"))
+    versions = [body, sales_file(sales_line()), "A\ta\n"]
+    files = [landed(n, text, object_key="a.tsv") for n, text in enumerate(versions, 1)]
+    archive = frame(lake.spark, [*files, landed(4, body)], LANDING_FILES)
+    MedallionRun(lake).load_unchecked(parse_files(archive), channels)
+    remaining = rows_of(lake.catalog.read("fact_sales").where("file_id <> 1"))
+    with interrupted_at(*stop):
+        Withdrawal(lake).run()
+    assert lake.catalog.read("fact_sales").count() == 5
 
-def test_a_request_fails_with_its_layers_check(processor, tmp_path):
-    body = sales_file(sales_line(brand_nm=None), sales_line(trade_chnl_desc="YACHT"))
-    write_files(tmp_path, {"sales_eu/a.tsv": body})
-    for layer in ("Bronze", "Silver", "Gold"):
-        assert processor.process("sales_eu", 1, layer)[:3] == (layer, "failed", QUALITY_FAILURE)
+    Withdrawal(lake).run()
+    assert Withdrawal(lake).run() == 0
+    assert_rows(lake.catalog.read("fact_sales"), remaining)
+    assert_rows(lake.catalog.read("landed_sales_silver").select("file_id"), [(2,), (4,), (4,)])
 
 
-def test_a_feeds_own_rules_replace_the_standard_ones(lake, processor, tmp_path):
-    write_files(tmp_path, {"sales_strict/a.tsv": sales_file(sales_line(pkg_cat=None))})
-    assert processor.process("sales_strict", 1, "Bronze").message == QUALITY_FAILURE
-    assert_rows(rule_results(lake).read().select("rule_text"), [('IsComplete "pkg_cat"',)])
-    assert processor.process("sales_strict", 1, "Silver").status == "success"
+@pytest.mark.parametrize("stop", [(FeedBronze, "commit"), (FeedBronze, "records_of_batches")])
+def test_requested_versions_are_loaded_once_even_if_stopped(lake, control, stop):
+    def version(day: int, body: str) -> dict:
+        return landed(day, body, "depot", object_key="k", landed_at=utc(f"2025-08-0{day}"))
 
+    def requests(*rows: tuple):
+        schema = "event_id long, table_name string, object_key string, event_time timestamp"
+        return frame(lake.spark, rows, schema)
 
-@pytest.mark.parametrize(
-    ("feed", "layer", "message"),
-    [
-        ("sales_new", "Bronze", "No configuration found"),
-        ("sales_eu", "Platinum", "Unknown layer"),
-        ("depot", "Gold", "Not a sales feed"),
-    ],
-)
-def test_a_refused_request_runs_no_job_and_no_check(lake, processor, feed, layer, message):
-    assert processor.process(feed, 100, layer) == Outcome(layer, "failed", message)
-    assert not data_files(lake.root)
-
-
-def test_the_layers_of_a_requested_feed_hold_its_rows(spark, sample_dir):
-    (expected,) = run_sql(
-        sample_dir,
-        f"SELECT count(*) AS lines FROM ({spec_sql('landing_to_bronze')}) "
-        "JOIN landing_files USING (file_id) WHERE table_name = 'sales_data'",
-    ).to_pylist()
-    outcomes = layer_request_run(spark, sample_dir).collect()
-    bronze, silver, gold = (outcome.record_count for outcome in outcomes)
-    assert expected["lines"] == bronze >= silver == gold > 0
+    files = [version(2, "a\n1\n1\n1,2\n"), version(4, "a\nunrequested\n"), version(6, "a,A\n")]
+    archive = frame(lake.spark, files, LANDING_FILES)
+    first = [(day, "depot", "k", utc(f"2025-08-0{day}")) for day in (1, 2)]
+    later = [(3, "depot", "k", utc("2025-08-03")), (4, "depot", "k", None), (5, None, "k", None)]
+    with interrupted_at(*stop):
+        TriggeredIngest(lake).run(requests(*first), archive, control)
+    for rows, served in ((first, 2), (first + later, 3), (first + later, 0)):
+        assert TriggeredIngest(lake).run(requests(*rows), archive, control) == served
+
+    assert_rows(
+        TriggeredIngest(lake).outcomes(),
+        [
+            (1, "depot", None, "failed", "File not found", 0),
+            (2, "depot", 2, "completed", None, 2),
+            (3, "depot", 2, "completed", None, 2),
+            (4, "depot", 6, "failed", QUALITY_FAILURE, 0),
+            (5, None, None, "failed", "No configuration found", 0),
+        ],
+    )
+    stored = lake.read(lake.path("raw/depot")).where("NOT is_header").select("record.a")
+    assert_rows(stored, [("1",), ("1",)])
+    assert_rows(FeedBronze(lake, control).rejected_lines.read().select("line_text"), [("1,2",)])
