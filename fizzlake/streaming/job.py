@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fizzlake.lake import Lake
-from fizzlake.session import scoped_settings, shuffle_partitions
+from fizzlake.session import scoped_settings
+from fizzlake.sources.storage import temporary_stages
 
 MAX_FILES_PER_BATCH = 2_000
 
@@ -39,6 +40,10 @@ class StreamingJob(ABC):
         self.lake = lake
         self.checkpoint = lake.path(f"progress/streams/{self.name}")
 
+    def arrivals(self, inbox: str, max_files: int) -> DataFrame:
+        reader = self.lake.spark.readStream.options(maxFilesPerTrigger=max_files)
+        return reader.schema(self.arrival_schema).parquet(inbox, recursiveFileLookup=True)
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals
 
@@ -53,16 +58,14 @@ class StreamingJob(ABC):
     def start(
         self, inbox: str, interval: str | None = None, max_files: int = MAX_FILES_PER_BATCH
     ) -> StreamingQuery:
-        """Resume from the checkpoint: every ``interval``, or until what has arrived is done."""
-        spark = self.lake.spark
-        reader = spark.readStream.schema(self.arrival_schema).options(maxFilesPerTrigger=max_files)
+        """Resume from the checkpoint: every ``interval``, or until what has arrived is done.
+
+        State keeps the number of shuffle partitions that the session has at the first start.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        # Each state partition writes a checkpoint per batch, so there is at most one per core.
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        settings = {"spark.sql.shuffle.partitions": str(partitions), **self.state_settings}
-        with scoped_settings(spark, settings):
+        with scoped_settings(self.lake.spark, self.state_settings):
             return (
-                self.transform(reader.parquet(inbox, recursiveFileLookup=True))
+                self.transform(self.arrivals(inbox, max_files))
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", self.checkpoint)
                 .foreachBatch(self._store_adaptively)
@@ -76,7 +79,8 @@ class StreamingJob(ABC):
 
     def _store_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful stream turns adaptive execution off, but the writes need it to split skew.
-        with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        adaptive = scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, temporary_stages(batch.sparkSession):
             self.store(batch, batch_id)
 
 

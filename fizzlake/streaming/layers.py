@@ -1,6 +1,11 @@
 """Streams that feed bronze, silver and gold. They share their logic with the batch jobs."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fizzlake.functions.text import text_digest
 from fizzlake.gold.incremental import GrowingStar
@@ -8,11 +13,8 @@ from fizzlake.gold.star import NATURAL_KEYS
 from fizzlake.lake import Lake
 from fizzlake.landing.bronze import SalesBronze
 from fizzlake.landing.parsing import is_sales_feed, parse_files
-from fizzlake.operators.joins import without_known
 from fizzlake.quality.quarantine import unusable_sales
 from fizzlake.schemas import (
-    BINARY,
-    CHANNEL,
     LANDING_FILES,
     MONTH_PARTITIONS,
     SALE,
@@ -23,19 +25,18 @@ from fizzlake.schemas import (
     struct,
     subset,
 )
-from fizzlake.session import cached, run_concurrently
-from fizzlake.silver.cleaning import to_silver
+from fizzlake.session import cached
+from fizzlake.silver.cleaning import is_usable, to_silver
 from fizzlake.silver.job import CLEANED_SALE
 from fizzlake.silver.lineage import stamp_sales
-from fizzlake.sources.tables import in_partitions_of
-from fizzlake.streaming.job import StreamingJob
+from fizzlake.streaming.job import STATE_ON_DISK, StreamingJob
 
 
 class BronzeStream(StreamingJob):
     """Parses arriving sales files into bronze and sets their rejects aside."""
 
     name = "stream_landing_ingest"
-    arrival_schema = subset(LANDING_FILES, "file_id", "table_name", "body")
+    arrival_schema = LANDING_FILES
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -55,44 +56,39 @@ class BronzeStream(StreamingJob):
 class SilverStream(StreamingJob):
     """Cleans arriving raw sales into silver, taking each distinct raw row once.
 
-    A copy may come years after the original, so remembering rows in the state store would make it
-    as large as the table. Instead each silver row keeps a digest of its raw text. Copies share
-    their month, so a batch is compared with that one column of the months it touches.
+    A copy may come years after the original, so the digest of every row is kept for good, in the
+    state store on disk. A batch looks up just its own digests there and reads nothing of silver.
     """
 
     name = "stream_silver"
     arrival_schema = SALES_TEXT
+    state_settings = STATE_ON_DISK
 
     def __init__(self, lake: Lake, channels: DataFrame, table_name: str = SALES_FEED):
         super().__init__(lake)
         self._channels, self._table_name = channels, table_name
-        self.silver = lake.batch_table(
-            "silver/streamed_sales", struct(CLEANED_SALE, raw_digest=BINARY), MONTH_PARTITIONS
-        )
+        self.silver = lake.batch_table("silver/streamed_sales", CLEANED_SALE, MONTH_PARTITIONS)
         self.quarantine = lake.batch_table(
             "quarantine/streamed_sales", struct(SALES_TEXT, reasons=STRING)
         )
 
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        """The usable rows that are new, and all unusable ones, which have no ``digest``."""
+        usable = arrivals.where(is_usable()).withColumn("digest", text_digest(*SALES_COLUMNS))
+        unseen = usable.mapInArrow(_thin_out_copies, usable.schema).dropDuplicates(["digest"])
+        return unseen.unionByName(arrivals.where(~is_usable()), allowMissingColumns=True)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with self.lake.run_log.tracking(self._table_name, "silver") as run:
-            run.record_count, _ = run_concurrently(
-                batch.sparkSession,
-                lambda: self._append_unseen(batch, batch_id),
-                lambda: self.quarantine.batch(batch_id).overwrite(unusable_sales(batch)),
-            )
+        sales = to_silver(batch.where(F.isnotnull("digest")), self._channels)
+        unusable = unusable_sales(batch.where(F.isnull("digest")))
+        with self.lake.run_log.tracking(self._table_name, "silver") as run, cached(batch):
+            written = self.silver.batch(batch_id).overwrite(stamp_sales(sales, self.name))
+            self.quarantine.batch(batch_id).overwrite(unusable)
+            run.record_count = written.row_count
 
     def result(self) -> DataFrame:
         return self.silver.read().select(*SALE.names)
 
-    def _append_unseen(self, batch: DataFrame, batch_id: int) -> int:
-        raw = batch.withColumn("raw_digest", text_digest(*SALES_COLUMNS))
-        sales = to_silver(raw, self._channels).select(*SALE.names, CHANNEL, "raw_digest").distinct()
-        with cached(sales):
-            same_months = in_partitions_of(sales, MONTH_PARTITIONS)
-            stored = self.silver.read_before(batch_id).where(same_months)
-            unseen = stamp_sales(without_known(sales, stored, ["raw_digest"]), self.name)
-            return self.silver.batch(batch_id).overwrite(unseen).row_count
-
 
 class GoldStream(StreamingJob):
     """Adds arriving silver rows to the star: first their unseen members, then their facts."""
@@ -110,3 +106,9 @@ class GoldStream(StreamingJob):
 
     def result(self) -> DataFrame:
         return self.star.read().sales()
+
+
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies before they are shuffled to their state, so that none is a hot key."""
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))

@@ -6,6 +6,7 @@ from fizzlake.lake import Lake
 from fizzlake.silver.channels import channel_lookup
 from fizzlake.sources.inputs import read_input
 from fizzlake.streaming.backfill import backfill
+from fizzlake.streaming.landing import LandingStream
 from fizzlake.streaming.layers import BronzeStream, GoldStream, SilverStream
 from fizzlake.streaming.monitoring import DailyQuality, LatestRunStatus, RunRequestStream
 from fizzlake.streaming.totals import BrandMonthTotals, TopTradeGroups
@@ -17,6 +18,15 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(BronzeStream(Lake.scratch(spark)), files)
 
 
+def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that gated runs publish as the archived files are dropped into watched folders."""
+    lake = Lake.scratch(spark)
+    control = read_input(spark, data_dir, "control_items")
+    channels = channel_lookup(read_input(spark, data_dir, "channel_groups"))
+    job = LandingStream(lake, lake.path("landing"), control, channels)
+    return job.replay(read_input(spark, data_dir, "landing_files"))
+
+
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table that results from cleaning raw sales as they arrive."""
     channels = channel_lookup(read_input(spark, data_dir, "channel_groups"))

@@ -8,14 +8,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fizzlake.gold.incremental import GrowingStar
+from fizzlake.schemas import CONTROL_ITEMS
+from fizzlake.session import scoped_settings
+from fizzlake.sources import storage
 from fizzlake.sources.inputs import input_path
 from fizzlake.specs import spec_sql
 from fizzlake.streaming.job import StreamingJob
+from fizzlake.streaming.landing import LandingStream
 from fizzlake.streaming.layers import BronzeStream, GoldStream, SilverStream
 from fizzlake.streaming.monitoring import DailyQuality, LatestRunStatus, RunRequestStream
 from fizzlake.streaming.totals import BrandMonthTotals, TopTradeGroups
-from tests.rows import arrow_table, raw_sale, silver_sale
-from tests.support import INTERRUPTION, assert_matches_sql, assert_rows, logged_runs
+from tests.rows import (
+    arrow_table,
+    frame,
+    raw_sale,
+    sales_file,
+    sales_line,
+    silver_sale,
+    write_files,
+)
+from tests.support import INTERRUPTION, assert_matches_sql, assert_rows, interrupted_at, logged_runs
 
 SOURCES = {
     BronzeStream: "landing_files",
@@ -96,3 +109,24 @@ def test_a_stream_with_an_interval_keeps_running(lake, tmp_path):
             assert_rows(job.result(), [(" QUINCE", "2025-03", number, 10.5 * number)])
     finally:
         query.stop()
+
+
+def test_state_has_the_configured_number_of_partitions(lake, deliver):
+    job = BrandMonthTotals(lake)
+    with scoped_settings(lake.spark, {"spark.sql.shuffle.partitions": "11"}):
+        deliver(job, raw_sale())
+    assert storage.count_matches(lake.spark, f"{job.checkpoint}/state/0/[0-9]*") == 11
+
+
+def test_each_dropped_file_gets_one_run_across_restarts(lake, channels, tmp_path):
+    def drop_and_watch(files: dict[str, str]) -> LandingStream:
+        control = frame(lake.spark, [{"table_name": "sales_eu"}], CONTROL_ITEMS)
+        job = LandingStream(lake, write_files(tmp_path, files), control, channels)
+        job.watch()
+        return job
+
+    with interrupted_at(GrowingStar, "append"):
+        drop_and_watch({"sales_eu/a.tsv": sales_file(sales_line()), "sales_eu/empty.tsv": ""})
+    job = drop_and_watch({"sales_eu/_late.tsv": sales_file(sales_line(volume="2"))})
+    assert_rows(job.result().select("volume"), [(10.5,), (2.0,)])
+    assert sorted(run[1] for run in logged_runs(lake)) == ["completed", "completed", "failed"]
