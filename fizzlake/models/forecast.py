@@ -1,10 +1,11 @@
 """A year-ahead forecast per brand: a smoothed seasonal pattern times damped yearly growth.
 
-The model has a closed form, so all brands are fitted at once by aggregates over twelve rows each.
-It works on sales per day, which keeps short months from looking like weak ones.
+The model has a closed form, so all brands are fitted at once by aggregates over twelve rows for each
+of their years. It works on sales per day, which keeps short months from looking like weak ones.
 """
 
 import math
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,50 +16,66 @@ from fizzlake.functions.money import cents, finite_or_null, precise_sum, total
 from fizzlake.operators.joins import lookup, measured
 from fizzlake.silver.sales import countable_sales
 
-# In training, a one-off sale counts for at most this many times its brand's mean sale.
-ONE_OFF_LIMIT = 20
-# Growth is trusted if this many months can be compared with the year before. It is kept within a
-# factor of GROWTH_LIMIT either way, and carried forward to the power of GROWTH_DAMPING.
-MIN_COMPARABLE_MONTHS = 6
-GROWTH_LIMIT = 2.0
-GROWTH_DAMPING = 0.8
-# How much of a month's departure from a smooth yearly wave is expected to recur.
-MONTH_WEIGHT = 0.3
+_MONTH = ("brand_nm", "month_start", "actual_volume", "baseline_volume")
 
 
-def forecast_year(silver: DataFrame, start: date) -> DataFrame:
+@dataclass(frozen=True)
+class ForecastSettings:
+    """How far the model trusts what it has seen.
+
+    - ``one_off_limit``: a sale counts for at most this many times its brand's mean sale.
+    - ``min_comparable_months``: an earlier year counts if it has sales in this many months.
+    - ``growth_limit``, ``growth_damping``: growth is kept within this factor either way, and
+      carried forward to this power.
+    - ``yearly_decay``: the weight of a year's seasonal pattern against that of the year after it.
+    - ``month_weight``: how much of a month's departure from a smooth wave is expected to recur.
+    """
+
+    one_off_limit: float = 20.0
+    min_comparable_months: int = 6
+    growth_limit: float = 2.0
+    growth_damping: float = 0.8
+    yearly_decay: float = 0.9
+    month_weight: float = 0.3
+
+
+def forecast_year(
+    silver: DataFrame, start: date, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """Twelve months from ``start``, a first of the month, for each brand that sold before it.
 
     Next to the forecast stand what was really sold and, as a baseline, the same month a year
-    earlier. Only sales dated before ``start`` reach the forecast.
+    earlier. All sales dated before ``start`` reach the forecast, and no others.
     """
-    age = F.col("months_ahead")
-    months = _brand_histories(silver, start).select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(11))).alias("months_ahead")
-    )
-    months = months.select(
-        "brand_nm",
-        F.add_months(F.lit(start), age).alias("month_start"),
-        _sold(age, "volume").alias("actual_volume"),
-        _sold(age - 12, "volume").alias("baseline_volume"),
-        _daily_rate(start, age - 12).alias("last_year"),
-        _daily_rate(start, age - 24).alias("year_before"),
-    )
-    return _project(months).select(
-        "brand_nm", "month_start", "actual_volume", "baseline_volume", "forecast_volume"
+    age, years_back = F.col("months_ahead"), F.col("years_back")
+    oldest = F.greatest(F.ceil(-F.col("first_month") / 12).cast("int"), F.lit(2))
+    years = (
+        _brand_histories(silver, start, settings)
+        .withColumn("years_back", F.explode(F.sequence(F.lit(2), oldest)))
+        .withColumn("months_ahead", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        .select(
+            "brand_nm",
+            years_back,
+            F.add_months(F.lit(start), age).alias("month_start"),
+            _sold(age, "volume").alias("actual_volume"),
+            _sold(age - 12, "volume").alias("baseline_volume"),
+            _daily_rate(start, age - 12).alias("last_year"),
+            _daily_rate(start, age - 12 * years_back).alias("earlier"),
+        )
     )
+    return _project(_blend_years(years, settings), settings).select(*_MONTH, "forecast_volume")
 
 
-def _brand_histories(silver: DataFrame, start: date) -> DataFrame:
-    """Per brand: its first month, and its totals from two years before ``start`` to one after."""
+def _brand_histories(silver: DataFrame, start: date, settings: ForecastSettings) -> DataFrame:
+    """Per brand: its first month, and its monthly totals up to a year after ``start``."""
     sales = countable_sales(silver, "brand_nm", "sale_date")
     limits = (
         sales.where(F.col("sale_date") < start)
         .groupBy("brand_nm")
-        .agg(cents(F.avg(F.abs("volume")) * ONE_OFF_LIMIT).alias("limit"))
+        .agg(cents(F.avg(F.abs("volume")) * settings.one_off_limit).alias("limit"))
     )
     month = F.col("month")
-    entry = F.when(month.between(-24, 11), F.struct(month, F.struct("volume", "regular_volume")))
+    entry = F.when(month < 12, F.struct(month, F.struct("volume", "regular_volume")))
     return (
         lookup(sales, measured(limits), ["brand_nm"], "inner")
         .groupBy("brand_nm", (month_index("sale_date") - month_index(F.lit(start))).alias("month"))
@@ -74,28 +91,36 @@ def _brand_histories(silver: DataFrame, start: date) -> DataFrame:
     )
 
 
-def _project(months: DataFrame) -> DataFrame:
-    brand = Window.partitionBy("brand_nm")
-    last_year, year_before = F.col("last_year"), F.col("year_before")
-    growth, rate = F.col("growth"), F.col("rate")
+def _blend_years(years: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Per brand and month: the ``rate`` of all years at the last one's level, and ``growth``."""
+    year = Window.partitionBy("brand_nm", "years_back")
+    last_year, earlier, scale = F.col("last_year"), F.col("earlier"), F.col("scale")
+    now = F.sum(F.when(earlier.isNotNull(), last_year)).over(year)
+    then = F.sum(earlier).over(year)
+    has_months = F.count_if(earlier != 0).over(year) >= settings.min_comparable_months
+    scaled = years.withColumn("scale", F.when(has_months & (then > 0), F.try_divide(now, then)))
+
+    decayed = F.pow(settings.yearly_decay, F.col("years_back") - 1)
+    weight = F.when((earlier * scale).isNotNull(), decayed)
+    weighted = last_year + F.zeroifnull(F.sum(weight * earlier * scale))
+    return scaled.groupBy(*_MONTH, last_year).agg(
+        (weighted / (1 + F.zeroifnull(F.sum(weight)))).alias("rate"),
+        F.max(F.when(F.col("years_back") == 2, scale)).alias("growth"),
+    )
 
-    now = F.sum(F.when(year_before.isNotNull(), last_year)).over(brand)
-    then = F.sum(year_before).over(brand)
-    is_comparable = (F.count(year_before).over(brand) >= MIN_COMPARABLE_MONTHS) & (then > 0)
-    bounded = _clamp(F.try_divide(now, then), F.lit(1 / GROWTH_LIMIT), F.lit(GROWTH_LIMIT))
-    # The earlier year only helps with the pattern, so it is scaled to the later one's level.
-    rescaled = F.when(is_comparable, year_before * F.try_divide(now, then))
-    pattern = F.coalesce((last_year + rescaled) / 2, last_year, F.avg(last_year).over(brand))
 
+def _project(months: DataFrame, settings: ForecastSettings) -> DataFrame:
+    brand, rate = Window.partitionBy("brand_nm"), F.col("rate")
+    limits = F.lit(1 / settings.growth_limit), F.lit(settings.growth_limit)
+    growth = F.pow(_clamp(F.coalesce("growth", F.lit(1.0)), *limits), settings.growth_damping)
     angle = F.month("month_start") * (2 * math.pi / 12)
     wave = F.avg(rate).over(brand)
     for component in (F.cos(angle), F.sin(angle)):
         wave += 2 * F.avg(rate * component).over(brand) * component
-    expected = (wave + MONTH_WEIGHT * (rate - wave)) * F.pow(growth, GROWTH_DAMPING)
+    expected = (wave + settings.month_weight * (rate - wave)) * growth
     volume = finite_or_null(expected * _days_in(F.col("month_start")))
-    fitted = {"growth": F.when(is_comparable, bounded).otherwise(1.0), "rate": pattern}
-    forecast = cents(F.greatest(volume, F.lit(0.0)))
-    return months.withColumns(fitted).withColumn("forecast_volume", forecast)
+    filled = months.withColumn("rate", F.coalesce(rate, F.avg("last_year").over(brand)))
+    return filled.withColumn("forecast_volume", cents(F.greatest(volume, F.lit(0.0))))
 
 
 def _sold(month: Column, measure: str) -> Column:

@@ -53,6 +53,18 @@ def test_later_sales_never_change_a_forecast(spark, sample_dir):
     assert_rows(forecast_year(silver, START).drop("actual_volume"), rows_of(past_only))
 
 
+def test_the_season_of_a_third_year_moves_the_forecast(spark):
+    def july_forecast(july_2021: float) -> float:
+        months = [date(year, month, 1) for year in (2021, 2022, 2023) for month in range(1, 13)]
+        volumes = dict.fromkeys(months, 100.0) | {date(2021, 7, 1): july_2021}
+        sales = (silver_sale(sale_date=day, volume=volume) for day, volume in volumes.items())
+        forecast = forecast_year(silver_frame(spark, *sales), START)
+        return forecast.where("month(month_start) = 7").first().forecast_volume
+
+    assert july_forecast(100.0) == pytest.approx(100, rel=0.03)
+    assert july_forecast(400.0) > 120
+
+
 def test_segments_are_tight_and_each_brand_is_in_its_nearest(spark, large_dir):
     mix = run_sql(
         large_dir,
