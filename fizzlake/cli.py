@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fizzlake.commands import COMMANDS, CommandFailed
 from fizzlake.lake import DEFAULT_DATABASE, Lake
 from fizzlake.session import build_session
+from fizzlake.sources.storage import temporary_stages
 
 PREVIEW_ROWS = 50
 
 OPTION_HELP = {
+    "archive": "the table of landed files with their bodies",
     "bronze": "the raw rows to read; the lake's own bronze if left out",
     "channels": "the channel file, as CSV or Parquet",
     "control": "the control items, as JSON or Parquet",
@@ -30,6 +32,7 @@ OPTION_HELP = {
     "name": "its name, as listed in docs/queries.md",
     "null_safe": "give nulls members of their own, so that no fact has a null key",
     "output": "the folder to write to",
+    "requests": "the table of stored run requests",
     "run_id": "names the run, so that a later attempt can resume it",
     "sales": "a tab-separated sales file, or a bronze table",
     "silver": "the silver table; the lake's own if left out",
@@ -50,14 +53,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if "lake" in options:
         target = Lake(spark, options.pop("lake"), options.pop("database"))
     try:
-        result = command(target, **options)
+        with temporary_stages(spark):
+            _show(command(target, **options))
     except (CommandFailed, FileExistsError, FileNotFoundError) as failure:
         print(failure, file=sys.stderr)
         return 1
-    if isinstance(result, DataFrame):
-        result.show(PREVIEW_ROWS, truncate=60)
-    else:
-        print(result)
     return 0
 
 
@@ -70,6 +70,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _show(result: object) -> None:
+    if isinstance(result, DataFrame):
+        result.show(PREVIEW_ROWS, truncate=60)
+    else:
+        print(result)
+
+
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     target, *parameters = inspect.signature(command).parameters.values()
     parser.set_defaults(command=command)

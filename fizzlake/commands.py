@@ -6,6 +6,7 @@ command's options and its docstring is the help text.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fizzlake.control.config import read_control
 from fizzlake.control.status import STATUS_COLUMNS, upsert_status
@@ -23,11 +24,13 @@ from fizzlake.plans.all_feeds import run_all_feeds
 from fizzlake.plans.medallion import MedallionRun
 from fizzlake.plans.rebuild import Rebuild
 from fizzlake.plans.requests import Outcome, RequestProcessor
+from fizzlake.plans.triggered import TriggeredIngest
+from fizzlake.plans.withdrawal import Withdrawal
 from fizzlake.quality import gates
 from fizzlake.registry import all_queries
 from fizzlake.reports.answers import answer_from_product_star, answer_from_raw
 from fizzlake.reports.warehouse import register_answer_views
-from fizzlake.schemas import SALES_FEED
+from fizzlake.schemas import SALES_BRONZE, SALES_FEED, SALES_SILVER
 from fizzlake.silver import maintenance
 from fizzlake.silver.channels import channel_lookup, run_channel_load
 from fizzlake.silver.cleaning import clean_sales
@@ -40,6 +43,9 @@ from fizzlake.silver.job import (
     run_bronze_to_silver,
     sales_silver,
 )
+from fizzlake.sources.bookmark import Source
+from fizzlake.sources.tables import Table
+from fizzlake.streaming.landing import LandingStream
 from fizzlake.streaming.layers import BronzeStream, GoldStream, SilverStream
 from fizzlake.streaming.monitoring import DailyQuality, LatestRunStatus, RunRequestStream
 from fizzlake.streaming.totals import BrandMonthTotals, TopTradeGroups
@@ -71,6 +77,26 @@ def run(lake: Lake, landing: str, control: str, channels: str) -> DataFrame:
     return outcomes.groupBy("status", "stopped_at").count()
 
 
+def watch(
+    lake: Lake, landing: str, control: str, channels: str, interval: str | None = None
+) -> DataFrame:
+    """Watch the landing folders as a stream, and take each new sales file to gold like 'run'."""
+    job = LandingStream(lake, landing, read_control(lake.spark, control), _lookup(lake, channels))
+    job.watch(interval)
+    return job.medallion.file_runs.read().groupBy("status", "stopped_at").count()
+
+
+def withdraw(lake: Lake) -> int:
+    """Remove the sales of files that a newer version has replaced from what 'run' published."""
+    return Withdrawal(lake).run()
+
+
+def ingest_requested(lake: Lake, requests: str, archive: str, control: str) -> int:
+    """Load the archived files that open run requests name into their feeds' bronze tables."""
+    items = read_control(lake.spark, control)
+    return TriggeredIngest(lake).run(lake.read(requests), lake.read(archive), items)
+
+
 def request(
     lake: Lake,
     table_name: str,
@@ -80,7 +106,7 @@ def request(
     channels: str,
     size_mb: float | None = None,
 ) -> Outcome:
-    """Process one sales feed into one layer, and hold it to its own rules."""
+    """Build one layer of one feed, and publish it if it meets the feed's own rules."""
     items = read_control(lake.spark, control)
     processor = RequestProcessor(lake, landing, items, _lookup(lake, channels))
     outcome = processor.process(table_name, size_mb, layer.capitalize())
@@ -101,7 +127,7 @@ def ingest(lake: Lake, landing: str, feed: str | None = None) -> int:
 
 def crawl(lake: Lake, landing: str) -> DataFrame:
     """Infer every feed's schema from its landed files and register it in the catalog."""
-    return feeds.crawl(lake, LandingZone(lake.spark, landing).lines(F.lit(True)))
+    return feeds.crawl(lake, LandingZone(lake.spark, landing).lines(F.lit(True), by_feed=True))
 
 
 def load_channels(lake: Lake, landing: str) -> DataFrame:
@@ -119,7 +145,7 @@ def load_feed(
 
 def load_all_feeds(lake: Lake, landing: str, control: str) -> DataFrame:
     """Load every feed that has landed files into its own silver table."""
-    lines = LandingZone(lake.spark, landing).lines(F.lit(True))
+    lines = LandingZone(lake.spark, landing).lines(F.lit(True), by_feed=True)
     return run_all_feeds(lake, lines, read_control(lake.spark, control))
 
 
@@ -136,8 +162,13 @@ def build_silver(
 
 
 def append_silver(lake: Lake, channels: str, bronze: str | None = None) -> LoadCounts:
-    """Clean the bronze deliveries that the bookmark doesn't list yet into incremental silver."""
-    return IncrementalSilver(lake).run(_raw_sales(lake, bronze), _lookup(lake, channels))
+    """Clean the bronze files that the bookmark doesn't list yet into incremental silver."""
+    if bronze:
+        source = _stored(lake, bronze, SALES_BRONZE)
+    else:
+        ingested = _ingested(lake)
+        source = Source(ingested.rows.whole, ingested.batch_count())
+    return IncrementalSilver(lake).run(source, _lookup(lake, channels))
 
 
 def merge_silver(lake: Lake, channels: str, bronze: str | None = None) -> DataFrame:
@@ -178,8 +209,8 @@ def build_gold(
 
 def append_gold(lake: Lake, silver: str | None = None) -> int:
     """Add newly processed rows of incremental silver to a star that keeps its keys."""
-    rows = lake.read(silver) if silver else IncrementalSilver(lake).finished_rows()
-    return IncrementalGold(lake).run(rows)
+    source = _stored(lake, silver, SALES_SILVER) if silver else IncrementalSilver(lake).finished()
+    return IncrementalGold(lake).run(source)
 
 
 def publish_gold(lake: Lake, silver: str | None = None) -> int:
@@ -278,12 +309,21 @@ def _lookup(lake: Lake, channels: str) -> DataFrame:
 
 
 def _raw_sales(lake: Lake, bronze: str | None) -> DataFrame:
-    if bronze:
-        return read_raw_sales(lake.spark, bronze)
+    return read_raw_sales(lake.spark, bronze) if bronze else _ingested(lake).finished_rows()
+
+
+def _ingested(lake: Lake) -> SalesBronze:
     ingested = SalesBronze(lake)
     if not ingested.rows.whole.exists():
         raise CommandFailed("Nothing has been ingested into this lake yet")
-    return ingested.finished_rows()
+    return ingested
+
+
+def _stored(lake: Lake, folder: str, schema: StructType) -> Source:
+    table = Table(lake.spark, folder, schema)
+    if not table.exists():
+        raise CommandFailed(f"There is no Parquet table at {folder}")
+    return Source(table)
 
 
 def _silver_sales(lake: Lake, silver: str | None) -> DataFrame:
@@ -292,6 +332,9 @@ def _silver_sales(lake: Lake, silver: str | None) -> DataFrame:
 
 COMMANDS = (
     run,
+    watch,
+    withdraw,
+    ingest_requested,
     request,
     rebuild,
     ingest,

@@ -115,6 +115,15 @@ def answer_from_raw(raw_sales: DataFrame, channel_groups: DataFrame, folder: str
     return save_answers(answer_all(sales, ["month_period"]), folder)
 
 
+def monthly_range(answers: DataFrame) -> DataFrame:
+    """The lowest and highest total and the last month of the monthly answer, to scale its chart."""
+    return answers.where(F.col("question") == "brand_month").agg(
+        F.min("total_volume").alias("min_volume"),
+        F.max("total_volume").alias("max_volume"),
+        F.max("sale_month").alias("max_month"),
+    )
+
+
 def _rounded(sums: DataFrame, *labels: str) -> DataFrame:
     """A label has exactly one member, so sums per member need no second aggregation."""
     labelled = with_report_names(sums).where(all_present(*labels))

@@ -38,6 +38,11 @@ def stored_star_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answer_from_product_star(star, lake.path("answers"))
 
 
+def monthly_answer_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range of the saved monthly brand answer, over all brands and years."""
+    return answers.monthly_range(stored_star_answers(spark, data_dir))
+
+
 def direct_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three business questions, answered from uncleaned raw sales and saved."""
     return answers.answer_from_raw(

@@ -1,5 +1,6 @@
 """Every ready-made query on usual, awkward and empty data, held against its SQL specification."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -33,6 +34,8 @@ def results(request, spark):
     """The selected cases' queries, started side by side because each leaves most cores idle."""
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [item.callspec.params for item in selected]
+    if "TEST_DATA_DIR" not in os.environ:
+        cases = [case for case in cases if case["folder"] != "sample_dir"]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["folder"]): pool.submit(
@@ -48,6 +51,7 @@ def results(request, spark):
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_query_gives_the_specified_rows(request, results, name, folder):
+    data_dir = request.getfixturevalue(folder)
     found = results[name, folder].result()
     if "sales_id" in found.column_names:
         assert len(found["sales_id"].drop_null().unique()) == found.num_rows
@@ -55,4 +59,4 @@ def test_query_gives_the_specified_rows(request, results, name, folder):
         assert found.num_rows > 0 or folder == "empty_dir"
     else:
         fixed = found.drop_columns(FREE_COLUMNS.get(name, []))
-        assert_matches_sql(fixed, request.getfixturevalue(folder), spec_sql(name))
+        assert_matches_sql(fixed, data_dir, spec_sql(name))
