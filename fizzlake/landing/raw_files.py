@@ -15,7 +15,6 @@ from fizzlake.landing.parsing import SALES_MARK, accepted_records, rejects
 from fizzlake.landing.zone import parse_stored_files
 from fizzlake.operators.numbering import number_rows
 from fizzlake.schemas import CHANNEL_COLUMNS, CHANNEL_GROUPS, SALES_BRONZE, SALES_COLUMNS
-from fizzlake.sources.storage import materialize
 
 TEXT_SUFFIXES = tuple(
     text + packed for text in (".csv", ".tsv", ".txt") for packed in ("", ".gz", ".zst")
@@ -40,8 +39,8 @@ def read_channel_groups(spark: SparkSession, path: str) -> DataFrame:
     if not path.lower().endswith(TEXT_SUFFIXES):
         return spark.read.schema(CHANNEL_GROUPS).parquet(path)
     lines = _read_text(spark, path, "channels", CHANNEL_COLUMNS)
-    # Stored, the lookup is planned by its true size.
-    return materialize(lines.withColumnRenamed("row_no", "line_no").select(*CHANNEL_GROUPS.names))
+    numbered = number_rows(lines.select("row_no", *CHANNEL_COLUMNS), ["row_no"], "line_no")
+    return numbered.select(*CHANNEL_GROUPS.names)
 
 
 def _read_text(spark: SparkSession, path: str, feed: str, columns: Sequence[str]) -> DataFrame:
