@@ -76,7 +76,7 @@ def feed_columns(records: DataFrame) -> DataFrame:
 def as_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records' values as text columns; null where a file lacks one."""
     values = (f"record[{sql_text(name)}] AS {sql_identifier(name)}" for name in columns)
-    return records.selectExpr(*values)
+    return records.where(~F.col("is_header")).selectExpr(*values)
 
 
 def infer_schemas(records: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """A year-ahead forecast per brand: a smoothed seasonal pattern times damped yearly growth.
 
-The model has a closed form, so all brands are fitted at once by aggregates over twelve rows for each
-of their years. It works on sales per day, which keeps short months from looking like weak ones.
+The model has a closed form, so all brands are fitted at once by aggregates over twelve rows a
+year. It works on sales per day, which keeps short months from looking like weak ones.
 """
 
 import math

@@ -32,9 +32,8 @@ def run_all_feeds(lake: Lake, lines: DataFrame, control: DataFrame) -> DataFrame
     feeds = materialize(feed_columns(stored))
 
     def load(feed: Row) -> tuple[str, int, str | None]:
-        of_feed = (F.col("table_name") == feed.table_name) & ~F.col("is_header")
         try:
-            raw = as_columns(stored.where(of_feed), feed.columns)
+            raw = as_columns(stored.where(F.col("table_name") == feed.table_name), feed.columns)
             _, record_count = write_feed(lake, feed, raw, JOB_NAME)
             return feed.table_name, record_count, None
         except Exception as error:

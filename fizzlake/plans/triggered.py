@@ -63,8 +63,9 @@ class TriggeredIngest:
 
         files = bronze.files.read().join(file_ids, "file_id", "semi")
         batch_ids = files.agg(F.collect_set(BATCH_ID)).first()[0]
-        counts = bronze.records_of_batches(batch_ids).where("NOT is_header").groupBy("file_id")
-        return materialize(files.select("file_id", "reason").join(counts.count(), "file_id", "left"))
+        records = bronze.records_of_batches(batch_ids).where("NOT is_header")
+        counts = records.groupBy("file_id").count()
+        return materialize(files.select("file_id", "reason").join(counts, "file_id", "left"))
 
 
 def with_requested_file(requests: DataFrame, archive: DataFrame) -> DataFrame:

@@ -21,7 +21,16 @@ from fizzlake.sources.journal import Journal
 from fizzlake.sources.run_log import RunLog
 from fizzlake.sources.tables import Table
 from fizzlake.specs import spec_sql
-from tests.rows import bronze_frame, frame, landed, raw_sale, sales_file, sales_line, write_files
+from tests.rows import (
+    bronze_frame,
+    frame,
+    landed,
+    raw_sale,
+    sales_file,
+    sales_line,
+    utc,
+    write_files,
+)
 from tests.support import (
     INTERRUPTION,
     assert_matches_sql,

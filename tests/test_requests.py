@@ -68,7 +68,7 @@ def test_a_failed_check_publishes_nothing_and_stops_the_rest(lake, processor, tm
     assert_rows(broken, [('IsComplete "fill"',)])
 
 
-def test_sales_follow_their_settings_and_a_bad_file_leaves_gold_as_it_was(lake, processor, tmp_path):
+def test_sales_follow_their_settings_and_a_bad_file_leaves_gold_alone(lake, processor, tmp_path):
     sales = processor({"table_name": "sales_eu", "quality_rules": {"remove_duplicates": False}})
     write_files(tmp_path, {"sales_eu/a.tsv": sales_file(sales_line(), sales_line())})
     assert [sales.process("sales_eu", 1, layer).message for layer in LAYERS] == [None] * 3

@@ -118,7 +118,7 @@ def test_a_failure_in_the_middle_of_the_write_leaves_silver_as_it_was(lake, run_
 
 
 def test_any_text_survives_as_a_partition_and_unknown_partitions_are_logged(lake, caplog):
-    texts = [(text,) for text in (None, "", "A", "x" * 3000, "a/../b", "__HIVE_DEFAULT_PARTITION__")]
+    texts = list(zip([None, "", "A", "x" * 3000, "a/../b", "__HIVE_DEFAULT_PARTITION__"]))
     item = {"table_name": "depot", "partition_columns": ["pack", "year"], "silver_path": "../s/"}
     control = frame(lake.spark, [item], CONTROL_ITEMS)
     silver = run_configured_load(lake, "depot", frame(lake.spark, texts, "pack string"), control)

@@ -61,7 +61,7 @@ TABLES = {
         {"table_name": "depot", "data_quality_rules": {"bronze": [*RULES, None, "Fresh"]}},
         {
             "table_name": "sales_eu",
-            "quality_rules": {"remove_duplicates": False, "critical_columns": ["B", None, "a", "b"]},
+            "quality_rules": {"remove_duplicates": False, "critical_columns": [None, *"Bab"]},
             "partition_keys": [],
             "partition_columns": ["ignored"],
             "schema_mapping": mapping(("a", "date")),
