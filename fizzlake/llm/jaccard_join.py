@@ -85,18 +85,15 @@ class JaccardJoin:
         kept = once.join(firsts.select("doc_id").distinct(), "doc_id", "semi")
         return bring_back(kept, documents)
 
-    def link_families(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """From ``shared_tokens``: each set's ``family``, and the pairs of families that link."""
-        members = materialize(self._form_families(self._linkable(sets)))
-        return members, self._verify(self._candidates(members), members)
-
     @property
     def _threshold(self) -> Threshold:
         return Threshold.of(self.similarity)
 
     def _name_sets(self, texts: DataFrame, survey: DataFrame) -> DataFrame:
         """The ``component_id`` of each distinct set."""
-        members, links = self.link_families(shared_tokens(texts, survey, self.width))
+        linkable = self._linkable(shared_tokens(texts, survey, self.width))
+        members = materialize(self._form_families(linkable))
+        links = self._verify(self._candidates(members), members)
         roots = component_roots(links).withColumnRenamed("node", "family")
         rooted = lookup(members.select(*SET_KEY, "family"), roots, ["family"])
         first_ids = survey.groupBy(*SET_KEY).agg(F.min("doc_id").alias("first_id"))

@@ -9,9 +9,9 @@ A shard is one ``.npz`` file. A segment is a piece of a document, or the padding
 """
 
 import math
-import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zipfile import ZIP_DEFLATED, ZIP_STORED, ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +101,7 @@ def _pack(pieces: pa.Table, layout: ShardLayout, id_type: str) -> dict[str, np.n
     capacity = layout.capacity
     rows, offsets, loads = best_fit_decreasing(pieces["length"].to_numpy(), capacity)
     padded_rows = np.flatnonzero(loads < capacity)
-    begins = np.concatenate([rows * capacity + offsets, padded_rows * capacity + loads[padded_rows]])
+    begins = np.append(rows * capacity + offsets, padded_rows * capacity + loads[padded_rows])
     order = np.argsort(begins)
     bounds = np.append(begins[order], len(loads) * capacity)
 
@@ -128,9 +128,9 @@ def _pack(pieces: pa.Table, layout: ShardLayout, id_type: str) -> dict[str, np.n
 
 def _save(path: str, arrays: dict[str, np.ndarray]) -> None:
     """Ids hardly compress and are stored as they are; positions shrink to almost nothing."""
-    with create_file(path) as file, zipfile.ZipFile(file, "w", compresslevel=1) as archive:
+    with create_file(path) as file, ZipFile(file, "w", compresslevel=1) as archive:
         for name, array in arrays.items():
-            archive.compression = zipfile.ZIP_STORED if name == "input_ids" else zipfile.ZIP_DEFLATED
+            archive.compression = ZIP_STORED if name == "input_ids" else ZIP_DEFLATED
             with archive.open(f"{name}.npy", "w", force_zip64=True) as member:
                 np.save(member, array)
 

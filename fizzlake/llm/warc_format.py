@@ -147,7 +147,7 @@ def create_archive(path: str, date: str) -> Iterator[ArchiveWriter]:
 
 
 def read_archive(path: str) -> Iterator[Record]:
-    """Stream the records of a plain or gzipped archive, but for its warcinfo. Damage is an error."""
+    """Stream a plain or gzipped archive's records, but for its warcinfo. Damage is an error."""
     with open_file(path) as file:
         stream = io.BufferedReader(file, 1 << 20)
         if stream.peek(2).startswith(_GZIP_MAGIC):

@@ -68,7 +68,8 @@ def test_shards_hold_every_id_with_segments_and_positions(spark, tokenizer, libr
         ids, positions = shard["input_ids"], shard["position_ids"]
         assert ids.dtype == np.uint16 and ids.shape == positions.shape == (len(ids), 100)
         assert set(range(0, ids.size + 1, 100)) <= set(shard["cu_seqlens"])
-        for piece, (start, stop) in zip(shard["pieces"], pairwise(shard["cu_seqlens"]), strict=True):
+        segments = zip(shard["pieces"], pairwise(shard["cu_seqlens"]), strict=True)
+        for piece, (start, stop) in segments:
             assert positions.flat[start:stop].tolist() == list(range(stop - start))
             assert piece != PADDING or set(ids.flat[start:stop]) == {LAYOUT.pad_id}
 
