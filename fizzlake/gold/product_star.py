@@ -26,7 +26,7 @@ from fizzlake.session import map_concurrently
 from fizzlake.silver.channels import complete_mappings
 from fizzlake.silver.cleaning import kept_sales, typed, typed_if_usable
 from fizzlake.sources.delimited import read_delimited, write_delimited
-from fizzlake.sources.storage import materialize
+from fizzlake.sources.storage import materialize, temporary_stages
 
 _log = logging.getLogger(__name__)
 
@@ -79,6 +79,31 @@ class ProductStar:
 
     def build(self, bronze: DataFrame, channel_groups: DataFrame) -> FactCounts:
         """Clean raw sales and the channel file and overwrite all five tables."""
+        with temporary_stages(self.spark):
+            return self._write_tables(bronze, channel_groups)
+
+    def facts(self) -> DataFrame:
+        return read_delimited(self.spark, f"{self.folder}/fact_sales", PRODUCT_FACTS)
+
+    def dimension(self, dimension: ProductStarDimension) -> DataFrame:
+        return read_delimited(self.spark, f"{self.folder}/dim_{dimension.name}", dimension.schema)
+
+    def channel_usage(self) -> DataFrame:
+        """The channel dimension with each member's facts: none if it is unsold or not the first."""
+        usage = self.facts().groupBy(CHANNELS.id).agg(
+            F.count("*").alias("fact_rows"), total("volume").alias("total_volume")
+        )
+        members = self.dimension(CHANNELS).join(usage, CHANNELS.id, "left")
+        return members.fillna(0, ["fact_rows", "total_volume"])
+
+    def wide(self) -> DataFrame:
+        """Every stored fact with the columns of its four members."""
+        facts = rows = self.facts()
+        for dimension in _DIMENSIONS:
+            rows = lookup(rows, self.dimension(dimension), [dimension.id], keys_from=facts)
+        return rows
+
+    def _write_tables(self, bronze: DataFrame, channel_groups: DataFrame) -> FactCounts:
         sold = _first_appearances(bronze)
 
         def write_dimension(dimension: ProductStarDimension) -> DataFrame:
@@ -109,27 +134,6 @@ class ProductStar:
             _log.warning("%d facts have a negative volume and were kept", written.negative_facts)
         return written
 
-    def facts(self) -> DataFrame:
-        return read_delimited(self.spark, f"{self.folder}/fact_sales", PRODUCT_FACTS)
-
-    def dimension(self, dimension: ProductStarDimension) -> DataFrame:
-        return read_delimited(self.spark, f"{self.folder}/dim_{dimension.name}", dimension.schema)
-
-    def channel_usage(self) -> DataFrame:
-        """The channel dimension with each member's facts: none if it is unsold or not the first."""
-        usage = self.facts().groupBy(CHANNELS.id).agg(
-            F.count("*").alias("fact_rows"), total("volume").alias("total_volume")
-        )
-        members = self.dimension(CHANNELS).join(usage, CHANNELS.id, "left")
-        return members.fillna(0, ["fact_rows", "total_volume"])
-
-    def wide(self) -> DataFrame:
-        """Every stored fact with the columns of its four members."""
-        facts = rows = self.facts()
-        for dimension in _DIMENSIONS:
-            rows = lookup(rows, self.dimension(dimension), [dimension.id], keys_from=facts)
-        return rows
-
 
 def _first_appearances(bronze: DataFrame) -> dict[ProductStarDimension, DataFrame]:
     """The sold dates, products and locations with their lowest ``row_id``, from one scan.

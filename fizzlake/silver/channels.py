@@ -20,7 +20,7 @@ from fizzlake.schemas import (
     TRADE_TYPE,
     struct,
 )
-from fizzlake.sources.storage import materialize
+from fizzlake.sources.storage import materialize, temporary_stages
 from fizzlake.sources.tables import Table
 from fizzlake.sources.versions import VersionedTable
 
@@ -51,7 +51,7 @@ def landed_mappings(lines: DataFrame) -> DataFrame:
 def run_channel_load(lake: Lake, landing_path: str, table_name: str = CHANNEL_FEED) -> Table:
     """Rebuild and register the silver table of all distinct mappings that have landed."""
     silver = lake.table("silver/channels", SILVER_CHANNELS)
-    with lake.run_log.tracking(table_name, "silver") as run:
+    with lake.run_log.tracking(table_name, "silver") as run, temporary_stages(lake.spark):
         lines = LandingZone(lake.spark, landing_path).lines(F.col("table_name") == table_name)
         mappings = (
             landed_mappings(lines)

@@ -13,7 +13,7 @@ from fizzlake.operators.joins import lookup
 from fizzlake.schemas import CHANNEL, MONTH_PARTITIONS, SALE_IDENTITY, TRADE_GROUP
 from fizzlake.silver.cleaning import clean_sales
 from fizzlake.silver.lineage import stamp_sales
-from fizzlake.sources.storage import materialize
+from fizzlake.sources.storage import materialize, materialize_result
 from fizzlake.sources.tables import Table
 
 
@@ -47,26 +47,7 @@ def merge_sales(silver: Table, incoming: DataFrame) -> DataFrame:
     The merge only ever adds files. Stopping it loses no stored row, and running it again inserts
     just what is still missing.
     """
-    before = silver.read()
-    incoming = materialize(stamp_sales(incoming, "silver_late_merge").select(*silver.schema.names))
-    silver.append(_not_stored(incoming, silver.read_partitions_of(incoming)))
-
-    # ``before`` lists the files that the table had when it was opened, so it still counts those.
-    counted = (
-        silver.read()
-        .select(*MONTH_PARTITIONS, F.lit("after").alias("source"), "volume")
-        .union(before.select(*MONTH_PARTITIONS, F.lit("before"), F.lit(None)))
-        .union(incoming.select(*MONTH_PARTITIONS, F.lit("incoming"), F.lit(None)))
-    )
-    stored, offered, merged = (
-        F.count_if(F.col("source") == source) for source in ("before", "incoming", "after")
-    )
-    return counted.groupBy(*MONTH_PARTITIONS).agg(
-        stored.alias("stored_rows"),
-        (merged - stored).alias("inserted_rows"),
-        (offered - (merged - stored)).alias("skipped_rows"),
-        total(finite_or_null("volume")).alias("total_volume"),
-    )
+    return materialize_result(silver.spark, lambda: _merge(silver, incoming))
 
 
 def backfill_trade_groups(silver: Table, channels: DataFrame) -> DataFrame:
@@ -92,6 +73,29 @@ def backfill_trade_groups(silver: Table, channels: DataFrame) -> DataFrame:
     )
 
 
+def _merge(silver: Table, incoming: DataFrame) -> DataFrame:
+    before = silver.read()
+    incoming = materialize(stamp_sales(incoming, "silver_late_merge").select(*silver.schema.names))
+    silver.append(_not_stored(incoming, silver.read_partitions_of(incoming)))
+
+    # ``before`` lists the files that the table had when it was opened, so it still counts those.
+    counted = (
+        silver.read()
+        .select(*MONTH_PARTITIONS, F.lit("after").alias("source"), "volume")
+        .union(before.select(*MONTH_PARTITIONS, F.lit("before"), F.lit(None)))
+        .union(incoming.select(*MONTH_PARTITIONS, F.lit("incoming"), F.lit(None)))
+    )
+    stored, offered, merged = (
+        F.count_if(F.col("source") == source) for source in ("before", "incoming", "after")
+    )
+    return counted.groupBy(*MONTH_PARTITIONS).agg(
+        stored.alias("stored_rows"),
+        (merged - stored).alias("inserted_rows"),
+        (offered - (merged - stored)).alias("skipped_rows"),
+        total(finite_or_null("volume")).alias("total_volume"),
+    )
+
+
 def _not_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Most sales are newer than any stored one; only the late ones have to be compared."""
     last_stored_day = stored.agg(F.max(F.unix_date("sale_date"))).first()[0]

@@ -4,10 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from fizzlake.cli import main
-from fizzlake.schemas import SALES_TEXT
+from fizzlake.schemas import LANDING_FILES, SALES_TEXT
 from fizzlake.sources.bookmark import Bookmark
 from fizzlake.sources.journal import Journal
-from tests.rows import arrow_table, raw_sale, sales_file, sales_line, write_files
+from tests.rows import arrow_table, landed, raw_sale, sales_file, sales_line, write_files
 from tests.support import assert_rows, interrupted_at
 
 CHANNEL_FILE = "TRADE_CHNL_DESC,TRADE_GROUP_DESC,TRADE_TYPE_DESC\r\nKIOSK,ON THE GO,SOFT ONLY\r\n"
@@ -45,6 +45,23 @@ def test_one_run_from_landing_to_the_answers(lake, command, capsys):
     assert "sales_data|completed|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_watched_folder_and_the_withdrawal_of_a_corrected_file(lake, command, tmp_path):
+    command("watch LAKE LANDING CONTROL CHANNELS")
+    write_files(tmp_path, {"landing/sales_data/march.tsv": sales_file(sales_line(volume="7"))})
+    command("run LAKE LANDING CONTROL CHANNELS")
+    command("withdraw LAKE")
+    assert_rows(lake.catalog.read("top_trade_groups"), [("NORTH", "ON THE GO", 7.0)])
+
+
+def test_requested_files_are_ingested_from_the_archive(lake, command, tmp_path):
+    pq.write_table(arrow_table([landed(1, SALES_FILE)], LANDING_FILES), tmp_path / "archive")
+    request = "SELECT 1L event_id, 'sales_data' table_name, 'sales_data/export_1.csv' object_key"
+    lake.spark.sql(f"{request}, now() event_time").write.parquet(f"{tmp_path}/requests")
+    tables = f"--requests {tmp_path}/requests --archive {tmp_path}/archive"
+    command(f"ingest-requested LAKE CONTROL {tables}")
+    assert lake.read(lake.path("bronze/feeds/sales_data")).where("NOT is_header").count() == 3
+
+
 def test_layer_by_layer_with_checks(lake, command):
     command("ingest LAKE LANDING")
     command("check LAKE --layer bronze")
