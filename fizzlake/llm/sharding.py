@@ -2,7 +2,7 @@
 
 Each node is split at the weighted median of its widest dimension, so every shard is a box in the
 metadata and holds rows that are alike. Medians are exact. They are found for all nodes of a level
-together, by histograms that close in on them; the driver holds a few numbers per node.
+together, by histograms that close in on them; a few numbers per node are collected.
 """
 
 import math

@@ -18,6 +18,9 @@ from fizzlake.llm.columns import id_and_text, with_doc_id
 
 # A tokenizer.json spells these bytes as themselves, and all others as characters from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# The same matches, but white space is taken in strides: tiktoken's regex engine would overflow its
+# stack on a run of a million blanks.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{256}(?=\s\s))*\s+(?!\S)")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -37,7 +40,7 @@ class ByteLevelTokenizer:
 
     @classmethod
     def from_file(cls, path: str) -> "ByteLevelTokenizer":
-        """Read a tokenizer.json of the GPT-2 kind. Only the driver needs the file."""
+        """Read a tokenizer.json of the GPT-2 kind. Executors don't need the file."""
         config = json.loads(Path(path).read_text(encoding="utf-8"))
         model, splitter = config["model"], config["pre_tokenizer"] or {}
         plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
@@ -66,7 +69,7 @@ class ByteLevelTokenizer:
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
+            "byte_level", pat_str=_STRIDING_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
         )
 
     @cached_property

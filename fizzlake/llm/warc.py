@@ -172,8 +172,8 @@ def _planned_revisits(headers: DataFrame, min_payload_bytes: int) -> DataFrame:
     referring = headers.where(large | (F.col("record_type") == "revisit"))
     elsewhere = F.struct("path", "record_no") != F.struct("original.path", "original.record_no")
     revisits = lookup(referring, originals, ["payload_digest"], "inner").where(elsewhere)
-    reference = F.struct("record_no", "original.record_id", "original.url", "original.date")
-    return revisits.groupBy("path").agg(F.collect_list(reference).alias("revisits"))
+    pointer = F.struct("record_no", "original.record_id", "original.url", "original.date")
+    return revisits.groupBy("path").agg(F.collect_list(pointer).alias("revisits"))
 
 
 def _write_archive(

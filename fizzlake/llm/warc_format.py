@@ -123,7 +123,7 @@ class ArchiveWriter:
         self._append(Record(fields, b"software: fizzlake\r\nformat: WARC File Format 1.1\r\n"), {})
 
     def write(self, record: Record) -> None:
-        """A record keeps its id, so that references to it stay valid."""
+        """A record keeps its id, so that its revisits still find it."""
         record_id = record.field("WARC-Record-ID") or self._new_id(self.records)
         self._append(record, {"WARC-Record-ID": record_id, "WARC-Warcinfo-ID": self._info_id})
         self.records += 1

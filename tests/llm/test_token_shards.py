@@ -31,6 +31,12 @@ def test_encoding_by_chunks_equals_the_library(tokenizer, library_ids, texts):
     assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 
 
+@pytest.mark.parametrize("blanks", [255, 256, 257, 258, 513, 1_100_000])
+def test_a_long_run_of_white_space_is_split_like_a_short_one(tokenizer, library_ids, blanks):
+    text = "a" + "\n" * blanks + "b" + "\n" * (blanks % 1000)
+    assert tokenizer.encode(pa.array([text])).values.to_numpy().tolist() == library_ids(text)
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteLevelTokenizer.from_file(vocabulary_path("word_bpe_49k.json"))
