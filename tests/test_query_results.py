@@ -25,6 +25,7 @@ WITHOUT_SQL = {
 FREE_COLUMNS = {
     "silver_to_gold": ["sales_id"],
     "stream_gold_star": ["sales_id"],
+    "stream_landing_to_gold": ["sales_id"],
     "silver_lineage_flags": ["processed_timestamp"],
 }
 
