@@ -11,14 +11,16 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 8 * 1024 * 1024
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks by the size of their ``text`` column. No text is ever cut."""
     for batch in batches:
-        for start, stop in block_bounds(batch["text"]):
+        for start, stop in block_bounds(batch["text"], block_bytes):
             yield batch[start:stop]
 
 
-def block_bounds(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+def block_bounds(texts: pa.Array, block_bytes: int) -> Iterator[tuple[int, int]]:
     """The first and past-the-last row of each block of texts."""
     blocks = np.cumsum(pc.binary_length(texts).to_numpy()) // block_bytes
     return pairwise(run_offsets(blocks).tolist())

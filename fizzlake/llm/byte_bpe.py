@@ -14,6 +14,7 @@ from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -33,6 +34,8 @@ _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 # Spark searches a map key by key, so the rank map is an array of maps of about this size.
 _PAIRS_PER_BUCKET = 2
+# The JVM holds all ids of a block at once, so blocks are smaller here than elsewhere.
+_ROW_TEXT_BYTES = 3 * 1024 * 1024
 
 _WORD = regex.compile(SPLIT_PATTERN)
 
@@ -54,7 +57,7 @@ class ByteBpe:
         documents: DataFrame,
         id_column: str = "doc_id",
         text_column: str = "text",
-        shared_word_bytes: int = 16 * 1024 * 1024,
+        shared_word_bytes: int = 6 * 1024 * 1024,
     ) -> DataFrame:
         """For every row: ``doc_id``, and the ``ids`` of its whole text without special tokens.
 
@@ -72,7 +75,7 @@ class ByteBpe:
         shared = spark.sparkContext.broadcast(folded.combine_chunks())
 
         def split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches):
+            for block in text_blocks(batches, _ROW_TEXT_BYTES):
                 yield _block_row(block, shared.value)
 
         def encode_block(word_ids: Column) -> Column:
@@ -216,9 +219,17 @@ def _block_row(block: pa.RecordBatch, known: pa.Table) -> pa.RecordBatch:
     chunks, coded = _split_words(block["text"])
     distinct, codes = coded.dictionary, coded.indices.to_numpy()
     places = chunks.spell_out(codes, pc.binary_length(distinct).to_numpy()[codes])
-    ids = known["ids"].take(pc.index_in(distinct, known["word"])).combine_chunks()
+    ids = _known_ids(distinct, known)
     unknown = pc.if_else(ids.is_null(), distinct, None)
     words = pa.StructArray.from_arrays([unknown, ids], ["bytes", "ids"])
     texts = pa.StructArray.from_arrays([block["doc_id"], places], ["doc_id", "places"])
     columns = [as_lists(words, [0, len(words)]), as_lists(texts, [0, len(texts)])]
     return pa.record_batch(columns, ["words", "texts"])
+
+
+def _known_ids(words: pa.Array, known: pa.Table) -> pa.ListArray:
+    """Each word's ids, or null. The hash table is built from ``words``, which are the fewer."""
+    places = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
+    rows = np.full(len(words), -1)
+    rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+    return known["ids"].take(pa.array(rows, mask=rows < 0)).combine_chunks()
