@@ -15,9 +15,9 @@ def update(number: int, outcome: str, error: str | None = None, feed: str = "sal
 
 
 def test_control_items_can_be_kept_as_json(spark, tmp_path):
-    text = '[{"table_name": "depot",\n "partition_columns": ["Day", "day"]}]'
+    text = '[{"table_name": "depot",\n "silver_path": "s", "partition_columns": ["Day", "day"]}]'
     control = read_control(spark, write_files(tmp_path, {"items.json": text}) + "/items.json")
-    assert_rows(resolve_items(control), [("depot", True, [], ["day"], [])])
+    assert_rows(resolve_items(control), [("depot", "s", True, [], ["day"], [])])
 
 
 def test_size_classes_change_exactly_at_their_limits(spark):
