@@ -9,6 +9,7 @@ copies collapse wherever they meet.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from fizzlake.sources.storage import materialize
 SET_KEY = ["fingerprint", "size"]
 
 # One task counts about this many shingles.
-BUCKET_SHINGLES = 2_000_000
+BUCKET_SHINGLES = 3_000_000
 # A shingle in so many sets of one block may be hot. Up to MAX_HOT_SHINGLES of those that reach
 # HOT_SETS in all blocks together are salted; all others are counted in their own bucket.
 HOT_SETS_IN_BLOCK = 4
@@ -41,9 +42,9 @@ MAX_HOT_SHINGLES = 1_000_000
 # A token holds its shingle's frequency class above these bits, and its number within them.
 _NUMBER_BITS = 56
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_POSTINGS = (
+_PARCELS = (
     "bucket int, shingles array<long>, "
-    "fingerprints array<long>, sizes array<long>, run_lengths array<int>"
+    "fingerprints array<long>, sizes array<int>, run_lengths array<int>"
 )
 
 
@@ -95,20 +96,31 @@ def shared_tokens(texts: DataFrame, survey: DataFrame, width: int) -> DataFrame:
     hot = spark.sparkContext.broadcast(_HotShingles.of_survey(survey))
 
     def post_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A shingle's hash picks its bucket; for a hot one, its set's does."""
         for block in text_blocks(batches):
-            yield _postings(_Sets.of_texts(block["text"], width).distinct(), hot.value, buckets)
+            sets = _Sets.of_texts(block["text"], width).distinct()
+            keys, (salted, _) = sets.shingles.copy(), hot.value.find(sets.shingles)
+            keys[salted] = sets.fingerprints[sets.owners[salted]]
+            yield sets.parcels(keys, buckets)
 
     def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            yield _tokens(pa.Table.from_batches(received), hot.value, buckets)
+        if parcels := list(batches):
+            bucket = parcels[0]["bucket"][0].as_py()
+            sets = _as_tokens(_Sets.of_parcels(parcels).distinct(), hot.value, bucket, buckets)
+            yield sets.parcels(sets.fingerprints[sets.owners], buckets)
 
-    parts = (
+    def gather_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parcels := list(batches):
+            yield _Sets.of_parcels(parcels).reassembled()
+
+    return (
         texts.select("text")
-        .mapInArrow(post_shingles, _POSTINGS)
+        .mapInArrow(post_shingles, _PARCELS)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(count_shingles, _PARCELS)
         .repartitionById(buckets, "bucket")
-        .mapInArrow(count_shingles, "fingerprint long, size long, tokens array<long>")
+        .mapInArrow(gather_tokens, "fingerprint long, size long, tokens array<long>")
     )
-    return parts.groupBy(*SET_KEY).agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
 
 
 @dataclass(frozen=True)
@@ -127,13 +139,52 @@ class _Sets:
         sizes = np.fromiter(map(len, sets), np.int64)
         return cls(np.concatenate(sets), fingerprints, sizes, sizes)
 
+    @classmethod
+    def of_parcels(cls, parcels: list[pa.RecordBatch]) -> "_Sets":
+        return cls(*map(flat_values, pa.Table.from_batches(parcels).drop_columns("bucket").columns))
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """For each shingle, the place of its set."""
+        return np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
+
     def distinct(self) -> "_Sets":
-        order = np.lexsort((self.sizes, self.fingerprints))
+        order, groups = self._by_set()
         first = np.zeros(len(order), bool)
-        first[order[run_offsets(self.fingerprints[order], self.sizes[order])[:-1]]] = True
+        first[order[groups[:-1]]] = True
         shingles = self.shingles[np.repeat(first, self.lengths)]
         return _Sets(shingles, self.fingerprints[first], self.sizes[first], self.lengths[first])
 
+    def parcels(self, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
+        """One row per bucket, with the shingles that their keys send there."""
+        targets = (keys % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(targets, kind="stable")
+        owners, targets = self.owners[order], targets[order]
+        rows, runs = run_offsets(targets), run_offsets(targets, owners)
+        run_owners, row_runs = owners[runs[:-1]], np.searchsorted(runs, rows)
+        return pa.record_batch(
+            {
+                "bucket": targets[rows[:-1]].astype(np.int32),
+                "shingles": as_lists(self.shingles[order], rows),
+                "fingerprints": as_lists(self.fingerprints[run_owners], row_runs),
+                "sizes": as_lists(self.sizes[run_owners].astype(np.int32), row_runs),
+                "run_lengths": as_lists(np.diff(runs).astype(np.int32), row_runs),
+            }
+        )
+
+    def reassembled(self) -> pa.RecordBatch:
+        """One row per set, with all its parts."""
+        order, groups = self._by_set()
+        parts = as_lists(self.shingles, offsets_of(self.lengths)).take(order)
+        firsts, whole = order[groups[:-1]], as_lists(parts.values, parts.offsets.to_numpy()[groups])
+        columns = [self.fingerprints[firsts], self.sizes[firsts].astype(np.int64), whole]
+        return pa.record_batch(columns, [*SET_KEY, "tokens"])
+
+    def _by_set(self) -> tuple[np.ndarray, np.ndarray]:
+        """An order that puts the parts of each set together, and the offsets of the sets in it."""
+        order = np.lexsort((self.sizes, self.fingerprints))
+        return order, run_offsets(self.fingerprints[order], self.sizes[order])
+
 
 @dataclass(frozen=True)
 class _HotShingles:
@@ -157,41 +208,15 @@ class _HotShingles:
         return found, places[found]
 
 
-def _postings(sets: _Sets, hot: _HotShingles, buckets: int) -> pa.RecordBatch:
-    """One row per bucket. A shingle's hash picks its bucket; for a hot one, its set's does."""
-    owners = np.repeat(np.arange(len(sets.sizes)), sets.sizes)
-    targets = sets.shingles % buckets
-    salted, _ = hot.find(sets.shingles)
-    targets[salted] = sets.fingerprints[owners[salted]] % buckets
-    order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
-    owners, targets = owners[order], targets[order]
-    rows, runs = run_offsets(targets), run_offsets(targets, owners)
-    run_owners, row_runs = owners[runs[:-1]], np.searchsorted(runs, rows)
-    return pa.record_batch(
-        {
-            "bucket": targets[rows[:-1]].astype(np.int32),
-            "shingles": as_lists(sets.shingles[order], rows),
-            "fingerprints": as_lists(sets.fingerprints[run_owners], row_runs),
-            "sizes": as_lists(sets.sizes[run_owners], row_runs),
-            "run_lengths": as_lists(np.diff(runs).astype(np.int32), row_runs),
-        }
-    )
-
-
-def _tokens(postings: pa.Table, hot: _HotShingles, buckets: int) -> pa.RecordBatch:
-    """Count one bucket's shingles, and give each set the tokens of those that it shares."""
-    arrays = ("shingles", "fingerprints", "sizes", "run_lengths")
-    sets = _Sets(*(flat_values(postings[name]) for name in arrays)).distinct()
+def _as_tokens(sets: _Sets, hot: _HotShingles, bucket: int, buckets: int) -> _Sets:
+    """Count one bucket's shingles, and leave each set the tokens of those that it shares."""
     shingles, occurrences, counts = np.unique(
         sets.shingles, return_inverse=True, return_counts=True
     )
-    numbers = len(hot.hashes) + np.arange(len(shingles)) * buckets + postings["bucket"][0].as_py()
+    numbers = len(hot.hashes) + np.arange(len(shingles)) * buckets + bucket
     salted, places = hot.find(shingles)
     numbers[salted], counts[salted] = places, hot.counts[places]
     tokens = np.log2(counts).astype(np.int64) << _NUMBER_BITS | numbers
     shared = (counts > 1)[occurrences]
     lengths = row_sums(shared, offsets_of(sets.lengths))
-    sharing = lengths > 0
-    lists = as_lists(tokens[occurrences[shared]], offsets_of(lengths[sharing]))
-    columns = [sets.fingerprints[sharing], sets.sizes[sharing], lists]
-    return pa.record_batch(columns, [*SET_KEY, "tokens"])
+    return _Sets(tokens[occurrences[shared]], sets.fingerprints, sets.sizes, lengths)
