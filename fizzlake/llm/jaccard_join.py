@@ -10,8 +10,10 @@
 Every link is found, either inside a family or between two; nothing is capped or sampled.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +30,16 @@ from fizzlake.llm.columns import (
     slice_of,
 )
 from fizzlake.llm.set_relations import Entry, Member, Threshold, derive_overlaps, probe_list
-from fizzlake.llm.shingles import SET_KEY, frequency_class, shared_tokens, survey_documents
+from fizzlake.llm.shingles import SET_KEY, frequency_class, shared_tokens, take_census
 from fizzlake.operators.components import component_roots
 from fizzlake.operators.joins import lookup, with_group_values
 from fizzlake.operators.numbering import first_per_group
 from fizzlake.sources.storage import materialize, materialize_result
 
+# More strays of one anchor than this are a crowd, which must shrink by this share per new leader.
+CROWD_SIZE = 50
+MIN_CROWD_DECLINE = 0.05
+
 _PAIRS = "left long, right long"
 
 
@@ -43,12 +49,14 @@ class JaccardJoin:
 
     Words are runs without ASCII white space, with A to Z lower-cased. A text of fewer words has one
     shingle; a null text or one without words has none, and links with nothing. Index lists and
-    families with more than ``tile_size`` entries are cut into tiles for separate tasks.
+    families with more than ``tile_size`` entries are cut into tiles for separate tasks, and one
+    task counts about ``bucket_shingles`` shingles, at some 60 bytes of memory each.
     """
 
     width: int = 5
     similarity: float = 0.75
     tile_size: int = 512
+    bucket_shingles: int = 3_000_000
 
     def components(
         self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
@@ -60,10 +68,10 @@ class JaccardJoin:
         Other columns are ignored, and an empty table gives an empty result.
         """
         texts = id_and_text(documents, id_column, text_column)
-        survey = survey_documents(texts, self.width)
-        named = materialize_result(texts.sparkSession, lambda: self._name_sets(texts, survey))
+        census = take_census(texts, self.width)
+        named = materialize_result(texts.sparkSession, lambda: self._name_sets(texts, census))
         component = F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-        return lookup(survey, named, SET_KEY).select(
+        return lookup(census, named, SET_KEY).select(
             "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
         )
 
@@ -89,14 +97,14 @@ class JaccardJoin:
     def _threshold(self) -> Threshold:
         return Threshold.of(self.similarity)
 
-    def _name_sets(self, texts: DataFrame, survey: DataFrame) -> DataFrame:
+    def _name_sets(self, texts: DataFrame, census: DataFrame) -> DataFrame:
         """The ``component_id`` of each distinct set."""
-        linkable = self._linkable(shared_tokens(texts, survey, self.width))
-        members = materialize(self._form_families(linkable))
+        sharing = shared_tokens(texts, census, self.width, self.bucket_shingles)
+        members = self._form_families(self._linkable(sharing))
         links = self._verify(self._candidates(members), members)
         roots = component_roots(links).withColumnRenamed("node", "family")
         rooted = lookup(members.select(*SET_KEY, "family"), roots, ["family"])
-        first_ids = survey.groupBy(*SET_KEY).agg(F.min("doc_id").alias("first_id"))
+        first_ids = census.groupBy(*SET_KEY).agg(F.min("doc_id").alias("first_id"))
         sets = materialize(
             first_ids.join(rooted, SET_KEY, "left").withColumn("root", F.coalesce("root", "family"))
         )
@@ -130,21 +138,42 @@ class JaccardJoin:
         )
 
     def _form_families(self, sets: DataFrame) -> DataFrame:
-        """A set joins the least edited set of its anchor if they link, and else leads itself."""
-        edited = (F.col("unshared") + F.array_position("prefix", F.col("anchor"))) / F.col("size")
-        least_edited = F.min_by(F.struct("node", "size", "tokens"), F.struct(edited, "node"))
-        leaders = sets.groupBy("anchor").agg(least_edited.alias("leader"))
+        """Offer each set the least edited one of its anchor as its leader.
+
+        That one may be unlike a large group of the others, whose pairs would then all be compared.
+        So a crowd of strays is offered one of its own, for as long as that makes it much smaller.
+        """
+        rank = (F.col("unshared") + F.array_position("prefix", F.col("anchor"))) / F.col("size")
+        settled, crowd = [], math.inf
+        while True:
+            members = materialize(self._offer_leaders(sets, rank))
+            strays = members.where("is_stray")
+            counts = strays.groupBy("anchor").count().where(F.col("count") > CROWD_SIZE)
+            earlier, crowd = crowd, counts.agg(F.sum("count")).first()[0]
+            if not crowd or crowd > (1 - MIN_CROWD_DECLINE) * earlier:
+                return reduce(DataFrame.union, settled, members)
+            settled.append(members.where(~F.col("is_stray")))
+            sets, rank = strays, F.col("fingerprint")
+
+    def _offer_leaders(self, sets: DataFrame, rank: Column) -> DataFrame:
+        """A set follows the first of its anchor by ``rank`` if they link, and else leads itself."""
+        first = F.min_by(F.struct("node", "size", "tokens"), F.struct(rank, "node"))
+        leaders = sets.groupBy("anchor").agg(first.alias("leader"))
         offered = lookup(sets, leaders, ["anchor"], "inner")
         offered = offered.withColumn("added", F.array_except("tokens", "leader.tokens"))
         overlap = (F.size("tokens") - F.size("added")).cast("long")
         linked = self._threshold.surplus(overlap, F.col("size") + F.col("leader.size")) >= 0
-        follows = linked & (F.col("node") != F.col("leader.node"))
+        is_other = F.col("node") != F.col("leader.node")
+        follows = is_other & linked
         nothing = F.array().cast("array<long>")
         removed = F.array_except("leader.tokens", "tokens")
         return offered.select(
             *SET_KEY,
+            "node",
+            "anchor",
             "unshared",
             "prefix",
+            (is_other & ~linked).alias("is_stray"),
             F.when(follows, F.col("leader.node")).otherwise(F.col("node")).alias("family"),
             F.when(~follows, F.col("tokens")).alias("tokens"),
             F.when(follows, F.col("added")).otherwise(nothing).alias("added"),

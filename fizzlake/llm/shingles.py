@@ -31,8 +31,6 @@ from fizzlake.sources.storage import materialize
 
 SET_KEY = ["fingerprint", "size"]
 
-# One task counts about this many shingles.
-BUCKET_SHINGLES = 3_000_000
 # A shingle in so many sets of one block may be hot. Up to MAX_HOT_SHINGLES of those that reach
 # HOT_SETS in all blocks together are salted; all others are counted in their own bucket.
 HOT_SETS_IN_BLOCK = 4
@@ -65,13 +63,13 @@ def frequency_class(token: Column) -> Column:
     return F.shiftright(token, _NUMBER_BITS)
 
 
-def survey_documents(texts: DataFrame, width: int) -> DataFrame:
+def take_census(texts: DataFrame, width: int) -> DataFrame:
     """Store each row's ``doc_id``, ``fingerprint`` and ``size``.
 
     The first row of each block also lists the shingles that are ``common`` in the block.
     """
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             sets = _Sets.of_texts(block["text"], width)
             shingles, counts = np.unique(sets.distinct().shingles, return_counts=True)
@@ -82,18 +80,18 @@ def survey_documents(texts: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", *SET_KEY, "common"])
 
     fields = "fingerprint long, size long, common array<struct<hash: long, sets: long>>"
-    return materialize(texts.mapInArrow(survey, with_doc_id(texts, fields)))
+    return materialize(texts.mapInArrow(measure_sets, with_doc_id(texts, fields)))
 
 
-def shared_tokens(texts: DataFrame, survey: DataFrame, width: int) -> DataFrame:
+def shared_tokens(texts: DataFrame, census: DataFrame, width: int, per_bucket: int) -> DataFrame:
     """For each distinct set that shares shingles with another: their ``tokens``, unsorted.
 
     A token is a number that stands for one shingle, and rarer shingles have smaller ones.
     """
     spark = texts.sparkSession
-    total = survey.agg(F.sum("size")).first()[0] or 0
-    buckets = max(shuffle_partitions(spark), math.ceil(total / BUCKET_SHINGLES))
-    hot = spark.sparkContext.broadcast(_HotShingles.of_survey(survey))
+    total = census.agg(F.sum("size")).first()[0] or 0
+    buckets = max(shuffle_partitions(spark), math.ceil(total / per_bucket))
+    hot = spark.sparkContext.broadcast(_HotShingles.of_census(census))
 
     def post_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A shingle's hash picks its bucket; for a hot one, its set's does."""
@@ -194,8 +192,8 @@ class _HotShingles:
     counts: np.ndarray
 
     @classmethod
-    def of_survey(cls, survey: DataFrame) -> "_HotShingles":
-        totals = survey.select(F.inline("common")).groupBy("hash").agg(F.sum("sets").alias("sets"))
+    def of_census(cls, census: DataFrame) -> "_HotShingles":
+        totals = census.select(F.inline("common")).groupBy("hash").agg(F.sum("sets").alias("sets"))
         hottest = totals.where(F.col("sets") >= HOT_SETS).orderBy(F.desc("sets"), "hash")
         found = hottest.limit(MAX_HOT_SHINGLES).toArrow().sort_by("hash")
         return cls(found["hash"].to_numpy(), found["sets"].to_numpy())

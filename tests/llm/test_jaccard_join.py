@@ -1,6 +1,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations, product
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -63,6 +64,17 @@ def test_salted_shingles_and_small_tiles_lose_no_link(spark, no_broadcast, monke
     assert_rows(found, brute_force(documents))
 
 
+def test_a_large_group_with_an_unlike_first_leader_is_not_compared_pair_by_pair(spark):
+    page = prose("page", 200)
+    documents = [(n, f"{page} {prose(n, 20)}") for n in range(300)] + [(300, page[: 7 * 160])]
+    verify = patch.object(JaccardJoin, "_verify", autospec=True, side_effect=JaccardJoin._verify)
+    with verify as spy, patch("fizzlake.sources.storage.temporary_stages"):
+        found = JaccardJoin().components(documents_frame(spark, documents))
+    assert_rows(found, brute_force(documents))
+    _, candidates, _ = spy.call_args.args
+    assert candidates.count() <= 1
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_case_is_folded(spark):
     texts = ["a b c d e f g h", "A B\tC d e f g", "k l m n o p q", "k l m n o p"]
     texts += ["two words", "TWO\nwords", "two words more", "É", "é", "", ""]
