@@ -34,12 +34,15 @@ from fizzlake.llm.shingles import SET_KEY, frequency_class, shared_tokens, take_
 from fizzlake.operators.components import component_roots
 from fizzlake.operators.joins import lookup, with_group_values
 from fizzlake.operators.numbering import first_per_group
+from fizzlake.session import scoped_settings
 from fizzlake.sources.storage import materialize, materialize_result
 
 # More strays of one anchor than this are a crowd, which must shrink by this share per new leader.
 CROWD_SIZE = 50
 MIN_CROWD_DECLINE = 0.05
 
+# The shuffle of all shingles is by far the largest, and is of no use once its result is stored.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _PAIRS = "left long, right long"
 
 
@@ -100,7 +103,9 @@ class JaccardJoin:
     def _name_sets(self, texts: DataFrame, census: DataFrame) -> DataFrame:
         """The ``component_id`` of each distinct set."""
         sharing = shared_tokens(texts, census, self.width, self.bucket_shingles)
-        members = self._form_families(self._linkable(sharing))
+        with scoped_settings(texts.sparkSession, _FREE_SHUFFLES):
+            linkable = self._linkable(sharing)
+        members = self._form_families(linkable)
         links = self._verify(self._candidates(members), members)
         roots = component_roots(links).withColumnRenamed("node", "family")
         rooted = lookup(members.select(*SET_KEY, "family"), roots, ["family"])
