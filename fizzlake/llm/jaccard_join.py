@@ -92,8 +92,10 @@ class JaccardJoin:
         )
         rows = set_aside(documents, doc_id=identity, text=F.col(text_column))
         firsts = self.components(rows).where(F.col("doc_id") == F.col("component_id"))
-        once = first_per_group(rows.drop("text"), ["doc_id"], ["doc_id"])
-        kept = once.join(firsts.select("doc_id").distinct(), "doc_id", "semi")
+        # On one flat key, the window and the join share their shuffle of the texts.
+        key = F.to_json("doc_id").alias("key")
+        once = first_per_group(rows.select("*", key).drop("doc_id", "text"), ["key"], ["key"])
+        kept = once.join(firsts.select(key).distinct(), "key", "semi")
         return bring_back(kept, documents)
 
     @property
