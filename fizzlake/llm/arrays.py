@@ -18,6 +18,13 @@ def text_blocks(
     for batch in batches:
         for start, stop in block_bounds(batch["text"], block_bytes):
             yield batch[start:stop]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would keep it idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def block_bounds(texts: pa.Array, block_bytes: int) -> Iterator[tuple[int, int]]:

@@ -9,7 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fizzlake.llm.arrays import as_lists, block_bounds, flat_bytes, row_sums
+from fizzlake.llm.arrays import (
+    as_lists,
+    block_bounds,
+    flat_bytes,
+    release_memory,
+    row_sums,
+    text_blocks,
+)
 from fizzlake.llm.columns import literal, whole_text
 from fizzlake.operators.numbering import top_per_group
 
@@ -77,9 +84,11 @@ class LanguageModel:
         shared = spark.sparkContext.broadcast((familiar, np.log(smoothed / totals) * familiar))
 
         @F.arrow_udf(_EVIDENCE)
-        def weigh_texts(texts: pa.Array) -> pa.Array:
-            blocks = (texts[start:stop] for start, stop in block_bounds(texts, _BLOCK_BYTES))
-            return pa.concat_arrays([_weigh(block, *shared.value) for block in blocks])
+        def weigh_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                blocks = (texts[start:stop] for start, stop in block_bounds(texts, _BLOCK_BYTES))
+                yield pa.concat_arrays([_weigh(block, *shared.value) for block in blocks])
+            release_memory()
 
         return weigh_texts(whole_text(text))
 
@@ -95,12 +104,11 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, stop in block_bounds(batch["text"], _BLOCK_BYTES):
-            features, offsets = _trigrams(batch["text"][start:stop])
-            languages = np.repeat(batch["language"][start:stop].to_numpy(), np.diff(offsets))
-            cells, counts = np.unique(languages * _FEATURES + features, return_counts=True)
-            yield pa.record_batch({"cell": cells, "count": counts})
+    for block in text_blocks(batches, _BLOCK_BYTES):
+        features, offsets = _trigrams(block["text"])
+        languages = np.repeat(block["language"].to_numpy(), np.diff(offsets))
+        cells, counts = np.unique(languages * _FEATURES + features, return_counts=True)
+        yield pa.record_batch({"cell": cells, "count": counts})
 
 
 def _weigh(texts: pa.Array, familiar: np.ndarray, weights: np.ndarray) -> pa.StructArray:
