@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampType
 
@@ -153,7 +153,7 @@ class KdTree:
         splits = {}
         while searches:
             narrowed, earlier, searches = self._narrow(points, searches), searches, {}
-            for node, low, high, missing, weight in narrowed.collect():
+            for node, low, high, weight, missing in narrowed.collect():
                 dimension = earlier[node].dimension
                 if low < high:
                     searches[node] = _Search(dimension, low, high, missing)
@@ -174,11 +174,20 @@ class KdTree:
             .groupBy("node", search["missing"].alias("wanted"), F.floor(share * HISTOGRAM_BINS))
             .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.sum("weight").alias("weight"))
         )
-        so_far = F.sum("weight").over(Window.partitionBy("node").orderBy("low"))
-        reached = bins.withColumn("missing", F.col("wanted") - so_far + F.col("weight"))
-        first = F.min(F.struct("low", "high", "missing", "weight")).alias("first")
-        enough = reached.where(F.col("missing") <= F.col("weight"))
-        return enough.groupBy("node").agg(first).select("node", "first.*")
+        histogram = F.sort_array(F.collect_list(F.struct("low", "high", "weight")))
+        found = _bin_reaching(histogram, F.col("wanted")).alias("found")
+        return bins.groupBy("node", "wanted").agg(found).select("node", "found.*")
+
+
+def _bin_reaching(histogram: Column, wanted: Column) -> Column:
+    """The first bin that brings the weight up to ``wanted``, and what was ``missing`` before."""
+
+    def move_on(found: Column, following: Column) -> Column:
+        missing = found["missing"] - found["weight"]
+        return F.when(missing > 0, following.withField("missing", missing)).otherwise(found)
+
+    later = F.slice(histogram, 2, F.size(histogram))
+    return F.aggregate(later, histogram[0].withField("missing", wanted), move_on)
 
 
 def _as_number(rows: DataFrame, name: str) -> Column:
