@@ -4,6 +4,9 @@ A word starts as the array of its bytes. ``aggregate`` folds merges over it: eac
 neighbouring pairs up in a literal rank map and merges the pair of the lowest rank. Only distinct
 words are folded. The most widespread ones are folded once for the whole corpus, and the others once
 in each block of texts that holds them, so neither texts nor ids are ever shuffled.
+
+Folding takes time in the square of a word's length. Long words are therefore first cut at their
+seams: between two bytes that no token holds side by side, and that no merge can thus ever join.
 """
 
 import base64
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fizzlake.llm.arrays import as_lists, text_blocks
+from fizzlake.llm.arrays import as_binaries, as_lists, flat_bytes, text_blocks
 from fizzlake.llm.chunks import SPLIT_PATTERN, Chunks
 from fizzlake.llm.columns import id_and_text, let, literal, with_doc_id
 from fizzlake.operators.sizes import spread_if_small
@@ -36,6 +39,7 @@ _SYMBOL_BYTES = 4
 _PAIRS_PER_BUCKET = 2
 # The JVM holds all ids of a block at once, so blocks are smaller here than elsewhere.
 _ROW_TEXT_BYTES = 3 * 1024 * 1024
+_LONG_WORD_BYTES = 32
 
 _WORD = regex.compile(SPLIT_PATTERN)
 
@@ -68,15 +72,15 @@ class ByteBpe:
         or repeated. Other columns are ignored, and an empty table gives an empty result.
         """
         texts = id_and_text(documents, id_column, text_column)
-        spark = texts.sparkSession
+        spark, seams = texts.sparkSession, self._seams
         with temporary_stages(spark):
-            words = spread_if_small(_widespread_words(texts, shared_word_bytes), "word")
+            words = spread_if_small(_widespread_words(texts, seams, shared_word_bytes), "word")
             folded = words.withColumn("ids", self.encode_word(F.col("word"))).toArrow()
         shared = spark.sparkContext.broadcast(folded.combine_chunks())
 
         def split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches, _ROW_TEXT_BYTES):
-                yield _block_row(block, shared.value)
+                yield _block_row(block, seams, shared.value)
 
         def encode_block(word_ids: Column) -> Column:
             def encode_text(text: Column) -> Column:
@@ -141,6 +145,12 @@ class ByteBpe:
     def _buckets(self) -> int:
         return len(self.ranks) // _PAIRS_PER_BUCKET
 
+    @cached_property
+    def _seams(self) -> np.ndarray:
+        """By two bytes: whether no token holds the first right before the second."""
+        joined = {pair for token in self.ranks for pair in pairwise(token)}
+        return np.array([[(one, two) not in joined for two in range(256)] for one in range(256)])
+
     @cached_property
     def _pairs(self) -> dict[int, str]:
         """For each rank, the symbols of the two tokens that it merges."""
@@ -187,19 +197,30 @@ def _slices(data: Column, length: int, step: int) -> Column:
     return F.transform(starts, lambda start: F.substring(data, start, length))
 
 
-def _split_words(texts: pa.Array) -> tuple[Chunks, pa.DictionaryArray]:
+def _split_words(texts: pa.Array, seams: np.ndarray) -> tuple[Chunks, pa.DictionaryArray]:
     """A block's chunks, and the words of the distinct ones."""
     chunks = Chunks(texts)
     words = [word for run in chunks.runs for word in _WORD.findall(run)]
-    return chunks, pa.array(words, pa.string()).cast(pa.binary()).dictionary_encode()
+    return chunks, _cut_long_words(pa.array(words, pa.string()), seams).dictionary_encode()
+
+
+def _cut_long_words(words: pa.Array, seams: np.ndarray) -> pa.BinaryArray:
+    """The words as bytes, with each long one replaced by the parts between its seams."""
+    data, offsets = flat_bytes(words)
+    lengths = np.diff(offsets)
+    inside = np.flatnonzero(np.repeat(lengths > _LONG_WORD_BYTES, lengths))
+    begins = np.zeros(len(data) + 1, bool)
+    begins[inside] = seams[data[inside - 1], data[inside]]
+    begins[offsets] = True
+    return as_binaries(data, np.flatnonzero(begins))
 
 
-def _widespread_words(texts: DataFrame, max_bytes: int) -> DataFrame:
+def _widespread_words(texts: DataFrame, seams: np.ndarray, max_bytes: int) -> DataFrame:
     """The words that most blocks hold, as many as fit ``max_bytes``."""
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            _, words = _split_words(block["text"])
+            _, words = _split_words(block["text"], seams)
             yield pa.record_batch({"word": words.dictionary})
 
     counts = texts.select("text").mapInArrow(list_words, "word binary").groupBy("word").count()
@@ -214,9 +235,9 @@ def _widespread_words(texts: DataFrame, max_bytes: int) -> DataFrame:
     return graded.where(F.col("grade").isin(fitting)).select("word")
 
 
-def _block_row(block: pa.RecordBatch, known: pa.Table) -> pa.RecordBatch:
+def _block_row(block: pa.RecordBatch, seams: np.ndarray, known: pa.Table) -> pa.RecordBatch:
     """A block as one row: its distinct words, with ids where known, and its texts as places."""
-    chunks, coded = _split_words(block["text"])
+    chunks, coded = _split_words(block["text"], seams)
     distinct, codes = coded.dictionary, coded.indices.to_numpy()
     places = chunks.spell_out(codes, pc.binary_length(distinct).to_numpy()[codes])
     ids = _known_ids(distinct, known)

@@ -1,4 +1,5 @@
 import random
+import string
 from hashlib import sha256
 
 import pytest
@@ -43,6 +44,21 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary, library,
     )
 
 
+def test_very_long_words_get_the_ids_of_the_uncut_word(spark, vocabulary, library):
+    chance = random.Random(1)
+    ideographs = list(map(chr, range(0x4E00, 0x5200)))
+    alphabets = [(string.ascii_lowercase, 100_000), (ideographs, 10_000), ("ACGT", 5000)]
+    alphabets += [(string.digits, 2000), (string.punctuation, 2000), (["the", "ing", "é"], 2000)]
+    words = ["".join(chance.choices(alphabet, k=length)) for alphabet, length in alphabets]
+    encoded = vocabulary.encode(documents_frame(spark, enumerate(words)))
+    assert_rows(encoded, list(enumerate(map(library.encode_ordinary, words))))
+
+
+def test_texts_that_are_all_empty_have_no_ids(spark, vocabulary):
+    encoded = vocabulary.encode(documents_frame(spark, [(1, None), (2, "")]))
+    assert_rows(encoded, [(1, []), (2, [])])
+
+
 def test_decoding_keeps_parts_of_characters_and_marks_unknown_ids(spark, vocabulary):
     lead_byte = vocabulary.ranks[b"\xc3"]
     rows = spark.createDataFrame([([lead_byte],), ([-1, 10**6, None],), (None,)], "ids array<int>")
