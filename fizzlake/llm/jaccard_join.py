@@ -11,9 +11,11 @@ Every link is found, either inside a family or between two; nothing is capped or
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -62,20 +64,30 @@ class JaccardJoin:
     bucket_shingles: int = 3_000_000
 
     def components(
-        self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+        self,
+        documents: DataFrame,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        count_links: bool = False,
     ) -> DataFrame:
         """For every row: ``doc_id``, ``n_shingles``, and the smallest id that its links reach.
 
         That is its ``component_id``. Rows are linked by their texts alone, so a repeated row gives
         a repeated result, and a row without an id links like any other but names no component.
         Other columns are ignored, and an empty table gives an empty result.
+
+        ``count_links`` adds ``n_links``, the exact number of other rows that a row links with. No
+        pair is listed for it and exact copies cost nothing, but the work, which is spread over
+        tiles, grows with the square of the number of different texts in a group.
         """
         texts = id_and_text(documents, id_column, text_column)
         census = take_census(texts, self.width)
-        named = materialize_result(texts.sparkSession, lambda: self._name_sets(texts, census))
+        describe = partial(self._describe_sets, texts, census, count_links)
+        sets = materialize_result(texts.sparkSession, describe)
         component = F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-        return lookup(census, named, SET_KEY).select(
-            "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
+        counts = ["n_links"] if count_links else []
+        return lookup(census, sets, SET_KEY).select(
+            "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), *counts
         )
 
     def drop_duplicates(
@@ -102,13 +114,20 @@ class JaccardJoin:
     def _threshold(self) -> Threshold:
         return Threshold.of(self.similarity)
 
-    def _name_sets(self, texts: DataFrame, census: DataFrame) -> DataFrame:
-        """The ``component_id`` of each distinct set."""
+    def _describe_sets(self, texts: DataFrame, census: DataFrame, count_links: bool) -> DataFrame:
+        """The ``component_id`` of each distinct set, and if wanted its ``n_links``."""
         sharing = shared_tokens(texts, census, self.width, self.bucket_shingles)
         with scoped_settings(texts.sparkSession, _FREE_SHUFFLES):
             linkable = self._linkable(sharing)
         members = self._form_families(linkable)
-        links = self._verify(self._candidates(members), members)
+        candidates = self._candidates(members)
+        named = self._name_sets(self._verify(candidates, members), members, census)
+        if not count_links:
+            return named
+        return named.join(self._count_links(candidates, members, census), SET_KEY)
+
+    def _name_sets(self, links: DataFrame, members: DataFrame, census: DataFrame) -> DataFrame:
+        """Give each distinct set the smallest id in the families that its own is linked to."""
         roots = component_roots(links).withColumnRenamed("node", "family")
         rooted = lookup(members.select(*SET_KEY, "family"), roots, ["family"])
         first_ids = census.groupBy(*SET_KEY).agg(F.min("doc_id").alias("first_id"))
@@ -233,6 +252,15 @@ class JaccardJoin:
 
     def _verify(self, candidates: DataFrame, members: DataFrame) -> DataFrame:
         """The candidates whose leaders link, and those in which some other two members do."""
+        leaders = F.when(~F.col("linked"), F.struct("one", "other")).alias("undecided")
+        compared = self._compare_leaders(candidates, members)
+        pairs = materialize(compared.select("left", "right", leaders))
+        decided = F.col("undecided").isNull()
+        undecided = pairs.where(~decided).select("left", "right", "undecided.*")
+        return pairs.where(decided).select("left", "right").union(self._derive(undecided, members))
+
+    def _compare_leaders(self, candidates: DataFrame, members: DataFrame) -> DataFrame:
+        """The candidates that may hold a link, their leaders, and whether these are ``linked``."""
         threshold = self._threshold
         # A member can beat its leader's overlap only by the tokens that it adds.
         best_case = threshold.surplus(F.size("added").cast("long"), F.col("size"))
@@ -250,14 +278,7 @@ class JaccardJoin:
         overlap = F.col("overlap").cast("long")
         linked = threshold.surplus(overlap, F.col("one.size") + F.col("other.size")) >= 0
         at_best = threshold.surplus(overlap, 0) + F.col("one.best_case") + F.col("other.best_case")
-        pairs = materialize(
-            compared.where(at_best >= 0).select(
-                "left", "right", F.when(~linked, F.struct("one", "other")).alias("undecided")
-            )
-        )
-        decided = F.col("undecided").isNull()
-        undecided = pairs.where(~decided).select("left", "right", "undecided.*")
-        return pairs.where(decided).select("left", "right").union(self._derive(undecided, members))
+        return compared.where(at_best >= 0).withColumn("linked", linked)
 
     def _derive(self, pairs: DataFrame, members: DataFrame) -> DataFrame:
         """The pairs of families in which two members link, though the leaders don't."""
@@ -266,15 +287,44 @@ class JaccardJoin:
         def link_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 tiles = batch.drop_columns(["left", "right"]).to_struct_array()
-                linked = [_any_link(threshold, *tile.as_py().values()) for tile in tiles]
+                linked = [_links(threshold, **tile.as_py()).any() for tile in tiles]
                 yield batch.select(["left", "right"]).filter(linked)
 
+        return self._member_tiles(pairs, members).mapInArrow(link_members, _PAIRS)
+
+    def _count_links(
+        self, candidates: DataFrame, members: DataFrame, census: DataFrame
+    ) -> DataFrame:
+        """Each distinct set's ``n_links``: its other copies, and all copies of the similar sets."""
+        threshold = self._threshold
+
+        def count_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found: Counter[tuple[int, int]] = Counter()
+                for tile in batch.drop_columns(["left", "right"]).to_struct_array():
+                    found.update(_linked_copies(threshold, **tile.as_py()))
+                if found:
+                    columns = map(list, (*zip(*found), found.values()))
+                    yield pa.record_batch(list(columns), [*SET_KEY, "n_links"])
+
+        copies = materialize(census.groupBy(*SET_KEY).agg(F.count("*").alias("copies")))
+        followed = members.where(F.col("node") != F.col("family")).select("family").distinct()
+        facing = candidates.union(candidates.select("right", "left"))
+        facing = facing.union(followed.select("family", "family"))
+        pairs = materialize(self._compare_leaders(facing, members))
+        tiles = self._member_tiles(pairs, members.join(copies, SET_KEY), "fingerprint", "copies")
+        similar = tiles.mapInArrow(count_in_tiles, "fingerprint long, size long, n_links long")
+        equal = copies.select(*SET_KEY, F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0))
+        return similar.union(equal).groupBy(*SET_KEY).agg(F.sum("n_links").alias("n_links"))
+
+    def _member_tiles(self, pairs: DataFrame, members: DataFrame, *more_fields: str) -> DataFrame:
+        """For each pair of families, every block of the one's members with each of the other's."""
         sides = pairs.select("left", "one.blocks").union(pairs.select("right", "other.blocks"))
         needed = lookup(members, sides.toDF("family", "blocks").distinct(), ["family"], "inner")
         blocks = needed.groupBy("family", slice_of(F.col("blocks"), *SET_KEY).alias("block")).agg(
-            F.collect_list(F.struct(*Member._fields))
+            F.collect_list(F.struct(*Member._fields, *more_fields))
         )
-        tiles = (
+        return (
             pairs.withColumn("row", each_slice(F.col("one.blocks")))
             .join(blocks.toDF("left", "row", "members"), ["left", "row"])
             .withColumn("column", each_slice(F.col("other.blocks")))
@@ -282,7 +332,6 @@ class JaccardJoin:
             .select("left", "right", "one.tokens", "members", "other.tokens", "others")
             .toDF("left", "right", "leader", "members", "other_leader", "others")
         )
-        return tiles.mapInArrow(link_members, _PAIRS)
 
 
 def _distinct_pairs(
@@ -298,14 +347,31 @@ def _distinct_pairs(
             pairs = set()
 
 
-def _any_link(
+def _links(
     threshold: Threshold,
-    leader: list[int],
     members: list[dict],
-    other_leader: list[int],
     others: list[dict],
-) -> bool:
-    ours, theirs = ([Member(**member) for member in side] for side in (members, others))
+    leader: list[int],
+    other_leader: list[int],
+) -> np.ndarray:
+    """Whether each member of a tile links with each of the others."""
+    ours, theirs = (
+        [Member._make(map(member.get, Member._fields)) for member in side]
+        for side in (members, others)
+    )
     overlaps = derive_overlaps(set(leader), ours, set(other_leader), theirs)
     sizes = np.add.outer([member.size for member in ours], [member.size for member in theirs])
-    return bool((threshold.surplus(overlaps, sizes) >= 0).any())
+    return threshold.surplus(overlaps, sizes) >= 0
+
+
+def _linked_copies(
+    threshold: Threshold, members: list[dict], others: list[dict], **leaders: list[int]
+) -> dict[tuple[int, int], int]:
+    """For the set of each member of a tile, the copies of the different sets that it links with."""
+    key_of = itemgetter(*SET_KEY)
+    rows = {key_of(member): row for row, member in enumerate(members)}
+    linked = _links(threshold, members, others, **leaders)
+    for column, key in enumerate(map(key_of, others)):
+        if key in rows:
+            linked[rows[key], column] = False
+    return dict(zip(rows, (linked @ [other["copies"] for other in others]).tolist()))

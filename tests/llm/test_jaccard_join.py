@@ -18,22 +18,27 @@ TOKEN_SETS = st.sets(st.integers(0, 12))
 ENTRIES = st.lists(st.builds(Entry, st.integers(8, 20), st.integers(0, 5), st.integers(0, 6)))
 
 
-def brute_force(documents: list[Document], width: int = 5, similarity: float = 0.75) -> list[tuple]:
+def brute_force(
+    documents: list[Document], width: int = 5, similarity: float = 0.75, count_links: bool = False
+) -> list[tuple]:
     sets = []
     for _, text in documents:
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - width + 1, bool(words)))
         sets.append({tuple(words[start : start + width]) for start in starts})
-    groups = [{row} for row in range(len(sets))]
+    groups, links = [{row} for row in range(len(sets))], [0] * len(sets)
     least = Fraction(str(similarity))
     for one, other in combinations(range(len(sets)), 2):
         shared = len(sets[one] & sets[other])
         if shared and shared >= least * (len(sets[one]) + len(sets[other]) - shared):
+            links[one] += 1
+            links[other] += 1
             for row in (joined := groups[one] | groups[other]):
                 groups[row] = joined
     ids = [doc_id for doc_id, _ in documents]
     firsts = (min({ids[row] for row in group} - {None}, default=None) for group in groups)
-    return list(zip(ids, map(len, sets), firsts))
+    counts = [links] if count_links else []
+    return list(zip(ids, map(len, sets), firsts, *counts))
 
 
 def drifting_copies(seed: int) -> list[Document]:
@@ -57,6 +62,12 @@ def test_components_equal_those_of_all_pairs(spark, join):
     assert_rows(found, brute_force(documents, join.width, join.similarity))
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    documents = drifting_copies(3) + odd_documents()
+    found = JaccardJoin(tile_size=4).components(documents_frame(spark, documents), count_links=True)
+    assert_rows(found, brute_force(documents, count_links=True))
+
+
 def test_salted_shingles_and_small_tiles_lose_no_link(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(shingles, "HOT_SETS", 8)
     documents = drifting_copies(7)
@@ -90,8 +101,9 @@ def test_one_row_of_each_component_stays(spark):
     assert_rows(kept.select("doc_id", "text"), [row for row in {*odd_documents()} if row[0] != 6])
 
 
-def test_an_empty_table_gives_an_empty_result(spark):
-    assert JaccardJoin().components(documents_frame(spark, [])).isEmpty()
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table_gives_an_empty_result(spark, count_links):
+    assert JaccardJoin().components(documents_frame(spark, []), count_links=count_links).isEmpty()
 
 
 def test_the_sample_documents(spark, sample_dir):
