@@ -32,16 +32,23 @@ class Dimension:
 
     def with_keys(self, members: DataFrame, first_key: int = 0) -> DataFrame:
         """Dimension rows. Keys follow the order of the natural key, so a rebuild repeats them."""
-        numbered = number_rows(members, self.natural_key, self.key, first_key)
-        return numbered.withColumns(self.attributes()).to(self.schema)
+        return self._described(members, first_key).to(self.schema)
 
     def build(self, silver: DataFrame) -> DataFrame:
         return self.with_keys(self.members(silver))
 
+    def build_counted(self, silver: DataFrame) -> DataFrame:
+        """The rows of :meth:`build` with each member's ``count`` in silver; cheap to read again."""
+        return self._described(silver.groupBy(*self.natural_key).count())
+
     def is_resolvable(self) -> Column:
         """Whether a silver row finds its member when null matches nothing."""
         return all_present(*self.natural_key)
 
+    def _described(self, members: DataFrame, first_key: int = 0) -> DataFrame:
+        numbered = number_rows(members, self.natural_key, self.key, first_key)
+        return numbered.withColumns(self.attributes())
+
 
 def _calendar_attributes() -> dict[str, Column]:
     """Quarter and month name follow the stored month, which reports group by, not the date."""

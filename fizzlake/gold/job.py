@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fizzlake.gold.dimensions import DIMENSIONS, Dimension
 from fizzlake.gold.star import FACT_SALES, FACT_TABLE, NATURAL_KEYS, Star, assign_keys
 from fizzlake.lake import Lake
+from fizzlake.operators.joins import is_most_counted
+from fizzlake.operators.sizes import fits_broadcast
 from fizzlake.schemas import SALES_FEED
 from fizzlake.session import map_concurrently
 from fizzlake.sources.catalog import Catalog
@@ -42,6 +44,7 @@ class StoredStar:
 
     def __init__(self, spark: SparkSession, locations: GoldLocations, file_format: str = "parquet"):
         self._spark = spark
+        self._hot_members: dict[Dimension, Column] = {}
         self.facts = Table(spark, locations.fact_sales, FACT_SALES, file_format=file_format)
         self.dimensions = {
             dimension: Table(
@@ -59,16 +62,24 @@ class StoredStar:
         return {FACT_TABLE: self.facts, **named}
 
     def write_dimensions(self, silver: DataFrame) -> int:
-        """Each dimension scans only its own columns, so together they read silver once."""
-        writes = map_concurrently(
-            self._spark,
-            lambda dimension: self.dimensions[dimension].overwrite(dimension.build(silver)),
-            DIMENSIONS,
-        )
-        return sum(written.row_count for written in writes)
+        """Each dimension scans only its own columns, so together they read silver once.
+
+        That scan also counts the members, which tells the fact write whom to salt in a dimension
+        that is too large to broadcast.
+        """
+
+        def write(dimension: Dimension) -> int:
+            table, members = self.dimensions[dimension], dimension.build_counted(silver)
+            written = table.overwrite(members)
+            if not fits_broadcast(table.read()):
+                self._hot_members[dimension] = is_most_counted(members, dimension.natural_key)
+            return written.row_count
+
+        return sum(map_concurrently(self._spark, write, DIMENSIONS))
 
     def write_facts(self, silver: DataFrame, null_safe: bool = False) -> int:
-        facts = assign_keys(silver, self._read_dimensions(), null_safe=null_safe)
+        dimensions = self._read_dimensions()
+        facts = assign_keys(silver, dimensions, null_safe=null_safe, hot_members=self._hot_members)
         return self.facts.overwrite(facts).row_count
 
     def write(self, silver: DataFrame, null_safe: bool = False) -> int:

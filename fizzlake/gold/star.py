@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fizzlake.functions.conditions import all_present
@@ -25,17 +25,22 @@ def assign_keys(
     dimensions: Mapping[Dimension, DataFrame],
     first_sales_id: int = 0,
     null_safe: bool = False,
+    hot_members: Mapping[Dimension, Column] | None = None,
 ) -> DataFrame:
     """Add the four keys and a unique ``sales_id`` to every silver row.
 
     A row with a null in a natural key gets a null key, unless ``null_safe`` lets it match the
     member that holds the same nulls. The dimensions must be stored ones, so that the facts get the
-    very keys that readers will see.
+    very keys that readers will see. Silver is scanned for the hot members of a large dimension
+    only if ``hot_members`` has no condition for it.
     """
     facts = silver
     for dimension, members in dimensions.items():
         keys = members.select(dimension.key, *dimension.natural_key)
-        facts = lookup(facts, keys, dimension.natural_key, null_safe=null_safe, keys_from=silver)
+        is_hot = (hot_members or {}).get(dimension)
+        facts = lookup(
+            facts, keys, dimension.natural_key, null_safe=null_safe, keys_from=silver, is_hot=is_hot
+        )
     return facts.withColumn("sales_id", F.monotonically_increasing_id() + first_sales_id)
 
 

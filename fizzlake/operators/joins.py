@@ -33,19 +33,22 @@ def lookup(
     how: str = "left",
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
+    is_hot: Column | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equally named keys, which appear once in the result.
 
     A table that is small enough is broadcast. Otherwise both sides are shuffled and the hot keys
     of ``rows`` are salted. They are found in a scan of the key columns of ``keys_from``, if a
-    chain of lookups has a cheaper source for them than ``rows``.
+    chain of lookups has a cheaper source for them than ``rows``. A caller that knows them saves
+    that scan by giving ``is_hot``, a condition on the keys that is never null.
 
     ``how`` is 'left', 'inner', 'semi' or 'anti'. With ``null_safe``, null matches null.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
     slices = min(MAX_SLICES, 4 * shuffle_partitions(rows.sparkSession))
-    is_hot = _is_hot_key(rows if keys_from is None else keys_from, keys)
+    if is_hot is None:
+        is_hot = _is_hot_key(rows if keys_from is None else keys_from, keys)
     # The salt depends only on a row and its input split, so a retried task repeats it.
     salt = F.pmod(F.spark_partition_id(), F.lit(slices))
     salted = rows.withColumn(_SLICE, F.when(is_hot, salt).otherwise(0))
@@ -54,6 +57,13 @@ def lookup(
     return _join(salted, copied, [*keys, _SLICE], how, null_safe).drop(_SLICE)
 
 
+def is_most_counted(counts: DataFrame, keys: Sequence[str]) -> Column:
+    """True for the 1 / HOT_KEY_SHARE keys with the largest ``count``, and so for every hot one."""
+    key_hash = _key_hash(counts, keys)
+    largest = counts.orderBy(F.desc("count")).select(key_hash).take(round(1 / HOT_KEY_SHARE))
+    return key_hash.isin([row[0] for row in largest])
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, null being a key like any other.
 
@@ -91,12 +101,16 @@ def require_unique(table: DataFrame, keys: Sequence[str]) -> None:
 
 def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """True for every hot key and perhaps a few others; at most 1 / HOT_KEY_SHARE in all."""
-    # Equal numbers hash alike only in the same type, and this is applied to both sides of a join.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(rows, keys)
     frequent = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE)
     return key_hash.isin(frequent.first()[0])
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # Equal numbers hash alike only in the same type, and this is applied to both sides of a join.
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:

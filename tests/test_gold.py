@@ -74,6 +74,14 @@ def test_an_answer_scans_the_facts_once_when_nothing_is_broadcast(lake, no_broad
     assert not extra_scan.called and plan.count("FileScan") == 3
 
 
+def test_a_rebuild_does_not_scan_silver_for_hot_members(lake, no_broadcast):
+    silver = of_brands(lake.spark, "A", "A", "B")
+    with patch.object(type(silver), "freqItems") as extra_scan:
+        star = build_star(lake, silver)
+    assert not extra_scan.called
+    assert_rows(star.sales().select("brand_nm"), [("A",), ("A",), ("B",)])
+
+
 def test_calendar_attributes_follow_the_stored_month_and_the_date(spark):
     silver = silver_frame(spark, silver_sale(sale_month=11), silver_sale(sale_month=13))
     assert_rows(

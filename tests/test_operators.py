@@ -63,11 +63,14 @@ def test_lookup_gives_the_same_rows_broadcast_or_salted(
         assert_rows(joined, expected[how])
 
 
-def test_a_shuffled_lookup_spreads_a_hot_key_over_tasks(spark, no_broadcast):
+@pytest.mark.parametrize("counted", [False, True])
+def test_a_shuffled_lookup_spreads_a_hot_key_over_tasks(spark, no_broadcast, counted):
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key")
     rows = spark.range(64_000, numPartitions=32).select(key)
     table = spark.range(-1, 64_000).select(F.col("id").alias("key"), F.lit(1).alias("found"))
-    by_task = joins.lookup(rows, table, ["key"]).groupBy(F.spark_partition_id()).sum("found")
+    is_hot = joins.is_most_counted(rows.groupBy("key").count(), ["key"]) if counted else None
+    joined = joins.lookup(rows, table, ["key"], is_hot=is_hot)
+    by_task = joined.groupBy(F.spark_partition_id()).sum("found")
     sizes = [size for _, size in by_task.collect()]
     assert sum(sizes) == 64_000 and max(sizes) < 16_000
 
