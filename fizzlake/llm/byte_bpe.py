@@ -11,7 +11,7 @@ seams: between two bytes that no token holds side by side, and that no merge can
 
 import base64
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -110,13 +110,12 @@ class ByteBpe:
                 symbols = F.replace(state["symbols"], merge[0], merge[1])
                 return _fold_state(F.coalesce(symbols, state["symbols"]), rank.isNull())
 
-            pairs = _slices(state["symbols"].cast("binary"), 2 * _SYMBOL_BYTES, _SYMBOL_BYTES)
-            lowest = F.array_min(F.transform(pairs, self._rank_of))
+            lowest = F.array_min(_map_windows(state["symbols"], 2, self._rank_of))
             return F.when(state["done"], state).otherwise(let(lowest, merged))
 
         def as_ids(state: Column) -> Column:
-            symbols = _slices(state["symbols"].cast("binary"), _SYMBOL_BYTES, _SYMBOL_BYTES)
-            return F.transform(symbols, lambda one: F.ascii(one.cast("string")) - _FIRST_SYMBOL)
+            symbols = state["symbols"]
+            return _map_windows(symbols, 1, lambda one: F.ascii(one.cast("string")) - _FIRST_SYMBOL)
 
         of_byte = literal([self._symbol(bytes([byte])) for byte in range(256)], "array<string>")
         word_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
@@ -191,10 +190,12 @@ def _fold_state(symbols: Column, done: Column) -> Column:
     return F.struct(symbols.alias("symbols"), done.alias("done"))
 
 
-def _slices(data: Column, length: int, step: int) -> Column:
-    """The slices of non-empty bytes that begin every ``step``; the last ones may be shorter."""
-    starts = F.sequence(F.lit(1), F.length(data), F.lit(step))
-    return F.transform(starts, lambda start: F.substring(data, start, length))
+def _map_windows(symbols: Column, width: int, function: Callable[[Column], Column]) -> Column:
+    """Apply a function to the bytes of each run of ``width`` symbols; of all, if they are fewer."""
+    data, length = symbols.cast("binary"), width * _SYMBOL_BYTES
+    last = F.greatest(F.octet_length(symbols) - (length - 1), F.lit(1))
+    starts = F.sequence(F.lit(1), last, F.lit(_SYMBOL_BYTES))
+    return F.transform(starts, lambda start: function(F.substring(data, start, length)))
 
 
 def _split_words(texts: pa.Array, seams: np.ndarray) -> tuple[Chunks, pa.DictionaryArray]:
