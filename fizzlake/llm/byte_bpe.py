@@ -3,7 +3,8 @@
 A word starts as the array of its bytes. ``aggregate`` folds merges over it: each step looks all
 neighbouring pairs up in a literal rank map and merges the pair of the lowest rank. Only distinct
 words are folded. The most widespread ones are folded once for the whole corpus, and the others once
-in each block of texts that holds them, so neither texts nor ids are ever shuffled.
+in each block of texts that holds them, so neither texts nor ids are ever shuffled. A text reaches
+that second fold as runs of finished ids, with a gap for each word that is still to be folded.
 
 Folding takes time in the square of a word's length. Long words are therefore first cut at their
 seams: between two bytes that no token holds side by side, and that no merge can thus ever join.
@@ -37,8 +38,6 @@ _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 # Spark searches a map key by key, so the rank map is an array of maps of about this size.
 _PAIRS_PER_BUCKET = 2
-# The JVM holds all ids of a block at once, so blocks are smaller here than elsewhere.
-_ROW_TEXT_BYTES = 3 * 1024 * 1024
 _LONG_WORD_BYTES = 32
 
 _WORD = regex.compile(SPLIT_PATTERN)
@@ -79,23 +78,23 @@ class ByteBpe:
         shared = spark.sparkContext.broadcast(folded.combine_chunks())
 
         def split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches, _ROW_TEXT_BYTES):
+            for block in text_blocks(batches):
                 yield _block_row(block, seams, shared.value)
 
-        def encode_block(word_ids: Column) -> Column:
-            def encode_text(text: Column) -> Column:
-                ids = F.flatten(F.transform(text["places"], lambda place: word_ids[place]))
-                return F.struct(text["doc_id"].alias("doc_id"), ids.alias("ids"))
+        def fill_gaps(word_ids: Column) -> Column:
+            def filled(run: Column) -> Column:
+                return F.when(run[0] < 0, word_ids[F.bitwise_not(run[0])]).otherwise(run)
 
-            return F.transform("texts", encode_text)
+            return F.transform(
+                "texts", lambda text: text.withField("runs", F.transform(text["runs"], filled))
+            )
 
-        def ids_of(word: Column) -> Column:
-            return F.coalesce(word["ids"], self.encode_word(word["bytes"]))
-
-        schema = StructType.fromDDL("words array<struct<bytes: binary, ids: array<int>>>")
-        schema.add("texts", ArrayType(with_doc_id(texts, "places array<int>")))
+        schema = StructType.fromDDL("words array<binary>")
+        schema.add("texts", ArrayType(with_doc_id(texts, "runs array<array<int>>")))
         blocks = texts.mapInArrow(split_blocks, schema)
-        return blocks.select(F.inline(let(F.transform("words", ids_of), encode_block)))
+        encoded = blocks.select(F.inline(let(F.transform("words", self.encode_word), fill_gaps)))
+        # Outside a lambda this is generated code, which copies the ids without boxing them.
+        return encoded.select("doc_id", F.flatten("runs").alias("ids"))
 
     def encode_word(self, word: Column) -> Column:
         """The ids of one non-empty binary word.
@@ -237,21 +236,38 @@ def _widespread_words(texts: DataFrame, seams: np.ndarray, max_bytes: int) -> Da
 
 
 def _block_row(block: pa.RecordBatch, seams: np.ndarray, known: pa.Table) -> pa.RecordBatch:
-    """A block as one row: its distinct words, with ids where known, and its texts as places."""
+    """A block as one row: its distinct words that are still to be folded, and its texts as runs."""
     chunks, coded = _split_words(block["text"], seams)
-    distinct, codes = coded.dictionary, coded.indices.to_numpy()
-    places = chunks.spell_out(codes, pc.binary_length(distinct).to_numpy()[codes])
-    ids = _known_ids(distinct, known)
-    unknown = pc.if_else(ids.is_null(), distinct, None)
-    words = pa.StructArray.from_arrays([unknown, ids], ["bytes", "ids"])
-    texts = pa.StructArray.from_arrays([block["doc_id"], places], ["doc_id", "places"])
-    columns = [as_lists(words, [0, len(words)]), as_lists(texts, [0, len(texts)])]
+    unknown, ids_or_gaps = _look_up(coded.dictionary, known)
+    of_words = ids_or_gaps.take(coded.indices)
+    # Chunks end only where words do, so a word's last id can stand for all its bytes.
+    id_bytes = np.zeros(len(of_words.values), np.int32)
+    word_bytes = pc.binary_length(coded.dictionary).take(coded.indices)
+    id_bytes[of_words.offsets.to_numpy()[1:] - 1] = word_bytes.to_numpy()
+    runs = _cut_at_gaps(chunks.spell_out(of_words.values.to_numpy(), id_bytes))
+    texts = pa.StructArray.from_arrays([block["doc_id"], runs], ["doc_id", "runs"])
+    columns = [as_lists(unknown, [0, len(unknown)]), as_lists(texts, [0, len(texts)])]
     return pa.record_batch(columns, ["words", "texts"])
 
 
-def _known_ids(words: pa.Array, known: pa.Table) -> pa.ListArray:
-    """Each word's ids, or null. The hash table is built from ``words``, which are the fewer."""
-    places = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
-    rows = np.full(len(words), -1)
-    rows[places[places >= 0]] = np.flatnonzero(places >= 0)
-    return known["ids"].take(pa.array(rows, mask=rows < 0)).combine_chunks()
+def _look_up(words: pa.Array, known: pa.Table) -> tuple[pa.Array, pa.ListArray]:
+    """The unknown words, and each word's ids. The n-th unknown one has the gap ``~n`` instead.
+
+    The hash table is built from ``words``, which are the fewer.
+    """
+    places = pc.index_in(known["word"], words)
+    found = places.drop_null().to_numpy()
+    missing = np.delete(np.arange(len(words)), found)
+    gaps = as_lists(~np.arange(len(missing), dtype=np.int32), np.arange(len(missing) + 1))
+    found_ids = known["ids"].filter(places.is_valid()).cast(gaps.type)
+    rows = np.empty(len(words), np.int64)
+    rows[np.concatenate([found, missing])] = np.arange(len(words))
+    return words.take(missing), pa.concat_arrays([*found_ids.chunks, gaps]).take(rows)
+
+
+def _cut_at_gaps(texts: pa.ListArray) -> pa.ListArray:
+    """Each text's ids as non-empty runs, with every gap in a run of its own."""
+    ids, offsets = texts.values.to_numpy(), texts.offsets.to_numpy()
+    gaps = np.flatnonzero(ids < 0)
+    bounds = np.unique(np.concatenate([offsets, gaps, gaps + 1]))
+    return as_lists(as_lists(ids, bounds), np.searchsorted(bounds, offsets))

@@ -54,6 +54,14 @@ def test_very_long_words_get_the_ids_of_the_uncut_word(spark, vocabulary, librar
     assert_rows(encoded, list(enumerate(map(library.encode_ordinary, words))))
 
 
+def test_words_of_one_block_fill_their_gaps_among_the_widespread_words(spark, vocabulary, library):
+    shapes = ["{} and so on", "and so {} on", "and so on {}", "{0} {0} {0}", "{}", "", "and"]
+    partitions = [[shape.format(word) for shape in shapes] for word in ("zyzzyva", "Ærøskøbing")]
+    first, second = (documents_frame(spark, enumerate(texts)).coalesce(1) for texts in partitions)
+    wanted = [row for texts in partitions for row in enumerate(map(library.encode_ordinary, texts))]
+    assert_rows(vocabulary.encode(first.union(second)), wanted)
+
+
 def test_texts_that_are_all_empty_have_no_ids(spark, vocabulary):
     encoded = vocabulary.encode(documents_frame(spark, [(1, None), (2, "")]))
     assert_rows(encoded, [(1, []), (2, [])])
