@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fizzlake.llm.columns import bring_back, let, set_aside
+from fizzlake.llm.key_filter import might_match
 from fizzlake.llm.text_signals import SIGNALS, SPACE, WORD, with_text_signals
 from fizzlake.operators.joins import lookup
+from fizzlake.operators.sizes import fits_broadcast
 from fizzlake.sources.storage import materialize, materialize_result
 
 VERDICTS = ("base_failed", "n_removed_lines", "n_removed_words", "depleted", "kept", "clean_text")
@@ -44,6 +46,7 @@ def judge_documents(
     rules: LineRules = LineRules(),
     text_column: str = "text",
     host_column: str = "source",
+    prefilter: bool = False,
 ) -> DataFrame:
     """Add the text signals and these columns to every row, replacing any of the same names.
 
@@ -56,6 +59,9 @@ def judge_documents(
     never removed. Documents are told apart by their text, so repeated rows and exact copies count
     once and are judged alike; ids play no part. Rows without a host form one host. A null text
     stays null and fails like an empty one. An empty table gives an empty result.
+
+    ``prefilter`` is for callers that select a text column, and changes no result. For one more
+    scan, most texts that lose no line are not shuffled.
     """
     text = F.col(text_column)
     keyed = set_aside(
@@ -66,7 +72,7 @@ def judge_documents(
         text_bytes=F.coalesce(F.octet_length(text), F.lit(0)),
     )
     removals = materialize_result(documents.sparkSession, lambda: _removals(keyed, rules))
-    rows = lookup(with_text_signals(keyed), removals, _TEXT, keys_from=keyed)
+    rows = _with_signals_and_removals(keyed, removals, prefilter)
 
     words, removed = F.col("n_words"), F.coalesce("removed_words", F.lit(0))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
@@ -94,10 +100,21 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with their own columns and their clean text."""
     inputs = set_aside(documents, text=F.col(text_column), source=F.col(host_column))
-    kept = judge_documents(inputs, rules).where("kept")
+    kept = judge_documents(inputs, rules, prefilter=True).where("kept")
     return bring_back(kept, documents, replacing={text_column: "clean_text"})
 
 
+def _with_signals_and_removals(keyed: DataFrame, removals: DataFrame, prefilter: bool) -> DataFrame:
+    def joined(rows: DataFrame) -> DataFrame:
+        return lookup(with_text_signals(rows), removals, _TEXT, keys_from=rows)
+
+    if not prefilter or fits_broadcast(removals):
+        return joined(keyed)
+    may_lose_lines = might_match(removals, _TEXT)
+    untouched = with_text_signals(keyed.where(~may_lose_lines))
+    return joined(keyed.where(may_lose_lines)).unionByName(untouched, allowMissingColumns=True)
+
+
 def _removals(keyed: DataFrame, rules: LineRules) -> DataFrame:
     """For each distinct text of a host that holds frequent lines: their numbers and words."""
     lines = materialize(_hashed_lines(keyed))

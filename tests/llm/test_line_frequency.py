@@ -77,6 +77,16 @@ def test_copies_count_once_and_odd_rows_are_judged(spark):
     assert_rows(kept.select(documents.columns), copies + cleaned + long)
 
 
+def test_texts_that_skip_the_shuffle_are_judged_like_the_others(spark, no_broadcast):
+    rows = [(n, prose(n, 60) + "\nfooter" * (n % 4 == 0), "ab"[n % 2]) for n in range(100, 140)]
+    rows += [(doc_id, text, None) for doc_id, text in odd_documents()] + rows[:2]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    prefiltered = judge_documents(documents, RULES, prefilter=True)
+    assert "Union" in physical_plan(prefiltered)
+    assert not re.search("Python|Pandas|Arrow", physical_plan(prefiltered))
+    assert_rows(prefiltered, list(map(tuple, judge_documents(documents, RULES).collect())))
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert judge_documents(spark.createDataFrame([], SCHEMA)).isEmpty()
 
