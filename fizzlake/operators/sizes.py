@@ -1,9 +1,20 @@
 """Decisions that depend on how large a table is, made without reading it."""
 
+import math
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 
+from fizzlake.session import shared_settings
+
 # By default Spark cuts files into splits of no less than this.
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
+# The compressed bytes that a bounded task takes from files or from a shuffle.
+TASK_BYTES = 16 * 1024 * 1024
+# Rows take about this many times the room in a shuffle that they take in columnar files.
+SHUFFLE_GROWTH = 4
+# More partitions than this burden the driver, so they are left to the session's own setting.
+MAX_SHUFFLE_PARTITIONS = 32_768
 
 
 def planned_bytes(table: DataFrame) -> int:
@@ -11,6 +22,14 @@ def planned_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the stored tables that rows are derived from, whatever joins lie between."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    stored = (source for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(source.relation().sizeInBytes() for source in stored)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's automatic broadcast threshold."""
     return planned_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -25,3 +44,27 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     if 2 * planned_bytes(rows) > cores * MIN_SPLIT_BYTES:
         return rows
     return rows.repartition(cores, key)
+
+
+def bounded_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """For a block that computes ``rows``: more input makes more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes. Sales repeat a few labels, so they take some twenty times
+    as much in a hash table or a sort, and a task of the default size would hold gigabytes. A
+    session that asks for even smaller tasks keeps them.
+    """
+    spark = rows.sparkSession
+    partitions = math.ceil(scanned_bytes(rows) * SHUFFLE_GROWTH / TASK_BYTES)
+    at_least = {"spark.sql.shuffle.partitions": min(partitions, MAX_SHUFFLE_PARTITIONS)}
+    at_most = {
+        "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+    }
+
+    def changes() -> dict[str, str]:
+        as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+        raised = {key: n for key, n in at_least.items() if int(spark.conf.get(key)) < n}
+        lowered = {key: n for key, n in at_most.items() if as_bytes(spark.conf.get(key)) > n}
+        return {key: str(n) for key, n in (raised | lowered).items()}
+
+    return shared_settings(spark, changes)

@@ -1,9 +1,11 @@
 """Spark session settings, and helpers for sharing one session between jobs."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Per session: how many ``shared_settings`` blocks are open, and how to undo what they have set.
+_open_blocks: Counter[SparkSession] = Counter()
+_undo: dict[SparkSession, ExitStack] = {}
+_sharing = Lock()
+
 
 def build_session(
     app_name: str = "fizzlake",
@@ -63,6 +70,27 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shared_settings(
+    spark: SparkSession, changes: Callable[[], Mapping[str, str]]
+) -> Iterator[None]:
+    """Like :func:`scoped_settings`, for blocks that overlap in several threads.
+
+    ``changes`` sees what the other open blocks have set. The last block to end restores it all.
+    """
+    with _sharing:
+        _undo.setdefault(spark, ExitStack()).enter_context(scoped_settings(spark, changes()))
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _sharing:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _undo.pop(spark).close()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep rows that a block uses more than once. Lost blocks are recomputed from their source."""

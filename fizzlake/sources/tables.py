@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fizzlake.functions.constants import constant_rows
+from fizzlake.operators.sizes import bounded_tasks
 from fizzlake.schemas import LONG, struct
 from fizzlake.session import shuffle_partitions
 from fizzlake.sources import storage
@@ -134,14 +135,15 @@ class Table:
             rows = rows.hint("rebalance", buckets, *self.partition_by)
         observation = Observation()
         measures = (measure.alias(name) for name, measure in metrics.items())
-        rows.observe(observation, F.count("*").alias("row_count"), *measures).write.save(
-            self.path,
-            self.file_format,
-            mode,
-            list(self.partition_by),
-            compression="snappy",
-            **options,
-        )
+        with bounded_tasks(rows):
+            rows.observe(observation, F.count("*").alias("row_count"), *measures).write.save(
+                self.path,
+                self.file_format,
+                mode,
+                list(self.partition_by),
+                compression="snappy",
+                **options,
+            )
         observed = observation.get
         return Written(observed.pop("row_count"), observed)
 
