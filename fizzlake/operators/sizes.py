@@ -15,6 +15,8 @@ TASK_BYTES = 16 * 1024 * 1024
 SHUFFLE_GROWTH = 4
 # More partitions than this burden the driver, so they are left to the session's own setting.
 MAX_SHUFFLE_PARTITIONS = 32_768
+# A task writes to this many folders at once, and sorts its rows by folder only if it meets more.
+OPEN_FILES_PER_TASK = 32
 
 
 def planned_bytes(table: DataFrame) -> int:
@@ -55,7 +57,10 @@ def bounded_tasks(rows: DataFrame) -> AbstractContextManager[None]:
     """
     spark = rows.sparkSession
     partitions = math.ceil(scanned_bytes(rows) * SHUFFLE_GROWTH / TASK_BYTES)
-    at_least = {"spark.sql.shuffle.partitions": min(partitions, MAX_SHUFFLE_PARTITIONS)}
+    at_least = {
+        "spark.sql.shuffle.partitions": min(partitions, MAX_SHUFFLE_PARTITIONS),
+        "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES_PER_TASK,
+    }
     at_most = {
         "spark.sql.files.maxPartitionBytes": TASK_BYTES,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,

@@ -1,15 +1,20 @@
 """What one task holds in memory must not grow with the input."""
 
+import time
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fizzlake.landing.feed_bronze import FeedBronze
+from fizzlake.landing.parsing import parse_files
 from fizzlake.operators import sizes
-from fizzlake.schemas import SALES_BRONZE
+from fizzlake.schemas import CONTROL_ITEMS, LANDING_FILES, SALES_BRONZE
 from fizzlake.session import scoped_settings, shuffle_partitions
 from fizzlake.silver import job, maintenance
-from tests.rows import arrow_table, raw_sale
+from tests.rows import arrow_table, frame, landed, raw_sale
 from tests.support import assert_rows, data_files
 
 SALE_COUNT = 16
@@ -40,6 +45,33 @@ def in_small_tasks(bronze: DataFrame, compute):
     return result
 
 
+def never_held_back(rows: DataFrame, folder: str | Path) -> DataFrame:
+    """The same rows in one task, which fails unless they reach a file before their end is known."""
+
+    def relay(batches):
+        for batch in batches:
+            yield batch
+        deadline = time.monotonic() + 30
+        while not any(Path(folder).rglob("part-*")):
+            if time.monotonic() > deadline:
+                raise TimeoutError("The rows are being held in memory")
+            yield batch.slice(0, 0)
+
+    return rows.coalesce(1).mapInArrow(relay, rows.schema)
+
+
+@pytest.fixture
+def feed_lines(lake):
+    """A parsed file for each of two feeds."""
+    files = [landed(1, "depot\n7\n8\n", "north"), landed(2, "depot\nquay\n", "south")]
+    return never_held_back(parse_files(frame(lake.spark, files, LANDING_FILES)), lake.root)
+
+
+@pytest.fixture
+def control(spark):
+    return frame(spark, [{"table_name": "north"}, {"table_name": "south"}], CONTROL_ITEMS)
+
+
 def test_overlapping_blocks_stay_bounded_until_the_last_one_ends(spark, bronze):
     own_size = spark.conf.get(SPLIT_SIZE)
     first = sizes.bounded_tasks(bronze)
@@ -69,3 +101,18 @@ def test_months_are_reloaded_in_small_tasks(lake, bronze, channels):
         return maintenance.reload_months(job.sales_silver(lake), rows, channels, [(2025, 3)])
 
     assert_rows(in_small_tasks(bronze, reload), [(2025, 3, True, SALE_COUNT, 136.0)])
+
+
+def test_requested_files_flow_straight_into_bronze(lake, feed_lines, control):
+    feeds = FeedBronze(lake, control)
+    feeds.commit(feeds.stage(feed_lines))
+    stored = feeds.records("north").where("NOT is_header")
+    assert_rows(stored.select("record.depot"), [("7",), ("8",)])
+
+
+def test_a_task_may_write_more_folders_than_it_keeps_open(lake):
+    folders = sizes.OPEN_FILES_PER_TASK + 8
+    rows = lake.spark.range(3 * folders, numPartitions=1).withColumn("bin", F.col("id") % folders)
+    table = lake.table("binned", rows.schema, ("bin",))
+    table.overwrite(rows)
+    assert_rows(table.read(), [(number, number % folders) for number in range(3 * folders)])
