@@ -14,6 +14,8 @@ from fizzlake.operators import sizes
 from fizzlake.schemas import CONTROL_ITEMS, LANDING_FILES, SALES_BRONZE
 from fizzlake.session import scoped_settings, shuffle_partitions
 from fizzlake.silver import job, maintenance
+from fizzlake.sources.bookmark import Source
+from fizzlake.sources.tables import Table
 from tests.rows import arrow_table, frame, landed, raw_sale
 from tests.support import assert_rows, data_files
 
@@ -116,3 +118,16 @@ def test_a_task_may_write_more_folders_than_it_keeps_open(lake):
     table = lake.table("binned", rows.schema, ("bin",))
     table.overwrite(rows)
     assert_rows(table.read(), [(number, number % folders) for number in range(3 * folders)])
+
+
+def test_an_increment_is_cleaned_in_small_tasks(lake, bronze, channels, tmp_path, monkeypatch):
+    tasks, clean_sales = Observation(), job.clean_sales
+
+    def observed_cleaning(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        placed = rows.withColumn("task", F.spark_partition_id())
+        return clean_sales(placed.observe(tasks, F.collect_set("task").alias("used")), lookup)
+
+    monkeypatch.setattr(job, "clean_sales", observed_cleaning)
+    source = Source(Table(lake.spark, str(tmp_path / "bronze"), SALES_BRONZE))
+    assert job.IncrementalSilver(lake).run(source, channels) == (1, 2 * SALE_COUNT, SALE_COUNT)
+    assert len(tasks.get["used"]) >= 4
