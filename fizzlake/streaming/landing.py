@@ -2,38 +2,53 @@
 
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fizzlake.gold.star import NATURAL_KEYS
 from fizzlake.lake import Lake
 from fizzlake.landing.archive import restore_files
+from fizzlake.landing.zone import LandingZone
 from fizzlake.plans.medallion import MedallionRun
-from fizzlake.schemas import BINARY, LONG, STRING, TIMESTAMP, struct
+from fizzlake.schemas import STRING, TIMESTAMP, struct
+from fizzlake.sources import storage
 from fizzlake.streaming.job import StreamingJob
 
+# How often a running stream looks for notices, which are few files in one folder.
+NOTICE_INTERVAL = "5 seconds"
+
+_VERSION = ["object_key", "landed_at"]
+
 
 class LandingStream(StreamingJob):
-    """A file-source stream that notices new text files, and a gated run for each of its batches.
+    """A stream of the files that are new in the landing folders, with a gated run for each batch.
+
+    Spark's file source would send every file's status to the driver at each look, keep all names
+    there, and pass over those that start with ``_`` or ``.``. So tasks list the folders and add a
+    row for each new file to the table of ``notices``, which is the stream's inbox.
 
-    The stream opens no file. The run takes whatever bronze doesn't list yet, so a replayed batch
-    repeats nothing. That includes names starting with ``_`` or ``.``, which Spark doesn't report;
-    in case no other file follows them, the folders are also swept when the stream is idle.
+    The run takes whatever bronze doesn't list yet, so a replayed batch repeats nothing.
     """
 
     name = "stream_landing_to_gold"
-    arrival_schema = struct(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
+    arrival_schema = struct(object_key=STRING, landed_at=TIMESTAMP)
 
     def __init__(self, lake: Lake, landing_path: str, control: DataFrame, channels: DataFrame):
         super().__init__(lake)
         self.landing_path, self._inputs = landing_path, (control, channels)
+        self.notices = lake.table(f"inbox/{self.name}", self.arrival_schema)
         self.medallion = MedallionRun(lake)
         self._running = Lock()
 
-    def arrivals(self, inbox: str, max_files: int) -> DataFrame:
-        """All new files make one batch, as its run would take them all anyway."""
-        reader = self.lake.spark.readStream.schema(self.arrival_schema)
-        return reader.load(inbox, "binaryFile", recursiveFileLookup=True).select("path")
+    def announce(self) -> None:
+        """Give notice of the files, and the versions of files, that the stream doesn't know yet."""
+        spark = self.lake.spark
+        storage.make_folder(spark, self.notices.path)
+        with storage.temporary_stages(spark):
+            landed = LandingZone(spark, self.landing_path).files.select(*_VERSION)
+            new = storage.materialize(landed.join(self.notices.read(), _VERSION, "anti"))
+            if not new.isEmpty():
+                self.notices.append(new)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.sweep()
@@ -46,11 +61,19 @@ class LandingStream(StreamingJob):
         with self._running:
             self.medallion.run(self.landing_path, *self._inputs)
 
-    def watch(self, interval: str | None = None, sweep_seconds: int = 600) -> None:
+    def watch(self, interval: str | None = None) -> None:
         """Look for files every ``interval`` for good, or else work off those that are there."""
-        query = self.start(self.landing_path, interval)
-        while not query.awaitTermination(sweep_seconds):
-            self.sweep()
+        self.announce()
+        if interval:
+            pause = _whole_seconds(self.lake.spark, interval)
+            query = self.start(self.notices.path, NOTICE_INTERVAL)
+            try:
+                while not query.awaitTermination(pause):
+                    self.announce()
+            finally:
+                query.stop()
+        else:
+            self.catch_up(self.notices.path)
         self.sweep()
 
     def replay(self, archive: DataFrame, instalments: int = 3) -> DataFrame:
@@ -60,3 +83,9 @@ class LandingStream(StreamingJob):
             restore_files(archive.where(instalment == number), self.landing_path)
             self.watch()
         return self.result()
+
+
+def _whole_seconds(spark: SparkSession, interval: str) -> int:
+    """The length of a trigger interval such as '5 minutes'; one second at least."""
+    end = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    return max(1, spark.range(1, numPartitions=1).select(F.unix_seconds(end)).first()[0])

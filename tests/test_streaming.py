@@ -28,7 +28,14 @@ from tests.rows import (
     silver_sale,
     write_files,
 )
-from tests.support import INTERRUPTION, assert_matches_sql, assert_rows, interrupted_at, logged_runs
+from tests.support import (
+    INTERRUPTION,
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    interrupted_at,
+    logged_runs,
+)
 
 SOURCES = {
     BronzeStream: "landing_files",
@@ -130,3 +137,32 @@ def test_each_dropped_file_gets_one_run_across_restarts(lake, channels, tmp_path
     job = drop_and_watch({"sales_eu/_late.tsv": sales_file(sales_line(volume="2"))})
     assert_rows(job.result().select("volume"), [(10.5,), (2.0,)])
     assert sorted(run[1] for run in logged_runs(lake)) == ["completed", "completed", "failed"]
+
+
+def test_the_stream_keeps_no_entry_for_each_landed_file(lake, channels, tmp_path):
+    control = frame(lake.spark, [{"table_name": "sales_eu"}], CONTROL_ITEMS)
+    files = {f"sales_eu/delivery-{number}.tsv": sales_file(sales_line()) for number in range(40)}
+    job = LandingStream(lake, write_files(tmp_path, files), control, channels)
+    job.watch()
+    assert job.result().count() == len(files)
+    (source_log,) = data_files(job.checkpoint, "sources/0/0")
+    assert "delivery-" not in source_log.read_text()
+    job.announce()
+    assert_rows(job.notices.read().select("object_key"), [(name,) for name in files])
+
+
+def test_a_running_watch_notices_a_later_file_of_any_name(lake, channels, tmp_path):
+    control = frame(lake.spark, [], CONTROL_ITEMS)
+    job = LandingStream(lake, write_files(tmp_path, {"sales_eu/a.tsv": ""}), control, channels)
+    batches = []
+
+    def store(batch, batch_id):
+        batches.append([row.object_key for row in batch.collect()])
+        if batch_id:
+            raise InterruptedError(INTERRUPTION)
+        write_files(tmp_path, {"sales_eu/_b.tsv": ""})
+
+    with patch.object(job, "store", store):
+        with pytest.raises(StreamingQueryException, match=INTERRUPTION):
+            job.watch("1 second")
+    assert batches == [["sales_eu/a.tsv"], ["sales_eu/_b.tsv"]]
