@@ -11,6 +11,7 @@ from fizzlake.operators.columns import compute_once, convert_columns
 from fizzlake.operators.copies import collapse_copies
 from fizzlake.schemas import CALENDAR_COLUMNS, REGION, SALES_COLUMNS
 from fizzlake.silver.channels import add_trade_group
+from fizzlake.sources.storage import materialize_bounded
 
 # A sale is unusable without a value in each of these.
 REQUIRED_COLUMNS = ("sale_date", "brand_nm", REGION, "chnl_group", "volume")
@@ -88,4 +89,4 @@ def conform_and_deduplicate(bronze: DataFrame) -> DataFrame:
     # Kept apart from the labels, the conversions leave the generated code small enough to compile.
     sales = compute_once(typed(bronze), *SALES_TYPES).withColumns(labels)
     merged = collapse_copies(sales, SALES_COLUMNS, row_id=F.min("row_id"), source_rows=F.count("*"))
-    return merged.select("row_id", *SALES_COLUMNS, "source_rows")
+    return materialize_bounded(merged.select("row_id", *SALES_COLUMNS, "source_rows"))

@@ -11,6 +11,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fizzlake.operators.sizes import bounded_tasks
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # What Spark leaves in a table's folder: hidden entries, data files and partition folders.
@@ -49,6 +51,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, _stage_folder(rows.sparkSession))
 
 
+def materialize_bounded(rows: DataFrame) -> DataFrame:
+    """Materialize in :func:`bounded_tasks`, for steps that keep most rows they read in memory.
+
+    Left lazy, such a step would run in tasks of whatever size its later reader has set.
+    """
+    with bounded_tasks(rows):
+        return materialize(rows)
+
+
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
     """Remove what a block has materialized when it ends, so it must store its output itself."""

@@ -13,7 +13,7 @@ from fizzlake.landing.parsing import parse_files
 from fizzlake.operators import sizes
 from fizzlake.schemas import CONTROL_ITEMS, LANDING_FILES, SALES_BRONZE
 from fizzlake.session import scoped_settings, shuffle_partitions
-from fizzlake.silver import job, maintenance
+from fizzlake.silver import cleaning, job, maintenance
 from fizzlake.sources.bookmark import Source
 from fizzlake.sources.tables import Table
 from tests.rows import arrow_table, frame, landed, raw_sale
@@ -131,3 +131,9 @@ def test_an_increment_is_cleaned_in_small_tasks(lake, bronze, channels, tmp_path
     source = Source(Table(lake.spark, str(tmp_path / "bronze"), SALES_BRONZE))
     assert job.IncrementalSilver(lake).run(source, channels) == (1, 2 * SALE_COUNT, SALE_COUNT)
     assert len(tasks.get["used"]) >= 4
+
+
+def test_sales_are_conformed_in_small_tasks(bronze):
+    conformed = in_small_tasks(bronze, cleaning.conform_and_deduplicate)
+    wanted = [(2 * number, float(number), 2) for number in range(1, SALE_COUNT + 1)]
+    assert_rows(conformed.select(["row_id", "volume", "source_rows"]), wanted)
