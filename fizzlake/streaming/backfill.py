@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fizzlake.operators.sizes import bounded_tasks
+from fizzlake.session import shuffle_partitions
 from fizzlake.sources import storage
-from fizzlake.streaming.job import StreamingJob
+from fizzlake.streaming.job import MAX_FILES_PER_BATCH, StreamingJob
 
 _INSTALMENT = "instalment"
 
@@ -19,11 +21,15 @@ def backfill(job: StreamingJob, history: DataFrame, instalments: int = 3) -> Dat
     spark = history.sparkSession
     inbox, waiting = job.lake.path(f"inbox/{job.name}"), job.lake.path(f"inbox/_waiting/{job.name}")
     share = F.pmod(F.monotonically_increasing_id(), F.lit(instalments)).alias(_INSTALMENT)
-    history.select(*job.arrival_schema.names, share).write.partitionBy(_INSTALMENT).parquet(waiting)
+    dealt = history.select(*job.arrival_schema.names, share)
+    with bounded_tasks(dealt):
+        dealt.write.partitionBy(_INSTALMENT).parquet(waiting)
+    # State has a fixed number of partitions, so a batch brings each about one writing task's rows.
+    max_files = min(instalments * shuffle_partitions(spark), MAX_FILES_PER_BATCH)
     storage.make_folder(spark, inbox)
     for number in range(instalments):
         instalment = f"{waiting}/{_INSTALMENT}={number}"
         if storage.exists(spark, instalment):
             storage.publish(spark, instalment, f"{inbox}/history-{number}")
-            job.catch_up(inbox)
+            job.catch_up(inbox, max_files)
     return job.result()

@@ -16,6 +16,8 @@ from fizzlake.session import scoped_settings, shuffle_partitions
 from fizzlake.silver import cleaning, job, maintenance
 from fizzlake.sources.bookmark import Source
 from fizzlake.sources.tables import Table
+from fizzlake.streaming.backfill import backfill
+from fizzlake.streaming.layers import SilverStream
 from tests.rows import arrow_table, frame, landed, raw_sale
 from tests.support import assert_rows, data_files
 
@@ -137,3 +139,11 @@ def test_sales_are_conformed_in_small_tasks(bronze):
     conformed = in_small_tasks(bronze, cleaning.conform_and_deduplicate)
     wanted = [(2 * number, float(number), 2) for number in range(1, SALE_COUNT + 1)]
     assert_rows(conformed.select(["row_id", "volume", "source_rows"]), wanted)
+
+
+def test_a_long_history_is_streamed_in_more_batches_not_larger_ones(lake, bronze, channels):
+    stream = SilverStream(lake, channels)
+    with scoped_settings(lake.spark, {"spark.sql.shuffle.partitions": "2"}):
+        silver = in_small_tasks(bronze, lambda rows: backfill(stream, rows, instalments=1))
+    assert sorted(silver["volume"].to_pylist()) == list(range(1, SALE_COUNT + 1))
+    assert_rows(stream.silver.read().groupBy("batch_id").count(), [(0, 8), (1, 8)])
