@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fizzlake.landing.feed_bronze import FeedBronze
 from fizzlake.landing.parsing import parse_files
 from fizzlake.operators import sizes
+from fizzlake.plans.all_feeds import run_all_feeds
 from fizzlake.schemas import CONTROL_ITEMS, LANDING_FILES, SALES_BRONZE
 from fizzlake.session import scoped_settings, shuffle_partitions
 from fizzlake.silver import cleaning, job, maintenance
@@ -147,3 +148,8 @@ def test_a_long_history_is_streamed_in_more_batches_not_larger_ones(lake, bronze
         silver = in_small_tasks(bronze, lambda rows: backfill(stream, rows, instalments=1))
     assert sorted(silver["volume"].to_pylist()) == list(range(1, SALE_COUNT + 1))
     assert_rows(stream.silver.read().groupBy("batch_id").count(), [(0, 8), (1, 8)])
+
+
+def test_the_lines_of_all_feeds_flow_straight_into_their_records(lake, feed_lines, control):
+    report = run_all_feeds(lake, feed_lines, control)
+    assert_rows(report, [("north", "completed", 2, 2, None), ("south", "completed", 1, 1, None)])
