@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fizzlake.landing.feed_bronze import FeedBronze
+from fizzlake.landing.feeds import crawl
 from fizzlake.landing.parsing import parse_files
 from fizzlake.operators import sizes
 from fizzlake.plans.all_feeds import run_all_feeds
@@ -153,3 +154,8 @@ def test_a_long_history_is_streamed_in_more_batches_not_larger_ones(lake, bronze
 def test_the_lines_of_all_feeds_flow_straight_into_their_records(lake, feed_lines, control):
     report = run_all_feeds(lake, feed_lines, control)
     assert_rows(report, [("north", "completed", 2, 2, None), ("south", "completed", 1, 1, None)])
+
+
+def test_crawled_lines_flow_straight_into_their_records(lake, feed_lines):
+    wanted = [("north", "depot", "int", 1, 2), ("south", "depot", "string", 1, 1)]
+    assert_rows(crawl(lake, feed_lines), wanted)
