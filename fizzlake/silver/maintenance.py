@@ -13,7 +13,7 @@ from fizzlake.operators.joins import lookup
 from fizzlake.schemas import CHANNEL, MONTH_PARTITIONS, SALE_IDENTITY, TRADE_GROUP
 from fizzlake.silver.cleaning import clean_sales
 from fizzlake.silver.lineage import stamp_sales
-from fizzlake.sources.storage import materialize, materialize_result
+from fizzlake.sources.storage import materialize, materialize_bounded, materialize_result
 from fizzlake.sources.tables import Table
 
 
@@ -75,7 +75,8 @@ def backfill_trade_groups(silver: Table, channels: DataFrame) -> DataFrame:
 
 def _merge(silver: Table, incoming: DataFrame) -> DataFrame:
     before = silver.read()
-    incoming = materialize(stamp_sales(incoming, "silver_late_merge").select(*silver.schema.names))
+    stamped = stamp_sales(incoming, "silver_late_merge")
+    incoming = materialize_bounded(stamped.select(*silver.schema.names))
     silver.append(_not_stored(incoming, silver.read_partitions_of(incoming)))
 
     # ``before`` lists the files that the table had when it was opened, so it still counts those.

@@ -159,3 +159,11 @@ def test_the_lines_of_all_feeds_flow_straight_into_their_records(lake, feed_line
 def test_crawled_lines_flow_straight_into_their_records(lake, feed_lines):
     wanted = [("north", "depot", "int", 1, 2), ("south", "depot", "string", 1, 1)]
     assert_rows(crawl(lake, feed_lines), wanted)
+
+
+def test_late_sales_are_cleaned_and_merged_in_small_tasks(lake, bronze, channels):
+    def merge(rows: DataFrame) -> DataFrame:
+        incoming = cleaning.clean_sales(rows, channels)
+        return maintenance.merge_sales(job.sales_silver(lake), incoming)
+
+    assert_rows(in_small_tasks(bronze, merge), [(2025, 3, 0, SALE_COUNT, 0, 136.0)])
