@@ -11,6 +11,7 @@ from fizzlake.reports.answers import TOP_COUNT, pick_lowest_brands, rank_trade_g
 from fizzlake.schemas import CHANNEL, PRODUCT_COLUMNS
 from fizzlake.silver.cleaning import kept_sales
 from fizzlake.silver.sales import countable_sales, totals
+from fizzlake.sources.storage import materialize_bounded
 
 
 def ranked_regions(silver: DataFrame) -> DataFrame:
@@ -96,4 +97,6 @@ def product_extremes(bronze: DataFrame, count: int = TOP_COUNT) -> DataFrame:
         "sales_rank",
     )
     period = month_period("month_start").alias("month_period")
-    return extremes.select(CHANNEL, period, "side", "sales_rank", *PRODUCT_COLUMNS, volume)
+    return materialize_bounded(
+        extremes.select(CHANNEL, period, "side", "sales_rank", *PRODUCT_COLUMNS, volume)
+    )

@@ -13,6 +13,7 @@ from fizzlake.landing.feeds import crawl
 from fizzlake.landing.parsing import parse_files
 from fizzlake.operators import sizes
 from fizzlake.plans.all_feeds import run_all_feeds
+from fizzlake.reports import rankings
 from fizzlake.schemas import CONTROL_ITEMS, LANDING_FILES, SALES_BRONZE
 from fizzlake.session import scoped_settings, shuffle_partitions
 from fizzlake.silver import cleaning, job, maintenance
@@ -167,3 +168,8 @@ def test_late_sales_are_cleaned_and_merged_in_small_tasks(lake, bronze, channels
         return maintenance.merge_sales(job.sales_silver(lake), incoming)
 
     assert_rows(in_small_tasks(bronze, merge), [(2025, 3, 0, SALE_COUNT, 0, 136.0)])
+
+
+def test_product_extremes_are_found_in_small_tasks(bronze):
+    extremes = in_small_tasks(bronze, rankings.product_extremes)
+    assert_rows(extremes.select(["side", "total_volume"]), [("best", 136.0), ("worst", 136.0)])
