@@ -13,25 +13,28 @@ from fizzlake.functions.parsing import parse_number
 from fizzlake.operators.columns import one_row_each
 from fizzlake.operators.copies import collapse_copies, possible_copies
 from fizzlake.operators.joins import lookup, measured
+from fizzlake.operators.sizes import bounded_tasks
 from fizzlake.schemas import CHANNEL, REGION, SALES_COLUMNS, TRADE_GROUP
 from fizzlake.silver.channels import add_trade_group
 from fizzlake.silver.cleaning import is_usable, kept_sales, reject_rules
-from fizzlake.sources.storage import materialize
+from fizzlake.sources.storage import materialize, materialize_bounded
 
 
 def discarded_duplicates(bronze: DataFrame) -> DataFrame:
     """Each row that duplicate removal discards, with the earlier row that it repeats."""
     rows = bronze.select("row_id", "load_id", *SALES_COLUMNS)
-    candidates = materialize(possible_copies(rows, SALES_COLUMNS))
-    repeated = collapse_copies(
-        candidates,
-        SALES_COLUMNS,
-        kept_row_id=F.min("row_id"),
-        kept_load_id=F.min_by("load_id", "row_id"),
-        copy_count=F.count("*"),
-    ).where(F.col("copy_count") > 1)
+    with bounded_tasks(rows):
+        candidates = materialize(possible_copies(rows, SALES_COLUMNS))
+        sets = collapse_copies(
+            candidates,
+            SALES_COLUMNS,
+            kept_row_id=F.min("row_id"),
+            kept_load_id=F.min_by("load_id", "row_id"),
+            copy_count=F.count("*"),
+        )
+        repeated = measured(sets.where(F.col("copy_count") > 1))
     return (
-        lookup(candidates, measured(repeated), SALES_COLUMNS, "inner", null_safe=True)
+        lookup(candidates, repeated, SALES_COLUMNS, "inner", null_safe=True)
         .where(F.col("row_id") != F.col("kept_row_id"))
         .withColumn("same_load", F.col("load_id") == F.col("kept_load_id"))
         .select("row_id", "load_id", "kept_row_id", "same_load", "copy_count")
@@ -57,13 +60,14 @@ def removals_by_step(bronze: DataFrame) -> DataFrame:
         F.slice("removed", 1, step_no), F.lit(0).cast("long"), lambda so_far, rows: so_far + rows
     )
     rows_out = F.col("raw_rows") - removed_so_far
-    return removed.select("*", F.posexplode("removed").alias("step", "rows_removed")).select(
+    steps = removed.select("*", F.posexplode("removed").alias("step", "rows_removed")).select(
         step_no.alias("step_no"),
         F.get(F.lit(["duplicates", *rules]), "step").alias("step_name"),
         (rows_out + F.col("rows_removed")).alias("rows_in"),
         "rows_removed",
         rows_out.alias("rows_out"),
     )
+    return materialize_bounded(steps)
 
 
 def reconcile(bronze: DataFrame, channels: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ def reconcile(bronze: DataFrame, channels: DataFrame) -> DataFrame:
         {"outcome": F.lit("duplicate"), "row_count": F.col("copies") - 1},
     )
     dollars = parse_number(F.col("volume")) * F.col("row_count")
-    return (
+    return materialize_bounded(
         add_trade_group(_count_copies(bronze), channels)
         .select(F.col(REGION).alias("region"), "volume", fates)
         .where(F.col("row_count") > 0)
@@ -95,7 +99,7 @@ def channels_without_mapping(bronze: DataFrame, channels: DataFrame) -> DataFram
     the few others are shuffled.
     """
     unmapped = lookup(bronze, channels, [CHANNEL], "anti")
-    return (
+    return materialize_bounded(
         kept_sales(unmapped)
         .groupBy(CHANNEL)
         .agg(

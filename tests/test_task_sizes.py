@@ -13,6 +13,7 @@ from fizzlake.landing.feeds import crawl
 from fizzlake.landing.parsing import parse_files
 from fizzlake.operators import sizes
 from fizzlake.plans.all_feeds import run_all_feeds
+from fizzlake.quality import accounting
 from fizzlake.reports import rankings
 from fizzlake.schemas import CONTROL_ITEMS, LANDING_FILES, SALES_BRONZE
 from fizzlake.session import scoped_settings, shuffle_partitions
@@ -173,3 +174,13 @@ def test_late_sales_are_cleaned_and_merged_in_small_tasks(lake, bronze, channels
 def test_product_extremes_are_found_in_small_tasks(bronze):
     extremes = in_small_tasks(bronze, rankings.product_extremes)
     assert_rows(extremes.select(["side", "total_volume"]), [("best", 136.0), ("worst", 136.0)])
+
+
+def test_removals_are_counted_in_small_tasks(bronze):
+    steps = in_small_tasks(bronze, accounting.removals_by_step).sort_by("step_no")
+    assert steps["rows_removed"].to_pylist() == [SALE_COUNT, 0, 0, 0, 0, 0, 0, 0]
+
+
+def test_layers_are_reconciled_in_small_tasks(bronze, channels):
+    fates = in_small_tasks(bronze, lambda rows: accounting.reconcile(rows, channels))
+    assert_rows(fates.select(["row_count", "total_volume"]), [(SALE_COUNT, 136.0)] * 2)
