@@ -15,14 +15,14 @@ from fizzlake.schemas import CHANNEL, PRODUCT_COLUMNS
 from fizzlake.silver.channels import add_trade_group
 from fizzlake.silver.cleaning import kept_sales
 from fizzlake.silver.sales import countable_sales, with_report_names
-from fizzlake.sources.storage import materialize
+from fizzlake.sources.storage import materialize, materialize_bounded
 
 ALL_MONTHS = "all"
 
 
 def channel_mix(bronze: DataFrame, channels: DataFrame) -> DataFrame:
     """Cleaned sales per region and channel, with the channel's mapping and share of the region."""
-    by_channel = materialize(
+    by_channel = materialize_bounded(
         with_report_names(kept_sales(bronze))
         .groupBy("region", CHANNEL)
         .agg(F.count("*").alias("row_count"), precise_sum("volume").alias("volume"))

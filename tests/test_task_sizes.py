@@ -14,7 +14,7 @@ from fizzlake.landing.parsing import parse_files
 from fizzlake.operators import sizes
 from fizzlake.plans.all_feeds import run_all_feeds
 from fizzlake.quality import accounting
-from fizzlake.reports import rankings
+from fizzlake.reports import markets, rankings
 from fizzlake.schemas import CONTROL_ITEMS, LANDING_FILES, SALES_BRONZE
 from fizzlake.session import scoped_settings, shuffle_partitions
 from fizzlake.silver import cleaning, job, maintenance
@@ -184,3 +184,8 @@ def test_removals_are_counted_in_small_tasks(bronze):
 def test_layers_are_reconciled_in_small_tasks(bronze, channels):
     fates = in_small_tasks(bronze, lambda rows: accounting.reconcile(rows, channels))
     assert_rows(fates.select(["row_count", "total_volume"]), [(SALE_COUNT, 136.0)] * 2)
+
+
+def test_the_channel_mix_is_summed_in_small_tasks(bronze, channels):
+    mix = in_small_tasks(bronze, lambda rows: markets.channel_mix(rows, channels))
+    assert_rows(mix.select(["total_volume", "region_share"]), [(136.0, 1.0)])
