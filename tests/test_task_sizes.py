@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fizzlake.gold.keys import product_fanout
 from fizzlake.landing.feed_bronze import FeedBronze
 from fizzlake.landing.feeds import crawl
 from fizzlake.landing.parsing import parse_files
@@ -189,3 +190,8 @@ def test_layers_are_reconciled_in_small_tasks(bronze, channels):
 def test_the_channel_mix_is_summed_in_small_tasks(bronze, channels):
     mix = in_small_tasks(bronze, lambda rows: markets.channel_mix(rows, channels))
     assert_rows(mix.select(["total_volume", "region_share"]), [(136.0, 1.0)])
+
+
+def test_the_product_fanout_is_measured_in_small_tasks(bronze):
+    fanout = in_small_tasks(bronze, product_fanout)
+    assert_rows(fanout.select(["fanout", "true_rows", "true_volume"]), [(1, SALE_COUNT, 136.0)])
