@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fizzlake.gold.keys import product_fanout
+from fizzlake.landing import export
 from fizzlake.landing.feed_bronze import FeedBronze
 from fizzlake.landing.feeds import crawl
 from fizzlake.landing.parsing import parse_files
@@ -195,3 +196,10 @@ def test_the_channel_mix_is_summed_in_small_tasks(bronze, channels):
 def test_the_product_fanout_is_measured_in_small_tasks(bronze):
     fanout = in_small_tasks(bronze, product_fanout)
     assert_rows(fanout.select(["fanout", "true_rows", "true_volume"]), [(1, SALE_COUNT, 136.0)])
+
+
+def test_exported_sales_flow_straight_into_their_files(spark, bronze, tmp_path):
+    folder = str(tmp_path / "export")
+    export.export_sales(never_held_back(bronze, folder), folder)
+    row_ids = export.read_exported_sales(spark, folder).toArrow()["row_id"]
+    assert sorted(row_ids.to_pylist()) == list(range(2, 2 * SALE_COUNT + 2))
