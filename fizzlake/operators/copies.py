@@ -15,8 +15,8 @@ def collapse_copies(rows: DataFrame, columns: Sequence[str], **aggregates: Colum
     Copies collapse inside each task before the shuffle, so a huge set of them is no hot key. The
     columns travel as one struct, which Spark copies whole instead of text by text.
 
-    A task holds all its distinct rows, so compute the result by a table's write or by
-    ``materialize_bounded``, which keep tasks small.
+    A task holds all its distinct rows. To keep tasks small, give it rows ``in_small_splits``, and
+    compute the result by a table's write or by ``materialize_bounded``.
     """
     sets = rows.withColumn("_copy", F.struct(*columns))
     if not aggregates:

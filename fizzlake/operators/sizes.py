@@ -1,9 +1,10 @@
-"""Decisions that depend on how large a table is, made without reading it."""
+"""Decisions that depend on how large a table is."""
 
 import math
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fizzlake.session import shared_settings
 
@@ -11,6 +12,10 @@ from fizzlake.session import shared_settings
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 # The compressed bytes that a bounded task takes from files or from a shuffle.
 TASK_BYTES = 16 * 1024 * 1024
+# The rows that a task may take from files if it holds them all, however well they compress.
+TASK_ROWS = 1_000_000
+# Spark reckons a file as MIN_SPLIT_BYTES at least, so a bounded task gets no more files than this.
+FILES_PER_TASK = TASK_BYTES // MIN_SPLIT_BYTES
 # Rows take about this many times the room in a shuffle that they take in columnar files.
 SHUFFLE_GROWTH = 4
 # More partitions than this burden the driver, so they are left to the session's own setting.
@@ -73,3 +78,20 @@ def bounded_tasks(rows: DataFrame) -> AbstractContextManager[None]:
         return {key: str(n) for key, n in (raised | lowered).items()}
 
     return shared_settings(spark, changes)
+
+
+def small_file_options() -> dict[str, str]:
+    """Options for writing files from which none of the :func:`bounded_tasks` gets too many rows."""
+    return {"maxRecordsPerFile": str(TASK_ROWS // FILES_PER_TASK)}
+
+
+def has_large_splits(rows: DataFrame) -> bool:
+    """Whether even one of the :func:`bounded_tasks` would take more than TASK_ROWS from its files.
+
+    Rows are only counted if their files together are more than one such task takes.
+    """
+    if scanned_bytes(rows) <= TASK_BYTES:
+        return False
+    with bounded_tasks(rows):
+        splits = rows.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+        return not splits.where(F.col("count") > TASK_ROWS).isEmpty()

@@ -31,7 +31,7 @@ from fizzlake.silver.job import CLEANED_SALE
 from fizzlake.silver.lineage import stamp_sales
 from fizzlake.sources.journal import Journal
 from fizzlake.sources.run_log import COMPLETED, FAILED
-from fizzlake.sources.storage import materialize, temporary_stages
+from fizzlake.sources.storage import in_small_splits, materialize, temporary_stages
 
 JOB_NAME = "medallion_run"
 SILVER_TABLE = "landed_sales_silver"
@@ -135,7 +135,7 @@ class MedallionRun:
         self._record_outcomes(batch_id, first_gate.verdicts, second_gate.verdicts)
 
     def _write_silver(self, bronze: DataFrame, channels: DataFrame, batch_id: int) -> DataFrame:
-        distinct_per_file = collapse_copies(bronze, ["file_id", *SALES_COLUMNS])
+        distinct_per_file = collapse_copies(in_small_splits(bronze), ["file_id", *SALES_COLUMNS])
         cleaned = stamp_sales(to_silver(distinct_per_file, channels), JOB_NAME)
         run_concurrently(
             self._lake.spark,

@@ -17,12 +17,12 @@ from fizzlake.operators.sizes import bounded_tasks
 from fizzlake.schemas import CHANNEL, REGION, SALES_COLUMNS, TRADE_GROUP
 from fizzlake.silver.channels import add_trade_group
 from fizzlake.silver.cleaning import is_usable, kept_sales, reject_rules
-from fizzlake.sources.storage import materialize, materialize_bounded
+from fizzlake.sources.storage import in_small_splits, materialize, materialize_bounded
 
 
 def discarded_duplicates(bronze: DataFrame) -> DataFrame:
     """Each row that duplicate removal discards, with the earlier row that it repeats."""
-    rows = bronze.select("row_id", "load_id", *SALES_COLUMNS)
+    rows = in_small_splits(bronze.select("row_id", "load_id", *SALES_COLUMNS))
     with bounded_tasks(rows):
         candidates = materialize(possible_copies(rows, SALES_COLUMNS))
         sets = collapse_copies(
@@ -112,4 +112,4 @@ def channels_without_mapping(bronze: DataFrame, channels: DataFrame) -> DataFram
 
 
 def _count_copies(bronze: DataFrame) -> DataFrame:
-    return collapse_copies(bronze, SALES_COLUMNS, copies=F.count("*"))
+    return collapse_copies(in_small_splits(bronze), SALES_COLUMNS, copies=F.count("*"))

@@ -11,7 +11,7 @@ from fizzlake.operators.columns import compute_once, convert_columns
 from fizzlake.operators.copies import collapse_copies
 from fizzlake.schemas import CALENDAR_COLUMNS, REGION, SALES_COLUMNS
 from fizzlake.silver.channels import add_trade_group
-from fizzlake.sources.storage import materialize_bounded
+from fizzlake.sources.storage import in_small_splits, materialize_bounded
 
 # A sale is unusable without a value in each of these.
 REQUIRED_COLUMNS = ("sale_date", "brand_nm", REGION, "chnl_group", "volume")
@@ -53,7 +53,7 @@ def typed_if_usable(raw: DataFrame) -> DataFrame:
 
 def first_copies(bronze: DataFrame) -> DataFrame:
     """Of rows with exactly the same text, the lowest ``row_id``."""
-    return collapse_copies(bronze, SALES_COLUMNS, row_id=F.min("row_id"))
+    return collapse_copies(in_small_splits(bronze), SALES_COLUMNS, row_id=F.min("row_id"))
 
 
 def kept_sales(bronze: DataFrame) -> DataFrame:
@@ -87,6 +87,6 @@ def conform_and_deduplicate(bronze: DataFrame) -> DataFrame:
     """Merge rows that differ only in case, padding or the way a date or number is written."""
     labels = {name: empty_to_null(conform_label(F.col(name))) for name in LABEL_COLUMNS}
     # Kept apart from the labels, the conversions leave the generated code small enough to compile.
-    sales = compute_once(typed(bronze), *SALES_TYPES).withColumns(labels)
+    sales = compute_once(typed(in_small_splits(bronze)), *SALES_TYPES).withColumns(labels)
     merged = collapse_copies(sales, SALES_COLUMNS, row_id=F.min("row_id"), source_rows=F.count("*"))
     return materialize_bounded(merged.select("row_id", *SALES_COLUMNS, "source_rows"))

@@ -27,6 +27,7 @@ from fizzlake.silver.cleaning import clean_sales
 from fizzlake.silver.lineage import stamp_sales
 from fizzlake.sources.bookmark import Bookmark, Source
 from fizzlake.sources.catalog import catalog_name
+from fizzlake.sources.storage import temporary_stages
 from fizzlake.sources.tables import Table
 
 JOB_NAME = "bronze_to_silver"
@@ -62,11 +63,12 @@ def changing_silver(lake: Lake, table_name: str = SALES_FEED) -> Iterator[Table]
 
 def write_silver(bronze: DataFrame, channels: DataFrame, silver: Table, quarantine: Table) -> int:
     """Replace silver by the cleaned rows and the quarantine by the dropped ones."""
-    written, _ = run_concurrently(
-        bronze.sparkSession,
-        lambda: silver.rebuild(stamp_sales(clean_sales(bronze, channels), JOB_NAME)),
-        lambda: quarantine.rebuild(unusable_sales(bronze)),
-    )
+    with temporary_stages(bronze.sparkSession):
+        written, _ = run_concurrently(
+            bronze.sparkSession,
+            lambda: silver.rebuild(stamp_sales(clean_sales(bronze, channels), JOB_NAME)),
+            lambda: quarantine.rebuild(unusable_sales(bronze)),
+        )
     return written.row_count
 
 

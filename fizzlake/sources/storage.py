@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fizzlake.operators.sizes import bounded_tasks
+from fizzlake.operators.sizes import bounded_tasks, has_large_splits, small_file_options
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -60,6 +60,18 @@ def materialize_bounded(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def in_small_splits(rows: DataFrame) -> DataFrame:
+    """The same rows, for a step that holds all that its task reads.
+
+    Spark never divides a Parquet row group, and one of the usual size has ten million sales. Rows
+    stored like that flow into a stage of small files first. Others are left where they are.
+    """
+    if not has_large_splits(rows):
+        return rows
+    with bounded_tasks(rows):
+        return _store(rows, _stage_folder(rows.sparkSession), **small_file_options())
+
+
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
     """Remove what a block has materialized when it ends, so it must store its output itself."""
@@ -87,8 +99,8 @@ def _stage_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _store(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -20,6 +20,7 @@ from fizzlake.reports import markets, rankings
 from fizzlake.schemas import CONTROL_ITEMS, LANDING_FILES, SALES_BRONZE
 from fizzlake.session import scoped_settings, shuffle_partitions
 from fizzlake.silver import cleaning, job, maintenance
+from fizzlake.sources import storage
 from fizzlake.sources.bookmark import Source
 from fizzlake.sources.tables import Table
 from fizzlake.streaming.backfill import backfill
@@ -28,6 +29,7 @@ from tests.rows import arrow_table, frame, landed, raw_sale
 from tests.support import assert_rows, data_files
 
 SALE_COUNT = 16
+FEW_ROWS = 20
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
@@ -45,6 +47,21 @@ def bronze(spark, tmp_path):
         yield spark.read.schema(SALES_BRONZE).parquet(str(tmp_path / "bronze"))
 
 
+@pytest.fixture
+def one_row_group(spark, tmp_path, monkeypatch) -> Table:
+    """Sales of 1 to 16 dollars, each twice, in a row group that is too large for one task."""
+    copies = [
+        raw_sale(row_id=2 * number + copy, volume=str(number))
+        for copy in (1, 0)
+        for number in range(1, SALE_COUNT + 1)
+    ]
+    file = tmp_path / "sales.parquet"
+    pq.write_table(arrow_table(copies, SALES_BRONZE), file)
+    monkeypatch.setattr(sizes, "TASK_BYTES", file.stat().st_size - 1)
+    monkeypatch.setattr(sizes, "TASK_ROWS", FEW_ROWS)
+    return Table(spark, str(file), SALES_BRONZE)
+
+
 def in_small_tasks(bronze: DataFrame, compute):
     """What ``compute`` makes of bronze, of which no task may have taken more than a quarter."""
     seen = Observation()
@@ -55,6 +72,19 @@ def in_small_tasks(bronze: DataFrame, compute):
     return result
 
 
+def watch_duplicate_removal(monkeypatch, module) -> Observation:
+    """Notes the ``most_rows`` that one task brings to the module's duplicate removal."""
+    seen, collapse_copies = Observation(), module.collapse_copies
+
+    def watched(rows: DataFrame, columns, **aggregates) -> DataFrame:
+        placed = rows.withColumn("place", F.monotonically_increasing_id() % 2**33 + 1)
+        observed = placed.observe(seen, F.max("place").alias("most_rows"))
+        return collapse_copies(observed, columns, **aggregates)
+
+    monkeypatch.setattr(module, "collapse_copies", watched)
+    return seen
+
+
 def never_held_back(rows: DataFrame, folder: str | Path) -> DataFrame:
     """The same rows in one task, which fails unless they reach a file before their end is known."""
 
@@ -141,6 +171,22 @@ def test_an_increment_is_cleaned_in_small_tasks(lake, bronze, channels, tmp_path
     assert len(tasks.get["used"]) >= 4
 
 
+def test_a_large_row_group_is_cleaned_in_small_tasks(lake, one_row_group, channels, monkeypatch):
+    stages = f"{storage.shared_folder(lake.spark)}/fizzlake/stage_*"
+    stages_before = storage.count_matches(lake.spark, stages)
+    seen, loader = watch_duplicate_removal(monkeypatch, cleaning), job.IncrementalSilver(lake)
+    assert loader.run(Source(one_row_group), channels) == (1, 2 * SALE_COUNT, SALE_COUNT)
+    wanted = [(2 * number, float(number)) for number in range(1, SALE_COUNT + 1)]
+    assert_rows(loader.silver.read().select("row_id", "volume"), wanted)
+    assert seen.get["most_rows"] <= FEW_ROWS
+    assert storage.count_matches(lake.spark, stages) == stages_before
+
+
+def test_rows_in_small_splits_are_not_copied(one_row_group):
+    few = one_row_group.read().where(F.col("row_id") < FEW_ROWS)
+    assert storage.in_small_splits(few) is few
+
+
 def test_sales_are_conformed_in_small_tasks(bronze):
     conformed = in_small_tasks(bronze, cleaning.conform_and_deduplicate)
     wanted = [(2 * number, float(number), 2) for number in range(1, SALE_COUNT + 1)]
