@@ -34,11 +34,15 @@ class FeedRecords:
 
     Each file also has a header row without values, so that a file with no data still counts
     towards its feed's schema, and a feed whose files were all rejected is still known.
+
+    The records are kept in small files, as duplicate removal holds all that its task reads.
     """
 
     def __init__(self, lake: Lake):
         folder = lake.path("bronze/landed_records")
-        self.table = Table(lake.spark, folder, RECORDS, ("table_name",), rebalance=False)
+        self.table = Table(
+            lake.spark, folder, RECORDS, ("table_name",), rebalance=False, small_files=True
+        )
 
     def overwrite(self, lines: DataFrame) -> None:
         """Store lines that were parsed ``by_feed``; others would leave many small files."""

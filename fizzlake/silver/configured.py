@@ -18,6 +18,7 @@ from fizzlake.operators.columns import convert_columns, one_row_each, standardiz
 from fizzlake.operators.copies import collapse_copies
 from fizzlake.schemas import LINEAGE, STRING
 from fizzlake.silver.lineage import add_lineage
+from fizzlake.sources.storage import in_small_splits, temporary_stages
 from fizzlake.sources.tables import Table
 
 JOB_NAME = "configured_silver_load"
@@ -77,9 +78,9 @@ def write_feed(
 
 def run_configured_load(lake: Lake, table_name: str, raw: DataFrame, control: DataFrame) -> Table:
     """Rebuild one feed's silver table from its raw text columns, register it and log the run."""
-    with lake.run_log.tracking(table_name, "silver") as run:
+    with lake.run_log.tracking(table_name, "silver") as run, temporary_stages(lake.spark):
         item = find_item(resolve_items(control), table_name)
-        silver, run.record_count = write_feed(lake, item, standardize_columns(raw))
+        silver, run.record_count = write_feed(lake, item, in_small_splits(standardize_columns(raw)))
     return silver
 
 

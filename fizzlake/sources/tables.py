@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fizzlake.functions.constants import constant_rows
-from fizzlake.operators.sizes import bounded_tasks
+from fizzlake.operators.sizes import bounded_tasks, small_file_options
 from fizzlake.schemas import LONG, struct
 from fizzlake.session import shuffle_partitions
 from fizzlake.sources import storage
@@ -61,6 +61,8 @@ class Table:
 
     With ``rebalance``, a write gathers each partition into few files and splits a hot one over
     many tasks. A table with only a handful of partitions can do without that shuffle.
+
+    ``small_files`` is for a table whose readers hold all the rows that a task takes from it.
     """
 
     spark: SparkSession
@@ -69,6 +71,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     rebalance: bool = True
+    small_files: bool = False
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
@@ -133,6 +136,8 @@ class Table:
         if self.partition_by and self.rebalance:
             buckets = max(shuffle_partitions(self.spark), MIN_WRITE_BUCKETS)
             rows = rows.hint("rebalance", buckets, *self.partition_by)
+        if self.small_files:
+            options |= small_file_options()
         observation = Observation()
         measures = (measure.alias(name) for name, measure in metrics.items())
         with bounded_tasks(rows):

@@ -19,7 +19,7 @@ from fizzlake.quality import accounting
 from fizzlake.reports import markets, rankings
 from fizzlake.schemas import CONTROL_ITEMS, LANDING_FILES, SALES_BRONZE
 from fizzlake.session import scoped_settings, shuffle_partitions
-from fizzlake.silver import cleaning, job, maintenance
+from fizzlake.silver import cleaning, configured, job, maintenance
 from fizzlake.sources import storage
 from fizzlake.sources.bookmark import Source
 from fizzlake.sources.tables import Table
@@ -206,6 +206,26 @@ def test_the_lines_of_all_feeds_flow_straight_into_their_records(lake, feed_line
     assert_rows(report, [("north", "completed", 2, 2, None), ("south", "completed", 1, 1, None)])
 
 
+def test_a_feed_that_one_task_parsed_is_loaded_in_small_tasks(lake, control, monkeypatch):
+    monkeypatch.setattr(sizes, "TASK_ROWS", FEW_ROWS)
+    seen = watch_duplicate_removal(monkeypatch, configured)
+    body = "depot\n" + 2 * "".join(f"{number}\n" for number in range(FEW_ROWS))
+    files = frame(lake.spark, [landed(1, body, "north")], LANDING_FILES)
+    with scoped_settings(lake.spark, {"spark.sql.files.minPartitionNum": "1"}):
+        report = run_all_feeds(lake, parse_files(files, by_feed=True), control)
+    assert_rows(report, [("north", "completed", 2 * FEW_ROWS, FEW_ROWS, None)])
+    assert seen.get["most_rows"] <= FEW_ROWS
+
+
+def test_a_configured_load_divides_a_large_row_group(lake, one_row_group, control, monkeypatch):
+    seen = watch_duplicate_removal(monkeypatch, configured)
+    raw = one_row_group.read().select("volume")
+    silver = configured.run_configured_load(lake, "north", raw, control)
+    wanted = [(float(number),) for number in range(1, SALE_COUNT + 1)]
+    assert_rows(silver.read().select(F.col("volume").cast("double")), wanted)
+    assert seen.get["most_rows"] <= FEW_ROWS
+
+
 def test_crawled_lines_flow_straight_into_their_records(lake, feed_lines):
     wanted = [("north", "depot", "int", 1, 2), ("south", "depot", "string", 1, 1)]
     assert_rows(crawl(lake, feed_lines), wanted)
